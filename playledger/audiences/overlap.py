@@ -21,7 +21,8 @@ def closest_media(listings: DataFrame, k: int = 5) -> DataFrame:
 
 def near_copies(listings: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The pairs of videos whose audiences have a Jaccard similarity of ``threshold`` or more."""
-    return sets.similar_pairs(_as_sets(listings), threshold).toDF("media_a", "media_b", "similarity")
+    pairs = sets.similar_pairs(_as_sets(listings), threshold)
+    return pairs.toDF("media_a", "media_b", "similarity")
 
 
 def identical_daily_lists(records: DataFrame) -> DataFrame:

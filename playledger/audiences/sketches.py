@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from playledger.functions.columns import is_filled
 from playledger.functions.numbers import is_count
 from playledger.functions.times import utc_day, week_of
+from playledger.operators.selection import union_all
 from playledger.star.records import newest_per_visitor
 
 # 2**14 registers: at most 16 KB a sketch, and a standard error of 0.8%.
@@ -18,6 +19,24 @@ SKETCH_BITS = 14
 # A percentile is off by at most one place in this many.
 RANK_ACCURACY = 1_000
 
+# The exact answers that the tests hold the estimates to, in DuckDB's dialect.
+EXACT_REACH_SQL = """
+SELECT media_id, week, count(DISTINCT visitor_key)
+FROM (SELECT *, date_trunc('week', snapshot_ts)::DATE AS week FROM visitor_records)
+WHERE visitor_key <> ''
+GROUP BY CUBE (media_id, week)
+"""
+SORTED_PLAYS_SQL = """
+SELECT day, platform, list(play_count ORDER BY play_count)
+FROM (
+    SELECT *, snapshot_ts::DATE AS day FROM visitor_records
+    WHERE visitor_key IS NOT NULL AND play_count BETWEEN 0 AND 2147483647
+    QUALIFY row_number() OVER (
+        PARTITION BY visitor_key, day ORDER BY snapshot_ts DESC, record_id DESC) = 1
+)
+GROUP BY ALL
+"""
+
 
 def daily_reach_sketches(records: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the listed visitors for each ``media_id`` and ``day``."""
@@ -32,7 +51,11 @@ def reach(sketches: DataFrame) -> DataFrame:
     """Distinct visitors per video and week, from daily sketches alone. Null stands for "all"."""
     merged = F.hll_union_agg("sketch")
     weekly = sketches.groupBy("media_id", week_of("day").alias("week")).agg(merged.alias("sketch"))
-    return weekly.cube("media_id", "week").agg(F.hll_sketch_estimate(merged).alias("reach"))
+    estimate = F.hll_sketch_estimate(merged).alias("reach")
+    scopes = [["media_id", "week"], ["media_id"], ["week"]]
+    grouped = weekly.groupingSets(scopes, "media_id", "week").agg(estimate)
+    # Apart from the grouping sets, so that the overall row is there even without any sketch.
+    return union_all([grouped, weekly.select(estimate)])
 
 
 def play_percentiles(records: DataFrame, percentiles: Sequence[int] = (50, 90, 99)) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.columns import ColumnOrName, column
 
+SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 # The formats of snapshot stamps, and of the times in run state and in the warehouse.

@@ -5,29 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.columns import is_filled
+from playledger.functions.columns import is_filled, ratio
 from playledger.functions.documents import is_well_formed
-from playledger.functions.times import utc_day
-from playledger.ingest.state import parse_state_files
+from playledger.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, utc_day
+from playledger.ingest.state import files_by_day, parse_state_files
 from playledger.operators.ranking import exact_percentiles
+from playledger.operators.selection import union_all
 from playledger.schemas import MEDIA, VISITORS
 from playledger.sources.service import REQUEST_KEY
-from playledger.sources.snapshots import last_snapshot_day, named_snapshots
+from playledger.sources.snapshots import last_snapshot_day
+from playledger.sources.workspace import materialize
 
 TOO_MANY_REQUESTS = 429
 
 
 def service_health(responses: DataFrame) -> DataFrame:
     """Requests, failures by kind and exact latency percentiles, per run and endpoint."""
-    status = F.col("status")
-    failure = (
-        F.when(status.isNull(), "timeouts")
-        .when(status == TOO_MANY_REQUESTS, "throttled")
-        .when(status >= 400, "errors")
-        .when(~is_well_formed("body"), "bad_bodies")
-    )
-    # Bodies are judged before copies are removed, so that no body is ever shuffled.
-    attempts = responses.select(*REQUEST_KEY, "attempt", failure.alias("failure")).distinct()
+    attempts = _judged_attempts(responses)
     scope = ["run_ts", "endpoint"]
     counts = attempts.groupBy(*scope).agg(
         F.count_distinct("media_id", "page").alias("requests"),
@@ -39,27 +33,60 @@ def service_health(responses: DataFrame) -> DataFrame:
     )
     timings = responses.select(*REQUEST_KEY, "attempt", "elapsed_ms").distinct()
     latency = exact_percentiles(timings, scope, "elapsed_ms", [50, 95])
-    return counts.join(latency, scope, "left").withColumnsRenamed({"p50": "p50_ms", "p95": "p95_ms"})
+    return counts.join(latency.toDF(*scope, "p50_ms", "p95_ms"), scope, "left")
 
 
-def run_completeness(files: DataFrame, state_files: DataFrame) -> DataFrame:
-    """Per id and day, whether both snapshots landed and state was saved. Reads no snapshot body."""
-    days = (
-        named_snapshots(files.select("file_path"))
-        .groupBy("media_id", utc_day("snapshot_ts").alias("day"))
+def retry_success(responses: DataFrame) -> DataFrame:
+    """How often the next attempt mends each kind of failure, to judge how many are worth making."""
+    attempts = materialize(_judged_attempts(responses))
+    retries = attempts.select(
+        *REQUEST_KEY,
+        (F.col("attempt").cast("bigint") - 1).alias("attempt"),
+        F.col("failure").isNull().alias("mended"),
+    )
+    return (
+        attempts.where(F.col("failure").isNotNull())
+        .join(retries, [*REQUEST_KEY, "attempt"], "left")
+        .groupBy("endpoint", "attempt", "failure")
         .agg(
-            F.count_if(F.col("entity") == MEDIA).alias("media_files"),
-            F.count_if(F.col("entity") == VISITORS).alias("visitor_files"),
-            F.max("snapshot_ts").alias("last_stamp"),
+            F.count("*").alias("failed"),
+            F.count("mended").alias("retried"),
+            F.count_if("mended").alias("recovered"),
+        )
+        .withColumn("recovery_rate", ratio("recovered", "retried"))
+    )
+
+
+def delays_by_day(stats: DataFrame, records: DataFrame) -> DataFrame:
+    """How long each day's snapshots took to land, which says how far back a backfill must reach."""
+    delay = F.unix_seconds(F.max("landed_at")) - F.unix_seconds("snapshot_ts")
+    delays = materialize(
+        union_all(
+            rows.groupBy(F.lit(entity).alias("entity"), "media_id", "snapshot_ts")
+            .agg(delay.alias("delay"))
+            .select("entity", utc_day("snapshot_ts").alias("day"), "delay")
+            for entity, rows in ((MEDIA, stats), (VISITORS, records))
         )
     )
+    scope = ["entity", "day"]
+    counts = delays.groupBy(*scope).agg(
+        F.count("*").alias("snapshots"),
+        F.count_if(F.col("delay") <= SECONDS_PER_HOUR).alias("within_hour"),
+        F.count_if(F.col("delay") <= SECONDS_PER_DAY).alias("within_day"),
+    )
+    percentiles = exact_percentiles(delays, scope, "delay", [50, 99, 100])
+    return counts.join(percentiles.toDF(*scope, "p50_seconds", "p99_seconds", "max_seconds"), scope)
+
+
+def run_completeness(files: DataFrame, state_files: DataFrame) -> DataFrame:
+    """Per id and day, whether both snapshots landed and state was saved. Reads no snapshot body."""
     status = (
         F.when(F.col("media_files") > F.col("visitor_files"), "no_visitors")
         .when(F.col("media_files") < F.col("visitor_files"), "no_stats")
         .when(F.col("last_run") >= F.col("last_stamp"), "complete")
         .otherwise("state_behind")
     )
-    return days.join(parse_state_files(state_files), "media_id", "left").select(
+    return files_by_day(files).join(parse_state_files(state_files), "media_id", "left").select(
         "media_id", "day", "media_files", "visitor_files", status.alias("status")
     )
 
@@ -102,3 +129,16 @@ def missing_days(stats: DataFrame) -> DataFrame:
     return gaps.where(F.col("gap_start") <= F.col("gap_end")).select(
         "media_id", "gap_start", "gap_end", length, "ongoing"
     )
+
+
+def _judged_attempts(responses: DataFrame) -> DataFrame:
+    """Each distinct attempt with its kind of ``failure``, which is null for a good answer."""
+    status = F.col("status")
+    failure = (
+        F.when(status.isNull(), "timeouts")
+        .when(status == TOO_MANY_REQUESTS, "throttled")
+        .when(status >= 400, "errors")
+        .when(~is_well_formed("body"), "bad_bodies")
+    )
+    # Bodies are judged before copies are removed, so that no body is ever shuffled.
+    return responses.select(*REQUEST_KEY, "attempt", failure.alias("failure")).distinct()

@@ -12,8 +12,8 @@ from playledger.schemas import MEDIA, VISITORS
 from playledger.sources.raw_zone import RawZone
 from playledger.sources.service import REPLAY_ACCESS, REQUEST_KEY, RecordedService
 from playledger.sources.snapshots import tracked_ids
-from playledger.sources.tables import overwrite_parquet, read_table
-from playledger.sources.workspace import work_folder
+from playledger.sources.tables import read_raw_files, read_table, write_counted
+from playledger.sources.workspace import stage, work_folder
 
 logger = logging.getLogger(__name__)
 
@@ -39,11 +39,11 @@ def fetch_paged_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = read_table(spark, data_dir, "api_responses").where(F.col("endpoint") == VISITORS)
     fetcher = fetch.Fetcher(RecordedService(responses), REPLAY_ACCESS, fetch.ANY_LIST)
     pages = fetcher.pages(responses.select(*fetch.LIST_KEY).distinct())
-    ends = fetch.list_ends(pages)
+    ends = stage(fetch.list_ends(pages), "list_ends")
 
     report = f"{work_folder(spark, 'paging')}/failed_lists"
-    failed = overwrite_parquet(ends.where(~F.col("ok")), report)
-    logger.info("%d visitor lists failed, listed in %s", failed.count(), report)
+    failed = write_counted(ends.where(~F.col("ok")), report)
+    logger.info("%d visitor lists failed, listed in %s", failed, report)
 
     complete = fetch.up_to_end(pages, ends.where("ok"))
     return fetch.list_elements(complete, ["visitor_key", "last_active_at"])
@@ -61,10 +61,15 @@ def land_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repack the raw documents into a few files of one record per line, and read those back."""
     folder = work_folder(spark, "compacted")
-    repacking.compact(read_table(spark, data_dir, "raw_files"), folder)
+    repacking.compact(read_raw_files(spark, data_dir), folder)
     return repacking.read_compacted(spark, folder)
 
 
+def salvage_cut_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole records at the start of each visitors file that breaks off."""
+    return repacking.salvage(read_raw_files(spark, data_dir))
+
+
 def read_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each tracked video was last ingested."""
     return state.last_runs(
@@ -72,6 +77,15 @@ def read_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repair_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save each video's last run anew, from its state document or else from its snapshots."""
+    return state.repair(
+        state.RunState(spark, work_folder(spark, "raw")),
+        read_table(spark, data_dir, "run_state"),
+        read_table(spark, data_dir, "raw_files"),
+    )
+
+
 def incomplete_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per video and day, whether the ingest stopped before both snapshots and state were saved."""
     return monitoring.run_completeness(
@@ -94,3 +108,15 @@ def snapshot_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Errors, throttling and latency of the stats service, per run and endpoint."""
     return monitoring.service_health(read_table(spark, data_dir, "api_responses"))
+
+
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a retry mends a timeout, throttling, an error or a bad body, attempt by attempt."""
+    return monitoring.retry_success(read_table(spark, data_dir, "api_responses"))
+
+
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per entity and day, how many snapshots landed promptly and how late the slowest were."""
+    return monitoring.delays_by_day(
+        read_table(spark, data_dir, "media_records"), read_table(spark, data_dir, "visitor_records")
+    )

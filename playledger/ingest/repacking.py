@@ -2,46 +2,50 @@
 
 from __future__ import annotations
 
-import json
 import logging
+import re
+from contextlib import suppress
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.documents import parse_document
 from playledger.functions.numbers import finite, parse_counter
 from playledger.functions.times import utc_day
 from playledger.schemas import VISITORS
 from playledger.sources import json_lines
-from playledger.sources.snapshots import FIELDS, OK, classify, payload_objects
-from playledger.sources.tables import overwrite_parquet
-from playledger.sources.tasks import ship_with_tasks
+from playledger.sources.snapshots import FIELDS, MALFORMED, OK, Fields, classify, payload_objects
+from playledger.sources.tables import write_counted
+from playledger.sources.tasks import ship_with_tasks, strict_decoder
 
 logger = logging.getLogger(__name__)
 
+RECORDS_PER_PART = 256
+
 _ANY_FIELDS = "map<string, string>"
+_BEFORE_OBJECT = re.compile(r"\s*+[\[,]?\s*+(?=\{)")
 
 
 def as_snapshot_parts(records: DataFrame, entity: str) -> DataFrame:
     """Turn decoded records back into parts for ``RawZone.land``, counting copies once.
 
-    Each visitor record is a part of its own, so that a long list is never gathered. Nulls are
-    written out, and so are NaN and the infinities as null, since JSON has no spelling for them.
+    A part of a visitor list takes a short range of record ids, so a long list is never gathered.
+    Nulls are written out, and so are NaN and the infinities as null, since JSON cannot spell them.
     """
     fields = [
         finite(name).alias(name) if kind == "double" else F.col(name)
         for name, kind in FIELDS[entity].items()
     ]
-    body, part = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}), F.lit(1)
     if entity == VISITORS:
-        body, part = F.concat(F.lit("["), body, F.lit("]")), F.col("record_id")
-    return records.distinct().select(
-        F.lit(entity).alias("entity"),
-        "media_id",
-        "snapshot_ts",
-        part.cast("bigint").alias("part"),
-        body.alias("body"),
-    )
+        part = F.floor(F.col("record_id") / RECORDS_PER_PART)
+        numbered = F.struct("record_id", F.struct(*fields).alias("record"))
+        payload = F.sort_array(F.collect_set(numbered))["record"]
+    else:
+        part, payload = F.lit(1).cast("bigint"), F.any_value(F.struct(*fields))
+    name = [F.lit(entity).alias("entity"), "media_id", "snapshot_ts", part.alias("part")]
+    body = F.to_json(payload, {"ignoreNullFields": "false"})
+    return records.groupBy(*name).agg(body.alias("body"))
 
 
 def snapshot_summaries(parts: DataFrame) -> DataFrame:
@@ -58,8 +62,8 @@ def snapshot_summaries(parts: DataFrame) -> DataFrame:
     )
 
 
-def compact(files: DataFrame, folder: str) -> DataFrame:
-    """Rewrite snapshot documents as one JSON line per record, and return the skipped files.
+def compact(files: DataFrame, folder: str) -> int:
+    """Rewrite snapshot documents as one JSON line per record, and count the files skipped.
 
     Lines go to ``<folder>/records``, by entity and day, in files of the session's advisory size.
     The path and status of each stray or unreadable file go to ``<folder>/skipped``.
@@ -78,8 +82,8 @@ def compact(files: DataFrame, folder: str) -> DataFrame:
     json_lines.overwrite(lines.hint("rebalance", "entity", "day"), f"{folder}/records")
 
     rejects = classified.where(F.col("status") != OK).select("file_path", "status")
-    skipped = overwrite_parquet(rejects, f"{folder}/skipped")
-    logger.info("compaction skipped %d files, listed in %s/skipped", skipped.count(), folder)
+    skipped = write_counted(rejects, f"{folder}/skipped")
+    logger.info("compaction skipped %d files, listed in %s/skipped", skipped, folder)
     return skipped
 
 
@@ -98,21 +102,45 @@ def read_compacted(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def salvage(files: DataFrame) -> DataFrame:
+    """The typed records that stand whole before the point at which a visitors file breaks off.
+
+    The transform quarantines such a file entirely, since its list is incomplete. The records that
+    it does hold are still true, and come with their ``file_path`` and ``position`` from 1.
+    """
+    lists = classify(files.where(F.col("file_path").startswith(f"{VISITORS}/")))
+    is_cut = (F.col("status") == MALFORMED) & F.col("body").rlike(r"\A\s*\[")
+    texts = F.posexplode(_object_texts(F.when(is_cut, F.col("body")))).alias("index", "text")
+    fields = Fields(FIELDS[VISITORS])
+    return (
+        lists.select("file_path", "media_id", "snapshot_ts", texts)
+        .withColumn("record", parse_document("text", fields.object_type))
+        .select(
+            "file_path",
+            (F.col("index") + 1).alias("position"),
+            "media_id",
+            "snapshot_ts",
+            *fields.typed(F.col("record")),
+        )
+    )
+
+
 def _null_count(fields: Column) -> Column:
     return F.size(F.filter(F.map_values(fields), F.isnull))
 
 
 def _object_texts(body: Column) -> Column:
-    """The exact text of each object in a valid snapshot body.
+    """The exact text of each object in a snapshot body, up to the first that is damaged.
 
     Spark's JSON functions print numbers anew from doubles, which would change long decimals.
     """
 
     def slices(text: str) -> list[str]:
-        decoder, found, end = json.JSONDecoder(parse_int=float), [], 0
-        while (start := text.find("{", end)) >= 0:
-            _, end = decoder.raw_decode(text, start)
-            found.append(text[start:end])
+        decoder, found, end = strict_decoder(), [], 0
+        with suppress(ValueError):
+            while gap := _BEFORE_OBJECT.match(text, end):
+                _, end = decoder.raw_decode(text, gap.end())
+                found.append(text[gap.end() : end])
         return found
 
     def split(bodies: pd.Series) -> pd.Series:

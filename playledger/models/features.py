@@ -14,9 +14,9 @@ from playledger.star.records import keyed
 def visitor_days(records: DataFrame) -> DataFrame:
     """One row per visitor and snapshot day, which depends on no later day.
 
-    Holds the lifetime ``loads`` and ``plays``; ``new_loads`` and ``new_plays``, by which they exceed
-    all earlier days, null on the first; ``is_identified``; and the days of the first and the latest
-    visit as the service gave them, null where a wrong clock puts them after the snapshot.
+    Holds the lifetime ``loads`` and ``plays``; ``new_loads`` and ``new_plays``, by which they
+    exceed all earlier days, null on the first; ``is_identified``; and the days of the first and the
+    latest visit as the service gave them, null where a wrong clock puts them after the snapshot.
     """
     days = (
         keyed(records)
@@ -29,7 +29,8 @@ def visitor_days(records: DataFrame) -> DataFrame:
             F.max(written_date("last_active_at")).alias("last_visit"),
         )
     )
-    earlier = Window.partitionBy("visitor_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    timeline = Window.partitionBy("visitor_id").orderBy("day")
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
 
     def rise(counter: str) -> Column:
         change = F.col(counter) - F.max(counter).over(earlier)

@@ -49,9 +49,8 @@ def forecast_plays(
     )
 
     horizon = F.explode(F.lit([first_day + timedelta(days=ahead) for ahead in range(days)]))
-    elapsed = F.aggregate(
-        F.sequence(F.date_add("last_day", 1), "day"), F.lit(0.0), lambda so_far, day: so_far + busyness(day)
-    )
+    days_since = F.sequence(F.date_add("last_day", 1), "day")
+    elapsed = F.aggregate(days_since, F.lit(0.0), lambda so_far, day: so_far + busyness(day))
     return (
         videos.withColumn("day", horizon)
         .join(totals.where(F.col("day") >= first_day), ["media_id", "day"], "left")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,7 +84,6 @@ def _examples(records: DataFrame, cutoff: date) -> DataFrame:
 
 def _fit_and_score(examples: DataFrame, cutoff: date) -> DataFrame:
     examples = materialize(examples.select("visitor_id", "as_of", "label", "features"))
-    examples = examples.withColumn("features", array_to_vector("features"))
     training = examples.where(F.col("as_of") < cutoff)
     current = examples.where(F.col("as_of") == cutoff)
 
@@ -93,7 +92,11 @@ def _fit_and_score(examples: DataFrame, cutoff: date) -> DataFrame:
         base_rate = (positive + 1) / (positive + negative + 2)
         return current.select("visitor_id", "label", F.lit(base_rate).alias("score"))
 
+    as_numbers = {"label": F.col("label").cast("double"), "features": array_to_vector("features")}
     regression = LogisticRegression(regParam=0.002, maxIter=50, tol=1e-5)
-    model = regression.fit(training.withColumn("label", F.col("label").cast("double")))
-    score = vector_to_array(F.col("probability"))[1].alias("score")
-    return model.transform(current).select("visitor_id", "label", score)
+    model = regression.fit(training.withColumns(as_numbers))
+    # Only the weights go to the tasks. The model holds on to its session, which Spark cannot
+    # serialise once any query of that session has observed metrics.
+    terms = [F.col("features")[n] * float(weight) for n, weight in enumerate(model.coefficients)]
+    log_odds = sum(terms, F.lit(model.intercept))
+    return current.select("visitor_id", "label", (1 / (1 + F.exp(-log_odds))).alias("score"))

@@ -65,14 +65,15 @@ def _measures(records: DataFrame) -> DataFrame:
     """One numeric column per sign, greater meaning more like a robot."""
     active_days = F.count_if(F.col("new_loads") > 0)
     loads, plays = or_zero(F.max("loads")), or_zero(F.max("plays"))
+    # A visitor seen on a single day has gained nothing yet, so their loads so far stand in.
+    gained = F.coalesce(F.sum("new_loads"), loads)
     rhythm = (
         visitor_days(records)
         .groupBy("visitor_id")
         .agg(
             loads.alias("loads"),
             plays.alias("plays"),
-            # The first snapshot's loads stand for one more active day, so newcomers get a value.
-            ratio(F.coalesce(F.sum("new_loads"), loads), F.greatest(active_days, F.lit(1))).alias("loads_in_bursts"),
+            ratio(gained, F.greatest(active_days, F.lit(1))).alias("loads_in_bursts"),
             (active_days / (F.count("new_loads") + 2)).alias("active_most_days"),
             (loads / (plays + 1)).alias("rarely_plays"),
         )

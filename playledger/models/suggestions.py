@@ -17,6 +17,9 @@ from playledger.operators.selection import top_k, union_all
 from playledger.operators.skew import spread_join
 from playledger.sources.workspace import materialize
 
+# A visitor who is listed for very many videos looks up the chart in blocks of this many places.
+CHART_BLOCK = 10_000
+
 
 def suggest(listings: DataFrame, stats: DataFrame, k: int = 5, neighbours: int = 10) -> DataFrame:
     """The ``k`` best videos that each visitor is not listed for.
@@ -31,11 +34,8 @@ def suggest(listings: DataFrame, stats: DataFrame, k: int = 5, neighbours: int =
     )
 
     # Of the most played videos, k more than a visitor has are sure to hold k that are new to them.
-    needed = listings.groupBy("visitor_id").count()
-    wanted = needed.select(
-        "visitor_id", F.explode(F.sequence(F.lit(1), F.col("count") + k)).alias("chart_place")
-    )
-    popular = spread_join(wanted, _chart(stats), ["chart_place"])
+    depths = listings.groupBy("visitor_id").agg((F.count("*") + k).alias("depth"))
+    popular = spread_join(_chart_places(depths), _chart(stats), ["chart_place"])
 
     candidates = (
         union_all([similar, popular, listings.withColumn("is_listed", F.lit(True))])
@@ -55,6 +55,14 @@ def suggest(listings: DataFrame, stats: DataFrame, k: int = 5, neighbours: int =
     )
 
 
+def _chart_places(depths: DataFrame) -> DataFrame:
+    """One row for each visitor and ``chart_place`` from 1 through the visitor's ``depth``."""
+    first = F.explode(F.sequence(F.lit(1), "depth", F.lit(CHART_BLOCK)))
+    last = F.least(F.col("first") + CHART_BLOCK - 1, "depth")
+    blocks = depths.withColumn("first", first).repartition("visitor_id", "first")
+    return blocks.select("visitor_id", F.explode(F.sequence("first", last)).alias("chart_place"))
+
+
 def _chart(stats: DataFrame) -> DataFrame:
     """Each video's ``chart_place`` by lifetime plays, from 1 without ties."""
     plays = (

@@ -1,19 +1,29 @@
 """Connected components by randomised contraction.
 
-In each pass every node takes the name of the neighbour, itself included, that comes first in a
-fresh pseudo-random order, and nodes of one name merge. The graph shrinks by a constant share in
-expectation whatever its shape, so chains of any length take a logarithmic number of passes. See
-Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
+In each pass every node takes the name of a node that it is connected to, the first in a fresh
+pseudo-random order, and nodes of one name merge. Looking only at neighbours, that shrinks the graph
+by a constant share in expectation whatever its shape, so chains of any length take a logarithmic
+number of passes (Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE
+2020). Here a node looks along all the edges that its task has at hand, which saves most passes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.skew import spread_join
+from playledger.sources.tasks import ship_with_tasks
 from playledger.sources.workspace import materialize
 
+# A task holds this many Arrow batches of edges at a time: a million edges, by Spark's defaults.
+BATCHES_AT_HAND = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Group the nodes of undirected edges ``(node, other)``.
@@ -51,22 +61,47 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 
 def _choose_names(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-
+    ship_with_tasks()
+    ranked = edges.withColumns(
+        {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("node", "other")}
+    )
+    kind = dict(edges.dtypes)["node"]
     return (
-        edges.select(
-            F.least(priority("node"), priority("other")).alias("best"),
-            F.explode(F.array("node", "other")).alias("end"),
-        )
-        .groupBy(F.col("end").alias("node"))
-        .agg(F.min("best")["name"].alias("name"))
+        ranked.mapInPandas(_propose_names, f"node {kind}, rank bigint, name {kind}")
+        .groupBy("node")
+        .agg(F.min(F.struct("rank", "name"))["name"].alias("name"))
     )
 
 
-def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
-    def rename_and_turn(pairs: DataFrame) -> DataFrame:
-        renamed = spread_join(pairs, names, ["node"])
-        return renamed.select(F.col("other").alias("node"), F.col("name").alias("other"))
+def _propose_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each node, the lowest-ranked node that the edges at hand connect it to."""
+    while at_hand := list(islice(batches, BATCHES_AT_HAND)):
+        edges = pd.concat(at_hand)
+        ends = {end: edges[[end, f"{end}_rank"]] for end in ("node", "other")}
+        nodes = pd.concat(end.set_axis(["node", "rank"], axis=1) for end in ends.values())
+        nodes = nodes.drop_duplicates("node").sort_values("rank")
+        numbers = pd.Index(nodes["node"]).get_indexer
+        best = nodes.iloc[_lowest_connected(len(nodes), *(numbers(edges[end]) for end in ends))]
+        yield best.rename(columns={"node": "name"}).assign(node=nodes["node"].to_numpy())
 
-    return _simple_graph(rename_and_turn(rename_and_turn(edges)))
+
+def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For the numbers below ``size``, the lowest one that the edges connect each to."""
+    lowest = np.arange(size)
+    while (lowest[left] != lowest[right]).any():
+        roots = np.stack([lowest[left], lowest[right]])
+        np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+        while (lowest != lowest[lowest]).any():
+            lowest = lowest[lowest]
+    return lowest
+
+
+def _contract(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """Rename both ends of each edge in one join, and drop the edges that close on themselves."""
+    ends = edges.withColumn("end", F.explode(F.array("node", "other")))
+    renamed = (
+        spread_join(ends, names.withColumnRenamed("node", "end"), ["end"])
+        .groupBy("node", "other")
+        .agg(F.min("name").alias("low"), F.max("name").alias("high"))
+    )
+    return _simple_graph(renamed.select(F.col("low").alias("node"), F.col("high").alias("other")))

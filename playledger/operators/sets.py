@@ -144,7 +144,8 @@ def _block_overlaps(block_items: DataFrame) -> DataFrame:
     layers = in_own_tier.withColumn("tier", common_tier).select(
         F.struct(*pair).alias("pair"), *map(from_tier, pair)
     )
-    summed = spread_join(layers, in_own_tier, pair).groupBy("pair").agg(F.sum("shared").alias("shared"))
+    by_layer = spread_join(layers, in_own_tier, pair)
+    summed = by_layer.groupBy("pair").agg(F.sum("shared").alias("shared"))
     return materialize(summed.select("pair.*", "shared"))
 
 

@@ -1 +1 @@
-"""The scheduled jobs: ingest, transform, load, and the daily run that chains them."""
+"""The scheduled jobs: ingest, transform and load, the daily run that chains them, and decode."""

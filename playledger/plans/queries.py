@@ -5,18 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import total
+from playledger.functions.numbers import as_int
 from playledger.functions.times import utc_day
 from playledger.ingest.fetch import ANY_LIST, Fetcher
 from playledger.ingest.state import RunState
+from playledger.operators.selection import union_all
 from playledger.plans.daily import daily
+from playledger.plans.decode import RECORD_TABLES, decode
 from playledger.plans.ingest import ingest, run_log
 from playledger.plans.load import load
-from playledger.plans.transform import transform
+from playledger.plans.transform import table_folders, transform
+from playledger.quality.tables import row_counts
 from playledger.schemas import VISITORS
 from playledger.sources.raw_zone import RawZone
 from playledger.sources.service import REPLAY_ACCESS, RecordedService
-from playledger.sources.snapshots import tracked_ids
-from playledger.sources.tables import read_table, staged_folders
+from playledger.sources.snapshots import named_snapshots, tracked_ids
+from playledger.sources.tables import read_raw_files, read_table, staged_folders
 from playledger.sources.workspace import work_folder
 from playledger.warehouse.catalog import Warehouse
 
@@ -62,8 +67,25 @@ def run_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the raw folder, run the transform on it, and count the rows of each table."""
     folder = work_folder(spark, "transform")
     RawZone(spark, f"{folder}/raw").restore(read_table(spark, data_dir, "raw_files"))
-    media_list = read_table(spark, data_dir, "media_list")
-    return transform(f"{folder}/raw", media_list, f"{folder}/processed").row_counts
+    transform(f"{folder}/raw", read_table(spark, data_dir, "media_list"), f"{folder}/processed")
+    written = table_folders(f"{folder}/processed")
+    return row_counts({name: spark.read.parquet(path) for name, path in written.items()})
+
+
+def run_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode all raw files into the two record tables, and total each by snapshot day."""
+    folder = work_folder(spark, "records")
+    decode(named_snapshots(read_raw_files(spark, data_dir)), folder)
+    return union_all(
+        read_table(spark, folder, table)
+        .groupBy(F.lit(table).alias("table_name"), utc_day("snapshot_ts").alias("day"))
+        .agg(
+            F.count("*").alias("row_count"),
+            total(as_int("play_count")).alias("play_sum"),
+            F.max("landed_at").alias("last_landed_at"),
+        )
+        for table in RECORD_TABLES.values()
+    )
 
 
 def run_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.functions.times import run_time
 from playledger.quality import files, records, tables
-from playledger.sources.tables import read_staged_star, read_table
+from playledger.schemas import DIM_VISITOR
+from playledger.sources.tables import read_raw_files, read_staged_star, read_table
 from playledger.sources.workspace import work_folder
+from playledger.star.tables import visitor_dimension
 
 
 def raw_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify every landed file, and quarantine those that the transform cannot read."""
     quarantine = f"{work_folder(spark, 'audit')}/quarantine"
-    return files.audit(read_table(spark, data_dir, "raw_files"), quarantine)
+    return files.audit(read_raw_files(spark, data_dir), quarantine)
 
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +25,7 @@ def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which JSON fields and types the raw files hold each day, and which are new."""
-    return files.field_types_by_day(read_table(spark, data_dir, "raw_files"))
+    return files.field_types_by_day(read_raw_files(spark, data_dir))
 
 
 def check_play_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +43,11 @@ def paging_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.repeats_within_snapshots(read_table(spark, data_dir, "visitor_records"))
 
 
+def list_size_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visitor lists that shrank by a tenth or more, as they do when paging ends too early."""
+    return records.shrunken_lists(read_table(spark, data_dir, "visitor_records"))
+
+
 def visitor_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks, distinct values and values lost in conversion, per day and visitor field."""
     return records.field_profile(read_table(spark, data_dir, "visitor_records"))
@@ -68,3 +76,10 @@ def check_column_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged facts without a dimension row, and dimension keys without facts."""
     return tables.unmatched_keys(read_staged_star(spark, data_dir))
+
+
+def dim_visitor_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column, how many staged visitor values the newest records would change, fill or clear."""
+    fresh = visitor_dimension(read_table(spark, data_dir, "visitor_records"), run_time())
+    staged = read_table(spark, data_dir, "staged_visitors")
+    return tables.column_changes(staged, fresh.drop("ingested_at"), DIM_VISITOR.key)

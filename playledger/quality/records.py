@@ -10,6 +10,8 @@ from playledger.functions.numbers import as_int, finite
 from playledger.functions.times import utc_day, written_date
 from playledger.operators.timeline import with_neighbours
 from playledger.schemas import VISITOR_FIELDS
+from playledger.sources.service import PAGE_SIZE
+from playledger.sources.workspace import materialize
 from playledger.star.records import ACTIVITY, RECENCY, SNAPSHOT, keyed
 
 LIFETIME_COUNTERS = ["load_count", "play_count", "visitors"]
@@ -73,6 +75,29 @@ def repeats_within_snapshots(records: DataFrame) -> DataFrame:
     )
 
 
+def shrunken_lists(records: DataFrame, min_loss_percent: int = 10) -> DataFrame:
+    """The snapshots with at least ``min_loss_percent`` fewer records than the video's one before.
+
+    Lists hold lifetime visitors, so they should only grow. Paging stops at the first short page,
+    and a shrunken list that ``ends_on_full_page`` was probably ended by a wrongly empty one.
+    """
+    sizes = materialize(
+        records.groupBy(*SNAPSHOT).agg(F.count_distinct("record_id").alias("record_count"))
+    )
+    size, size_before = F.col("record_count"), F.col("previous.record_count")
+    return (
+        with_neighbours(sizes, ["media_id"], "snapshot_ts", ["record_count"])
+        .where((size_before - size) * 100 >= size_before * min_loss_percent)
+        .select(
+            *SNAPSHOT,
+            size,
+            F.col("previous.snapshot_ts").alias("previous_ts"),
+            size_before.alias("previous_count"),
+            (size % PAGE_SIZE == 0).alias("ends_on_full_page"),
+        )
+    )
+
+
 def field_profile(records: DataFrame) -> DataFrame:
     """Nulls, blanks, distinct values and values lost in conversion, per day and visitor field."""
     # The videos of an account repeat the same rows, so equal rows are counted before unpivoting.

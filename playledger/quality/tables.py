@@ -1,13 +1,14 @@
-"""Checks on the three star tables, given by name, for what a warehouse's constraints would catch."""
+"""Checks on the star tables, mostly for what a warehouse's constraints would catch."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.selection import union_all
+from playledger.operators.skew import spread_join
 from playledger.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, STAR, StarTable
 
 DIMENSIONS = (DIM_MEDIA, DIM_VISITOR)
@@ -68,6 +69,32 @@ def unmatched_keys(star: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def column_changes(stored: DataFrame, fresh: DataFrame, key: str) -> DataFrame:
+    """What upserting ``fresh``, one row per key, would do to each of its columns in ``stored``.
+
+    Counts the stored rows that would be replaced, and among them the values that would be changed,
+    filled in or cleared. Many cleared values are a sign that the service has dropped a field.
+    """
+    names = [name for name in fresh.columns if name != key]
+    pairs = spread_join(
+        stored.select(key, F.struct(*names).alias("old")),
+        fresh.select(key, F.struct(*names).alias("new")),
+        [key],
+    )
+
+    def finding(name: str) -> Column:
+        old, new = F.col("old")[name], F.col("new")[name]
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("compared"),
+            F.count_if(old != new).alias("changed"),
+            F.count_if(old.isNull() & new.isNotNull()).alias("filled"),
+            F.count_if(old.isNotNull() & new.isNull()).alias("cleared"),
+        )
+
+    return _one_row_each(pairs, [finding(name) for name in names])
+
+
 def _text_lengths(rows: DataFrame, table: StarTable) -> DataFrame:
     kinds = dict(rows.dtypes)
     findings = [
@@ -81,4 +108,9 @@ def _text_lengths(rows: DataFrame, table: StarTable) -> DataFrame:
         for name, limit in table.limits.items()
         if kinds.get(name) == "string"
     ]
+    return _one_row_each(rows, findings)
+
+
+def _one_row_each(rows: DataFrame, findings: list[Column]) -> DataFrame:
+    """Compute structs of aggregates in a single pass, and return each as a row."""
     return rows.select(F.array(*findings).alias("findings")).select(F.inline("findings"))

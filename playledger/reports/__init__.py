@@ -1 +1 @@
-"""Reports on videos and visitors. Counters are lifetime totals, so they are compared, not summed."""
+"""Reports on videos and visitors. Counters are lifetime totals: compared, never summed."""

@@ -14,10 +14,12 @@ from playledger.functions.numbers import is_count
 from playledger.functions.times import parse_instant, utc_day, week_of, written_date
 from playledger.operators.ranking import running_totals
 from playledger.operators.selection import union_all
+from playledger.sources.snapshots import last_snapshot_day
 from playledger.sources.workspace import materialize
 from playledger.star.records import keyed, newest_per_visitor
 
 ACTIVE_SPANS = (1, 7, 28)
+FLOWS = ("new", "retained", "returned", "lapsed")
 
 
 def daily_gains(records: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def active_counts(records: DataFrame) -> DataFrame:
     once on any day, and the distinct counts become plain sums.
     """
     active_days = (
-        _distinct_texts(records, "last_active_at")
+        keyed(records)
         .select("visitor_id", utc_day(parse_instant("last_active_at")).alias("active_day"))
         .distinct()
     )
@@ -83,17 +85,12 @@ def active_counts(records: DataFrame) -> DataFrame:
 
 def weekly_retention(records: DataFrame) -> DataFrame:
     """The share of each week's new visitors that is active in each later week."""
-
-    def week(text: str) -> Column:
-        return week_of(utc_day(parse_instant(text)))
-
     visitors = (
-        _distinct_texts(records, "created_at", "last_active_at")
+        keyed(records)
+        .groupBy("visitor_id", _week("last_active_at").alias("week"))
+        .agg(F.min(_week("created_at")).alias("cohort_week"))
         .groupBy("visitor_id")
-        .agg(
-            F.min(week("created_at")).alias("cohort_week"),
-            F.collect_set(week("last_active_at")).alias("weeks"),
-        )
+        .agg(F.min("cohort_week").alias("cohort_week"), F.collect_list("week").alias("weeks"))
         .where(F.col("cohort_week").isNotNull())
     )
     later_weeks = F.filter("weeks", lambda active: active > F.col("cohort_week"))
@@ -113,17 +110,47 @@ def weekly_retention(records: DataFrame) -> DataFrame:
     )
 
 
+def weekly_flows(records: DataFrame) -> DataFrame:
+    """Each week's active visitors as new, retained or returned, and those who lapsed in it.
+
+    The flows balance: a week's ``active`` is the week before's, plus new and returned, less lapsed.
+    Weeks after that of the last snapshot, which only wrong clocks reach, are left out.
+    """
+    timeline = Window.partitionBy("visitor_id").orderBy("week")
+    days_since = F.datediff("week", F.lag("week").over(timeline))
+    arrival = F.when(days_since.isNull(), "new").when(days_since == 7, "retained")
+    week_after = F.date_add("week", 7)
+    lapses = ~F.lead("week").over(timeline).eqNullSafe(week_after)
+    moves = (
+        keyed(records)
+        .select("visitor_id", _week("last_active_at").alias("week"))
+        .distinct()
+        .select(
+            F.struct("week", arrival.otherwise("returned").alias("flow")),
+            F.struct(F.when(lapses, week_after).alias("week"), F.lit("lapsed").alias("flow")),
+        )
+        .toDF("arrival", "departure")
+        .select(F.inline(F.array("arrival", "departure")))
+    )
+    counts = [F.count_if(F.col("flow") == flow).alias(flow) for flow in FLOWS]
+    return (
+        moves.where(F.col("week") <= last_snapshot_day(records))
+        .groupBy("week")
+        .agg(F.count_if(F.col("flow") != "lapsed").alias("active"), *counts)
+    )
+
+
 def growth(records: DataFrame) -> DataFrame:
     """New visitors on every calendar day, over the last seven days, and in all so far."""
     arrivals = materialize(
-        _distinct_texts(records, "created_at")
+        keyed(records)
         .groupBy("visitor_id")
         .agg(F.min(written_date("created_at")).alias("day"))
         .where(F.col("day").isNotNull())
         .groupBy("day")
         .agg(F.count("*").alias("arrived"))
     )
-    aged_out = arrivals.select(F.date_add("day", 7).alias("day"), F.col("arrived").alias("aged_out"))
+    aged_out = arrivals.select(F.date_add("day", 7), "arrived").toDF("day", "aged_out")
     calendar = arrivals.select(F.sequence(F.min("day"), F.max("day")).alias("days")).select(
         F.explode("days").alias("day"), F.lit(True).alias("in_range")
     )
@@ -145,6 +172,5 @@ def growth(records: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_texts(records: DataFrame, *names: str) -> DataFrame:
-    """Snapshots repeat a visitor's time texts many times over, so each is parsed only once."""
-    return keyed(records).select("visitor_id", *names).distinct()
+def _week(text: str) -> Column:
+    return week_of(utc_day(parse_instant(text)))

@@ -1,4 +1,4 @@
-"""How videos perform. Windows here run over one row per video and day, which the calendar bounds."""
+"""How videos perform. Windows here hold one row per video and day, so the calendar bounds them."""
 
 from __future__ import annotations
 
@@ -135,7 +135,7 @@ def leaderboard(stats: DataFrame) -> DataFrame:
 
 def scorecard(media: DataFrame, visitors: DataFrame, facts: DataFrame) -> DataFrame:
     """Per video of the staged star, its plays and the size and makeup of its listed audience."""
-    listed = facts.where(F.col("visitor_id").isNotNull()).select("media_id", "visitor_id").distinct()
+    listed = facts.select("media_id", "visitor_id").dropna(subset="visitor_id").distinct()
     traits = visitors.groupBy("visitor_id").agg(
         F.bool_or("is_mobile").alias("is_mobile"),
         F.bool_or(has_text("visitor_email")).alias("is_identified"),
@@ -180,6 +180,7 @@ def _days_back(first: int, last: int) -> WindowSpec:
 def _median(values: Column) -> Column:
     def middle(ordered: Column) -> Column:
         size = F.size(ordered)
-        return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+        low, high = F.shiftright(size - 1, 1), F.shiftright(size, 1)
+        return (F.get(ordered, low) + F.get(ordered, high)) / 2
 
     return let(F.sort_array(values), middle)

@@ -58,7 +58,7 @@ def audience_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visitor_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per platform, visitors from loading a video to playing, playing again and leaving an email."""
+    """Per platform, the visitors who load a video, play it, play again and leave an email."""
     return visitors.funnel(read_table(spark, data_dir, "visitor_records"))
 
 
@@ -87,6 +87,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.weekly_retention(read_table(spark, data_dir, "visitor_records"))
 
 
+def visitor_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, the visitors who were new, stayed, came back or lapsed."""
+    return activity.weekly_flows(read_table(spark, data_dir, "visitor_records"))
+
+
 def visitor_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """New visitors for each calendar day, with weekly and running totals."""
     return activity.growth(read_table(spark, data_dir, "visitor_records"))

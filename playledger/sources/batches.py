@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,14 +29,14 @@ class BatchFolder:
     schema: str
     file_format: str = "parquet"
 
-    def numbers(self) -> list[int]:
-        """The complete batches, oldest first."""
-        started = [
-            int(name.removeprefix(_PREFIX))
-            for name in folders.children(self.spark, self.path)
-            if name.startswith(_PREFIX)
-        ]
-        return sorted(number for number in started if self.has(number))
+    def numbers(self, after: float = -math.inf, before: float = math.inf) -> list[int]:
+        """The complete batches between two numbers, by default all, oldest first."""
+        return [n for n in self._started() if after < n < before and self.has(n)]
+
+    def last(self, before: float = math.inf) -> list[int]:
+        """Like :meth:`numbers`, but only the newest, found without looking into older batches."""
+        complete = (n for n in reversed(self._started()) if n < before and self.has(n))
+        return list(islice(complete, 1))
 
     def has(self, number: int) -> bool:
         """Whether that batch is complete."""
@@ -43,7 +44,7 @@ class BatchFolder:
 
     def next_number(self) -> int:
         """The number after the last complete batch, from 1."""
-        return max(self.numbers(), default=0) + 1
+        return max(self.last(), default=0) + 1
 
     def write(self, rows: DataFrame, number: int) -> DataFrame:
         """Store a batch, replacing any earlier attempt at it, and return the stored rows."""
@@ -52,7 +53,7 @@ class BatchFolder:
         return self.read([number]).drop("batch")
 
     def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, or of all complete ones, with their number as ``batch``."""
+        """The rows of the given batches, or of all complete ones, numbered in ``batch``."""
         numbers = self.numbers() if numbers is None else numbers
         schema = f"{self.schema}, batch int"
         if not numbers:
@@ -62,7 +63,11 @@ class BatchFolder:
 
     def read_last(self) -> DataFrame:
         """The last complete batch, for tables in which each batch is a full new version."""
-        return self.read(self.numbers()[-1:]).drop("batch")
+        return self.read(self.last()).drop("batch")
+
+    def _started(self) -> list[int]:
+        names = folders.children(self.spark, self.path)
+        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/{_PREFIX}{number}"
@@ -98,9 +103,12 @@ class MergedTable:
             self._bases.write(self.read(before=number + 1), number)
         return stored
 
-    def read(self, before: float = math.inf) -> DataFrame:
-        """The table as it is, or as it was before the given batch."""
-        base = [number for number in self._bases.numbers() if number < before][-1:]
-        since = max(base, default=-1)
-        changes = [number for number in self.changes.numbers() if since < number < before]
-        return self._merge(self._bases.read(base).unionByName(self.changes.read(changes)))
+    def read(self, before: float = math.inf, only: DataFrame | None = None) -> DataFrame:
+        """The table as it is, or as it was before the given batch.
+
+        With a frame of key columns as ``only``, the rows of other keys are not even merged.
+        """
+        base = self._bases.last(before)
+        changes = self.changes.numbers(max(base, default=-1), before)
+        rows = self._bases.read(base).unionByName(self.changes.read(changes))
+        return self._merge(rows if only is None else rows.join(only, only.columns, "left_semi"))

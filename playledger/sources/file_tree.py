@@ -15,6 +15,7 @@ from urllib.parse import unquote
 from pyarrow import fs
 from pyspark.sql import DataFrame
 
+from playledger.schemas import INPUT_TABLES
 from playledger.session import shuffle_partitions
 from playledger.sources.folders import qualified_uri
 from playledger.sources.tasks import Record, flat_map
@@ -44,28 +45,29 @@ def list_folders(parents: DataFrame, root: str) -> DataFrame:
 
 
 def list_files(folders: DataFrame, root: str) -> DataFrame:
-    """The ``file_path`` of each file directly inside each ``folder``. Missing folders are empty."""
+    """``file_path`` and ``landed_at`` of the files in each ``folder``. A missing one is empty."""
     storage, base = _open(folders, root)
 
     def files(row: Record) -> Iterator[Record]:
         selector = fs.FileSelector(f"{base}/{stored_name(row['folder'])}", allow_not_found=True)
         for entry in storage.get_file_info(selector):
             if entry.is_file:
-                yield {"file_path": f"{row['folder']}/{logical_name(entry.base_name)}"}
+                path = f"{row['folder']}/{logical_name(entry.base_name)}"
+                yield {"file_path": path, "landed_at": entry.mtime}
 
-    return flat_map(_spread(folders, "folder"), files, "file_path string")
+    return flat_map(_spread(folders, "folder"), files, "file_path string, landed_at timestamp")
 
 
 def read_files(paths: DataFrame, root: str) -> DataFrame:
-    """The ``file_path`` and whole ``body`` of each file in ``paths``."""
+    """Add the whole ``body`` to each file of a listing."""
     storage, base = _open(paths, root)
 
     def read(row: Record) -> Iterator[Record]:
         with storage.open_input_stream(f"{base}/{stored_name(row['file_path'])}") as stream:
-            yield {"file_path": row["file_path"], "body": stream.read().decode("utf-8", "replace")}
+            yield {**row, "body": stream.read().decode("utf-8", "replace")}
 
-    located = _spread(paths.select("file_path"), "file_path")
-    return flat_map(located, read, "file_path string, body string")
+    located = _spread(paths.select("file_path", "landed_at"), "file_path")
+    return flat_map(located, read, INPUT_TABLES["raw_files"])
 
 
 def write_files(files: DataFrame, root: str) -> int:

@@ -7,7 +7,8 @@ of objects. Fields are declared as text and converted afterwards, so a bad value
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ MALFORMED = "malformed"
 WRONG_SHAPE = "wrong_shape"
 
 FIELDS = {MEDIA: MEDIA_FIELDS, VISITORS: VISITOR_FIELDS}
+ALL_FIELDS = {**MEDIA_FIELDS, **VISITOR_FIELDS}
 
 _NAME = rf"\A({MEDIA}|{VISITORS})/([^/]+)/([0-9]{{8}}_[0-9]{{6}})\.json\z"
 
@@ -35,6 +37,42 @@ _CONVERSIONS = {
 }
 
 
+@dataclass(frozen=True)
+class Fields:
+    """The fields to read from a payload object. The parser skips all others.
+
+    A field is the top-level one of its name, unless ``paths`` gives it another, dotted place, as in
+    ``{"browser": "user_agent.browser"}``.
+    """
+
+    names: Collection[str]
+    paths: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        unknown = [name for name in (*self.names, *self.paths) if name not in ALL_FIELDS]
+        if unknown:
+            raise ValueError(f"unknown payload fields: {', '.join(unknown)}")
+
+    @property
+    def object_type(self) -> str:
+        """The declared type of the object: the top-level fields that are needed, each as text."""
+        outer = dict.fromkeys(self._place(name)[0] for name in self.names)
+        return f"struct<{', '.join(f'`{name}`: string' for name in outer)}>"
+
+    def typed(self, record: Column) -> list[Column]:
+        """The fields of a ``record`` of :attr:`object_type`, converted to their own types."""
+
+        def text(name: str) -> Column:
+            outer, inner = self._place(name)
+            return F.get_json_object(record[outer], f"$.{inner}") if inner else record[outer]
+
+        return [_CONVERSIONS[ALL_FIELDS[name]](text(name)).alias(name) for name in self.names]
+
+    def _place(self, name: str) -> tuple[str, str]:
+        outer, _, inner = self.paths.get(name, name).partition(".")
+        return outer, inner
+
+
 def tracked_ids(media_list: DataFrame) -> DataFrame:
     """The distinct ids of a hand-kept list. Null and empty ids are skipped; none is trimmed."""
     return media_list.select("media_id").where(is_filled("media_id")).distinct()
@@ -72,16 +110,6 @@ def last_snapshot_day(rows: DataFrame) -> Column:
     return rows.select(utc_day(F.max("snapshot_ts"))).scalar()
 
 
-def text_struct(names: Iterable[str]) -> str:
-    """The declared type of a payload object: the named top-level fields, each as text."""
-    return f"struct<{', '.join(f'{name}: string' for name in names)}>"
-
-
-def typed_fields(record: Column, fields: Mapping[str, str]) -> list[Column]:
-    """Convert the text fields of a payload object to their declared types."""
-    return [_CONVERSIONS[kind](record[name]).alias(name) for name, kind in fields.items()]
-
-
 def payload_objects(object_type: str) -> Column:
     """The objects of a snapshot's ``body`` as an array; null unless it has its entity's shape."""
     stats = let(
@@ -91,9 +119,9 @@ def payload_objects(object_type: str) -> Column:
 
 
 def classify(files: DataFrame) -> DataFrame:
-    """Add to any files the parts of their name, a ``status`` and, if it is ok, a ``record_count``."""
+    """Add to any files the parts of their name, a ``status`` and, if ok, a ``record_count``."""
     is_snapshot = F.col("snapshot_ts").isNotNull()
-    objects = F.when(is_snapshot, payload_objects(text_struct([])))
+    objects = F.when(is_snapshot, payload_objects(Fields([]).object_type))
     return (
         with_name_parts(files)
         .withColumn("record_count", F.array_size(objects).cast("bigint"))
@@ -101,18 +129,16 @@ def classify(files: DataFrame) -> DataFrame:
     )
 
 
-def decode(snapshots: DataFrame, fields: Mapping[str, str] | None = None) -> DataFrame:
+def decode(snapshots: DataFrame, fields: Fields) -> DataFrame:
     """Parse each snapshot once, into a flat table that holds its records and its verdict.
 
-    A record is a row with ``is_record`` true and typed ``fields``, by default those of both
-    entities. A snapshot without records leaves one other row, which keeps the ``body`` unless its
-    ``status`` is ok.
+    A record is a row with ``is_record`` true and typed ``fields``. A snapshot without records
+    leaves one other row, which keeps the ``body`` unless its ``status`` is ok.
     """
-    fields = fields or {**MEDIA_FIELDS, **VISITOR_FIELDS}
-    name = ["file_path", "entity", "media_id", "snapshot_ts"]
+    name = ["file_path", "entity", "media_id", "snapshot_ts", "landed_at"]
     objects = F.col("objects")
     return (
-        snapshots.withColumn("objects", payload_objects(text_struct(fields)))
+        snapshots.withColumn("objects", payload_objects(fields.object_type))
         .select(
             *name,
             "objects",
@@ -125,16 +151,16 @@ def decode(snapshots: DataFrame, fields: Mapping[str, str] | None = None) -> Dat
             "status",
             "body",
             F.col("record").isNotNull().alias("is_record"),
-            *typed_fields(F.col("record"), fields),
+            *fields.typed(F.col("record")),
         )
     )
 
 
 def decoded_records(decoded: DataFrame, entity: str) -> DataFrame:
     """The records of one entity in the output of :func:`decode`."""
-    return decoded.where(F.col("is_record") & (F.col("entity") == entity)).select(
-        "media_id", "snapshot_ts", *FIELDS[entity]
-    )
+    names = [name for name in FIELDS[entity] if name in decoded.columns]
+    records = decoded.where(F.col("is_record") & (F.col("entity") == entity))
+    return records.select("media_id", "snapshot_ts", "landed_at", *names)
 
 
 def unreadable(classified: DataFrame) -> DataFrame:
@@ -143,15 +169,11 @@ def unreadable(classified: DataFrame) -> DataFrame:
     return classified.where(rejected).select("file_path", "status", "body")
 
 
-def read_records(snapshots: DataFrame, entity: str, names: Iterable[str] = ()) -> DataFrame:
-    """The typed records in one entity's snapshots, skipping unreadable ones.
-
-    Naming only the fields that are needed lets the parser skip the others.
-    """
-    fields = {name: FIELDS[entity][name] for name in names} or FIELDS[entity]
-    record = F.explode(payload_objects(text_struct(fields))).alias("record")
+def read_records(snapshots: DataFrame, fields: Fields) -> DataFrame:
+    """The typed records in one entity's snapshots, skipping unreadable ones."""
+    record = F.explode(payload_objects(fields.object_type)).alias("record")
     return snapshots.select("media_id", "snapshot_ts", record).select(
-        "media_id", "snapshot_ts", *typed_fields(F.col("record"), fields)
+        "media_id", "snapshot_ts", *fields.typed(F.col("record"))
     )
 
 

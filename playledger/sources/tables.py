@@ -2,34 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, INPUT_TABLES
+from playledger.session import concurrently
+
+_STAGED = {
+    DIM_MEDIA.name: "staged_media",
+    DIM_VISITOR.name: "staged_visitors",
+    FACT_ENGAGEMENT.name: "staged_facts",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet`` with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table of a data folder with its declared schema."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """The Parquet file or folder of a table in a data folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
+def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of raw files, for jobs that parse their bodies.
+
+    Spark splits a table by its stored size, and JSON text is stored in a twentieth of its own. A
+    table with too few splits for the cores is therefore spread out; a larger one is not shuffled.
+    """
+    files = read_table(spark, data_dir, "raw_files")
+    cores = spark.sparkContext.defaultParallelism
+    is_narrow = 2 * files.rdd.getNumPartitions() <= cores
+    return files.repartition(cores, "file_path") if is_narrow else files
 
 
 def staged_folders(data_dir: str) -> dict[str, str]:
     """The staged folder of a data folder that feeds each star table."""
-    return {
-        DIM_MEDIA.name: f"{data_dir}/staged_media.parquet",
-        DIM_VISITOR.name: f"{data_dir}/staged_visitors.parquet",
-        FACT_ENGAGEMENT.name: f"{data_dir}/staged_facts.parquet",
-    }
+    return {table: table_path(data_dir, source) for table, source in _STAGED.items()}
 
 
 def read_staged_star(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """The staged rows of a data folder, by the name of the star table that they feed."""
-    return {
-        DIM_MEDIA.name: read_table(spark, data_dir, "staged_media"),
-        DIM_VISITOR.name: read_table(spark, data_dir, "staged_visitors"),
-        FACT_ENGAGEMENT.name: read_table(spark, data_dir, "staged_facts"),
-    }
+    return {table: read_table(spark, data_dir, source) for table, source in _STAGED.items()}
 
 
 def overwrite_parquet(rows: DataFrame, folder: str) -> DataFrame:
@@ -38,6 +56,23 @@ def overwrite_parquet(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def write_counted(rows: DataFrame, folder: str) -> int:
+    """Replace a Parquet folder with ``rows`` and return their number, counted while writing."""
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(folder)
+    return written.get["rows"]
+
+
+def write_all(tables: Mapping[str, DataFrame], folder_of: Callable[[str], str]) -> dict[str, int]:
+    """Replace the Parquet folders of several named tables at once, and count the rows of each."""
+
+    def write(name: str) -> tuple[str, int]:
+        return name, write_counted(tables[name], folder_of(name))
+
+    names = list(tables)
+    return dict(concurrently(tables[names[0]].sparkSession, write, names))
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that joins with it vanish."""
     fields = StructType.fromDDL(schema).fields

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
-from typing import Any
+from typing import Any, NoReturn
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -16,8 +16,9 @@ import playledger
 
 Record = dict[str, Any]
 
-# Results may hold whole documents, so they go back to the JVM in small batches.
-_RESULTS_PER_BATCH = 128
+# Results may hold whole documents, so a batch is limited by its text as well as by its rows.
+_BATCH_ROWS = 4_096
+_BATCH_CHARACTERS = 2**24
 
 
 def ship_with_tasks() -> None:
@@ -32,7 +33,28 @@ def flat_map(rows: DataFrame, work: Callable[[Record], Iterable[Record]], schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (result for batch in batches for row in batch.to_pylist() for result in work(row))
-        while chunk := list(islice(results, _RESULTS_PER_BATCH)):
+        for chunk in _chunks(results):
             yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
+
+
+def strict_decoder() -> json.JSONDecoder:
+    """A decoder that accepts JSON and no more: integers of any length, but no NaN or Infinity."""
+
+    def refuse(constant: str) -> NoReturn:
+        raise ValueError(f"{constant} is not JSON")
+
+    return json.JSONDecoder(parse_constant=refuse, parse_int=float)
+
+
+def _chunks(results: Iterable[Record]) -> Iterator[list[Record]]:
+    chunk, characters = [], 0
+    for result in results:
+        chunk.append(result)
+        characters += sum(len(value) for value in result.values() if isinstance(value, str))
+        if len(chunk) == _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
+            yield chunk
+            chunk, characters = [], 0
+    if chunk:
+        yield chunk

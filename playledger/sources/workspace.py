@@ -28,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not is_single_process(spark):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="playledger-")
+        root = _new_folder(spark, tempfile.gettempdir(), "work")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -36,9 +36,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder under the shared root that lasts until the application ends."""
-    folder = f"{shared_root(spark)}/playledger-{label}-{uuid.uuid4().hex}"
-    folders.create_temporary(spark, folder)
-    return folder
+    return _new_folder(spark, shared_root(spark), label)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -50,3 +48,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Store ``rows`` as Parquet in a work folder, so later readers prune columns and know sizes."""
     return overwrite_parquet(rows, f"{work_folder(rows.sparkSession, label)}/{label}")
+
+
+def _new_folder(spark: SparkSession, parent: str, label: str) -> str:
+    folder = f"{parent}/playledger-{label}-{uuid.uuid4().hex}"
+    folders.create_temporary(spark, folder)
+    return folder

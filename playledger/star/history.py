@@ -61,8 +61,9 @@ def change_feed(records: DataFrame) -> DataFrame:
     # A record is the later side of its own snapshot and the earlier side of the next, so a single
     # aggregation both settles repeated keys and brings the two sides together.
     roles = F.inline(F.array(role("snapshot_ts", True), role("next_time", False)))
+    activity = F.struct(*ACTIVITY).alias("activity")
     compared = (
-        rows.select("media_id", "visitor_id", "record_id", F.struct(*ACTIVITY).alias("activity"), roles)
+        rows.select("media_id", "visitor_id", "record_id", activity, roles)
         .where(F.col("snapshot_ts").isNotNull())
         .groupBy(*SNAPSHOT, "visitor_id")
         .agg(
@@ -77,6 +78,26 @@ def change_feed(records: DataFrame) -> DataFrame:
     )
 
 
+def steady_periods(records: DataFrame) -> DataFrame:
+    """The fact with one row per period in which a video lists a visitor with the same activity.
+
+    Most records only repeat the snapshot before, so this is several times smaller, yet the list at
+    any moment is still the rows with ``valid_from <= moment`` and no ``valid_to`` up to it.
+    """
+    changes = materialize(change_feed(records))
+    return (
+        with_neighbours(changes, ["media_id", "visitor_id"], "snapshot_ts")
+        .where(F.col("change") != "removed")
+        .select(
+            "media_id",
+            "visitor_id",
+            F.col("snapshot_ts").alias("valid_from"),
+            F.col("next_time").alias("valid_to"),
+            *ACTIVITY,
+        )
+    )
+
+
 def with_stats_as_of(records: DataFrame, stats: DataFrame) -> DataFrame:
     """Each distinct visitor record with the plays and loads that its video had at that moment.
 

@@ -41,19 +41,24 @@ class MarkedFact:
     def run(self, visible: DataFrame) -> None:
         """Append what is new among the visitor records that have landed so far.
 
-        Only records that landed after the last run's are read. Of those, the ones at or before
-        their video's mark are counted as late and left out; :class:`DailyFact` can take them in.
+        Only records that landed since the last run's newest are read. Of those, the ones at or
+        before their video's mark are late and left out; :class:`DailyFact` can take them in.
         """
         number = self._marks.next_number()
         marks = self._marks.read_last()
-        seen_until = marks.select(F.unix_micros(F.max("last_landed_at"))).first()[0]
-        if seen_until is not None:
-            visible = visible.where(F.col("landed_at") > F.timestamp_micros(F.lit(seen_until)))
+        # A literal, so that the filter on it reaches the scan.
+        newest_micros = marks.select(F.unix_micros(F.max("last_landed_at"))).first()[0]
+        seen_until = F.timestamp_micros(F.lit(newest_micros).cast("bigint"))
+        if newest_micros is not None:
+            visible = visible.where(F.col("landed_at") >= seen_until)
 
         arrivals = engagement_rows(visible).select(*_FACT_COLUMNS, "landed_at")
         is_late = F.coalesce(F.col("snapshot_ts") <= F.col("mark"), F.lit(False))
+        # More may have landed in that very instant, but what the mark covers there was seen.
+        was_seen = is_late & F.col("landed_at").eqNullSafe(seen_until)
         judged = materialize(
             spread_join(arrivals, marks.select("media_id", "mark"), ["media_id"], "left")
+            .where(~was_seen)
             .select(*arrivals.columns, is_late.alias("is_late"))
             .distinct()
         )

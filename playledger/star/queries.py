@@ -2,22 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.numbers import as_int
 from playledger.functions.times import run_time
 from playledger.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, MEDIA, VISITORS
 from playledger.sources import snapshots
 from playledger.sources.raw_zone import RawZone
-from playledger.sources.tables import overwrite_parquet, read_table
+from playledger.sources.tables import overwrite_parquet, read_raw_files, read_table
 from playledger.sources.workspace import stage, work_folder
 from playledger.star import history, tables
 from playledger.star.incremental import DailyFact, MarkedFact
-from playledger.star.records import SNAPSHOT, latest_snapshots
+from playledger.star.records import FACT_FIELDS, SNAPSHOT, latest_snapshots
 from playledger.warehouse.screening import conform
 
 INCREMENTAL_RUNS = (
@@ -29,8 +28,7 @@ BACKFILL_FROM = datetime(2024, 3, 11, tzinfo=timezone.utc)
 
 def scan_visitor_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode a folder tree of visitor documents into typed rows, quarantining unreadable ones."""
-    records = _scan_tree(spark, data_dir, VISITORS)
-    return records.withColumns({name: as_int(name) for name in ("load_count", "play_count")})
+    return tables.with_int_counters(_scan_tree(spark, data_dir, VISITORS))
 
 
 def scan_media_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,20 +38,17 @@ def scan_media_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_media(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the media dimension: the newest stats of each tracked video."""
-    dimension = tables.media_dimension(_tracked_records(spark, data_dir, MEDIA), run_time())
-    return stage(tables.processed(DIM_MEDIA.name, dimension), DIM_MEDIA.name)
+    return _write_processed(spark, data_dir, MEDIA, DIM_MEDIA.name, tables.media_dimension)
 
 
 def dim_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the visitor dimension: the newest row of each visitor across the tracked videos."""
-    dimension = tables.visitor_dimension(_tracked_records(spark, data_dir, VISITORS), run_time())
-    return stage(tables.processed(DIM_VISITOR.name, dimension), DIM_VISITOR.name)
+    return _write_processed(spark, data_dir, VISITORS, DIM_VISITOR.name, tables.visitor_dimension)
 
 
 def fact_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the engagement fact: every visitor record of every snapshot, with a surrogate id."""
-    fact = tables.engagement_fact(_tracked_records(spark, data_dir, VISITORS), run_time())
-    return stage(tables.processed(FACT_ENGAGEMENT.name, fact), FACT_ENGAGEMENT.name)
+    return _write_processed(spark, data_dir, VISITORS, FACT_ENGAGEMENT.name, tables.engagement_fact)
 
 
 def warehouse_dim_media(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +72,7 @@ def warehouse_fact_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact from each video's newest snapshot only, so that earlier runs repeat no counter."""
-    fields = ["visitor_key", "created_at", "play_count", "load_count"]
+    fields = tables.PROCESSED_FIELDS[FACT_ENGAGEMENT.name]
     records = read_table(spark, data_dir, "visitor_records").select(*SNAPSHOT, *fields)
     return tables.engagement_rows(latest_snapshots(records)).select(
         *SNAPSHOT, "visitor_id", "date", "play_count", "load_count"
@@ -86,12 +81,13 @@ def fact_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write staged facts, decoded records and raw files as one fact, and total it by source."""
-    raw = snapshots.named_snapshots(read_table(spark, data_dir, "raw_files"), VISITORS)
+    raw = snapshots.named_snapshots(read_raw_files(spark, data_dir), VISITORS)
+    raw_records = snapshots.read_records(raw, snapshots.Fields(FACT_FIELDS))
     combined = history.combine_facts(
         {
             "staged": read_table(spark, data_dir, "staged_facts"),
             "decoded": tables.engagement_rows(read_table(spark, data_dir, "visitor_records")),
-            "raw": tables.engagement_rows(snapshots.read_records(raw, VISITORS)),
+            "raw": tables.engagement_rows(raw_records),
         }
     )
     return history.totals_by_source(stage(combined, "fact_history"))
@@ -115,6 +111,12 @@ def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.change_feed(read_table(spark, data_dir, "visitor_records"))
 
 
+def fact_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the fact with each unchanged record once, and the period for which it held."""
+    periods = history.steady_periods(read_table(spark, data_dir, "visitor_records"))
+    return stage(periods, "fact_intervals")
+
+
 def expire_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the history thinned to daily snapshots for a week and weekly ones before that."""
     folder = f"{work_folder(spark, 'retention')}/visitor_records"
@@ -143,10 +145,18 @@ def late_file_backfill(
     return fact.merge_and_report(records.where(F.col("landed_at") >= landed_from))
 
 
-def _tracked_records(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
-    named = snapshots.named_snapshots(read_table(spark, data_dir, "raw_files"), entity)
+def _write_processed(
+    spark: SparkSession,
+    data_dir: str,
+    entity: str,
+    table: str,
+    build: Callable[[DataFrame, datetime], DataFrame],
+) -> DataFrame:
+    named = snapshots.named_snapshots(read_raw_files(spark, data_dir), entity)
     listed = snapshots.of_listed_media(named, read_table(spark, data_dir, "media_list"))
-    return snapshots.read_records(listed, entity)
+    records = snapshots.read_records(listed, snapshots.Fields(tables.PROCESSED_FIELDS[table]))
+    rows = tables.processed(table, build(records, run_time()))
+    return overwrite_parquet(rows, f"{work_folder(spark, 'processed')}/{table}")
 
 
 def _scan_tree(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
@@ -154,6 +164,7 @@ def _scan_tree(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     zone = RawZone(spark, f"{folder}/raw")
     zone.restore(snapshots.named_snapshots(read_table(spark, data_dir, "raw_files"), entity))
     documents = zone.documents(entities=(entity,))
-    decoded = stage(snapshots.decode(documents, snapshots.FIELDS[entity]), "decoded")
+    fields = snapshots.Fields(snapshots.FIELDS[entity])
+    decoded = stage(snapshots.decode(documents, fields), "decoded")
     overwrite_parquet(snapshots.unreadable(decoded), f"{folder}/quarantine")
-    return snapshots.decoded_records(decoded, entity)
+    return snapshots.decoded_records(decoded, entity).drop("landed_at")

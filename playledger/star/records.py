@@ -21,6 +21,9 @@ RECENCY = ["snapshot_ts", "record_id"]
 # The fields that change when a visitor comes back.
 ACTIVITY = ["load_count", "play_count", "last_active_at"]
 
+# The fields from which a fact row is made.
+FACT_FIELDS = ["visitor_key", "created_at", *ACTIVITY]
+
 
 def keyed(records: DataFrame) -> DataFrame:
     """The records that have a key, the empty one included, with the key as ``visitor_id``."""

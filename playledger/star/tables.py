@@ -1,20 +1,21 @@
 """The three star tables, built from typed records of ``media_id``, ``snapshot_ts`` and fields.
 
 The builders return the *staged* shape, which has every column that a loader may ask for by name.
-:func:`processed` narrows it to the shape of the analysts' Parquet folders.
+:func:`processed` narrows it to the shape of the analysts' Parquet folders, for which the records
+need only the fields in ``PROCESSED_FIELDS``.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.numbers import as_int
 from playledger.functions.times import written_date
 from playledger.operators.selection import newest, top_k
-from playledger.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, VISITOR_FIELDS
+from playledger.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, MEDIA_FIELDS, VISITOR_FIELDS
 from playledger.star.records import RECENCY
 
 PROCESSED_COLUMNS = {
@@ -30,6 +31,13 @@ PROCESSED_COLUMNS = {
         "engagement_id",
     ],
 }
+PROCESSED_FIELDS = {
+    DIM_MEDIA.name: list(MEDIA_FIELDS),
+    DIM_VISITOR.name: ["visitor_key", "ip", "country", "created_at"],
+    FACT_ENGAGEMENT.name: ["visitor_key", "created_at", "load_count", "play_count"],
+}
+
+_VISITOR_NAMES = {"visitor_key": "visitor_id", "ip": "ip_address", "created_at": "first_seen_at"}
 
 
 def processed(table: str, staged: DataFrame) -> DataFrame:
@@ -58,26 +66,14 @@ def visitor_dimension(records: DataFrame, run_ts: datetime) -> DataFrame:
     have none, and break them by the lowest media id and then field by field, so that the choice
     never depends on the order of reading.
     """
+    fields = [name for name in VISITOR_FIELDS if name in records.columns]
     if "record_id" in records.columns:
-        chosen = newest(records.select(*RECENCY, *VISITOR_FIELDS), ["visitor_key"], RECENCY)
+        chosen = newest(records.select(*RECENCY, *fields), ["visitor_key"], RECENCY)
     else:
-        ties = [F.asc_nulls_last(name) for name in ("media_id", *VISITOR_FIELDS)]
+        ties = [F.asc_nulls_last(name) for name in ("media_id", *fields)]
         chosen = top_k(records, ["visitor_key"], [F.desc("snapshot_ts"), *ties], k=1)
-    return chosen.select(
-        F.col("visitor_key").alias("visitor_id"),
-        F.col("ip").alias("ip_address"),
-        "country",
-        F.col("created_at").alias("first_seen_at"),
-        "last_active_at",
-        *int_counters(),
-        "browser",
-        "browser_version",
-        "platform",
-        "is_mobile",
-        "visitor_name",
-        "visitor_email",
-        F.lit(run_ts).alias("ingested_at"),
-    )
+    stamped = chosen.select(*fields, F.lit(run_ts).alias("ingested_at"))
+    return with_int_counters(stamped).withColumnsRenamed(_VISITOR_NAMES)
 
 
 def engagement_rows(records: DataFrame) -> DataFrame:
@@ -85,13 +81,8 @@ def engagement_rows(records: DataFrame) -> DataFrame:
 
     ``date`` is the day of the visitor's first visit as the service wrote it, not a day of viewing.
     """
-    return records.withColumnRenamed("visitor_key", "visitor_id").withColumns(
-        {
-            "date": written_date("created_at"),
-            "play_count": as_int("play_count"),
-            "load_count": as_int("load_count"),
-        }
-    )
+    named = with_int_counters(records).withColumnRenamed("visitor_key", "visitor_id")
+    return named.withColumn("date", written_date("created_at"))
 
 
 def engagement_fact(records: DataFrame, run_ts: datetime) -> DataFrame:
@@ -99,14 +90,14 @@ def engagement_fact(records: DataFrame, run_ts: datetime) -> DataFrame:
 
     ``engagement_id`` is unique but has gaps, and is stable only once the table is written.
     """
-    return (
-        engagement_rows(records)
-        .withColumn("ingested_at", F.lit(run_ts))
-        .withColumn("engagement_id", F.monotonically_increasing_id())
-        .select(*PROCESSED_COLUMNS[FACT_ENGAGEMENT.name], "last_active_at")
+    fact = engagement_rows(records).withColumns(
+        {"ingested_at": F.lit(run_ts), "engagement_id": F.monotonically_increasing_id()}
     )
+    staged = [*PROCESSED_COLUMNS[FACT_ENGAGEMENT.name], "last_active_at"]
+    return fact.select([name for name in staged if name in fact.columns])
 
 
-def int_counters() -> list[Column]:
-    """``play_count`` and ``load_count``, narrowed to the star's 32 bits."""
-    return [as_int(name).alias(name) for name in ("play_count", "load_count")]
+def with_int_counters(rows: DataFrame) -> DataFrame:
+    """Narrow ``play_count`` and ``load_count``, where present, to the star's 32 bits."""
+    counters = [name for name in ("play_count", "load_count") if name in rows.columns]
+    return rows.withColumns({name: as_int(name) for name in counters})

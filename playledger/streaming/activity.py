@@ -61,7 +61,7 @@ class VisitorSpells(StreamJob):
             )
             .drop("day")
         )
-        touched = self.spells.read(before=number).join(new_days, "visitor_id", "left_semi")
+        touched = self.spells.read(before=number, only=new_days.select("visitor_id"))
         pieces = touched.select("visitor_id", F.inline("spells")).unionByName(new_days)
         self.spells.write(_join_pieces(pieces), number)
 

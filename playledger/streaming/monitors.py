@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from playledger.functions.columns import or_zero
 from playledger.functions.numbers import INT_MAX, is_count, plausible
+from playledger.functions.times import SECONDS_PER_HOUR
 from playledger.operators.selection import union_all
 from playledger.schemas import MEDIA, VISITORS
 from playledger.sources.batches import MergedTable, last_write_wins
 from playledger.star.records import SNAPSHOT
-from playledger.streaming.job import StreamJob, first_sightings
+from playledger.streaming.job import StreamJob
 
-LATE_AFTER_SECONDS = 3_600
+LATE_AFTER_SECONDS = SECONDS_PER_HOUR
 PAIRING_SECONDS = 600
 MILESTONES = [10**power for power in range(2, len(str(INT_MAX)))]
 
@@ -25,7 +26,7 @@ _WINDOWS = (
 )
 _HALVES = (
     "media_id string, slot bigint, entity string, snapshot_ts timestamp, "
-    "records bigint, landed_at timestamp"
+    "block bigint, records int, landed_at timestamp"
 )
 _PAIRS = "media_id string, snapshot_ts timestamp, record_count bigint, complete_at timestamp"
 _MILESTONES = (
@@ -78,31 +79,37 @@ class SnapshotPairing(StreamJob):
         self.pairs = MergedTable(spark, f"{folder}/pairs", _PAIRS, last_write_wins(*SNAPSHOT))
 
     def changes(self, stats: DataFrame, records: DataFrame) -> DataFrame:
-        sides = [
-            stats.select(F.lit(MEDIA).alias("entity"), *SNAPSHOT, "landed_at"),
-            records.select(F.lit(VISITORS).alias("entity"), *SNAPSHOT, "landed_at", "record_id"),
-        ]
-        return first_sightings(union_all(sides))
+        sides = {MEDIA: stats.withColumn("record_id", F.lit(0)), VISITORS: records}
+        # The ids seen so far are bits, 64 to a row of state. A copy sets a bit that is already set.
+        block = F.shiftright("record_id", 6).alias("block")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("record_id", 64))
+        return (
+            union_all(
+                rows.select(F.lit(entity).alias("entity"), *SNAPSHOT, "landed_at", "record_id")
+                for entity, rows in sides.items()
+            )
+            .groupBy("entity", *SNAPSHOT, block)
+            .agg(F.bit_count(F.bit_or(bit)).alias("records"), F.max("landed_at").alias("landed_at"))
+        )
 
     def store(self, changes: DataFrame, number: int) -> None:
         # Visitor records may belong to stats in their own time slot or in the one before.
         slot = F.floor(F.unix_seconds("snapshot_ts") / PAIRING_SECONDS)
         slots = F.when(F.col("entity") == MEDIA, F.array(slot)).otherwise(F.array(slot, slot - 1))
-        arrived = changes.groupBy("entity", *SNAPSHOT).agg(
-            F.count("*").alias("records"), F.max("landed_at").alias("landed_at")
-        )
-        stored = self.halves.write(arrived.withColumn("slot", F.explode(slots)), number)
-        touched = self.halves.read(before=number + 1).join(stored, ["media_id", "slot"], "left_semi")
+        stored = self.halves.write(changes.withColumn("slot", F.explode(slots)), number)
+        touched = self.halves.read(before=number + 1, only=stored.select("media_id", "slot"))
         self.pairs.write(_pair(touched), number)
 
     def read(self) -> DataFrame:
         return self.pairs.read()
 
 
-def _add_up_halves(halves: DataFrame) -> DataFrame:
-    return halves.groupBy("media_id", "slot", "entity", "snapshot_ts").agg(
-        F.sum("records").alias("records"), F.max("landed_at").alias("landed_at")
-    )
+def _add_up_halves(blocks: DataFrame) -> DataFrame:
+    """A block's figures only ever grow, so its greatest ones are its current ones."""
+    half = ["media_id", "slot", "entity", "snapshot_ts"]
+    last_landed = F.max("landed_at").alias("landed_at")
+    current = blocks.groupBy(*half, "block").agg(F.max("records").alias("records"), last_landed)
+    return current.groupBy(*half).agg(F.sum("records").alias("records"), last_landed)
 
 
 def _pair(halves: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from playledger.star.records import RECENCY, SNAPSHOT
 from playledger.streaming.activity import ActivityEvents, VisitorSpells
 from playledger.streaming.monitors import LandingWindows, PlayMilestones, SnapshotPairing
 from playledger.streaming.replay import replay
-from playledger.streaming.star import FactAppender, VisitorUpserter
+from playledger.streaming.star import FactAppender, MediaUpserter, VisitorUpserter
 
 
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +19,12 @@ def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(job, read_table(spark, data_dir, "raw_files"))
 
 
+def stream_dim_media_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the media dimension current, though old snapshots may arrive after newer ones."""
+    job = MediaUpserter(spark, work_folder(spark, "media"))
+    return replay(job, read_table(spark, data_dir, "media_records"))
+
+
 def stream_dim_visitor_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the visitor dimension current, though old snapshots may arrive after newer ones."""
     fields = ["visitor_key", *RECENCY, "load_count", "play_count", *VisitorUpserter.PROFILE]

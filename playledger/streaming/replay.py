@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.streaming.job import StreamJob
@@ -16,13 +16,17 @@ def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame
     The job is started for each delivery and stops after it, so all but the first run resume from
     its checkpoint.
     """
-    landed = F.unix_micros("landed_at")
-    shares = [number / deliveries for number in range(1, deliveries)]
-    cuts = tables[-1].select(landed.alias("landed")).approxQuantile("landed", shares, 0.01)
     inboxes = [(table, f"{job.folder}/inbox/{index}") for index, table in enumerate(tables)]
-
-    for start, end in pairwise([-(2**63), *cuts, 2**63 - 1]):
+    for in_delivery in _landing_ranges(tables[-1], deliveries):
         for table, inbox in inboxes:
-            table.where((landed > start) & (landed <= end)).write.mode("append").parquet(inbox)
+            table.where(in_delivery).write.mode("append").parquet(inbox)
         job.run(*[job.spark.readStream.schema(t.schema).parquet(inbox) for t, inbox in inboxes])
     return job.read()
+
+
+def _landing_ranges(table: DataFrame, count: int) -> list[Column]:
+    """Conditions on ``landed_at`` that cover all times and cut ``table`` into near-equal parts."""
+    micros = table.select(F.unix_micros("landed_at").alias("micros"))
+    cuts = micros.approxQuantile("micros", [part / count for part in range(1, count)], 0.01)
+    landed_by = [F.col("landed_at") <= F.timestamp_micros(F.lit(int(cut))) for cut in cuts]
+    return [now & ~before for before, now in pairwise([F.lit(False), *landed_by, F.lit(True)])]

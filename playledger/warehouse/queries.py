@@ -28,7 +28,7 @@ def copy_into_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def guarded_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Offer the visitor dimension three batches, each all or nothing, and report on each.
 
-    They are the sound staged rows, then every visitor's newest record, then the sound ones of those.
+    They are the sound staged rows, every visitor's newest record, and the sound ones of those.
     """
     staged = read_table(spark, data_dir, "staged_visitors")
     records = read_table(spark, data_dir, "visitor_records")

@@ -24,10 +24,14 @@ MEDIA_IDS = [
 VISITOR_KEYS = [None, "", " ", "V1", "v1 ", "é😀", "￮", "k" * 201, *(f"v{n}" for n in range(25))]
 COUNTERS = [None, -1, 0, 0, 1, 1, 2, 3, 50, 60, 100, 2**31 - 1, 2**31, -(2**31) - 1, 2**53 + 1]
 MEASURES = [None, math.nan, math.inf, -math.inf, -0.5, 0.0, 0.25, 0.25, 1.0, 1.5, 20.0]
-JSON_NUMBERS = [*COUNTERS, 12.7, -12.7, 1e30, "7", "-3.9", "n/a", "", "NaN", "1f", True, [1], {"a": 1}]
+JSON_NUMBERS = [
+    *COUNTERS,
+    *(12.7, -12.7, 1e30, "7", "-3.9", "n/a", "", "NaN", "1f", True, [1], {"a": 1}),
+]
 TIME_TEXTS = [
     *(None, "", "unknown", "0000-00-00T00:00:00Z", "2024-02-30T00:00:00Z", "2024-02-29"),
-    *("2024-02-20T10:00:00", "2024-02-20T10:00:00Z\n", " 2024-02-20T10:00:00Z", "2024-2-3T10:00:00Z"),
+    *("2024-02-20T10:00:00", "2024-02-20T10:00:00Z\n", " 2024-02-20T10:00:00Z"),
+    "2024-2-3T10:00:00Z",
     *("2024-02-18T23:30:00-05:00", "2024-02-19T04:30:00.000Z", "2024-02-19T10:00:00+05:30"),
     *("2024-02-21T04:30:00Z", "2024-02-23T04:30:00.000001Z", "2023-12-31T23:59:59Z"),
     *(f"2024-03-{day:02}T12:00:00Z" for day in (1, 2, 4, 7, 11, 17, 18)),
@@ -42,14 +46,18 @@ VISITOR_TEXTS = {
     "platform": [None, "desk", "desk", "pad"],
     "visitor_name": [None, "Ana", "n" * 200],
 }
-BAD_BODIES = ["", " ", "null", "7", '"x"', "<html>", '{"a": 1', "[{}] x", "[{}]]", "{}{}", "[1]", "[null]"]
+BAD_BODIES = [
+    *("", " ", "null", "7", '"x"', "<html>"),
+    *('{"a": 1', "[{}] x", "[{}]]", "{}{}", "[1]", "[null]"),
+]
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every input table. They keep the tables' guarantees and little else."""
     random = Random(seed)
+    listed = [None, "", "unknown", "m1", *MEDIA_IDS[:-2], MEDIA_IDS[-1]]
     return {
-        "media_list": [{"media_id": m} for m in (None, "", "unknown", "m1", *MEDIA_IDS[:-2], MEDIA_IDS[-1])],
+        "media_list": [{"media_id": media_id} for media_id in listed],
         "api_responses": _with_copies(random, _responses(random)),
         "raw_files": _raw_files(random),
         "run_state": _run_state(random),
@@ -99,10 +107,12 @@ def _visitor_records(random: Random) -> list[dict]:
         for _ in range(random.choice([1, 2, 25])):
             origin = _origin(random, media_id, random.randint(-10, 13))
             records += [origin | _visitor(random) for _ in range(random.choice([1, 2, 12]))]
-    return [record | {"record_id": n} for n, record in enumerate(random.sample(records, len(records)))]
+    shuffled = random.sample(records, len(records))
+    return [record | {"record_id": number} for number, record in enumerate(shuffled)]
 
 
 def _media_records(random: Random) -> list[dict]:
+    pools = {n: MEASURES if kind == "double" else COUNTERS for n, kind in MEDIA_FIELDS.items()}
     records = {}
     for media_id in MEDIA_IDS[:-1]:
         plays = random.choice([0, 80, 950])
@@ -110,7 +120,6 @@ def _media_records(random: Random) -> list[dict]:
             plays += random.choice([0, 3, 3, 4, 5, 5, 5, 6, 90, -20])
             for _ in range(random.choice([0, *[1] * 8, 2, 3])):
                 origin = _origin(random, media_id, day)
-                pools = {n: MEASURES if t == "double" else COUNTERS for n, t in MEDIA_FIELDS.items()}
                 fields = {name: random.choice(pool) for name, pool in pools.items()}
                 steady = {"play_count": plays} if random.random() < 0.9 else {}
                 records[media_id, origin["snapshot_ts"]] = origin | fields | steady
@@ -144,7 +153,8 @@ def _raw_files(random: Random) -> list[dict]:
         entity = random.choice(["media", "visitors"])
         origin = _origin(random, random.choice(MEDIA_IDS), random.randint(14, 17))
         path = f"{entity}/{origin['media_id']}/{origin['snapshot_ts']:%Y%m%d_%H%M%S}.json"
-        files[path] = origin | {"file_path": path, "body": _body(random, entity, random.randint(0, 6))}
+        body = _body(random, entity, random.randint(0, 6))
+        files[path] = origin | {"file_path": path, "body": body}
     return list(files.values())
 
 
@@ -155,7 +165,7 @@ def _run_state(random: Random) -> list[dict]:
 
 
 def _responses(random: Random) -> list[dict]:
-    def attempts(media_id: str, run_ts: datetime, endpoint: str, page: int, size: int) -> list[dict]:
+    def attempts(media_id: str, run_ts: datetime, endpoint: str, page: int, size: int) -> list:
         request = {"media_id": media_id, "run_ts": run_ts, "endpoint": endpoint, "page": page}
         return [
             request

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
+import json
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta, timezone
+from pathlib import Path
+from typing import NoReturn
 
 import duckdb
 import pyarrow as pa
@@ -16,7 +17,14 @@ from pyspark.sql.types import StructType
 
 from playledger.schemas import INPUT_TABLES
 
-PACKAGES = "plans ingest star warehouse quality reports audiences streaming models".split()
+
+class Interrupted(Exception):
+    """Stands for a job being killed."""
+
+
+def interrupt(*args: object, **kwargs: object) -> NoReturn:
+    """Replaces a step of a job, to stop the job there."""
+    raise Interrupted
 
 
 def at(day: float = 0, **later: float) -> datetime:
@@ -47,15 +55,35 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def all_queries() -> list[Callable]:
-    """Every public function of the ``queries`` modules."""
-    modules = [importlib.import_module(f"playledger.{name}.queries") for name in PACKAGES]
-    return [
-        function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    ]
+def write_documents(root: Path, documents: Mapping[str, object]) -> str:
+    """Write each value as JSON, or a text as it is, to its path under ``root``."""
+    for name, content in documents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_text(content if isinstance(content, str) else json.dumps(content))
+    return str(root)
+
+
+def stored_files(root: Path | str) -> dict[str, int]:
+    """The modification time of every file under a folder."""
+    files = (path for path in Path(root).rglob("*") if path.is_file())
+    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in files}
+
+
+def page_of(size: int) -> str:
+    """The body of a visitors page, in which visitor ``v<n>`` has ``n`` plays."""
+    return json.dumps([{"visitor_key": f"v{n}", "play_count": n} for n in range(size)])
+
+
+def answer(media_id: str, endpoint: str, body: str | None, **others: object) -> dict:
+    """A recorded answer: by default a first attempt at page 1 in the run ``at()``, status 200."""
+    request = {"media_id": media_id, "run_ts": at(), "endpoint": endpoint, "page": 1}
+    return request | {"attempt": 1, "status": 200, "body": body} | others
+
+
+def record(record_id: int, visitor_key: str | None, day: float = 0, **others: object) -> dict:
+    """A visitor record: by default of video ``m``, and landed at the time of its snapshot."""
+    origin = {"media_id": "m", "snapshot_ts": at(day), "landed_at": at(day)}
+    return {"record_id": record_id, "visitor_key": visitor_key} | origin | others
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
