@@ -2,12 +2,13 @@
 
 On its own, ``from_json`` ignores whatever follows the first value, accepts an object where an
 array was declared and returns half-parsed rows. The body is therefore parsed inside an envelope,
-between two keys made from its own hash. Both keys come back, and no others, only if the body is
-one complete value. That takes a single pass and stays in the JVM.
+between two keys that it cannot guess. Both keys come back, and no others, only if the body is one
+complete value. That takes a single pass and stays in the JVM.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -21,6 +22,21 @@ _STRICT = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# The same for all rows: the parser copies its table of field names for each name that is new to it.
+_SEALS = [secrets.token_hex(8) for _ in range(2)]
+
+# The JSON type behind each type that Spark gives a variant.
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "BIGINT": "number",
+    "DECIMAL": "number",
+    "DOUBLE": "number",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
 
 def is_well_formed(body: ColumnOrName) -> Column:
     """Whether the body is exactly one JSON value of any kind. Never null."""
@@ -43,33 +59,19 @@ def parse_objects(body: ColumnOrName, object_type: str) -> Column:
 
 def json_type(variant: ColumnOrName) -> Column:
     """The JSON type of a variant: null, boolean, number, string, array or object."""
-    return let(
-        F.lower(F.substring_index(F.schema_of_variant(variant), "<", 1)),
-        lambda kind: (
-            F.when(kind.isin("boolean", "string", "array", "object"), kind)
-            .when(kind == "void", "null")
-            .when(kind.isNotNull(), "number")
-        ),
-    )
+    by_start = [F.lit(text) for name, kind in _JSON_TYPES.items() for text in (name[:4], kind)]
+    return F.create_map(*by_start)[F.substring(F.schema_of_variant(variant), 1, 4)]
 
 
 def _parse_sealed(
     body: ColumnOrName, value_type: str, result: Callable[[Column, Column], Column]
 ) -> Column:
-    seal = F.xxhash64(body).cast("string")
-    opening, closing = F.concat(F.lit("<"), seal), F.concat(F.lit(">"), seal)
-    envelope = F.concat(
-        F.lit('{"sealed":{"'),
-        opening,
-        F.lit('":'),
-        column(body),
-        F.lit(',"'),
-        closing,
-        F.lit('":null}}'),
-    )
+    opening, closing = _SEALS
+    before, after = f'{{"sealed":{{"{opening}":', f',"{closing}":null}}}}'
+    envelope = F.concat(F.lit(before), column(body), F.lit(after))
 
     def unseal(parsed: Column) -> Column:
-        keys_match = F.map_keys(parsed["sealed"]) == F.array(opening, closing)
+        keys_match = F.map_keys(parsed["sealed"]) == F.lit(_SEALS)
         value = F.get(F.map_values(parsed["sealed"]), 0)
         return result(parsed["error"].isNull() & keys_match, value)
 

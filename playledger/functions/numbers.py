@@ -17,7 +17,8 @@ _DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\z"
 
 def as_int(counter: ColumnOrName) -> Column:
     """Narrow a counter to 32 bits. A value that does not fit becomes null instead of wrapping."""
-    return column(counter).try_cast("int")
+    # try_cast would do, but raises and catches an exception for every such value.
+    return F.when(column(counter).between(-INT_MAX - 1, INT_MAX), column(counter)).cast("int")
 
 
 def is_count(counter: ColumnOrName) -> Column:
@@ -40,6 +41,11 @@ def finite(measure: ColumnOrName) -> Column:
     return F.when(is_finite(measure), column(measure))
 
 
+def bit_at(number: ColumnOrName) -> Column:
+    """A 64-bit word with one bit set, at the place that the number's lowest six bits give."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, 64).cast("int"))
+
+
 def parse_double(text: ColumnOrName) -> Column:
     """Text that spells a decimal number, as a double."""
     return finite(_decimal_text(text).try_cast("double"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.functions.numbers import bit_at
 from playledger.operators.selection import top_k
 from playledger.operators.skew import spread_join
 from playledger.sources.workspace import materialize
@@ -18,6 +19,9 @@ TIER_FACTOR = 4
 # A join that fans out splits a key at this many rows, far sooner than a lookup would.
 FAN_OUT_ROWS = 256
 
+# The columns of a set's 256 parity bits, of which each item flips one.
+_PARITY = [f"parity_{word}" for word in range(4)]
+
 
 def fingerprint(member: str) -> Column:
     """An aggregate that identifies a set of distinct values by its ``size`` and a 128-bit hash.
@@ -68,7 +72,7 @@ def top_overlaps(members: DataFrame, k: int) -> DataFrame:
         .where(F.col("owner") != F.col("other_owner"))
         .groupBy("owner", "size", F.col("other_owner").alias("other"), "other_size")
         .agg(F.max("shared").alias("shared"))
-        .withColumn("jaccard", _jaccard())
+        .withColumn("jaccard", _jaccard(F.col("shared")))
     )
     ranked = top_k(pairs, ["owner"], [F.desc("jaccard"), F.desc("shared"), "other"], k)
     return ranked.select("owner", "place", "other", "shared", "jaccard")
@@ -79,28 +83,30 @@ def similar_pairs(members: DataFrame, threshold: float) -> DataFrame:
 
     Equal sets are compared once. Two similar sets must share one of their rarest items, so only
     those propose candidates, which are then checked exactly (prefix filtering; see Xiao, Wang, Lin
-    and Yu, "Efficient similarity joins for near duplicate detection", WWW 2008).
+    and Yu, "Efficient similarity joins for near duplicate detection", WWW 2008). Where even the
+    rarest items are widely held, a bound from 256 bits per set rules out most pairs in the join.
     """
     members = materialize(members)
-    contents = members.groupBy("owner").agg(fingerprint("item").alias("content"))
-    originals = materialize(contents.groupBy("content").agg(F.min("owner").alias("owner")))
-    sizes = originals.select("owner", "content.size")
-    items = materialize(_shared_items(spread_join(members, sizes, ["owner"])))
+    contents = materialize(
+        members.groupBy("owner").agg(fingerprint("item").alias("content"), *_parity_words("item"))
+    )
+    originals = materialize(top_k(contents, ["content"], ["owner"], 1))
+    summaries = originals.select("owner", "content.size", *_PARITY)
+    items = materialize(_shared_items(spread_join(members, summaries.select("owner"), ["owner"])))
 
-    candidates = materialize(_prefix_candidates(items, threshold))
+    candidates = materialize(_prefix_candidates(items, summaries, threshold))
     proposed = _fan_out(items.select("owner", "item", "weight"), candidates, "owner", by="item")
     similar = (
         proposed.join(_as_other(items, "owner", keep=["item"]), ["other_owner", "item"])
         .groupBy(*candidates.columns)
         .agg(F.sum("weight").alias("shared"))
-        .select("owner", "other_owner", _jaccard().alias("jaccard"))
+        .select("owner", "other_owner", _jaccard(F.col("shared")).alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
     )
     equal = originals.select("owner", F.col("owner").alias("other_owner"), F.lit(1.0))
 
-    copies = materialize(
-        spread_join(contents.withColumnRenamed("owner", "copy"), originals, ["content"])
-    ).select("owner", "copy")
+    owners = contents.select(F.col("owner").alias("copy"), "content")
+    copies = materialize(spread_join(owners, originals, ["content"]).select("owner", "copy"))
     one_side = materialize(_fan_out(copies, similar.union(equal), "owner", by="copy"))
     both_sides = _fan_out(one_side, _as_other(copies, "owner", "copy"), "other_owner", by="copy")
     once = (F.col("owner") != F.col("other_owner")) | (F.col("copy") < F.col("other_copy"))
@@ -149,31 +155,49 @@ def _block_overlaps(block_items: DataFrame) -> DataFrame:
     return materialize(summed.select("pair.*", "shared"))
 
 
-def _prefix_candidates(items: DataFrame, threshold: float) -> DataFrame:
-    """The pairs of sets, smaller first, that share an item rare enough for them to be similar."""
+def _prefix_candidates(items: DataFrame, summaries: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of sets, smaller first, that share a rare item and might be similar."""
     # A set has fewer distinct reaches than the square root of twice the number of members.
     as_common = Window.partitionBy("owner").orderBy(F.desc("reach"))
     remainders = (
         items.groupBy("owner", "reach")
         .agg(F.sum("weight").alias("weight"))
         .select("owner", "reach", F.sum("weight").over(as_common).alias("remainder"))
+        .join(summaries, "owner")
     )
-    ranked = materialize(spread_join(items, remainders, ["owner", "reach"]))
 
-    def prefix(share: float) -> DataFrame:
-        return ranked.where(F.col("remainder") >= F.col("size") * (share - 1e-9))
+    def in_prefix(share: float) -> Column:
+        return F.col("remainder") >= F.col("size") * (share - 1e-9)
 
-    smaller = prefix(2 * threshold / (1 + threshold)).select("item", "owner", "size")
-    larger = _as_other(prefix(threshold), "owner", "size", keep=["item"])
+    prefixes = materialize(
+        spread_join(items, remainders.where(in_prefix(threshold)), ["owner", "reach"])
+    )
+    smaller = prefixes.where(in_prefix(2 * threshold / (1 + threshold)))
+    larger = _as_other(prefixes, *summaries.columns, keep=["item"])
     in_order = F.struct("size", "owner") < F.struct("other_size", "other_owner")
     return (
         _fan_out(smaller, larger, "item", by="owner")
-        .where(in_order & (F.col("size") / F.col("other_size") >= threshold))
-        .drop("item")
+        .where((_jaccard(_most_shared()) >= threshold) & in_order)
+        .select("owner", "size", "other_owner", "other_size")
         .distinct()
     )
 
 
+def _parity_words(member: str) -> list[Column]:
+    place = F.xxhash64(member)
+    word = F.pmod(F.shiftright(place, 6), len(_PARITY))
+    return [
+        F.bit_xor(F.when(word == number, bit_at(place)).otherwise(0)).alias(name)
+        for number, name in enumerate(_PARITY)
+    ]
+
+
+def _most_shared() -> Column:
+    """A bound on two sets' overlap: a parity bit differs only by an item that just one holds."""
+    unshared = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"other_{name}"))) for name in _PARITY)
+    return F.least("size", "other_size", (F.col("size") + F.col("other_size") - unshared) / 2)
+
+
 def _fan_out(rows: DataFrame, others: DataFrame, key: str, by: str) -> DataFrame:
     return spread_join(rows, others, [key], spread_by=[by], rows_per_split=FAN_OUT_ROWS)
 
@@ -182,5 +206,5 @@ def _as_other(rows: DataFrame, *names: str, keep: list[str] | None = None) -> Da
     return rows.select(*(keep or []), *[F.col(name).alias(f"other_{name}") for name in names])
 
 
-def _jaccard() -> Column:
-    return F.col("shared") / (F.col("size") + F.col("other_size") - F.col("shared"))
+def _jaccard(shared: Column) -> Column:
+    return shared / (F.col("size") + F.col("other_size") - shared)

@@ -1,18 +1,49 @@
-"""An equi-join that splits hot keys over many tasks."""
+"""Find hot keys, and join so that they are split over many tasks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.numbers import bit_at
+
 ROWS_PER_SPLIT = 50_000
 MAX_SPLITS = 65_536
 
-# Bounds the broadcast at 10,000 pairs of numbers. A key beyond these holds under 0.01% of the rows.
+# Bounds a broadcast at 10,000 pairs of numbers. A key beyond these holds under 0.01% of the rows.
 MAX_HOT_KEYS = 10_000
 
+# Bounds a broadcast at 16 MB. Holding five million keys, the filter lets 1% of all others pass.
+FILTER_WORDS = 2**20
+
+
+class HotKeys:
+    """The keys that hold more than ``rows_per_split`` of ``rows``, found by a counting pass."""
+
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT
+    ) -> None:
+        self._key_hash = F.xxhash64(*keys).alias("_key_hash")
+        splits = F.least(F.ceil(F.col("count") / rows_per_split), F.lit(MAX_SPLITS))
+        self._splits = (
+            rows.groupBy(self._key_hash)
+            .count()
+            .where(F.col("count") > rows_per_split)
+            .orderBy(F.desc("count"), "_key_hash")
+            .limit(MAX_HOT_KEYS)
+            .select("_key_hash", splits.alias("_splits"))
+        )
+
+    def with_splits(self, rows: DataFrame) -> DataFrame:
+        """Add ``_splits``, the number of tasks that a row's key needs. It is 1 unless hot."""
+        hashed = rows.select("*", self._key_hash)
+        return hashed.join(F.broadcast(self._splits), "_key_hash", "left").select(
+            *rows.columns, F.coalesce("_splits", F.lit(1)).alias("_splits")
+        )
+
 
 def spread_join(
     rows: DataFrame,
@@ -24,10 +55,10 @@ def spread_join(
 ) -> DataFrame:
     """Join like ``rows.join(lookup, keys, how)`` when a key may hold much of ``rows``.
 
-    A counting pass finds the hot keys. Their rows are salted into splits of about
-    ``rows_per_split``, and their lookup rows are copied to each split; other keys are not copied.
-    Adaptive execution cannot do this when the lookup is itself an aggregate on the join key, nor
-    when the next step reuses the join's partitioning, which are the usual cases here.
+    The rows of hot keys are salted into splits of about ``rows_per_split``, and their lookup rows
+    are copied to each split; other keys are not copied. Adaptive execution cannot do this when the
+    lookup is itself an aggregate on the join key, nor when the next step reuses the join's
+    partitioning, which are the usual cases here.
 
     The salt comes from the input partition, so that exact copies of a row spread too and a retried
     task salts alike. A join that fans out should also name ``spread_by`` columns, which split the
@@ -36,25 +67,32 @@ def spread_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a spread join cannot keep unmatched lookup rows: {how}")
 
-    key_hash = F.xxhash64(*keys)
-    hot_keys = (
-        rows.groupBy(key_hash.alias("_hot_key"))
-        .count()
-        .where(F.col("count") > rows_per_split)
-        .orderBy(F.desc("count"), "_hot_key")
-        .limit(MAX_HOT_KEYS)
-        .select(
-            "_hot_key",
-            F.least(F.ceil(F.col("count") / rows_per_split), F.lit(MAX_SPLITS)).alias("_splits"),
-        )
-    )
-    splits = F.coalesce("_splits", F.lit(1))
-
-    def with_splits(side: DataFrame) -> DataFrame:
-        return side.withColumn("_hot_key", key_hash).join(F.broadcast(hot_keys), "_hot_key", "left")
-
+    hot_keys, splits = HotKeys(rows, keys, rows_per_split), F.col("_splits")
     one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), splits)
     every_salt = F.explode(F.sequence(F.lit(0), splits - 1))
-    salted = with_splits(rows).select(*rows.columns, one_salt.alias("_salt"))
-    copied = with_splits(lookup).select(*lookup.columns, every_salt.alias("_salt"))
+    salted = hot_keys.with_splits(rows).select(*rows.columns, one_salt.alias("_salt"))
+    copied = hot_keys.with_splits(lookup).select(*lookup.columns, every_salt.alias("_salt"))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match a row of ``wanted`` in its columns, for when most rows do not.
+
+    A Bloom filter of bounded size drops nearly all the others before the shuffle, and an exact join
+    drops the rest. ``wanted`` is read twice, so it should be stored or cheap.
+    """
+    key_hash = F.xxhash64(*wanted.columns)
+    word = F.pmod(key_hash, FILTER_WORDS).alias("_word")
+    bits = reduce(_either, [bit_at(F.shiftright(key_hash, start)) for start in (40, 46, 52, 58)])
+    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("_set_bits"))
+    likely = (
+        rows.select("*", word)
+        .join(F.broadcast(words), "_word")
+        .where(F.col("_set_bits").bitwiseAND(bits) == bits)
+        .select(*rows.columns)
+    )
+    return spread_join(likely, wanted, wanted.columns, "left_semi").select(*rows.columns)
+
+
+def _either(left: Column, right: Column) -> Column:
+    return left.bitwiseOR(right)

@@ -1,7 +1,7 @@
-"""Lag, lead and as-of matching over a key's history, without sorting that history in one task.
+"""Lag, lead and as-of matching over a key's history, however long that history is.
 
-A history is cut into UTC days. Rows meet their neighbours within a day, and the days of a key meet
-through one summary row each, so no window holds more than one day's times or one row per day.
+An ordinary key's history is one window. A hot key's is cut into hours: its rows meet their
+neighbours within an hour, and its hours meet through one summary row each.
 """
 
 from __future__ import annotations
@@ -12,23 +12,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import or_zero
-from playledger.functions.times import utc_day
+from playledger.functions.times import SECONDS_PER_HOUR
+from playledger.operators.skew import ROWS_PER_SPLIT, HotKeys
+from playledger.sources.workspace import materialize
 
 _EARLIER = (Window.unboundedPreceding, -1)
 
 
 def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], time: str, values: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    values: Sequence[str] = (),
+    hot_above: int = ROWS_PER_SPLIT,
 ) -> DataFrame:
     """Place each row in the history of its key.
 
     Adds ``ordinal``, from 1; ``previous``, a struct of the ``time`` and ``values`` of the row
-    before; and ``next_time``. Keys must not be null, and a key must not repeat a time.
+    before; and ``next_time``. Keys must not be null, and a key must not repeat a time. ``rows`` are
+    read several times, so they should be stored or cheap.
     """
-    dated = rows.withColumns({"_day": utc_day(time), "_entry": F.struct(time, *values)})
-    across_days = Window.partitionBy(*keys).orderBy("_day")
+    entry = F.struct(time, *values)
+    placed = _with_periods(rows, keys, time, hot_above).withColumn("_entry", entry)
+    across = Window.partitionBy(*keys).orderBy("_period")
     borders = (
-        dated.groupBy(*keys, "_day")
+        placed.where("_is_cut")
+        .groupBy(*keys, "_period")
         .agg(
             F.count("*").alias("rows"),
             F.min(time).alias("opening_time"),
@@ -36,22 +45,28 @@ def with_neighbours(
         )
         .select(
             *keys,
-            "_day",
-            or_zero(F.sum("rows").over(across_days.rowsBetween(*_EARLIER))).alias("ordinal"),
-            F.lag("closing_entry").over(across_days).alias("previous"),
-            F.lead("opening_time").over(across_days).alias("next_time"),
+            "_period",
+            F.sum("rows").over(across.rowsBetween(*_EARLIER)).alias("_rows_before"),
+            F.lag("closing_entry").over(across).alias("previous"),
+            F.lead("opening_time").over(across).alias("next_time"),
         )
     )
-    within_day = Window.partitionBy(*keys, "_day").orderBy(time)
-    return dated.join(borders, [*keys, "_day"]).select(
+    within = Window.partitionBy(*keys, "_period").orderBy(time)
+    return placed.join(borders, [*keys, "_period"], "left").select(
         *rows.columns,
-        (F.col("ordinal") + F.row_number().over(within_day)).alias("ordinal"),
-        F.coalesce(F.lag("_entry").over(within_day), "previous").alias("previous"),
-        F.coalesce(F.lead(time).over(within_day), "next_time").alias("next_time"),
+        (or_zero("_rows_before") + F.row_number().over(within)).alias("ordinal"),
+        F.coalesce(F.lag("_entry").over(within), "previous").alias("previous"),
+        F.coalesce(F.lead(time).over(within), "next_time").alias("next_time"),
     )
 
 
-def as_of(moments: DataFrame, history: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def as_of(
+    moments: DataFrame,
+    history: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    hot_above: int = ROWS_PER_SPLIT,
+) -> DataFrame:
     """For each distinct key and time of ``moments``, the latest ``history`` row not after it.
 
     Returns the keys, the time and ``match``: a struct of the history's other columns, its own time
@@ -62,18 +77,27 @@ def as_of(moments: DataFrame, history: DataFrame, keys: Sequence[str], time: str
     known = history.distinct().select(
         *keys, time, F.lit(False).alias("_asked"), F.struct(time, *values).alias("_entry")
     )
-    merged = known.unionByName(asked, allowMissingColumns=True).withColumn("_day", utc_day(time))
+    merged = materialize(known.unionByName(asked, allowMissingColumns=True))
+    placed = _with_periods(merged, keys, time, hot_above)
 
-    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(*_EARLIER)
+    earlier_periods = Window.partitionBy(*keys).orderBy("_period").rowsBetween(*_EARLIER)
     carried = (
-        merged.groupBy(*keys, "_day")
+        placed.where("_is_cut")
+        .groupBy(*keys, "_period")
         .agg(F.max("_entry").alias("closing_entry"))
-        .select(*keys, "_day", F.max("closing_entry").over(earlier_days).alias("_carried"))
+        .select(*keys, "_period", F.max("closing_entry").over(earlier_periods).alias("_carried"))
     )
-    earlier_today = Window.partitionBy(*keys, "_day").orderBy(time, "_asked").rowsBetween(*_EARLIER)
+    earlier = Window.partitionBy(*keys, "_period").orderBy(time, "_asked").rowsBetween(*_EARLIER)
     return (
-        merged.join(carried, [*keys, "_day"])
-        .withColumn("match", F.coalesce(F.max("_entry").over(earlier_today), "_carried"))
+        placed.join(carried, [*keys, "_period"], "left")
+        .withColumn("match", F.coalesce(F.max("_entry").over(earlier), "_carried"))
         .where("_asked")
         .select(*keys, time, "match")
     )
+
+
+def _with_periods(rows: DataFrame, keys: Sequence[str], time: str, hot_above: int) -> DataFrame:
+    is_cut = F.col("_splits") > 1
+    hour = F.floor(F.unix_seconds(time) / SECONDS_PER_HOUR)
+    periods = {"_is_cut": is_cut, "_period": F.when(is_cut, hour).otherwise(0)}
+    return HotKeys(rows, keys, hot_above).with_splits(rows).withColumns(periods)

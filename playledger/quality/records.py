@@ -34,11 +34,8 @@ def bad_play_rates(stats: DataFrame) -> DataFrame:
 
 def falling_counters(stats: DataFrame) -> DataFrame:
     """The lifetime counters that are lower than in the video's last snapshot that had them."""
-    values = (
-        stats.unpivot(SNAPSHOT, LIFETIME_COUNTERS, "measure", "value")
-        .where(F.col("value").isNotNull())
-        .distinct()
-    )
+    snapshots = materialize(stats.select(*SNAPSHOT, *LIFETIME_COUNTERS).distinct())
+    values = snapshots.unpivot(SNAPSHOT, LIFETIME_COUNTERS, "measure", "value").dropna()
     return (
         with_neighbours(values, ["media_id", "measure"], "snapshot_ts", ["value"])
         .where(F.col("value") < F.col("previous.value"))
@@ -114,7 +111,7 @@ def field_profile(records: DataFrame) -> DataFrame:
 
     field, value = F.col("field"), F.col("value")
     is_lost = value.isNotNull() & (
-        F.when(field.isin("load_count", "play_count"), as_int(value).isNull())
+        F.when(field.isin("load_count", "play_count"), as_int(value.try_cast("bigint")).isNull())
         .when(field == "created_at", written_date(value).isNull())
         .otherwise(False)
     )

@@ -11,7 +11,7 @@ from playledger.functions.columns import total
 from playledger.functions.numbers import as_int
 from playledger.functions.times import utc_day, week_of
 from playledger.operators.selection import union_all
-from playledger.operators.skew import spread_join
+from playledger.operators.skew import keep_matching, spread_join
 from playledger.operators.timeline import as_of, with_neighbours
 from playledger.sources.snapshots import last_snapshot_day
 from playledger.sources.workspace import materialize
@@ -44,7 +44,7 @@ def profile_versions(records: DataFrame, tracked: Sequence[str] = PROFILE) -> Da
 
 def change_feed(records: DataFrame) -> DataFrame:
     """The visitors added, changed and removed in each snapshot, against the video's one before."""
-    snapshots = records.select(*SNAPSHOT).distinct()
+    snapshots = materialize(records.select(*SNAPSHOT).distinct())
     successors = with_neighbours(snapshots, ["media_id"], "snapshot_ts")
     rows = spread_join(
         keyed(records).select(*SNAPSHOT, "visitor_id", "record_id", *ACTIVITY),
@@ -139,8 +139,7 @@ def thin_history(records: DataFrame, folder: str, daily_days: int = 7) -> DataFr
     """Copy the records of the kept snapshots to a new table, and return the retention plan."""
     plan = materialize(retention_plan(records, daily_days))
     kept = plan.where(F.col("reason") != "expired").select(*SNAPSHOT)
-    survivors = spread_join(records, kept, SNAPSHOT, "left_semi").select(*records.columns)
-    survivors.write.mode("errorifexists").parquet(folder)
+    keep_matching(records, kept).write.mode("errorifexists").parquet(folder)
     return plan
 
 

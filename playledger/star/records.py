@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from playledger.functions.columns import ColumnOrName, is_filled
 from playledger.operators.selection import newest
-from playledger.operators.skew import spread_join
+from playledger.operators.skew import keep_matching
+from playledger.sources.workspace import materialize
 
 SNAPSHOT = ["media_id", "snapshot_ts"]
 RECENCY = ["snapshot_ts", "record_id"]
@@ -43,7 +44,7 @@ def newest_per_visitor(
 def latest_snapshots(records: DataFrame) -> DataFrame:
     """All rows of each video's newest snapshot."""
     latest = records.groupBy("media_id").agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    return spread_join(records, latest, SNAPSHOT, "left_semi")
+    return keep_matching(records, materialize(latest))
 
 
 def listings(records: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import or_zero
-from playledger.functions.numbers import INT_MAX, is_count, plausible
+from playledger.functions.numbers import INT_MAX, bit_at, is_count, plausible
 from playledger.functions.times import SECONDS_PER_HOUR
 from playledger.operators.selection import union_all
 from playledger.schemas import MEDIA, VISITORS
@@ -81,8 +81,7 @@ class SnapshotPairing(StreamJob):
     def changes(self, stats: DataFrame, records: DataFrame) -> DataFrame:
         sides = {MEDIA: stats.withColumn("record_id", F.lit(0)), VISITORS: records}
         # The ids seen so far are bits, 64 to a row of state. A copy sets a bit that is already set.
-        block = F.shiftright("record_id", 6).alias("block")
-        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod("record_id", 64))
+        block, bit = F.shiftright("record_id", 6).alias("block"), bit_at("record_id")
         return (
             union_all(
                 rows.select(F.lit(entity).alias("entity"), *SNAPSHOT, "landed_at", "record_id")
@@ -97,8 +96,11 @@ class SnapshotPairing(StreamJob):
         slot = F.floor(F.unix_seconds("snapshot_ts") / PAIRING_SECONDS)
         slots = F.when(F.col("entity") == MEDIA, F.array(slot)).otherwise(F.array(slot, slot - 1))
         stored = self.halves.write(changes.withColumn("slot", F.explode(slots)), number)
-        touched = self.halves.read(before=number + 1, only=stored.select("media_id", "slot"))
-        self.pairs.write(_pair(touched), number)
+        touched = stored.select("media_id", "slot").distinct()
+        # As a literal, the earliest slot lets the scan skip the files of older batches.
+        earliest = stored.select(F.min("slot")).first()[0]
+        recent = self.halves.read(before=number + 1).where(F.col("slot") >= earliest)
+        self.pairs.write(_pair(recent.join(touched, touched.columns, "left_semi")), number)
 
     def read(self) -> DataFrame:
         return self.pairs.read()

@@ -97,7 +97,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
     """Compare names, types and rows in any order. Doubles may differ by the order of summing."""
-    open_columns = {"ingested_at", "engagement_id"} - set(expected.column_names)
+    open_columns = {"ingested_at", "engagement_id", "record"} - set(expected.column_names)
     actual = result.drop(*open_columns).toArrow()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types

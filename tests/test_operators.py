@@ -10,11 +10,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.operators import sets
+from playledger.operators import sets, skew
 from playledger.operators.components import connected_components
 from playledger.operators.ranking import exact_percentiles, running_totals
 from playledger.operators.selection import mark_first, newest, top_k, union_all
-from playledger.operators.skew import spread_join
+from playledger.operators.skew import keep_matching, spread_join
 from playledger.operators.timeline import as_of, with_neighbours
 from tests.support import at, frame, plan_of, rows_of
 
@@ -49,6 +49,13 @@ def test_a_spread_join_refuses_to_keep_unmatched_lookup_rows(spark):
         spread_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
+@pytest.mark.parametrize("words", [1, skew.FILTER_WORDS])
+def test_matching_is_exact_even_when_its_filter_is_full(shuffling, monkeypatch, words):
+    monkeypatch.setattr(skew, "FILTER_WORDS", words)
+    rows, wanted = hot_rows(shuffling), shuffling.range(-700, 7_000, 7).toDF("key")
+    assert rows_of(keep_matching(rows, wanted)) == rows_of(rows.where("key % 7 = 0"))
+
+
 def test_the_newest_row_is_taken_whole_and_null_is_a_key(spark):
     rows = [("a", 1, "old"), ("a", 2, None), (None, 1, "old"), (None, 3, "new")]
     chosen = newest(frame(spark, "key string, time int, v string", rows), ["key"], ["time"])
@@ -93,24 +100,29 @@ def test_percentiles_are_exact_despite_ties_and_nulls(shuffling):
     assert rows_of(found) == [("a", *[values[math.ceil(p * 201 / 100) - 1] for p in wanted])]
 
 
-def test_neighbours_are_found_within_days_and_across_gaps(shuffling):
-    hours = [0, 1, 23, 24, 100, 101, 500]
-    rows = frame(shuffling, "k int, t timestamp, v int", [(1, at(hours=h), h) for h in hours])
-    placed = with_neighbours(rows, ["k"], "t", ["v"])
-    following = [at(hours=hour) for hour in hours[1:]] + [None]
-    assert rows_of(placed, "ordinal", "previous.v", "next_time") == list(
-        zip(range(1, 8), [None, *hours], following)
-    )
+@pytest.mark.parametrize("hot_above", [2, 100])
+def test_neighbours_are_found_within_hours_and_across_gaps(shuffling, hot_above):
+    minutes = [0, 1, 59, 60, 6_000, 6_001, 30_000]
+    rows = [(1, at(minutes=minute), minute) for minute in minutes] + [(2, at(minutes=30), -1)]
+    histories = frame(shuffling, "k int, t timestamp, v int", rows)
+    placed = with_neighbours(histories, ["k"], "t", ["v"], hot_above)
+    following = [at(minutes=minute) for minute in minutes[1:]] + [None]
+    assert rows_of(placed, "k", "ordinal", "previous.v", "next_time") == [
+        *zip([1] * 7, range(1, 8), [None, *minutes], following),
+        (2, 1, None, None),
+    ]
 
 
-def test_as_of_matches_the_same_moment_but_nothing_later(shuffling):
-    history = [(1, at(hours=hour), hour) for hour in (5, 5, 6, 200)]
-    asked = [(1, at(hours=hour)) for hour in (4, 5, 7, 7, 100, 199, 200)] + [(2, at(9))]
+@pytest.mark.parametrize("hot_above", [2, 100])
+def test_as_of_matches_the_same_moment_but_nothing_later(shuffling, hot_above):
+    history = [(1, at(minutes=minute), minute) for minute in (5, 5, 6, 200)]
+    asked = [(1, at(minutes=minute)) for minute in (4, 5, 7, 7, 100, 199, 200)] + [(2, at(9))]
     matched = as_of(
         frame(shuffling, "k int, t timestamp", asked),
         frame(shuffling, "k int, t timestamp, v int", history),
         ["k"],
         "t",
+        hot_above,
     )
     values = [value for _, _, value in rows_of(matched, "k", "t", "match.v")]
     assert values == [None, 5, 6, 6, 6, 200, None]

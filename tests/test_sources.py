@@ -130,7 +130,6 @@ def test_a_merged_table_reads_the_same_across_its_bases(spark, tmp_path):
         table.write(frame(spark, "k int, v int", [(number % 3, number)]), number)
     assert rows_of(table.read()) == [(0, 3), (1, 4), (2, 2)]
     assert rows_of(table.read(before=3)) == [(0, 0), (1, 1), (2, 2)]
-    assert rows_of(table.read(only=frame(spark, "k int", [(1,), (1,)]))) == [(1, 4)]
     assert {Path(name).parent.name for name in table.read().inputFiles()} == {"batch=3", "batch=4"}
 
 

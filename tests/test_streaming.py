@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from playledger.schemas import INPUT_TABLES
+from playledger.sources.raw_zone import RawZone
 from playledger.streaming.activity import ActivityEvents, VisitorSpells
 from playledger.streaming.monitors import LandingWindows, PlayMilestones, SnapshotPairing
 from playledger.streaming.star import FactAppender, MediaUpserter, VisitorUpserter
-from tests.support import at, frame, interrupt, page_of, record, rows_of
+from tests.support import at, frame, interrupt, page_of, record, rows_of, write_documents
 
 
 @pytest.fixture
@@ -62,6 +65,19 @@ def test_files_are_appended_exactly_once_however_late(deliver):
     assert rows_of(job.quarantine.read()) == [(cut[0], "malformed", cut[2], 1)]
 
 
+def test_the_fact_follows_the_documents_of_a_raw_folder(spark, tmp_path):
+    def land_and_run(name, body, modified):
+        zone = RawZone(spark, write_documents(tmp_path / "raw", {name: body}))
+        os.utime(tmp_path / "raw" / name, (modified.timestamp(),) * 2)
+        job = FactAppender(spark, str(tmp_path / "job"))
+        job.run(zone.document_stream("visitors"))
+        return rows_of(job.read(), "media_id", "visitor_id")
+
+    assert land_and_run("visitors/_é 1/20240304_000000.json", page_of(1), at()) == [("_é 1", "v0")]
+    late = land_and_run("visitors/007/20230304_000000.json", '[\n{"visitor_key": "é"}\n]', at(-366))
+    assert late == [("007", "é"), ("_é 1", "v0")]
+
+
 def test_an_older_record_never_overwrites_a_visitor(deliver):
     deliver(VisitorUpserter, visitor_records=[record(1, "v", 5, play_count=7)])
     older = [record(9, "v", 1, play_count=2, browser="Lark"), record(8, None, 1)]
