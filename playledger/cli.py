@@ -20,7 +20,7 @@ from playledger.plans.ingest import IngestReport, ingest
 from playledger.plans.load import LoadReport, load
 from playledger.plans.transform import PROCESSED, SHAPES, TransformOptions, table_folders, transform
 from playledger.registry import all_queries, summary
-from playledger.session import build_session, require
+from playledger.session import MissingSettings, build_session, require
 from playledger.sources.raw_zone import RawZone
 from playledger.sources.service import REPLAY_ACCESS, Access, HttpService, RecordedService
 from playledger.sources.snapshots import ALL_FIELDS, Fields
@@ -37,14 +37,18 @@ Command = Callable[[SparkSession, Namespace], int | None]
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run a command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {summary(query)}")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("playledger").setLevel(logging.INFO)
-    return args.run(build_session(args.master, dict(args.conf)), args) or 0
+    try:
+        return args.run(build_session(args.master, dict(args.conf)), args) or 0
+    except MissingSettings as refusal:
+        parser.error(str(refusal))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> int:
@@ -55,7 +59,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> int:
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the star's Parquet folders from the raw folder."""
-    options = TransformOptions(args.shape, args.latest_only, dict(args.field))
+    options = TransformOptions(args.shape, args.latest_only, dict(args.field), args.cache)
     transform(args.raw, _media_list(spark, args), args.star, options)
 
 
@@ -73,7 +77,7 @@ def _daily(spark: SparkSession, args: Namespace) -> int:
         args.star,
         Warehouse(spark, args.schema, args.location),
         [args.run_time] if args.run_time else None,
-        TransformOptions(field_paths=dict(args.field)),
+        TransformOptions(field_paths=dict(args.field), cache_folder=args.cache),
     )
     _show(report.load)
     return _status(report.ingests)
@@ -113,7 +117,8 @@ def _fetcher(spark: SparkSession, args: Namespace) -> Fetcher:
         return Fetcher(RecordedService(spark.read.parquet(args.replay)), REPLAY_ACCESS)
     token = os.environ.get(TOKEN_VARIABLE)
     require(**{TOKEN_VARIABLE: token})
-    return Fetcher(HttpService(args.service_url, args.connections), Access(token))
+    access = Access(token, pause_seconds=args.pause)
+    return Fetcher(HttpService(args.service_url, args.connections), access)
 
 
 def _show(report: LoadReport) -> None:
@@ -136,8 +141,8 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="playledger", description="Video-engagement analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="Name and describe every query.")
-    session, raw, service, fields, star, warehouse, data = (
-        ArgumentParser(add_help=False) for _ in range(7)
+    session, raw, service, fields, cache, star, warehouse, data = (
+        ArgumentParser(add_help=False) for _ in range(8)
     )
     pairs = {"type": _pair, "action": "append", "default": []}
 
@@ -151,8 +156,10 @@ def _parser() -> ArgumentParser:
     source.add_argument("--service-url", help=f"the stats service; needs {TOKEN_VARIABLE}")
     source.add_argument("--replay", help="a Parquet table of recorded answers; needs --run-time")
     service.add_argument("--connections", type=int, default=HttpService.connections)
+    service.add_argument("--pause", type=float, default=0, help="seconds before the first retry")
     service.add_argument("--run-time", type=datetime.fromisoformat, help="ISO-8601; default now")
     fields.add_argument("--field", metavar="NAME=PATH", help="a field's nested place", **pairs)
+    cache.add_argument("--cache", help="a folder that spares later runs from parsing old snapshots")
     star.add_argument("--star", required=True, help="the folder of the star's Parquet folders")
     warehouse.add_argument("--schema", required=True, help="the warehouse's schema in the catalog")
     warehouse.add_argument("--location", required=True, help="the folder of its tables")
@@ -167,12 +174,12 @@ def _parser() -> ArgumentParser:
     ingesting = command("ingest", _ingest, raw, service)
     ingesting.add_argument("--resume", action="store_true", help="skip ids that landed that day")
 
-    building = command("transform", _transform, raw, star, fields)
+    building = command("transform", _transform, raw, star, fields, cache)
     building.add_argument("--shape", choices=SHAPES, default=PROCESSED)
     building.add_argument("--latest-only", action="store_true", help="newest lists only")
 
     command("load", _load, star, warehouse)
-    command("daily", _daily, raw, service, star, fields, warehouse)
+    command("daily", _daily, raw, service, star, fields, cache, warehouse)
     command("decode", _decode, raw, data, fields)
 
     publishing = command("publish", _publish, star)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +17,10 @@ from playledger.plans.daily import daily
 from playledger.plans.decode import RECORD_TABLES, decode
 from playledger.plans.ingest import ingest, run_log
 from playledger.plans.load import load
-from playledger.plans.transform import table_folders, transform
+from playledger.plans.transform import TransformOptions, table_folders, transform
 from playledger.quality.tables import row_counts
-from playledger.schemas import VISITORS
+from playledger.schemas import STAR, VISITORS
+from playledger.sources.decode_cache import DecodeCache
 from playledger.sources.raw_zone import RawZone
 from playledger.sources.service import REPLAY_ACCESS, RecordedService
 from playledger.sources.snapshots import named_snapshots, tracked_ids
@@ -25,6 +28,10 @@ from playledger.sources.tables import read_raw_files, read_table, staged_folders
 from playledger.sources.workspace import work_folder
 from playledger.warehouse.catalog import Warehouse
 
+FIRST_TRANSFORM = datetime(2024, 3, 20, tzinfo=timezone.utc)
+
+_TRANSFORM_RUNS = "run_no int, parsed_snapshots bigint, table_name string, row_count bigint"
+
 
 def run_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay every recorded run, then report per id what the raw folder and its state hold."""
@@ -72,6 +79,25 @@ def run_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     return row_counts({name: spark.read.parquet(path) for name, path in written.items()})
 
 
+def incremental_transform(
+    spark: SparkSession, data_dir: str, first_run: datetime = FIRST_TRANSFORM
+) -> DataFrame:
+    """Transform what had landed by a given time, then everything, parsing each file only once."""
+    folder = work_folder(spark, "transform")
+    options = TransformOptions(cache_folder=f"{folder}/cache")
+    cache = DecodeCache(spark, options.cache_folder, options.fields)
+    files, media_list = (read_table(spark, data_dir, name) for name in ("raw_files", "media_list"))
+    had_landed = F.col("landed_at") < first_run
+
+    runs = []
+    for run_no, arrives in enumerate([had_landed, ~had_landed], start=1):
+        RawZone(spark, f"{folder}/raw").restore(files.where(arrives))
+        written = transform(f"{folder}/raw", media_list, f"{folder}/processed", options)
+        parsed = cache.names.read_last().count()
+        runs += [(run_no, parsed, table.name, written[table.name]) for table in STAR]
+    return spark.createDataFrame(runs, _TRANSFORM_RUNS)
+
+
 def run_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode all raw files into the two record tables, and total each by snapshot day."""
     folder = work_folder(spark, "records")

@@ -25,6 +25,10 @@ _DEFAULTS = {
 }
 
 
+class MissingSettings(ValueError):
+    """A job was started without settings that it needs."""
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
@@ -71,4 +75,4 @@ def require(**settings: object) -> None:
         if value is None or (isinstance(value, str) and not value.strip())
     ]
     if missing:
-        raise ValueError(f"missing settings: {', '.join(missing)}")
+        raise MissingSettings(f"missing settings: {', '.join(missing)}")

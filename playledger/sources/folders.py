@@ -21,12 +21,24 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path made absolute, with its scheme, so that it means the same wherever it is used."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def qualified_uri(spark: SparkSession, path: str) -> str:
-    """The path as an absolute URI, which means the same on every machine of the cluster."""
+    """Like :func:`qualified`, but escaped as a URI."""
     file_system, location = _resolve(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def create(spark: SparkSession, folder: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+
+
 def create_temporary(spark: SparkSession, folder: str) -> None:
     """Create a folder that must not exist yet, and have it removed when the application ends."""
     file_system, location = _resolve(spark, folder)

@@ -10,6 +10,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.session import MissingSettings
 from playledger.sources import folders
 from playledger.sources.tables import overwrite_parquet
 
@@ -27,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not is_single_process(spark):
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+            raise MissingSettings(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         root = _new_folder(spark, tempfile.gettempdir(), "work")
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

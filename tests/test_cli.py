@@ -33,10 +33,11 @@ def test_the_jobs_chain_through_their_folders(run, tmp_path, capsys):
     assert pq.read_table(tmp_path / "top")["play_count"].to_pylist() == [6, 5, 4, 3, 2]
 
 
-def test_the_live_service_is_not_called_without_a_token(run, tmp_path, monkeypatch):
+def test_the_live_service_is_not_called_without_a_token(run, tmp_path, monkeypatch, capsys):
     monkeypatch.delenv(cli.TOKEN_VARIABLE, raising=False)
-    with pytest.raises(ValueError, match=cli.TOKEN_VARIABLE):
+    with pytest.raises(SystemExit, match="2"):
         run(f"ingest --raw {tmp_path} --media-id m --service-url https://stats.example")
+    assert f"missing settings: {cli.TOKEN_VARIABLE}" in capsys.readouterr().err
 
 
 def test_every_query_is_listed_with_a_description(capsys):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,7 @@ from playledger.plans.decode import decode
 from playledger.plans.ingest import ingest
 from playledger.plans.load import load
 from playledger.plans.transform import STAGED, TransformOptions, transform
+from playledger.sources.decode_cache import DecodeCache
 from playledger.sources.raw_zone import RawZone
 from playledger.sources.service import REPLAY_ACCESS, RecordedService
 from playledger.sources.tables import read_table
@@ -167,6 +169,32 @@ def test_the_transform_can_read_nested_fields_and_only_the_newest_lists(
     assert loads == [(None, 1), (None, 1), ("v1", 5), ("v2", 1)]
 
 
+def test_a_cached_transform_parses_only_what_changed_and_equals_a_full_one(
+    spark, media_list, fetcher, raw, tmp_path
+):
+    cached = TransformOptions(cache_folder=str(tmp_path / "cache"))
+    names = DecodeCache(spark, cached.cache_folder, cached.fields).names
+
+    def build(options):
+        written = transform(raw, media_list, str(tmp_path), options, at())
+        tables = (spark.read.parquet(str(tmp_path / name)) for name in written)
+        return [rows_of(table.drop("engagement_id")) for table in tables]
+
+    ingest(media_list, fetcher, raw, at())
+    build(cached)
+    mended = {"media/ma/20240103_060000.json": {}, "visitors/007/20230101_060000.json": [VISITOR]}
+    write_documents(Path(raw), mended)
+    Path(raw, "visitors/ma/20240101_060000.json").unlink()
+    ingest(frame(spark, "media_list", [("ma",)]), fetcher, raw, at())
+
+    expected = build(TransformOptions())
+    assert build(cached) == expected
+    relanded = [f"{entity}/ma/20240304_000000.json" for entity in ("media", "visitors")]
+    assert {name for (name,) in rows_of(names.read_last(), "file_path")} == {*mended, *relanded}
+    assert build(cached) == expected
+    assert names.read_last().isEmpty()
+
+
 def test_decoding_makes_record_tables_from_both_layouts(spark, media_list, fetcher, raw, tmp_path):
     ingest(media_list, fetcher, raw, at())
     written = decode(RawZone(spark, raw).snapshots(media_list), str(tmp_path))

@@ -42,7 +42,7 @@ def test_restored_documents_read_back_unchanged_though_a_task_is_lost(spark, tmp
     files = raw_files(spark, bodies)
     zone = RawZone(spark, str(tmp_path / "raw"))
     assert zone.restore(files.mapInArrow(fail_once, files.schema)) == len(bodies)
-    assert dict(rows_of(zone.documents(), "file_path", "body")) == bodies
+    assert dict(rows_of(zone.documents("media", "visitors"), "file_path", "body")) == bodies
     assert [path.name for path in tmp_path.iterdir()] == ["raw"]
 
 

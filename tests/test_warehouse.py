@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import uuid
 from pathlib import Path
 
@@ -44,6 +45,13 @@ def test_the_star_is_created_as_declared_and_never_altered(spark, warehouse):
         assert [column[:2] for column in described] == list(table.columns.items())
 
 
+def test_tables_are_kept_under_a_relative_location_with_odd_characters(spark, tmp_path):
+    location = tmp_path / "the team's tables"
+    warehouse = Warehouse(spark, "relative", os.path.relpath(location))
+    loading.copy_into(warehouse, FACT_ENGAGEMENT, frame(spark, "staged_facts", [row("a")]))
+    assert pq.read_table(location / FACT_ENGAGEMENT.name)["media_id"].to_pylist() == ["a"]
+
+
 def test_a_copy_appends_by_name_and_rejects_rather_than_cuts(spark, warehouse):
     facts = frame(spark, "staged_facts", [row("a "), row("😀" * 50), row("b" * 50 + " ")])
     loading.copy_into(warehouse, FACT_ENGAGEMENT, facts)
