@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.numbers import bit_at
+from playledger.session import shuffle_partitions
 
 ROWS_PER_SPLIT = 50_000
 MAX_SPLITS = 65_536
@@ -72,6 +73,10 @@ def spread_join(
     every_salt = F.explode(F.sequence(F.lit(0), splits - 1))
     salted = hot_keys.with_splits(rows).select(*rows.columns, one_salt.alias("_salt"))
     copied = hot_keys.with_splits(lookup).select(*lookup.columns, every_salt.alias("_salt"))
+    if spread_by:
+        # Adaptive execution sizes tasks by their input, which says little about a fan-out's work.
+        width = shuffle_partitions(rows.sparkSession)
+        salted = salted.repartition(width, *keys, "_salt").hint("merge")
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

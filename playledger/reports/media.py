@@ -93,15 +93,19 @@ def play_spikes(
 ) -> DataFrame:
     """The days whose plays lie over ``threshold`` median deviations from the recent median."""
     plays = F.col("total") - F.max("total").over(_days_back(1, 1))
-    deviations = F.transform("recent", lambda value: F.abs(value - F.col("baseline")))
+
+    def level(baseline: Column) -> Column:
+        deviations = F.transform("recent", lambda value: F.abs(value - baseline))
+        return F.array(F.struct(baseline.alias("baseline"), _median(deviations).alias("spread")))
+
     return (
         daily_totals(stats)
         .withColumn("plays", plays)
         .where(F.col("plays").isNotNull())
         .withColumn("recent", F.collect_list("plays").over(_days_back(lookback_days, 1)))
         .where(F.size("recent") >= min_days)
-        .withColumn("baseline", _median(F.col("recent")))
-        .withColumn("spread", _median(deviations))
+        # As plain columns, the medians would be computed again inside the filter on the score.
+        .select("*", F.inline(let(_median(F.col("recent")), level)))
         .withColumn("score", (F.col("plays") - F.col("baseline")) / F.greatest("spread", F.lit(1)))
         .where(F.abs("score") > threshold)
         .select("media_id", "day", "plays", "baseline", "spread", "score")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playledger.functions.columns import total
 from playledger.operators.selection import union_all
 from playledger.operators.skew import spread_join
-from playledger.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT
+from playledger.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, STAR
 from playledger.session import shuffle_partitions
 from playledger.warehouse.catalog import Warehouse
 
@@ -40,12 +40,13 @@ def write_clustered_star(
 
 def visitor_footprints(warehouse: Warehouse) -> DataFrame:
     """Per visitor id, null being one: its rows in both tables, its known videos and its plays."""
-    facts = warehouse.read(FACT_ENGAGEMENT.name).select("visitor_id", "media_id", "play_count")
-    known = warehouse.read(DIM_MEDIA.name).select("media_id").distinct()
-    matched = spread_join(facts, known.withColumn("known_id", known.media_id), ["media_id"], "left")
-    profiles = warehouse.read(DIM_VISITOR.name).select("visitor_id", F.lit(1).alias("in_dimension"))
+    # Scanning by bucket would leave all the rows of a hot visitor to one task.
+    media, visitors, facts = (warehouse.read_splits(table.name) for table in STAR)
+    known = media.select("media_id", F.col("media_id").alias("known_id")).distinct()
+    plays = facts.select("visitor_id", "media_id", "play_count", F.lit(1).alias("in_fact"))
+    profiles = visitors.select("visitor_id", F.lit(1).alias("in_dimension"))
     return (
-        union_all([matched.withColumn("in_fact", F.lit(1)), profiles])
+        union_all([spread_join(plays, known, ["media_id"], "left"), profiles])
         .groupBy("visitor_id")
         .agg(
             F.count("in_dimension").alias("dim_rows"),

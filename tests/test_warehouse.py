@@ -50,6 +50,7 @@ def test_tables_are_kept_under_a_relative_location_with_odd_characters(spark, tm
     warehouse = Warehouse(spark, "relative", os.path.relpath(location))
     loading.copy_into(warehouse, FACT_ENGAGEMENT, frame(spark, "staged_facts", [row("a")]))
     assert pq.read_table(location / FACT_ENGAGEMENT.name)["media_id"].to_pylist() == ["a"]
+    assert warehouse.read_splits(FACT_ENGAGEMENT.name).count() == 1
 
 
 def test_a_copy_appends_by_name_and_rejects_rather_than_cuts(spark, warehouse):
@@ -119,6 +120,7 @@ def test_the_clustered_star_is_sorted_and_joins_without_a_shuffle(shuffling, sam
     clustering.write_clustered_star(warehouse, read_staged_star(shuffling, sample_dir), buckets=4)
     joined = warehouse.read("fact_engagement").join(warehouse.read("dim_visitor"), "visitor_id")
     assert "Exchange" not in plan_of(joined)
+    assert "Bucketed: true" not in plan_of(clustering.visitor_footprints(warehouse))
 
     for table, keys in {**clustering.SORT_KEYS, "dim_media": ("media_id",)}.items():
         files = list(Path(warehouse.location, table).glob("part-*"))
