@@ -1,8 +1,12 @@
-"""Star builders, run on the tables of a data folder. Their output goes to a work folder."""
+"""Star builders, run on the tables of a data folder.
+
+Those that take an ``output`` folder overwrite their table's Parquet folder inside it. Without one,
+they write to a work folder, as the others do.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,38 +40,46 @@ def scan_media_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan_tree(spark, data_dir, MEDIA)
 
 
-def dim_media(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_media(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the media dimension: the newest stats of each tracked video."""
-    return _write_processed(spark, data_dir, MEDIA, DIM_MEDIA.name, tables.media_dimension)
+    stats = _tracked_records(spark, data_dir, MEDIA, DIM_MEDIA.name)
+    return _write_processed(tables.media_dimension(stats, run_time()), DIM_MEDIA.name, output)
 
 
-def dim_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_visitor(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the visitor dimension: the newest row of each visitor across the tracked videos."""
-    return _write_processed(spark, data_dir, VISITORS, DIM_VISITOR.name, tables.visitor_dimension)
+    records = _tracked_records(spark, data_dir, VISITORS, DIM_VISITOR.name)
+    return _write_processed(tables.visitor_dimension(records, run_time()), DIM_VISITOR.name, output)
 
 
-def fact_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_engagement(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the engagement fact: every visitor record of every snapshot, with a surrogate id."""
-    return _write_processed(spark, data_dir, VISITORS, FACT_ENGAGEMENT.name, tables.engagement_fact)
+    records = _tracked_records(spark, data_dir, VISITORS, FACT_ENGAGEMENT.name)
+    fact = tables.engagement_fact(records, run_time())
+    return _write_processed(fact, FACT_ENGAGEMENT.name, output)
 
 
-def warehouse_dim_media(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_dim_media(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the media dimension as the warehouse declares it, from the decoded snapshots."""
     dimension = tables.media_dimension(read_table(spark, data_dir, "media_records"), run_time())
-    return stage(conform(dimension, DIM_MEDIA), DIM_MEDIA.name)
+    return _write(conform(dimension, DIM_MEDIA), DIM_MEDIA.name, output)
 
 
-def warehouse_dim_visitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_dim_visitor(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the visitor profile that the warehouse declares, from each visitor's newest record."""
     records = read_table(spark, data_dir, "visitor_records").where(F.col("visitor_key").isNotNull())
     dimension = tables.visitor_dimension(records, run_time())
-    return stage(conform(dimension, DIM_VISITOR), DIM_VISITOR.name)
+    return _write(conform(dimension, DIM_VISITOR), DIM_VISITOR.name, output)
 
 
-def warehouse_fact_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+def warehouse_fact_engagement(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the fact as the warehouse declares it: last activity, text dates, no surrogate id."""
     fact = tables.engagement_fact(read_table(spark, data_dir, "visitor_records"), run_time())
-    return stage(conform(fact, FACT_ENGAGEMENT), FACT_ENGAGEMENT.name)
+    return _write(conform(fact, FACT_ENGAGEMENT), FACT_ENGAGEMENT.name, output)
 
 
 def fact_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +91,7 @@ def fact_latest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fact_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_full_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write staged facts, decoded records and raw files as one fact, and total it by source."""
     raw = snapshots.named_snapshots(read_raw_files(spark, data_dir), VISITORS)
     raw_records = snapshots.read_records(raw, snapshots.Fields(FACT_FIELDS))
@@ -90,7 +102,7 @@ def fact_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
             "raw": tables.engagement_rows(raw_records),
         }
     )
-    return history.totals_by_source(stage(combined, "fact_history"))
+    return history.totals_by_source(_write(combined, "fact_history", output))
 
 
 def fact_with_stats_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,10 +112,12 @@ def fact_with_stats_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def visitor_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_profile_history(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Write the versioned visitor dimension, with a validity period for each profile."""
     versions = history.profile_versions(read_table(spark, data_dir, "visitor_records"))
-    return stage(versions, "dim_visitor_history")
+    return _write(versions, "dim_visitor_history", output)
 
 
 def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +125,10 @@ def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.change_feed(read_table(spark, data_dir, "visitor_records"))
 
 
-def fact_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_intervals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the fact with each unchanged record once, and the period for which it held."""
     periods = history.steady_periods(read_table(spark, data_dir, "visitor_records"))
-    return stage(periods, "fact_intervals")
+    return _write(periods, "fact_intervals", output)
 
 
 def expire_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,18 +159,19 @@ def late_file_backfill(
     return fact.merge_and_report(records.where(F.col("landed_at") >= landed_from))
 
 
-def _write_processed(
-    spark: SparkSession,
-    data_dir: str,
-    entity: str,
-    table: str,
-    build: Callable[[DataFrame, datetime], DataFrame],
-) -> DataFrame:
+def _tracked_records(spark: SparkSession, data_dir: str, entity: str, table: str) -> DataFrame:
+    """The raw records of the listed ids, with only the fields that a processed table needs."""
     named = snapshots.named_snapshots(read_raw_files(spark, data_dir), entity)
     listed = snapshots.of_listed_media(named, read_table(spark, data_dir, "media_list"))
-    records = snapshots.read_records(listed, snapshots.Fields(tables.PROCESSED_FIELDS[table]))
-    rows = tables.processed(table, build(records, run_time()))
-    return overwrite_parquet(rows, f"{work_folder(spark, 'processed')}/{table}")
+    return snapshots.read_records(listed, snapshots.Fields(tables.PROCESSED_FIELDS[table]))
+
+
+def _write_processed(rows: DataFrame, table: str, output: str | None) -> DataFrame:
+    return _write(tables.processed(table, rows), table, output)
+
+
+def _write(rows: DataFrame, table: str, output: str | None) -> DataFrame:
+    return overwrite_parquet(rows, f"{output or work_folder(rows.sparkSession, 'star')}/{table}")
 
 
 def _scan_tree(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:

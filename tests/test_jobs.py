@@ -19,6 +19,7 @@ from playledger.sources.decode_cache import DecodeCache
 from playledger.sources.raw_zone import RawZone
 from playledger.sources.service import REPLAY_ACCESS, RecordedService
 from playledger.sources.tables import read_table
+from playledger.star import queries as star
 from playledger.warehouse.catalog import Warehouse
 from tests.support import (
     Interrupted,
@@ -195,6 +196,14 @@ def test_a_cached_transform_parses_only_what_changed_and_equals_a_full_one(
     assert names.read_last().isEmpty()
 
 
+@pytest.mark.parametrize("query", [star.fact_engagement, star.warehouse_fact_engagement])
+def test_a_table_query_overwrites_its_folder_with_one_run_time(spark, awkward_dir, tmp_path, query):
+    first = rows_of(query(spark, awkward_dir, str(tmp_path)), "ingested_at")
+    query(spark, awkward_dir, str(tmp_path))
+    second = rows_of(spark.read.parquet(str(tmp_path / "fact_engagement")), "ingested_at")
+    assert len(second) == len(first) and len(set(second)) == 1 and second[0] > first[0]
+
+
 def test_decoding_makes_record_tables_from_both_layouts(spark, media_list, fetcher, raw, tmp_path):
     ingest(media_list, fetcher, raw, at())
     written = decode(RawZone(spark, raw).snapshots(media_list), str(tmp_path))

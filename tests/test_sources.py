@@ -60,6 +60,7 @@ def test_landing_again_replaces_that_snapshot_and_keeps_the_others(spark, tmp_pa
         ("visitors/007/20240305_000000.json", "[]"),
     ]
     assert zone.landed().count() == 3
+    assert rows_of(zone.find("visitors", "007", at(1)), "part", "body") == [(1, "[]")]
 
 
 def test_a_landing_that_stops_midway_is_invisible(spark, tmp_path, monkeypatch):
