@@ -15,8 +15,16 @@ from playledger.functions.numbers import finite, parse_counter
 from playledger.functions.times import utc_day
 from playledger.schemas import VISITORS
 from playledger.sources import json_lines
-from playledger.sources.snapshots import FIELDS, MALFORMED, OK, Fields, classify, payload_objects
-from playledger.sources.tables import write_counted
+from playledger.sources.snapshots import (
+    FIELDS,
+    MALFORMED,
+    OK,
+    Fields,
+    classify,
+    payload_objects,
+    with_name_parts,
+)
+from playledger.sources.tables import overwrite_parquet
 from playledger.sources.tasks import ship_with_tasks, strict_decoder
 
 logger = logging.getLogger(__name__)
@@ -68,23 +76,21 @@ def compact(files: DataFrame, folder: str) -> int:
     Lines go to ``<folder>/records``, by entity and day, in files of the session's advisory size.
     The path and status of each stray or unreadable file go to ``<folder>/skipped``.
     """
-    classified = classify(files)
-    # Rejects lose their body instead of being filtered out, as a filter would be parsed apart.
-    readable = F.when(F.col("status") == OK, F.col("body"))
-    records = classified.select(
+    rejects = classify(files).where(F.col("status") != OK).select("file_path", "status")
+    skipped = overwrite_parquet(rejects, f"{folder}/skipped")
+    records = with_name_parts(files.join(skipped, "file_path", "left_anti")).select(
         "file_path",
         "entity",
         utc_day("snapshot_ts").alias("day"),
-        F.posexplode(_object_texts(readable)).alias("index", "record"),
+        F.posexplode(_object_texts(F.col("body"))).alias("index", "record"),
     )
     origin = F.struct("file_path", (F.col("index") + 1).alias("position"))
     lines = records.select("entity", "day", json_lines.line(origin, F.col("record")))
     json_lines.overwrite(lines.hint("rebalance", "entity", "day"), f"{folder}/records")
 
-    rejects = classified.where(F.col("status") != OK).select("file_path", "status")
-    skipped = write_counted(rejects, f"{folder}/skipped")
-    logger.info("compaction skipped %d files, listed in %s/skipped", skipped, folder)
-    return skipped
+    count = skipped.count()
+    logger.info("compaction skipped %d files, listed in %s/skipped", count, folder)
+    return count
 
 
 def read_compacted(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from playledger.functions.columns import or_zero, total
 from playledger.functions.numbers import as_int, finite
 from playledger.functions.times import utc_day, written_date
+from playledger.operators.skew import keep_matching
 from playledger.operators.timeline import with_neighbours
 from playledger.schemas import VISITOR_FIELDS
 from playledger.sources.service import PAGE_SIZE
 from playledger.sources.workspace import materialize
-from playledger.star.records import ACTIVITY, RECENCY, SNAPSHOT, keyed
+from playledger.star.records import ACTIVITY, RECENCY, SNAPSHOT, keyed, snapshot_sizes
 
 LIFETIME_COUNTERS = ["load_count", "play_count", "visitors"]
 
@@ -52,24 +53,23 @@ def falling_counters(stats: DataFrame) -> DataFrame:
 
 def repeats_within_snapshots(records: DataFrame) -> DataFrame:
     """The snapshots in which shifting pages delivered a visitor more than once."""
-    activity = F.struct(*ACTIVITY)
-    per_key = (
-        records.select("record_id", *SNAPSHOT, "visitor_key", *ACTIVITY)
+    # Few keys repeat. They are found from ids alone, and only their records are then compared.
+    listing = [*SNAPSHOT, "visitor_id"]
+    entries = keyed(records).select(*listing, "record_id", F.struct(*ACTIVITY).alias("activity"))
+    repeated = entries.groupBy(*listing).agg(_varies("record_id")).where("varies").select(*listing)
+    findings = (
+        keep_matching(entries, materialize(repeated))
         .distinct()
-        .groupBy(*SNAPSHOT, "visitor_key")
-        .agg(F.count("*").alias("records"), (F.min(activity) != F.max(activity)).alias("differ"))
-    )
-    repeated = F.col("visitor_key").isNotNull() & (F.col("records") > 1)
-    return (
-        per_key.groupBy(*SNAPSHOT)
+        .groupBy(*listing)
+        .agg(F.count("*").alias("records"), _varies("activity"))
+        .groupBy(*SNAPSHOT)
         .agg(
-            F.sum("records").alias("record_count"),
-            F.count_if(repeated).alias("repeated_keys"),
-            F.count_if(repeated & F.col("differ")).alias("conflicting_keys"),
-            F.sum(F.when(repeated, F.col("records") - 1)).alias("surplus_records"),
+            F.count("*").alias("repeated_keys"),
+            F.count_if("varies").alias("conflicting_keys"),
+            F.sum(F.col("records") - 1).alias("surplus_records"),
         )
-        .where(F.col("repeated_keys") > 0)
     )
+    return snapshot_sizes(records).join(findings, SNAPSHOT)
 
 
 def shrunken_lists(records: DataFrame, min_loss_percent: int = 10) -> DataFrame:
@@ -78,9 +78,7 @@ def shrunken_lists(records: DataFrame, min_loss_percent: int = 10) -> DataFrame:
     Lists hold lifetime visitors, so they should only grow. Paging stops at the first short page,
     and a shrunken list that ``ends_on_full_page`` was probably ended by a wrongly empty one.
     """
-    sizes = materialize(
-        records.groupBy(*SNAPSHOT).agg(F.count_distinct("record_id").alias("record_count"))
-    )
+    sizes = materialize(snapshot_sizes(records))
     size, size_before = F.col("record_count"), F.col("previous.record_count")
     return (
         with_neighbours(sizes, ["media_id"], "snapshot_ts", ["record_count"])
@@ -97,13 +95,11 @@ def shrunken_lists(records: DataFrame, min_loss_percent: int = 10) -> DataFrame:
 
 def field_profile(records: DataFrame) -> DataFrame:
     """Nulls, blanks, distinct values and values lost in conversion, per day and visitor field."""
-    # The videos of an account repeat the same rows, so equal rows are counted before unpivoting.
-    rows = records.groupBy(utc_day("snapshot_ts").alias("day"), *VISITOR_FIELDS).count()
     as_text = [F.col(name).cast("string").alias(name) for name in VISITOR_FIELDS]
     values = (
-        rows.unpivot(["day", "count"], as_text, "field", "value")
+        records.unpivot(utc_day("snapshot_ts").alias("day"), as_text, "field", "value")
         .groupBy("day", "field", "value")
-        .agg(F.sum("count").alias("count"))
+        .count()
     )
 
     def rows_where(condition: Column) -> Column:
@@ -150,3 +146,7 @@ def overcount(records: DataFrame) -> DataFrame:
     return per_media.unionByName(overall, allowMissingColumns=True).withColumn(
         "overcount", F.try_divide("fact_plays", "current_plays")
     )
+
+
+def _varies(name: str) -> Column:
+    return (F.min(name) != F.max(name)).alias("varies")

@@ -15,7 +15,7 @@ from playledger.operators.skew import keep_matching, spread_join
 from playledger.operators.timeline import as_of, with_neighbours
 from playledger.sources.snapshots import last_snapshot_day
 from playledger.sources.workspace import materialize
-from playledger.star.records import ACTIVITY, SNAPSHOT, keyed, newest_per_visitor
+from playledger.star.records import ACTIVITY, SNAPSHOT, keyed, newest_per_visitor, snapshot_sizes
 
 PROFILE = ("country", "browser", "browser_version", "platform", "visitor_email")
 
@@ -120,11 +120,7 @@ def with_stats_as_of(records: DataFrame, stats: DataFrame) -> DataFrame:
 
 def retention_plan(records: DataFrame, daily_days: int = 7) -> DataFrame:
     """Whether each snapshot is kept as a ``daily`` or a ``weekly`` copy, or has ``expired``."""
-    snapshots = (
-        records.groupBy(*SNAPSHOT)
-        .agg(F.count_distinct("record_id").alias("record_count"))
-        .withColumn("day", utc_day("snapshot_ts"))
-    )
+    snapshots = snapshot_sizes(records).withColumn("day", utc_day("snapshot_ts"))
     one_week = Window.partitionBy("media_id", week_of("day")).orderBy("snapshot_ts")
     ends_week = F.col("next_day").isNull()
     ends_day = ends_week | (F.col("next_day") > F.col("day"))

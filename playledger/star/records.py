@@ -8,10 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import ColumnOrName, is_filled
+from playledger.functions.numbers import bit_at
 from playledger.operators.selection import newest
 from playledger.operators.skew import keep_matching
 from playledger.sources.workspace import materialize
@@ -47,6 +48,22 @@ def latest_snapshots(records: DataFrame) -> DataFrame:
     return keep_matching(records, materialize(latest))
 
 
+def record_blocks(records: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """Per key and ``block`` of 64 record ids, the distinct ``records`` and any other aggregates.
+
+    Each id is one bit of its block, so copies count once although only one row per block is kept.
+    """
+    distinct = F.bit_count(F.bit_or(bit_at("record_id"))).alias("records")
+    block = F.shiftright("record_id", 6).alias("block")
+    return records.groupBy(*keys, block).agg(distinct, *others)
+
+
+def snapshot_sizes(records: DataFrame) -> DataFrame:
+    """The ``record_count`` of each snapshot, with copies of a record counted once."""
+    blocks = record_blocks(records, SNAPSHOT)
+    return blocks.groupBy(*SNAPSHOT).agg(F.sum("records").alias("record_count"))
+
+
 def listings(records: DataFrame) -> DataFrame:
     """Each ``media_id`` with each ``visitor_id`` ever listed for it. An empty key is nobody."""
     return keyed(records).where(is_filled("visitor_id")).select("media_id", "visitor_id").distinct()

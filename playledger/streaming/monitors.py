@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import or_zero
-from playledger.functions.numbers import INT_MAX, bit_at, is_count, plausible
+from playledger.functions.numbers import INT_MAX, is_count, plausible
 from playledger.functions.times import SECONDS_PER_HOUR
 from playledger.operators.selection import union_all
 from playledger.schemas import MEDIA, VISITORS
 from playledger.sources.batches import MergedTable, last_write_wins
-from playledger.star.records import SNAPSHOT
+from playledger.star.records import SNAPSHOT, record_blocks
 from playledger.streaming.job import StreamJob
 
 LATE_AFTER_SECONDS = SECONDS_PER_HOUR
@@ -80,16 +80,11 @@ class SnapshotPairing(StreamJob):
 
     def changes(self, stats: DataFrame, records: DataFrame) -> DataFrame:
         sides = {MEDIA: stats.withColumn("record_id", F.lit(0)), VISITORS: records}
-        # The ids seen so far are bits, 64 to a row of state. A copy sets a bit that is already set.
-        block, bit = F.shiftright("record_id", 6).alias("block"), bit_at("record_id")
-        return (
-            union_all(
-                rows.select(F.lit(entity).alias("entity"), *SNAPSHOT, "landed_at", "record_id")
-                for entity, rows in sides.items()
-            )
-            .groupBy("entity", *SNAPSHOT, block)
-            .agg(F.bit_count(F.bit_or(bit)).alias("records"), F.max("landed_at").alias("landed_at"))
+        both = union_all(
+            rows.select(F.lit(entity).alias("entity"), *SNAPSHOT, "landed_at", "record_id")
+            for entity, rows in sides.items()
         )
+        return record_blocks(both, ["entity", *SNAPSHOT], F.max("landed_at").alias("landed_at"))
 
     def store(self, changes: DataFrame, number: int) -> None:
         # Visitor records may belong to stats in their own time slot or in the one before.
