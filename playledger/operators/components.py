@@ -21,7 +21,10 @@ from playledger.operators.skew import spread_join
 from playledger.sources.tasks import ship_with_tasks
 from playledger.sources.workspace import materialize
 
-# A task holds this many Arrow batches of edges at a time: a million edges, by Spark's defaults.
+# Thin partitions are merged up to this many edges, since a task joins more the more it sees.
+EDGES_PER_TASK = 250_000
+
+# A task holds at most this many Arrow batches at a time: a million edges, by Spark's defaults.
 BATCHES_AT_HAND = 100
 
 
@@ -62,7 +65,7 @@ def _simple_graph(edges: DataFrame) -> DataFrame:
 
 def _choose_names(edges: DataFrame, seed: int) -> DataFrame:
     ship_with_tasks()
-    ranked = edges.withColumns(
+    ranked = edges.coalesce(edges.count() // EDGES_PER_TASK + 1).withColumns(
         {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("node", "other")}
     )
     kind = dict(edges.dtypes)["node"]
@@ -81,11 +84,11 @@ def _propose_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         nodes = pd.concat(end.set_axis(["node", "rank"], axis=1) for end in ends.values())
         nodes = nodes.drop_duplicates("node").sort_values("rank")
         numbers = pd.Index(nodes["node"]).get_indexer
-        best = nodes.iloc[_lowest_connected(len(nodes), *(numbers(edges[end]) for end in ends))]
+        best = nodes.iloc[lowest_connected(len(nodes), *(numbers(edges[end]) for end in ends))]
         yield best.rename(columns={"node": "name"}).assign(node=nodes["node"].to_numpy())
 
 
-def _lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For the numbers below ``size``, the lowest one that the edges connect each to."""
     lowest = np.arange(size)
     while (lowest[left] != lowest[right]).any():

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.numbers import bit_at
 from playledger.operators.selection import top_k
-from playledger.operators.skew import spread_join
+from playledger.operators.skew import fan_out_join, spread_join
 from playledger.sources.workspace import materialize
 
 # Items fall in one tier when their numbers of owners lie within this factor.
@@ -199,7 +199,7 @@ def _most_shared() -> Column:
 
 
 def _fan_out(rows: DataFrame, others: DataFrame, key: str, by: str) -> DataFrame:
-    return spread_join(rows, others, [key], spread_by=[by], rows_per_split=FAN_OUT_ROWS)
+    return fan_out_join(rows, others, [key], by, FAN_OUT_ROWS)
 
 
 def _as_other(rows: DataFrame, *names: str, keep: list[str] | None = None) -> DataFrame:

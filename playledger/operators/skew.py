@@ -1,24 +1,39 @@
-"""Find hot keys, and join so that they are split over many tasks."""
+"""Join so that a hot key is split over many tasks."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.numbers import bit_at
 from playledger.session import shuffle_partitions
 
 ROWS_PER_SPLIT = 50_000
-MAX_SPLITS = 65_536
 
-# Bounds a broadcast at 10,000 pairs of numbers. A key beyond these holds under 0.01% of the rows.
-MAX_HOT_KEYS = 10_000
 
-# Bounds a broadcast at 16 MB. Holding five million keys, the filter lets 1% of all others pass.
-FILTER_WORDS = 2**20
+def spread_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join like ``rows.join(lookup, keys, how)`` when a key may hold much of ``rows``.
+
+    Adaptive execution splits an oversized partition of a join and copies its lookup rows to each
+    part, with no pass to count keys first. It gives up, though, when the lookup is an aggregate on
+    the join key or the next step reuses the join's partitioning, which are the usual cases here.
+    Joining on a hash of the keys as well rules out both.
+
+    Keys must have the same types on both sides. ``how`` is ``inner``, ``left``, ``left_semi`` or
+    ``left_anti``; with any but the first, only the lookup can be broadcast.
+    """
+    if how not in ("inner", "left", "left_semi", "left_anti"):
+        raise ValueError(f"a spread join cannot keep unmatched lookup rows: {how}")
+    rows, lookup = (side.withColumn("_route", F.hash(*keys)) for side in (rows, lookup))
+    return rows.join(lookup, ["_route", *keys], how).drop("_route")
+
+
+def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows that match a row of ``wanted`` in its columns."""
+    return spread_join(rows, wanted, wanted.columns, "left_semi").select(*rows.columns)
 
 
 class HotKeys:
@@ -28,76 +43,33 @@ class HotKeys:
         self, rows: DataFrame, keys: Sequence[str], rows_per_split: int = ROWS_PER_SPLIT
     ) -> None:
         self._key_hash = F.xxhash64(*keys).alias("_key_hash")
-        splits = F.least(F.ceil(F.col("count") / rows_per_split), F.lit(MAX_SPLITS))
         self._splits = (
             rows.groupBy(self._key_hash)
             .count()
             .where(F.col("count") > rows_per_split)
-            .orderBy(F.desc("count"), "_key_hash")
-            .limit(MAX_HOT_KEYS)
-            .select("_key_hash", splits.alias("_splits"))
+            .select("_key_hash", F.ceil(F.col("count") / rows_per_split).alias("_splits"))
         )
 
     def with_splits(self, rows: DataFrame) -> DataFrame:
         """Add ``_splits``, the number of tasks that a row's key needs. It is 1 unless hot."""
         hashed = rows.select("*", self._key_hash)
-        return hashed.join(F.broadcast(self._splits), "_key_hash", "left").select(
+        return spread_join(hashed, self._splits, ["_key_hash"], "left").select(
             *rows.columns, F.coalesce("_splits", F.lit(1)).alias("_splits")
         )
 
 
-def spread_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "inner",
-    spread_by: Sequence[str] = (),
-    rows_per_split: int = ROWS_PER_SPLIT,
+def fan_out_join(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], by: str, rows_per_split: int
 ) -> DataFrame:
-    """Join like ``rows.join(lookup, keys, how)`` when a key may hold much of ``rows``.
-
-    The rows of hot keys are salted into splits of about ``rows_per_split``, and their lookup rows
-    are copied to each split; other keys are not copied. Adaptive execution cannot do this when the
-    lookup is itself an aggregate on the join key, nor when the next step reuses the join's
-    partitioning, which are the usual cases here.
+    """An inner join in which each row meets many ``others``, so that input size understates work.
 
-    The salt comes from the input partition, so that exact copies of a row spread too and a retried
-    task salts alike. A join that fans out should also name ``spread_by`` columns, which split the
-    rows of a single partition. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    The rows of a hot key are salted, by their column ``by``, into splits of about
+    ``rows_per_split``, and its ``others`` are copied to each split; other keys are not copied.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a spread join cannot keep unmatched lookup rows: {how}")
-
     hot_keys, splits = HotKeys(rows, keys, rows_per_split), F.col("_splits")
-    one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *spread_by), splits)
+    one_salt = F.pmod(F.xxhash64(by), splits)
     every_salt = F.explode(F.sequence(F.lit(0), splits - 1))
     salted = hot_keys.with_splits(rows).select(*rows.columns, one_salt.alias("_salt"))
-    copied = hot_keys.with_splits(lookup).select(*lookup.columns, every_salt.alias("_salt"))
-    if spread_by:
-        # Adaptive execution sizes tasks by their input, which says little about a fan-out's work.
-        width = shuffle_partitions(rows.sparkSession)
-        salted = salted.repartition(width, *keys, "_salt").hint("merge")
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows that match a row of ``wanted`` in its columns, for when most rows do not.
-
-    A Bloom filter of bounded size drops nearly all the others before the shuffle, and an exact join
-    drops the rest. ``wanted`` is read twice, so it should be stored or cheap.
-    """
-    key_hash = F.xxhash64(*wanted.columns)
-    word = F.pmod(key_hash, FILTER_WORDS).alias("_word")
-    bits = reduce(_either, [bit_at(F.shiftright(key_hash, start)) for start in (40, 46, 52, 58)])
-    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("_set_bits"))
-    likely = (
-        rows.select("*", word)
-        .join(F.broadcast(words), "_word")
-        .where(F.col("_set_bits").bitwiseAND(bits) == bits)
-        .select(*rows.columns)
-    )
-    return spread_join(likely, wanted, wanted.columns, "left_semi").select(*rows.columns)
-
-
-def _either(left: Column, right: Column) -> Column:
-    return left.bitwiseOR(right)
+    copied = hot_keys.with_splits(others).select(*others.columns, every_salt.alias("_salt"))
+    salted = salted.repartition(shuffle_partitions(rows.sparkSession), *keys, "_salt")
+    return salted.hint("merge").join(copied, [*keys, "_salt"]).drop("_salt")

@@ -10,11 +10,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.operators import sets, skew
+from playledger.operators import sets
 from playledger.operators.components import connected_components
 from playledger.operators.ranking import exact_percentiles, running_totals
 from playledger.operators.selection import mark_first, newest, top_k, union_all
-from playledger.operators.skew import keep_matching, spread_join
+from playledger.operators.skew import HotKeys, fan_out_join, keep_matching, spread_join
 from playledger.operators.timeline import as_of, with_neighbours
 from tests.support import at, frame, plan_of, rows_of
 
@@ -34,14 +34,31 @@ def largest_task_share(rows) -> float:
 def test_a_spread_join_returns_what_a_plain_join_does(shuffling, how):
     rows = hot_rows(shuffling, 600)
     lookup = frame(shuffling, "key bigint, v int", [(0, 1), (0, 2), (3, 3), (None, 4), (-1, 5)])
-    spread = spread_join(rows, lookup, ["key"], how, rows_per_split=20)
+    spread = spread_join(rows, lookup, ["key"], how)
     assert rows_of(spread) == rows_of(rows.join(lookup, "key", how))
 
 
-def test_a_spread_join_splits_the_copies_of_a_hot_key(shuffling):
-    rows, lookup = hot_rows(shuffling), shuffling.range(6_000).toDF("key")
+def test_a_spread_join_splits_a_hot_key_where_a_plain_join_cannot(shuffling):
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        shuffling.conf.set(f"spark.sql.adaptive.{size}", "1k")
+    rows = hot_rows(shuffling, 60_000).withColumn("payload", F.rand(1))
+    lookup = rows.groupBy("key").count()
     assert largest_task_share(rows.join(lookup, "key")) > 0.5
-    assert largest_task_share(spread_join(rows, lookup, ["key"], rows_per_split=30)) < 0.25
+    assert largest_task_share(spread_join(rows, lookup, ["key"])) < 0.25
+
+
+def test_a_fan_out_salts_a_hot_key_however_few_bytes_it_has(shuffling):
+    rows = hot_rows(shuffling).withColumn("row", F.monotonically_increasing_id())
+    others = shuffling.range(6_000).toDF("key")
+    joined = fan_out_join(rows, others, ["key"], "row", rows_per_split=30)
+    assert rows_of(joined) == rows_of(rows.join(others, "key"))
+    assert largest_task_share(joined) < 0.25
+
+
+def test_every_hot_key_is_split_however_many_there_are(shuffling):
+    rows = shuffling.range(60_000).select((F.col("id") % 20_000).alias("key"))
+    splits = HotKeys(rows, ["key"], rows_per_split=1).with_splits(rows)
+    assert rows_of(splits.groupBy("_splits").count()) == [(3, 60_000)]
 
 
 def test_a_spread_join_refuses_to_keep_unmatched_lookup_rows(spark):
@@ -49,9 +66,7 @@ def test_a_spread_join_refuses_to_keep_unmatched_lookup_rows(spark):
         spread_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
-@pytest.mark.parametrize("words", [1, skew.FILTER_WORDS])
-def test_matching_is_exact_even_when_its_filter_is_full(shuffling, monkeypatch, words):
-    monkeypatch.setattr(skew, "FILTER_WORDS", words)
+def test_matching_keeps_every_copy_of_the_wanted_keys(shuffling):
     rows, wanted = hot_rows(shuffling), shuffling.range(-700, 7_000, 7).toDF("key")
     assert rows_of(keep_matching(rows, wanted)) == rows_of(rows.where("key % 7 = 0"))
 
