@@ -48,6 +48,16 @@ def create_temporary(spark: SparkSession, folder: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def change_suffix(spark: SparkSession, folder: str, old: str, new: str) -> None:
+    """Give the files of a freshly written folder the suffix of the format that they really have."""
+    file_system, _ = _resolve(spark, folder)
+    for name in children(spark, folder):
+        if name.endswith(old):
+            names = (name, name.removesuffix(old) + new)
+            if not file_system.rename(*(_resolve(spark, f"{folder}/{it}")[1] for it in names)):
+                raise OSError(f"could not rename {folder}/{name}")
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

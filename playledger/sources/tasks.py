@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Iterable, Iterator
+from importlib import import_module
 from typing import Any, NoReturn
 
 import pyarrow as pa
@@ -12,8 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import playledger
-
 Record = dict[str, Any]
 
 # Results may hold whole documents, so a batch is limited by its text as well as by its rows.
@@ -23,7 +22,7 @@ _BATCH_CHARACTERS = 2**24
 
 def ship_with_tasks() -> None:
     """Send this package's task code along with each task, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(playledger)
+    cloudpickle.register_pickle_by_value(import_module("playledger"))
 
 
 def flat_map(rows: DataFrame, work: Callable[[Record], Iterable[Record]], schema: str) -> DataFrame:
@@ -52,7 +51,7 @@ def _chunks(results: Iterable[Record]) -> Iterator[list[Record]]:
     chunk, characters = [], 0
     for result in results:
         chunk.append(result)
-        characters += sum(len(value) for value in result.values() if isinstance(value, str))
+        characters += sum(len(each) for each in result.values() if isinstance(each, (str, bytes)))
         if len(chunk) == _BATCH_ROWS or characters >= _BATCH_CHARACTERS:
             yield chunk
             chunk, characters = [], 0
