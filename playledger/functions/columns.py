@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,3 +43,11 @@ def is_filled(text: ColumnOrName) -> Column:
 def has_text(text: ColumnOrName) -> Column:
     """Whether the text holds more than spaces."""
     return column(text).isNotNull() & (F.trim(text) != "")
+
+
+def unused_name(name: str, columns: Iterable[str]) -> str:
+    """``name``, lengthened until none of ``columns`` has it."""
+    taken = {each.lower() for each in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

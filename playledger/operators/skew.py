@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import unused_name
 from playledger.session import shuffle_partitions
 
 ROWS_PER_SPLIT = 50_000
@@ -27,8 +28,9 @@ def spread_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a spread join cannot keep unmatched lookup rows: {how}")
-    rows, lookup = (side.withColumn("_route", F.hash(*keys)) for side in (rows, lookup))
-    return rows.join(lookup, ["_route", *keys], how).drop("_route")
+    route = unused_name("_route", [*rows.columns, *lookup.columns])
+    rows, lookup = (side.withColumn(route, F.hash(*keys)) for side in (rows, lookup))
+    return rows.join(lookup, [route, *keys], how).drop(route)
 
 
 def keep_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
