@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import unused_name
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column with null read as empty, and bytes that are not UTF-8 as U+FFFD."""
@@ -23,17 +25,9 @@ def identity() -> Column:
     )
 
 
-def unused_name(docs: DataFrame, name: str) -> str:
-    """``name``, lengthened until no column of ``docs`` has it."""
-    taken = {column.lower() for column in docs.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
-
-
 def edit_text(docs: DataFrame, edited: Column) -> DataFrame:
     """Replace ``text`` wherever ``edited`` is not null, and keep ``n_chars``, if any, true."""
-    name = unused_name(docs, "edited")
+    name = unused_name("edited", docs.columns)
     changes = {"text": F.coalesce(name, "text")}
     if "n_chars" in docs.columns:
         length = F.length(name).cast(docs.schema["n_chars"].dataType)

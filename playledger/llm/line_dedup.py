@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from playledger.functions.columns import unused_name
 from playledger.llm.batches import text_slices
-from playledger.llm.documents import edit_text, identity, unused_name, whole_text
+from playledger.llm.documents import edit_text, identity, whole_text
 from playledger.llm.groups import group_leaders
 from playledger.llm.line_links import Likeness, similar_links
 from playledger.llm.line_prints import Lines, folding_table, is_content
@@ -41,7 +42,7 @@ def dedup_lines(
     links = similar_links(lines, texts.select("text"), likeness, tile_lines)
     absorbed = stage(group_leaders(lines, links).where("first != leader"), "absorbed")
 
-    document, numbers = unused_name(docs, "document"), unused_name(docs, "numbers")
+    document, numbers = (unused_name(name, docs.columns) for name in ("document", "numbers"))
     firsts = lines.select("first.*", F.lit(True).alias("stays"))
     firsts = firsts.union(absorbed.select("first.*", F.lit(False)))
     listed = [F.collect_list(F.when(F.col("stays") == it, F.col("number"))) for it in (True, False)]
