@@ -43,7 +43,7 @@ def close_pairs(
             overflow = _add_eight(counter, differing)
             lanes &= ~(overflow | _above(counter, radius))
             alive = np.flatnonzero(lanes)
-            query, block, lanes, counter = query[alive], block[alive], lanes[alive], counter[:, alive]
+            query, block, lanes, counter = (it[..., alive] for it in (query, block, lanes, counter))
 
         hit, lane = np.nonzero(_bits(lanes))
         yield query[hit], 64 * block[hit] + lane

@@ -116,14 +116,15 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             used = pa.concat_tables(used.set_column(1, "cue", cue) for cue in (whole, *stems))
             used = used.group_by(["row", "cue"], use_threads=False).aggregate([])
             used = used.append_column("label", batch["label"][part].take(used["row"].to_numpy()))
-            counts = used.group_by(["cue", "label"], use_threads=False).aggregate([("row", "count")])
+            counts = used.group_by(["cue", "label"], use_threads=False)
+            counts = counts.aggregate([("row", "count")])
             yield from counts.rename_columns(["cue", "label", "texts"]).to_batches()
 
 
 def _regress(
     row: np.ndarray, cue: np.ndarray, value: np.ndarray, labels: np.ndarray, cues: int
 ) -> np.ndarray:
-    """The weights and, last, the intercept for a sparse matrix, by accelerated projected descent."""
+    """The weights and then the intercept for a sparse matrix, by accelerated projected descent."""
     row = np.append(row, np.arange(len(labels)))
     cue = np.append(cue, np.full(len(labels), cues))
     value = np.append(value, np.ones(len(labels)))

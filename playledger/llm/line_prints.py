@@ -19,7 +19,7 @@ _GRAM_BITS = np.uint64(32)
 
 def is_content(char: str) -> bool:
     """Whether normalising keeps a character: letters, marks, digits and all beyond U+FFFF."""
-    return char > "￿" or unicodedata.category(char)[0] in "LMN"
+    return char > "\uffff" or unicodedata.category(char)[0] in "LMN"
 
 
 def folding_table() -> np.ndarray:

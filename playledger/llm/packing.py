@@ -53,7 +53,7 @@ def pack_documents(
 def pack_lengths(
     lengths: DataFrame, costs: Mapping[int, float] | None = None, shard_pieces: int = SHARD_PIECES
 ) -> DataFrame:
-    """Place every token of ``lengths (doc_id, n_tokens)`` in a sequence whose length is in ``costs``.
+    """Place every token of ``lengths (doc_id, n_tokens)`` in a sequence of a length in ``costs``.
 
     Only a document longer than the longest sequence is cut, into full pieces and a rest. Returns a
     row for each piece: ``doc_id``, ``piece``, ``token_start`` and ``n_tokens`` say what it is, and
@@ -125,4 +125,5 @@ def _pack_shard(lots: pa.Table, costs: Mapping[int, float]) -> pa.Table:
     pieces = lots.take(np.repeat(np.arange(len(lots)), lots["copies"].to_numpy()))
     number, offset, capacity = np.array(best_fit(pieces["n_tokens"].to_pylist(), costs)).T
     sequence_id = (lots["shard"][0].as_py() << 32) + number
-    return pa.table([*pieces.select(_PIECE).columns, sequence_id, offset, capacity], _PIECE + _PLACE)
+    columns = [*pieces.select(_PIECE).columns, sequence_id, offset, capacity]
+    return pa.table(columns, _PIECE + _PLACE)

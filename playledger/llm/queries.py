@@ -24,7 +24,7 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents
 
 @dataclass(frozen=True)
 class Target:
-    """A ``column`` of ``labels`` to learn. One of ``folds``, by the CRC-32 of the id, is held out."""
+    """A ``column`` of ``labels`` to learn. One of ``folds``, by the id's CRC-32, is held out."""
 
     column: str
     folds: int
@@ -88,7 +88,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "refers_to",
     )
     resolved = warc.resolve_revisits(stage(records, "records"), "payload_bytes")
-    return resolved.drop("record_id", "refers_to").withColumnRenamed("original_page_id", "refers_to")
+    refers_to = F.col("original_page_id").alias("refers_to")
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", refers_to)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,9 @@ MASK = "[SECRET]"
 _ANY_CASE = re.ASCII | re.IGNORECASE
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
 
-_ASSIGN = re.compile(rf"(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", _ANY_CASE)
+_ASSIGN = re.compile(
+    rf"(password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)", _ANY_CASE
+)
 _LEAST_ASSIGNED = 12
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
@@ -64,7 +66,7 @@ _SIGNS = r"[:=]|A[KS]IA|[0-9a-f]{16}"
 
 
 class Span(NamedTuple):
-    """A candidate, in code points from zero with the end excluded. A weak one's kind is its role."""
+    """A candidate, in code points from zero, end excluded. A weak one's kind is its role."""
 
     start: int
     end: int
@@ -107,7 +109,7 @@ def redact_secrets(docs: DataFrame, reach: int = REACH, mask: str = MASK) -> Dat
 
     def redact_all(texts: pa.Array) -> list[str | None]:
         pairs = zip(texts, _spans_of_all(texts, reach))
-        return [mask.join(_outside(text.as_py(), found)) if found else None for text, found in pairs]
+        return [mask.join(_outside(text.as_py(), hits)) if hits else None for text, hits in pairs]
 
     return edit_text(docs, per_text(redact_all, whole_text(), "string"))
 

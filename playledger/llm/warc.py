@@ -29,7 +29,9 @@ RECORDS_PER_ARCHIVE = 10_000
 SUFFIX = ".warc.gz"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _RECORD = """
     archive string, offset bigint, record_id string, record_type string, refers_to string,
     page_id bigint, url string, date string, http_head string, payload binary,
@@ -44,7 +46,7 @@ def write_archives(
     revisit_bytes: int = REVISIT_BYTES,
     records_per_archive: int = RECORDS_PER_ARCHIVE,
 ) -> None:
-    """Write a record for each of ``pages (page_id, url, html)`` to a folder that does not exist yet.
+    """Write a record for each of ``pages (page_id, url, html)`` to a new folder.
 
     Of equal payloads of at least ``revisit_bytes``, that with the largest id is a response and the
     others revisit it; repeats of that row are responses too. A null id ranks lowest, a null html is
@@ -92,7 +94,9 @@ def resolve_revisits(records: DataFrame, column: str = "payload") -> DataFrame:
     responses = (
         records.where(F.col("record_type") == "response")
         .select(
-            F.col("record_id").alias("refers_to"), F.col("page_id").alias("original_page_id"), column
+            F.col("record_id").alias("refers_to"),
+            F.col("page_id").alias("original_page_id"),
+            column,
         )
         .dropDuplicates(["refers_to"])
     )

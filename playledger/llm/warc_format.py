@@ -25,7 +25,7 @@ class DamagedRecord(ValueError):
 
 
 class Record(NamedTuple):
-    """The member at ``offset``: header ``fields`` by lower-case name and block, or a ``problem``."""
+    """The member at ``offset``: its ``fields`` by lower-case name and block, or a ``problem``."""
 
     offset: int
     fields: Mapping[str, str]
@@ -41,8 +41,9 @@ def gzip_member(content: bytes) -> bytes:
 
 def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with those ``fields`` that are not None, and its block's digest and length."""
-    framing = {"WARC-Block-Digest": label(hashlib.sha1(block).digest()), "Content-Length": len(block)}
-    lines = [f"{name}: {value}" for name, value in {**fields, **framing}.items() if value is not None]
+    digest = label(hashlib.sha1(block).digest())
+    fields = {**fields, "WARC-Block-Digest": digest, "Content-Length": len(block)}
+    lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 

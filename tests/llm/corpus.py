@@ -57,7 +57,7 @@ ODD_TEXTS = [
     (5, prose("one")),
     (5, prose("other")),
     (6, LONG_TEXT),
-    (-(2**63), "Ünï\0code İ 😀 漢字 x\r\ny"),
+    (-(2**63), "Ünï\0code İ 😀 漢字\u00a0x\r\ny"),
 ]
 
 

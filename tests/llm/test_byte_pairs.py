@@ -19,7 +19,7 @@ from playledger.session import MissingSettings
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents
 from tests.support import frame, rows_of
 
-AWKWARD = "ab'sll1 \n\t\r\x1c\x85 　.,!漢。é😀"
+AWKWARD = "ab'sll1 \n\t\r\x1c\x85\u00a0\u3000.,!漢。é😀"
 
 
 @pytest.fixture(scope="module")

@@ -32,7 +32,7 @@ def test_a_filter_of_single_occurrences_misses_none(spark):
     assert held[5_000:].mean() < 0.02
 
 
-@pytest.mark.parametrize(("rows_per_filter", "max_words"), [(10**6, 2**24), (150, 2**24), (10**6, 1)])
+@pytest.mark.parametrize(("rows_per_filter", "max_words"), [(999, 2**24), (150, 2**24), (999, 1)])
 def test_copies_match_brute_force_in_shards_and_with_a_full_filter(
     shuffling, monkeypatch, rows_per_filter, max_words
 ):
@@ -50,14 +50,14 @@ def test_copies_match_brute_force_in_shards_and_with_a_full_filter(
 def test_unique_rows_never_reach_the_join(spark, monkeypatch):
     joined, join = [], exact_dedup.spread_join
     monkeypatch.setattr(exact_dedup, "spread_join", lambda *it: joined.append(it[0]) or join(*it))
-    docs = spark.range(5_000).select(F.col("id").alias("doc_id"), (F.col("id") % 4_950).alias("text"))
+    docs = spark.range(5_000).toDF("doc_id").withColumn("text", F.col("doc_id") % 4_950)
     assert mark_copies(docs).where("kept").count() == 4_950
     assert 100 <= joined[0].count() < 200
 
 
 def test_only_ascii_case_is_ignored(spark):
-    docs = documents(spark, enumerate(["Élan K", "élan K", "Élan k", "Élan K", "Élan k "]))
-    assert rows_of(mark_copies(docs), "doc_id", "keep_id") == [(0, 2), (1, 1), (2, 2), (3, 3), (4, 4)]
+    docs = documents(spark, enumerate(["Élan K", "élan K", "Élan k", "Élan \u212a", "Élan k "]))
+    assert dict(rows_of(mark_copies(docs), "doc_id", "keep_id")) == {0: 2, 1: 1, 2: 2, 3: 3, 4: 4}
 
 
 def test_odd_rows_each_get_a_verdict_and_one_of_a_group_stays(spark):

@@ -76,7 +76,8 @@ def test_every_token_is_placed_once_however_the_rows_are_partitioned(shuffling):
     sizes = [(n, random.choice([32, 64, random.randint(1, 90)])) for n in range(500)]
     lengths = frame(shuffling, LENGTHS, sizes)
     placements = pack_lengths(lengths, COSTS, shard_pieces=200)
-    pieces = [(n, at // 32, at, min(size - at, 32)) for n, size in sizes for at in range(0, size, 32)]
+    starts = ((n, size, start) for n, size in sizes for start in range(0, size, 32))
+    pieces = [(n, start // 32, start, min(size - start, 32)) for n, size, start in starts]
     assert rows_of(placements, "doc_id", "piece", "token_start", "n_tokens") == pieces
     assert_sequences_are_sound(placements, COSTS)
     assert rows_of(pack_lengths(lengths.repartition(7), COSTS, 200)) == rows_of(placements)
@@ -90,9 +91,10 @@ def test_a_great_many_equal_rows_are_spread_over_shards(spark):
 
 def test_sequences_are_assembled_from_the_placed_tokens(spark):
     tokens = {1: range(100, 140), 2: range(200, 205), None: range(2)}
-    placements = pack_lengths(frame(spark, LENGTHS, [(n, len(it)) for n, it in tokens.items()]), COSTS)
+    lengths = frame(spark, LENGTHS, [(n, len(ids)) for n, ids in tokens.items()])
     packed = [(n, np.array(ids, "<u4").tobytes()) for n, ids in tokens.items()]
-    sequences = assemble_sequences(placements, frame(spark, "doc_id long, token_ids binary", packed), 7)
+    encoded = frame(spark, "doc_id bigint, token_ids binary", packed)
+    sequences = assemble_sequences(pack_lengths(lengths, COSTS), encoded, pad_id=7)
     assert [(np.frombuffer(ids, "<u4").tolist(), at) for _, ids, at in rows_of(sequences)] == [
         ([*range(100, 132)], [0]),
         ([*range(132, 140)], [0]),

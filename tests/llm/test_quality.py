@@ -80,7 +80,8 @@ def test_odd_rows_are_scored_by_a_model_of_one_example_a_class(spark):
 def test_without_both_labels_the_score_is_constant_and_a_warning_says_so(spark):
     with pytest.warns(UserWarning, match="examples"):
         docs, labels = documents(spark, enumerate("ab")), frame(spark, LABELS, [(0, 1), (1, 1)])
-        assert dict(rows_of(quality.score_quality(docs, labels))) == pytest.approx({0: 0.75, 1: 0.75})
+        scores = dict(rows_of(quality.score_quality(docs, labels)))
+        assert scores == pytest.approx({0: 0.75, 1: 0.75})
         assert rows_of(quality.score_quality(documents(spark, []), labels)) == []
 
 
@@ -104,7 +105,7 @@ def plain_counts(text: str) -> tuple:
 
 def test_word_counts_match_brute_force(spark):
     random = Random(5)
-    parts = ["a ", "A ", "é😀 ", "<#>", "\n", "a\n", "\r\n", "\x0b", "\x1c", " ", "b "]
+    parts = ["a ", "A ", "é😀 ", "<#>", "\n", "a\n", "\r\n", "\x0b", "\x1c", "\u00a0", "b "]
     texts = ["".join(random.choices(parts, k=size)) for size in range(250)]
     verdicts = apply_rules(documents(spark, enumerate(texts)))
     expected = [(n, *plain_counts(text)) for n, text in enumerate(texts)]

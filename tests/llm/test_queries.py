@@ -81,7 +81,7 @@ def test_no_held_out_label_is_offered_for_training(spark, corpus_dir, target, fo
 
 def test_digests_and_fingerprints_are_spelled_as_documented(spark, tmp_path, rank_file):
     text = "😀 token=0123456789abcdef"
-    folder = write_table(tmp_path, "documents", "doc_id bigint, text string", [(1, None), (2, text)])
+    folder = write_table(tmp_path, "documents", DOCUMENTS, [(1, None), (2, text)])
     spans, nothing = "assign:2:24,hex:8:24", sha256().hexdigest()
     assert rows_of(queries.secret_spans(spark, folder)) == [
         (1, 0, 0, 0, nothing, ""),

@@ -52,7 +52,8 @@ def test_bit_slices_find_exactly_the_close_pairs_of_each_bucket(radius):
 
 
 def test_fingerprints_follow_the_definition(spark):
-    texts = [*ODD_TEXTS, *enumerate(["a", "a B", "a b c", "a b c d", "x\x1cy\x0bz \x85", "a " * 999])]
+    short = ["a", "a B", "a b c", "a b c d", "x\x1cy\x0bz \x85", "a " * 999]
+    texts = [*ODD_TEXTS, *enumerate(short)]
     docs = documents(spark, texts)
     for text, found in rows_of(docs.select("text", simhash.fingerprint(F.col("text")))):
         assert found == plain_fingerprint(text)

@@ -23,7 +23,7 @@ DISGUISES = {
     "id*ot": "idiot",
     "i d i o t": "idiot",
     "i.d.i.o.t.": "idiot",
-    "id​iot": "idiot",
+    "id\u200biot": "idiot",
     "ｉｄｉｏｔ": "idiot",
     "idiooooooot": "idiot",
     "stuupid": "stupid",
@@ -86,7 +86,10 @@ def test_viterbi_finds_the_cheapest_of_all_paths(restorer, costs, token):
                 total += cost
         return total
 
-    steps = [[(*it, repeat) for it in each for repeat in (0, cost)] for each, cost in lattice(token)]
+    steps = [
+        [(*reading, repeat) for reading in readings for repeat in (0, repeat_cost)]
+        for readings, repeat_cost in lattice(token)
+    ]
     assert restorer.decode(token)[0] == pytest.approx(min(map(cost_of, product(*steps))))
 
 

@@ -66,7 +66,8 @@ def test_damage_is_named_and_the_records_around_it_are_read(damaged, problem):
 def test_an_archive_cut_anywhere_is_noticed():
     member = gzip_member(record(b"payload"))
     for size in range(1, len(member)):
-        assert [bool(each.problem) for each in read_records(member + member[:size])] == [False, True]
+        whole, cut = read_records(member + member[:size])
+        assert cut.problem and not whole.problem
 
 
 def test_damage_fails_a_strict_read_and_is_a_row_otherwise(spark, tmp_path):
@@ -79,8 +80,9 @@ def test_damage_fails_a_strict_read_and_is_a_row_otherwise(spark, tmp_path):
 
 def test_odd_pages_come_back_whole_with_repeats_as_revisits(shuffling, tmp_path):
     large, small = "é" * 500, "é" * 499 + "x"
-    rows = [(None, None, large), (1, "http://a/é \r\nX: y", large), (9, "u", large), (9, "u", large)]
-    rows += [(2, "u", small), (3, "u", small), (4, "", None), (5, "u", ""), (6, "u", "\0\n" * 2**23)]
+    rows = [(None, None, large), (1, "http://a/é \r\nX: y", large), *[(9, "u", large)] * 2]
+    rows += [(2, "u", small), (3, "u", small), (4, "", None), (5, "u", "")]
+    rows.append((6, "u", "\0\n" * 2**23))
     pages = frame(shuffling, PAGES, rows).withColumns({name: F.lit(1) for name in CLASHING})
     write_archives(pages, f"{tmp_path}/out", records_per_archive=2)
 
