@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.columns import total
+from playledger.functions.columns import or_zero, total
+from playledger.functions.numbers import bit_at
 from playledger.functions.times import utc_day
 from playledger.operators.selection import union_all
 from playledger.operators.skew import spread_join
 from playledger.sources import folders
 from playledger.sources.batches import BatchFolder
 from playledger.sources.tables import no_rows
-from playledger.sources.workspace import materialize
+from playledger.sources.workspace import materialize, stage
 from playledger.star.records import ACTIVITY, SNAPSHOT
 from playledger.star.tables import engagement_rows
 
@@ -21,49 +22,44 @@ _FACT = (
     "record_id bigint, media_id string, snapshot_ts timestamp, visitor_id string, date date, "
     "load_count int, play_count int, last_active_at string"
 )
-_MARKS = (
-    "media_id string, appended_rows bigint, late_rows bigint, mark timestamp, "
-    "last_landed_at timestamp"
-)
+_SEEN = "media_id string, block bigint, appended bigint, late bigint, mark timestamp"
+_MARKS = "media_id string, appended_rows bigint, late_rows bigint, mark timestamp"
 
 
 class MarkedFact:
     """An append-only fact that takes only snapshots newer than each video's stored mark.
 
+    The marks alone decide what is appended. To tell a late record from one that an earlier run has
+    dealt with, each run also stores the ids that it met first, as bits in blocks of 64.
+
     A run writes its rows as a numbered batch and then its marks under the same number. Rows count
     only once their marks are saved, so a run that stops between the two is simply done again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._facts = BatchFolder(spark, f"{folder}/fact", _FACT)
+        self._seen = BatchFolder(spark, f"{folder}/seen", _SEEN)
         self._marks = BatchFolder(spark, f"{folder}/marks", _MARKS)
 
     def run(self, visible: DataFrame) -> None:
-        """Append what is new among the visitor records that have landed so far.
+        """Append what is new among some visitor records, which may or may not include older runs'.
 
-        Only records that landed since the last run's newest are read. Of those, the ones at or
-        before their video's mark are late and left out; :class:`DailyFact` can take them in.
+        A record that is first met at or before its video's mark is counted as late and left out;
+        :class:`DailyFact` can take it in. Whenever it shows, each record is one or the other once.
         """
-        number = self._marks.next_number()
-        marks = self._marks.read_last()
-        # A literal, so that the filter on it reaches the scan.
-        newest_micros = marks.select(F.unix_micros(F.max("last_landed_at"))).first()[0]
-        seen_until = F.timestamp_micros(F.lit(newest_micros).cast("bigint"))
-        if newest_micros is not None:
-            visible = visible.where(F.col("landed_at") >= seen_until)
-
-        arrivals = engagement_rows(visible).select(*_FACT_COLUMNS, "landed_at")
+        number, marks = self._marks.next_number(), self._marks.read_last()
         is_late = F.coalesce(F.col("snapshot_ts") <= F.col("mark"), F.lit(False))
-        # More may have landed in that very instant, but what the mark covers there was seen.
-        was_seen = is_late & F.col("landed_at").eqNullSafe(seen_until)
-        judged = materialize(
-            spread_join(arrivals, marks.select("media_id", "mark"), ["media_id"], "left")
-            .where(~was_seen)
-            .select(*arrivals.columns, is_late.alias("is_late"))
-            .distinct()
+        block = F.shiftright("record_id", 6).alias("block")
+        # New records stay whole, while all that a mark covers fold into their blocks in each task.
+        met = stage(
+            spread_join(engagement_rows(visible), marks, ["media_id"], "left")
+            .groupBy("media_id", block, F.when(~is_late, F.struct(*_FACT_COLUMNS)).alias("row"))
+            .agg(F.bit_or(bit_at("record_id")).alias("ids")),
+            "met",
         )
-        self._facts.write(judged.where(~F.col("is_late")).select(*_FACT_COLUMNS), number)
-        self._marks.write(_advance(marks, judged), number)
+        self._facts.write(met.where(F.col("row").isNotNull()).select("row.*"), number)
+        news = self._seen.write(_unseen(met, self._seen.read(self._marks.numbers())), number)
+        self._marks.write(_advance(marks, news), number)
 
     def read(self) -> DataFrame:
         """The rows of all finished runs."""
@@ -76,26 +72,31 @@ class MarkedFact:
         )
 
 
-def _advance(marks: DataFrame, judged: DataFrame) -> DataFrame:
-    carried = marks.select("media_id", "mark", "last_landed_at")
-    arrived = judged.select(
-        "media_id",
-        "is_late",
-        F.col("snapshot_ts").alias("mark"),
-        F.col("landed_at").alias("last_landed_at"),
-    )
+def _unseen(met: DataFrame, seen: DataFrame) -> DataFrame:
+    """Per block, the ids that no earlier run has met, as ``appended`` and ``late`` bits."""
+    known = or_zero(F.bit_or(F.col("appended").bitwiseOR(F.col("late"))))
+
+    def unknown(condition: Column) -> Column:
+        return or_zero(F.bit_or(F.when(condition, F.col("ids")))).bitwiseAND(F.bitwise_not(known))
+
+    is_new = F.col("row.record_id").isNotNull()
     return (
-        union_all([carried, arrived])
-        .groupBy("media_id")
+        union_all([met, seen])
+        .groupBy("media_id", "block")
         .agg(
-            F.count_if(~F.col("is_late")).alias("appended_rows"),
-            F.count_if("is_late").alias("late_rows"),
-            F.max("mark").alias("mark"),
-            F.max("last_landed_at").alias("last_landed_at"),
+            unknown(is_new).alias("appended"),
+            unknown(~is_new).alias("late"),
+            F.max("row.snapshot_ts").alias("mark"),
         )
+        .where("appended != 0 OR late != 0")
     )
 
 
+def _advance(marks: DataFrame, news: DataFrame) -> DataFrame:
+    counts = [total(F.bit_count(kind)).alias(f"{kind}_rows") for kind in ("appended", "late")]
+    return union_all([marks, news]).groupBy("media_id").agg(*counts, F.max("mark").alias("mark"))
+
+
 class DailyFact:
     """A fact divided by snapshot day that holds each record once, however late it arrives."""
 

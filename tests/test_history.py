@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 
 from playledger.sources.tables import read_table
@@ -38,6 +40,25 @@ def test_a_snapshot_that_lands_in_the_last_instant_of_a_run_is_not_lost(spark, t
     assert rows_of(fact.read(), "record_id") == [(1,), (2,)]
 
 
+def test_a_new_video_is_appended_though_it_landed_before_the_last_run(spark, tmp_path):
+    rows = [record(1, "a", day=5), record(2, "b", day=4, media_id="new"), record(3, "c", day=4)]
+    fact = incremental.MarkedFact(spark, str(tmp_path))
+    for visible in (rows[:1], rows):
+        fact.run(frame(spark, "visitor_records", visible))
+    assert rows_of(fact.run_log())[1:] == [(2, "m", 0, 1, at(5)), (2, "new", 1, 0, at(4))]
+
+
+def test_each_record_is_appended_or_late_once_in_any_order_of_visibility(spark, tmp_path):
+    random = Random(3)
+    rows = [record(n - 99, "v", random.randrange(6), media_id=f"m{n % 30}") for n in range(200)]
+    fact = incremental.MarkedFact(spark, str(tmp_path))
+    for visible in (*(random.choices(rows, k=70) for _ in range(3)), rows):
+        fact.run(frame(spark, "visitor_records", visible))
+    appended, late = fact.run_log().groupBy().sum("appended_rows", "late_rows").first()
+    assert appended + late == len(rows) and late
+    assert fact.read().count() == fact.read().distinct().count() == appended
+
+
 def test_a_backfill_leaves_other_days_alone_and_can_be_repeated(spark, tmp_path):
     fact = incremental.DailyFact(spark, str(tmp_path / "fact"))
     fact.merge(frame(spark, "visitor_records", [record(1, "a", day=0), record(2, "a", day=1)]))
