@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.times import utc_day
 from playledger.operators import sets
+from playledger.operators.overlaps import top_overlaps
 from playledger.operators.selection import newest
 from playledger.operators.skew import spread_join
 from playledger.sources.workspace import materialize
@@ -15,7 +16,7 @@ from playledger.star.records import SNAPSHOT
 
 def closest_media(listings: DataFrame, k: int = 5) -> DataFrame:
     """For each video, the ``k`` others whose audiences overlap most with its own."""
-    closest = sets.top_overlaps(_as_sets(listings), k)
+    closest = top_overlaps(_as_sets(listings), k)
     return closest.withColumnsRenamed({"owner": "media_id", "other": "other_media_id"})
 
 

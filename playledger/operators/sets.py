@@ -13,9 +13,6 @@ from playledger.operators.selection import top_k
 from playledger.operators.skew import fan_out_join, spread_join
 from playledger.sources.workspace import materialize
 
-# Items fall in one tier when their numbers of owners lie within this factor.
-TIER_FACTOR = 4
-
 # A join that fans out splits a key at this many rows, far sooner than a lookup would.
 FAN_OUT_ROWS = 256
 
@@ -35,49 +32,6 @@ def fingerprint(member: str) -> Column:
     return F.struct(F.count(member).alias("size"), *halves)
 
 
-def top_overlaps(members: DataFrame, k: int) -> DataFrame:
-    """For each ``owner``, the ``k`` others with the greatest Jaccard similarity above 0.
-
-    Returns ``owner``, ``place``, ``other``, ``shared`` and ``jaccard``. Ties go to the greater
-    overlap, then to the lowest other owner.
-
-    Items are put in tiers from rare to common. A set's *block* at a tier is what it holds of that
-    tier and the commoner ones. Two sets that first meet at a tier overlap exactly as their blocks
-    do, and among partners with the same overlap the smaller set always ranks higher. So only
-    distinct blocks are compared, and only the ``k + 1`` smallest sets of a block can be anyone's
-    partner through it. Copies of a set, or an item held by every set, add no pairs at all.
-    """
-    members = materialize(members)
-    tier = F.floor(F.log(float(TIER_FACTOR), "reach")).cast("int")
-    items = materialize(_shared_items(members).withColumn("tier", tier))
-
-    commoner_first = Window.partitionBy("owner").orderBy(F.desc("tier"))
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
-    blocks = materialize(
-        items.groupBy("owner", "tier")
-        .agg(fingerprint("item").alias("content"))
-        .withColumn("block", F.collect_list(F.struct("tier", "content")).over(commoner_first))
-        .join(sizes, "owner")
-        .drop("content")
-    )
-    leaders = materialize(top_k(blocks, ["block"], ["size", "owner"], k + 1))
-    samples = leaders.where(F.col("place") == 1).select("owner", "tier", "block")
-    overlaps = _block_overlaps(spread_join(items, samples, ["owner", "tier"]))
-
-    partners = spread_join(overlaps, _as_other(leaders, "block", "owner", "size"), ["other_block"])
-    best = top_k(partners, ["block", "shared"], ["other_size", "other_owner"], k + 1)
-    # Through a commoner tier than the one where it first meets, a pair shows less than it shares.
-    pairs = (
-        spread_join(blocks, best, ["block"])
-        .where(F.col("owner") != F.col("other_owner"))
-        .groupBy("owner", "size", F.col("other_owner").alias("other"), "other_size")
-        .agg(F.max("shared").alias("shared"))
-        .withColumn("jaccard", _jaccard(F.col("shared")))
-    )
-    ranked = top_k(pairs, ["owner"], [F.desc("jaccard"), F.desc("shared"), "other"], k)
-    return ranked.select("owner", "place", "other", "shared", "jaccard")
-
-
 def similar_pairs(members: DataFrame, threshold: float) -> DataFrame:
     """All pairs ``owner < other`` with a ``jaccard`` similarity of at least ``threshold``.
 
@@ -92,23 +46,23 @@ def similar_pairs(members: DataFrame, threshold: float) -> DataFrame:
     )
     originals = materialize(top_k(contents, ["content"], ["owner"], 1))
     summaries = originals.select("owner", "content.size", *_PARITY)
-    items = materialize(_shared_items(spread_join(members, summaries.select("owner"), ["owner"])))
+    items = materialize(shared_items(spread_join(members, summaries.select("owner"), ["owner"])))
 
     candidates = materialize(_prefix_candidates(items, summaries, threshold))
-    proposed = _fan_out(items.select("owner", "item", "weight"), candidates, "owner", by="item")
+    proposed = fan_out(items.select("owner", "item", "weight"), candidates, "owner", by="item")
     similar = (
-        proposed.join(_as_other(items, "owner", keep=["item"]), ["other_owner", "item"])
+        proposed.join(as_other(items, "owner", keep=["item"]), ["other_owner", "item"])
         .groupBy(*candidates.columns)
         .agg(F.sum("weight").alias("shared"))
-        .select("owner", "other_owner", _jaccard(F.col("shared")).alias("jaccard"))
+        .select("owner", "other_owner", jaccard(F.col("shared")).alias("jaccard"))
         .where(F.col("jaccard") >= threshold)
     )
     equal = originals.select("owner", F.col("owner").alias("other_owner"), F.lit(1.0))
 
     owners = contents.select(F.col("owner").alias("copy"), "content")
     copies = materialize(spread_join(owners, originals, ["content"]).select("owner", "copy"))
-    one_side = materialize(_fan_out(copies, similar.union(equal), "owner", by="copy"))
-    both_sides = _fan_out(one_side, _as_other(copies, "owner", "copy"), "other_owner", by="copy")
+    one_side = materialize(fan_out(copies, similar.union(equal), "owner", by="copy"))
+    both_sides = fan_out(one_side, as_other(copies, "owner", "copy"), "other_owner", by="copy")
     once = (F.col("owner") != F.col("other_owner")) | (F.col("copy") < F.col("other_copy"))
     return both_sides.where(once).select(
         F.least("copy", "other_copy").alias("owner"),
@@ -117,7 +71,7 @@ def similar_pairs(members: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _shared_items(members: DataFrame) -> DataFrame:
+def shared_items(members: DataFrame) -> DataFrame:
     """The members whose item has several owners, with that number as ``reach``.
 
     Items with the very same owners are interchangeable, so one stands for ``weight`` of them.
@@ -133,28 +87,6 @@ def _shared_items(members: DataFrame) -> DataFrame:
     return spread_join(members, stand_ins, ["item"])
 
 
-def _block_overlaps(block_items: DataFrame) -> DataFrame:
-    """The items ``shared`` by each two blocks that meet in their own tier, over all their tiers."""
-    block_items = materialize(block_items.select("block", "item", "weight"))
-    pair = ["block", "other_block"]
-    in_own_tier = materialize(
-        _fan_out(block_items, _as_other(block_items, "block", keep=["item"]), "item", by="block")
-        .groupBy(*pair)
-        .agg(F.sum("weight").alias("shared"))
-    )
-
-    def from_tier(block: str) -> Column:
-        return F.filter(block, lambda layer: layer["tier"] >= F.col("tier")).alias(block)
-
-    common_tier = F.explode(F.array_intersect("block.tier", "other_block.tier"))
-    layers = in_own_tier.withColumn("tier", common_tier).select(
-        F.struct(*pair).alias("pair"), *map(from_tier, pair)
-    )
-    by_layer = spread_join(layers, in_own_tier, pair)
-    summed = by_layer.groupBy("pair").agg(F.sum("shared").alias("shared"))
-    return materialize(summed.select("pair.*", "shared"))
-
-
 def _prefix_candidates(items: DataFrame, summaries: DataFrame, threshold: float) -> DataFrame:
     """The pairs of sets, smaller first, that share a rare item and might be similar."""
     # A set has fewer distinct reaches than the square root of twice the number of members.
@@ -173,11 +105,11 @@ def _prefix_candidates(items: DataFrame, summaries: DataFrame, threshold: float)
         spread_join(items, remainders.where(in_prefix(threshold)), ["owner", "reach"])
     )
     smaller = prefixes.where(in_prefix(2 * threshold / (1 + threshold)))
-    larger = _as_other(prefixes, *summaries.columns, keep=["item"])
+    larger = as_other(prefixes, *summaries.columns, keep=["item"])
     in_order = F.struct("size", "owner") < F.struct("other_size", "other_owner")
     return (
-        _fan_out(smaller, larger, "item", by="owner")
-        .where((_jaccard(_most_shared()) >= threshold) & in_order)
+        fan_out(smaller, larger, "item", by="owner")
+        .where((jaccard(_most_shared()) >= threshold) & in_order)
         .select("owner", "size", "other_owner", "other_size")
         .distinct()
     )
@@ -198,13 +130,16 @@ def _most_shared() -> Column:
     return F.least("size", "other_size", (F.col("size") + F.col("other_size") - unshared) / 2)
 
 
-def _fan_out(rows: DataFrame, others: DataFrame, key: str, by: str) -> DataFrame:
+def fan_out(rows: DataFrame, others: DataFrame, key: str, by: str) -> DataFrame:
+    """Join rows that each meet many ``others``, splitting a key's rows ``by`` a column."""
     return fan_out_join(rows, others, [key], by, FAN_OUT_ROWS)
 
 
-def _as_other(rows: DataFrame, *names: str, keep: list[str] | None = None) -> DataFrame:
+def as_other(rows: DataFrame, *names: str, keep: list[str] | None = None) -> DataFrame:
+    """Some columns as they are, and those in ``names`` as the other side of a pair."""
     return rows.select(*(keep or []), *[F.col(name).alias(f"other_{name}") for name in names])
 
 
-def _jaccard(shared: Column) -> Column:
+def jaccard(shared: Column) -> Column:
+    """The similarity of two sets of ``size`` and ``other_size`` that share so many items."""
     return shared / (F.col("size") + F.col("other_size") - shared)

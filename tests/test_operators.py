@@ -10,7 +10,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from playledger.operators import sets
+from playledger.operators import overlaps, sets
 from playledger.operators.components import connected_components
 from playledger.operators.ranking import exact_percentiles, running_totals
 from playledger.operators.selection import mark_first, newest, top_k, union_all
@@ -175,9 +175,17 @@ def as_members(spark, owned):
     return frame(spark, "owner string, item int", rows)
 
 
-@pytest.mark.parametrize("seed", [0, 1])
-def test_top_overlaps_equal_those_of_all_pairs(spark, seed):
-    owned = families(seed)
+def near_copies(count: int, size: int, changes: int) -> dict[str, set[int]]:
+    """Sets that each lack a few items of one base, and hold a few others."""
+    random = Random(count)
+    flips = (random.sample(range(2 * size), random.randint(0, changes)) for _ in range(count))
+    return {f"s{n:03}": set(range(size)) ^ set(flipped) for n, flipped in enumerate(flips)}
+
+
+@pytest.mark.parametrize(
+    "owned", [families(0), families(1), near_copies(60, 25, 6), near_copies(40, 4, 8)], ids=len
+)
+def test_top_overlaps_equal_those_of_all_pairs(spark, owned):
     ranked = sorted(
         (a, -len(shared) / len(owned[a] | owned[b]), -len(shared), b)
         for a, b in permutations(owned, 2)
@@ -188,7 +196,14 @@ def test_top_overlaps_equal_those_of_all_pairs(spark, seed):
         for _, partners in groupby(ranked, key=lambda pair: pair[0])
         for place, (owner, jaccard, shared, other) in zip((1, 2, 3), partners)
     ]
-    assert rows_of(sets.top_overlaps(as_members(spark, owned), 3)) == expected
+    assert rows_of(overlaps.top_overlaps(as_members(spark, owned), 3)) == expected
+
+
+def test_near_copies_are_not_compared_pair_by_pair(spark, monkeypatch):
+    compared, compare = [], overlaps._block_overlaps
+    monkeypatch.setattr(overlaps, "_block_overlaps", lambda it: compared.append(it) or compare(it))
+    assert overlaps.top_overlaps(as_members(spark, near_copies(300, 300, 6)), 3).count() == 900
+    assert compare(compared[0]).count() < 300**2 / 20
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.8])
