@@ -1,12 +1,14 @@
 """The chance that a visitor returns, or leaves an email, in the week after a cutoff.
 
-Both models replay the past: they describe visitors as of earlier weekly cutoffs, label them by the
-week that followed, fit a logistic regression to that, and apply it at the real cutoff. Nothing from
-the cutoff on reaches a score; it only fills the outcome column, for evaluation.
+Both models replay the past: they describe visitors as of every earlier weekly cutoff, label them by
+the week that followed, fit a logistic regression to that, and apply it at the real cutoff. Nothing
+from the cutoff on reaches a score; it only fills the outcome column, for evaluation. With under a
+week of history there is nothing to learn from, so every score is one half and a warning says so.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,14 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import or_zero
+from playledger.functions.times import utc_day
 from playledger.models.features import visitor_days
 from playledger.sources.workspace import materialize
 
-HORIZON_DAYS = 7
-TRAINING_WEEKS = 2
+logger = logging.getLogger(__name__)
 
-# With fewer examples of either outcome, everyone gets the base rate.
-MIN_EXAMPLES = 5
+HORIZON_DAYS = 7
 
 
 def return_scores(records: DataFrame, cutoff: date) -> DataFrame:
@@ -40,7 +41,9 @@ def conversion_scores(records: DataFrame, cutoff: date) -> DataFrame:
 
 def _examples(records: DataFrame, cutoff: date) -> DataFrame:
     """Features before, and outcomes after, the cutoff and each training cutoff (``as_of``)."""
-    cutoffs = [cutoff - timedelta(days=HORIZON_DAYS * back) for back in range(TRAINING_WEEKS + 1)]
+    first_day = records.select(utc_day(F.min("snapshot_ts"))).first()[0] or cutoff
+    weeks = range(0, max((cutoff - first_day).days, 1), HORIZON_DAYS)
+    cutoffs = [cutoff - timedelta(days=back) for back in weeks]
     days_ago = F.datediff("as_of", "day")
     is_past = days_ago > 0
 
@@ -87,10 +90,9 @@ def _fit_and_score(examples: DataFrame, cutoff: date) -> DataFrame:
     training = examples.where(F.col("as_of") < cutoff)
     current = examples.where(F.col("as_of") == cutoff)
 
-    positive, negative = training.select(F.count_if("label"), F.count_if(~F.col("label"))).first()
-    if min(positive, negative) < MIN_EXAMPLES:
-        base_rate = (positive + 1) / (positive + negative + 2)
-        return current.select("visitor_id", "label", F.lit(base_rate).alias("score"))
+    if training.isEmpty():
+        logger.warning("no week before %s has examples, so all scores are 0.5", cutoff)
+        return current.select("visitor_id", "label", F.lit(0.5).alias("score"))
 
     as_numbers = {"label": F.col("label").cast("double"), "features": array_to_vector("features")}
     regression = LogisticRegression(regParam=0.002, maxIter=50, tol=1e-5)

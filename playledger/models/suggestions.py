@@ -1,8 +1,9 @@
-"""Suggest videos to visitors, by item-to-item collaborative filtering.
+"""Suggest videos to visitors: those listed with them are also listed for these.
 
 The service lists an account's visitors under each of its videos, so the fact says who is in a
-video's audience, not who watched it. Suggestions are accordingly the videos whose audiences a
-visitor is not yet in but resembles.
+video's audience, not who watched it. A visitor's *home* is their video with the largest audience,
+and a video's score is the share of that audience that it lists too. Copies and near copies of a
+list thereby collapse into a few homes, and videos are never compared pair by pair.
 """
 
 from __future__ import annotations
@@ -10,39 +11,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.audiences.overlap import closest_media
 from playledger.functions.numbers import is_count
 from playledger.operators.ranking import running_totals
 from playledger.operators.selection import top_k, union_all
 from playledger.operators.skew import spread_join
-from playledger.sources.workspace import materialize
+from playledger.sources.workspace import stage
 
 # A visitor who is listed for very many videos looks up the chart in blocks of this many places.
 CHART_BLOCK = 10_000
 
 
-def suggest(listings: DataFrame, stats: DataFrame, k: int = 5, neighbours: int = 10) -> DataFrame:
+def suggest(listings: DataFrame, stats: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` best videos that each visitor is not listed for.
 
-    The model is each video's ``neighbours`` closest videos by audience, and a ``score`` sums a
-    video's similarity to those of the visitor. Places left over go to the most played videos, with
-    a score of 0; ``basis`` says which applies. Visitors are never paired with all videos.
+    Ties, and places that no video with a ``score`` above 0 fills, go to the most played videos;
+    ``basis`` says which applies. Visitors are never paired with all videos.
     """
-    listings = materialize(listings)
-    similar = spread_join(listings, closest_media(listings, neighbours), ["media_id"]).select(
-        "visitor_id", F.col("other_media_id").alias("media_id"), "jaccard"
-    )
-
-    # Of the most played videos, k more than a visitor has are sure to hold k that are new to them.
-    depths = listings.groupBy("visitor_id").agg((F.count("*") + k).alias("depth"))
-    popular = spread_join(_chart_places(depths), _chart(stats), ["chart_place"])
+    listings, chart = stage(listings, "listings"), stage(_chart(stats), "chart")
+    visitors = stage(_homes(listings), "homes")
+    scores = _shares(listings, visitors.select("home", "audience").distinct())
+    ranked = _ranked(spread_join(scores, chart, ["media_id"], "left"))
 
+    # In any ranking, k more places than a visitor has videos hold k that are new to them.
+    places = _places(visitors.select("visitor_id", "home", (F.col("videos") + k).alias("depth")))
+    similar = spread_join(places, ranked, ["home", "rank"])
+    popular = spread_join(places.withColumnRenamed("rank", "chart_place"), chart, ["chart_place"])
     candidates = (
         union_all([similar, popular, listings.withColumn("is_listed", F.lit(True))])
         .groupBy("visitor_id", "media_id")
         .agg(
-            # Cut to nine digits, so that the order of summing cannot reorder equal scores.
-            F.bround(F.coalesce(F.sum("jaccard"), F.lit(0.0)), 9).alias("score"),
+            F.coalesce(F.max("score"), F.lit(0.0)).alias("score"),
             F.min("chart_place").alias("chart_place"),
             F.bool_or("is_listed").alias("is_listed"),
         )
@@ -55,12 +53,42 @@ def suggest(listings: DataFrame, stats: DataFrame, k: int = 5, neighbours: int =
     )
 
 
-def _chart_places(depths: DataFrame) -> DataFrame:
-    """One row for each visitor and ``chart_place`` from 1 through the visitor's ``depth``."""
+def _homes(listings: DataFrame) -> DataFrame:
+    """Each visitor's number of ``videos``, their ``home`` and the size of its ``audience``."""
+    audiences = listings.groupBy("media_id").agg(F.count("*").alias("audience"))
+    largest = F.max(F.struct("audience", F.col("media_id").alias("home"))).alias("largest")
+    return (
+        spread_join(listings, audiences, ["media_id"], "left")
+        .groupBy("visitor_id")
+        .agg(F.count("*").alias("videos"), largest)
+        .select("visitor_id", "videos", "largest.*")
+    )
+
+
+def _shares(listings: DataFrame, homes: DataFrame) -> DataFrame:
+    """For each ``home``, the share of its audience that each video lists, as ``score``."""
+    peers = spread_join(listings.withColumnRenamed("media_id", "home"), homes, ["home"])
+    return (
+        spread_join(listings, peers, ["visitor_id"])
+        .groupBy("home", "media_id")
+        .agg((F.count("*") / F.max("audience")).alias("score"))
+    )
+
+
+def _ranked(scores: DataFrame) -> DataFrame:
+    """Add each video's ``rank`` for its home, from 1, without gathering a home's videos."""
+    uncharted = F.col("chart_place").isNull()
+    order = F.struct(-F.col("score"), uncharted, "chart_place", "media_id")
+    numbered = running_totals(scores.withColumn("videos", F.lit(1)), order, ["videos"], ["home"])
+    return numbered.select(*scores.columns, F.col("running_videos").alias("rank"))
+
+
+def _places(depths: DataFrame) -> DataFrame:
+    """One row for each visitor and ``rank`` from 1 through the visitor's ``depth``."""
     first = F.explode(F.sequence(F.lit(1), "depth", F.lit(CHART_BLOCK)))
     last = F.least(F.col("first") + CHART_BLOCK - 1, "depth")
     blocks = depths.withColumn("first", first).repartition("visitor_id", "first")
-    return blocks.select("visitor_id", F.explode(F.sequence("first", last)).alias("chart_place"))
+    return blocks.select("visitor_id", "home", F.explode(F.sequence("first", last)).alias("rank"))
 
 
 def _chart(stats: DataFrame) -> DataFrame:

@@ -114,7 +114,8 @@ def weekly_flows(records: DataFrame) -> DataFrame:
     """Each week's active visitors as new, retained or returned, and those who lapsed in it.
 
     The flows balance: a week's ``active`` is the week before's, plus new and returned, less lapsed.
-    Weeks after that of the last snapshot, which only wrong clocks reach, are left out.
+    A week after that of the last snapshot has ``is_observed`` false: only wrong clocks put activity
+    there, and those who seem to lapse in it may yet come.
     """
     timeline = Window.partitionBy("visitor_id").orderBy("week")
     days_since = F.datediff("week", F.lag("week").over(timeline))
@@ -134,9 +135,10 @@ def weekly_flows(records: DataFrame) -> DataFrame:
     )
     counts = [F.count_if(F.col("flow") == flow).alias(flow) for flow in FLOWS]
     return (
-        moves.where(F.col("week") <= last_snapshot_day(records))
+        moves.where(F.col("week").isNotNull())
         .groupBy("week")
         .agg(F.count_if(F.col("flow") != "lapsed").alias("active"), *counts)
+        .withColumn("is_observed", F.col("week") <= last_snapshot_day(records))
     )
 
 

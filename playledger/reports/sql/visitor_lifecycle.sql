@@ -15,7 +15,7 @@ SELECT week,
        count(is_active) FILTER (is_first) AS "new",
        count(is_active) FILTER (was_active) AS retained,
        count(is_active) FILTER (was_active IS NULL AND NOT is_first) AS returned,
-       count(was_active) FILTER (is_active IS NULL) AS lapsed
+       count(was_active) FILTER (is_active IS NULL) AS lapsed,
+       week <= (SELECT max(day) FROM records) AS is_observed
 FROM states
-WHERE week <= (SELECT max(day) FROM records)
 GROUP BY week

@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from playledger.models import forecast, propensity, queries, robots, suggestions
+from playledger.operators.selection import top_k
 from playledger.registry import all_queries
 from playledger.sources.tables import read_table
+from playledger.star.records import listings
 from tests.support import at, frame, record, rows_of
 
 MODELS = [query for query in all_queries().values() if query.__module__ == queries.__name__]
@@ -71,6 +73,21 @@ def test_records_after_the_cutoff_change_no_score(spark, sample_dir, model):
     assert with_future == pytest.approx(without, abs=1e-9)
 
 
+def test_a_few_examples_from_long_ago_are_learned_from(spark):
+    keen = [record(n, "keen", n - 40, load_count=10 * n) for n in range(20)]
+    idle = [record(n + 50, "idle", n - 40, load_count=0) for n in range(20)]
+    fresh = [record(n + 100, "fresh", n - 6, load_count=10 * n) for n in range(6)]
+    records = frame(spark, "visitor_records", keen + idle + fresh)
+    scores = dict(rows_of(propensity.return_scores(records, at().date()), "visitor_id", "score"))
+    assert scores["fresh"] > 0.5 > scores["idle"]
+
+
+def test_having_nothing_to_learn_from_is_reported(spark, caplog):
+    records = frame(spark, "visitor_records", [record(1, "new", -1)])
+    assert rows_of(propensity.return_scores(records, at().date())) == [("new", False, 0.5)]
+    assert "has examples" in caplog.text
+
+
 def test_the_forecast_halves_the_error_of_assuming_no_change(spark, sample_dir):
     days = as_pandas(queries.media_play_forecast(spark, sample_dir)).sort_values("day")
     assert (days.forecast_plays >= days.last_plays).all()
@@ -155,6 +172,18 @@ def test_suggestions_recover_held_out_videos_and_repeat_no_known_one(spark, monk
     ]
 
 
+def test_suggestions_beat_popularity_on_held_out_listings(spark, data_root):
+    sample_dir = f"{data_root}/sf0.1"
+    listed = listings(read_table(spark, sample_dir, "visitor_records"))
+    shuffled = top_k(listed, ["visitor_id"], [F.xxhash64("visitor_id", "media_id")], 2)
+    held_out = shuffled.where("place = 2 AND pmod(hash(visitor_id), 10) = 0").drop("place")
+    stats = read_table(spark, sample_dir, "media_records")
+    suggested = suggestions.suggest(listed.subtract(held_out), stats)
+    popular = suggestions._chart(stats).where("chart_place <= 10")
+    assert held_out.join(suggested, listed.columns).count() > 0.9 * held_out.count()
+    assert held_out.join(popular, "media_id").count() < 0.3 * held_out.count()
+
+
 @pytest.mark.parametrize("model", MODELS, ids=lambda model: model.__name__)
 def test_models_cope_with_awkward_and_empty_tables(spark, awkward_dir, empty_dir, model):
     result, nothing = model(spark, awkward_dir), model(spark, empty_dir)
