@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.columns import is_filled, total
+from playledger.functions.columns import is_filled, plain_email, total
 from playledger.operators.components import connected_components
 from playledger.operators.skew import spread_join
 from playledger.sources.workspace import materialize
@@ -20,7 +20,7 @@ def identities(records: DataFrame, max_keys_per_address: int = 5) -> DataFrame:
 
     An address with more keys is a gateway rather than a home, and links nobody.
     """
-    email = F.lower(F.trim("visitor_email")).alias("email")
+    email = plain_email("visitor_email").alias("email")
     sightings = materialize(
         records.where(is_filled("visitor_key"))
         .select(F.col("visitor_key").alias("node"), email, "ip")

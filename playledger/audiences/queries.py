@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.audiences import addresses, linking, overlap, sketches
+from playledger.audiences import addresses, erasure, leads, linking, overlap, sketches
 from playledger.sources.tables import read_table
-from playledger.sources.workspace import stage
+from playledger.sources.workspace import stage, work_folder
 from playledger.star.records import listings
 
 
@@ -54,3 +54,15 @@ def approx_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_play_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of plays per visitor, by day and platform."""
     return sketches.play_percentiles(read_table(spark, data_dir, "visitor_records"))
+
+
+def export_leads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Export one contact for each email as CSV, and return what the files hold."""
+    output = output or f"{work_folder(spark, 'export')}/leads"
+    leads.write_csv(leads.contacts(read_table(spark, data_dir, "visitor_records")), output)
+    return leads.read_csv(spark, output)
+
+
+def erase_visitors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Copy raw files, records and the star without the visitors who asked to be forgotten."""
+    return erasure.erase(spark, data_dir, output or work_folder(spark, "erased"))

@@ -19,24 +19,6 @@ SKETCH_BITS = 14
 # A percentile is off by at most one place in this many.
 RANK_ACCURACY = 1_000
 
-# The exact answers that the tests hold the estimates to, in DuckDB's dialect.
-EXACT_REACH_SQL = """
-SELECT media_id, week, count(DISTINCT visitor_key)
-FROM (SELECT *, date_trunc('week', snapshot_ts)::DATE AS week FROM visitor_records)
-WHERE visitor_key <> ''
-GROUP BY CUBE (media_id, week)
-"""
-SORTED_PLAYS_SQL = """
-SELECT day, platform, list(play_count ORDER BY play_count)
-FROM (
-    SELECT *, snapshot_ts::DATE AS day FROM visitor_records
-    WHERE visitor_key IS NOT NULL AND play_count BETWEEN 0 AND 2147483647
-    QUALIFY row_number() OVER (
-        PARTITION BY visitor_key, day ORDER BY snapshot_ts DESC, record_id DESC) = 1
-)
-GROUP BY ALL
-"""
-
 
 def daily_reach_sketches(records: DataFrame) -> DataFrame:
     """One HyperLogLog ``sketch`` of the listed visitors for each ``media_id`` and ``day``."""

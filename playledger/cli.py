@@ -13,6 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.audiences.queries import erase_visitors, export_leads
 from playledger.ingest.fetch import Fetcher
 from playledger.plans.daily import daily
 from playledger.plans.decode import decode
@@ -20,12 +21,14 @@ from playledger.plans.ingest import IngestReport, ingest
 from playledger.plans.load import LoadReport, load
 from playledger.plans.transform import PROCESSED, SHAPES, TransformOptions, table_folders, transform
 from playledger.registry import all_queries, summary
+from playledger.schemas import STAR
 from playledger.session import MissingSettings, build_session, require
 from playledger.sources.raw_zone import RawZone
 from playledger.sources.service import REPLAY_ACCESS, Access, HttpService, RecordedService
 from playledger.sources.snapshots import ALL_FIELDS, Fields
-from playledger.warehouse.catalog import Warehouse
+from playledger.warehouse.catalog import Warehouse, live_folder
 from playledger.warehouse.database import Database, publish_star
+from playledger.warehouse.external import load_star
 
 TOKEN_VARIABLE = "PLAYLEDGER_API_TOKEN"
 PASSWORD_VARIABLE = "PLAYLEDGER_DB_PASSWORD"
@@ -92,8 +95,23 @@ def _decode(spark: SparkSession, args: Namespace) -> None:
 def _publish(spark: SparkSession, args: Namespace) -> None:
     """Replace the star's tables in a SQL database."""
     database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), args.schema)
-    star = {name: spark.read.parquet(path) for name, path in table_folders(args.star).items()}
-    publish_star(database, star).show(truncate=False)
+    star = {it.name: spark.read.parquet(live_folder(spark, args.star, it.name)) for it in STAR}
+    if args.declare:
+        report = load_star(database, star, quarantine=args.declare)
+    else:
+        report = publish_star(database, star)
+    report.show(truncate=False)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Copy a data folder's tables without the visitors in its erasure requests."""
+    report = erase_visitors(spark, args.data, args.output)
+    report.groupBy("source").sum("erased_rows", "kept_rows").show(truncate=False)
+
+
+def _leads(spark: SparkSession, args: Namespace) -> None:
+    """Replace a CSV folder with one contact for each email."""
+    export_leads(spark, args.data, args.output)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -185,7 +203,13 @@ def _parser() -> ArgumentParser:
     publishing = command("publish", _publish, star)
     publishing.add_argument("--url", required=True, help="a JDBC URL")
     publishing.add_argument("--user", help=f"needs {PASSWORD_VARIABLE}")
-    publishing.add_argument("--schema", help="an existing schema of the database")
+    publishing.add_argument("--schema", help="a schema of the database; only --declare creates it")
+    publishing.add_argument(
+        "--declare", metavar="QUARANTINE", help="enforce keys and lengths, with rejects going here"
+    )
+
+    command("erase", _erase, data).add_argument("--output", required=True, help="a new data folder")
+    command("leads", _leads, data).add_argument("--output", required=True, help="the CSV folder")
 
     querying = command("query", _query, data)
     querying.add_argument("name", metavar="NAME", choices=all_queries(), help="see: list")

@@ -45,6 +45,11 @@ def has_text(text: ColumnOrName) -> Column:
     return column(text).isNotNull() & (F.trim(text) != "")
 
 
+def plain_email(text: ColumnOrName) -> Column:
+    """An email without padding and in lower case, or null if nothing is left."""
+    return F.nullif(F.lower(F.trim(text)), F.lit(""))
+
+
 def unused_name(name: str, columns: Iterable[str]) -> str:
     """``name``, lengthened until none of ``columns`` has it."""
     taken = {each.lower() for each in columns}

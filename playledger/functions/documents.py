@@ -37,6 +37,13 @@ _JSON_TYPES = {
     "OBJECT": "object",
 }
 
+_STRING_REST = r'''(?:[^"\\]++|\\.)*+"'''
+_MAY_HOLD_FRACTION = r"[.eE][+-]?\d++\s*+[,}]"
+_UP_TO_FRACTION = (
+    rf'''\G((?:"{_STRING_REST}|[^"\d-]++|-?\d++(?![.eE]))*+)'''
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+)
+
 
 def is_well_formed(body: ColumnOrName) -> Column:
     """Whether the body is exactly one JSON value of any kind. Never null."""
@@ -57,6 +64,28 @@ def parse_objects(body: ColumnOrName, object_type: str) -> Column:
     )
 
 
+def quote_fractions(body: ColumnOrName) -> Column:
+    """The body with quotes around each number that has a fraction or an exponent.
+
+    Asked for such a number as text, the parser prints it anew from a double. A string stays as it
+    was spelled. A body is well-formed after this exactly if it was before.
+    """
+    quoted = F.regexp_replace(F.try_validate_utf8(body), _UP_TO_FRACTION, '$1"$2"')
+    return F.when(column(body).rlike(_MAY_HOLD_FRACTION), quoted).otherwise(column(body))
+
+
+def mark_strings(body: ColumnOrName) -> Column:
+    """The body with an ``s`` at the start of every string and key, for :func:`marked_type`."""
+    return F.regexp_replace(F.try_validate_utf8(body), f'"({_STRING_REST}?)', '"s$1')
+
+
+def marked_type(text: Column) -> Column:
+    """The JSON type of a value that was parsed as text after :func:`mark_strings`."""
+    starts = {"s": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+    kinds = F.create_map(*(F.lit(part) for pair in starts.items() for part in pair))
+    return F.coalesce(kinds[F.left(text, F.lit(1))], F.nvl2(text, F.lit("number"), F.lit("null")))
+
+
 def json_type(variant: ColumnOrName) -> Column:
     """The JSON type of a variant: null, boolean, number, string, array or object."""
     by_start = [F.lit(text) for name, kind in _JSON_TYPES.items() for text in (name[:4], kind)]
@@ -68,7 +97,8 @@ def _parse_sealed(
 ) -> Column:
     opening, closing = _SEALS
     before, after = f'{{"sealed":{{"{opening}":', f',"{closing}":null}}}}'
-    envelope = F.concat(F.lit(before), column(body), F.lit(after))
+    # The parser would read different bytes that are not UTF-8 as one and the same character.
+    envelope = F.concat(F.lit(before), F.try_validate_utf8(body), F.lit(after))
 
     def unseal(parsed: Column) -> Column:
         keys_match = F.map_keys(parsed["sealed"]) == F.lit(_SEALS)

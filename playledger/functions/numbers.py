@@ -12,7 +12,8 @@ from playledger.functions.columns import ColumnOrName, column
 INT_MAX = 2**31 - 1
 
 # Spark's own cast would also take "NaN", "Infinity", "1f" and padded text.
-_DECIMAL = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]{1,3})?\z"
+_DECIMAL = r"\A([+-]?)(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE]([+-]?[0-9]{1,3}))?\z"
+_INTEGER = r"\A-?[0-9]++\z"
 
 
 def as_int(counter: ColumnOrName) -> Column:
@@ -48,16 +49,16 @@ def bit_at(number: ColumnOrName) -> Column:
 
 def parse_double(text: ColumnOrName) -> Column:
     """Text that spells a decimal number, as a double."""
-    return finite(_decimal_text(text).try_cast("double"))
+    return finite(F.when(column(text).rlike(_DECIMAL), column(text)).try_cast("double"))
 
 
 def parse_counter(text: ColumnOrName) -> Column:
     """Text that spells a decimal number, truncated toward zero to 64 bits.
 
-    Going through a decimal keeps every digit of counters beyond 2**53.
+    The fraction is cut off as text, so nothing is rounded and counters beyond 2**53 stay exact.
     """
-    return _decimal_text(text).try_cast("decimal(38, 19)").try_cast("bigint")
-
-
-def _decimal_text(text: ColumnOrName) -> Column:
-    return F.when(column(text).rlike(_DECIMAL), column(text))
+    sign, whole, fraction, exponent = (F.regexp_extract(text, _DECIMAL, n) for n in (1, 2, 3, 4))
+    places = F.length(whole) + F.coalesce(exponent.try_cast("int"), F.lit(0))
+    cut = F.concat(sign, F.lit("0"), F.rpad(F.concat(whole, fraction), places, F.lit("0")))
+    value = column(text)
+    return F.when(value.rlike(_INTEGER), value).when(value.rlike(_DECIMAL), cut).try_cast("bigint")

@@ -12,7 +12,7 @@ from playledger.schemas import MEDIA, VISITORS
 from playledger.sources.raw_zone import RawZone
 from playledger.sources.service import REPLAY_ACCESS, REQUEST_KEY, RecordedService
 from playledger.sources.snapshots import tracked_ids
-from playledger.sources.tables import read_raw_files, read_table, write_counted
+from playledger.sources.tables import read_table, write_counted
 from playledger.sources.workspace import stage, work_folder
 
 logger = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ def fetch_with_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send every recorded request, with up to three attempts, and keep the first good answer."""
     responses = read_table(spark, data_dir, "api_responses")
     fetcher = fetch.Fetcher(RecordedService(responses), REPLAY_ACCESS, fetch.ANY_JSON)
-    return fetcher.send(responses.select(*REQUEST_KEY).distinct()).drop("elements")
+    return fetcher.send(responses.select(*REQUEST_KEY).distinct()).drop("elements", "failures")
 
 
 def fetch_media_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +61,13 @@ def land_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repack the raw documents into a few files of one record per line, and read those back."""
     folder = work_folder(spark, "compacted")
-    repacking.compact(read_raw_files(spark, data_dir), folder)
+    repacking.compact(read_table(spark, data_dir, "raw_files"), folder)
     return repacking.read_compacted(spark, folder)
 
 
 def salvage_cut_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole records at the start of each visitors file that breaks off."""
-    return repacking.salvage(read_raw_files(spark, data_dir))
+    return repacking.salvage(read_table(spark, data_dir, "raw_files"))
 
 
 def read_run_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,36 +3,35 @@
 from __future__ import annotations
 
 import logging
-import re
-from contextlib import suppress
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.functions.documents import parse_document
+from playledger.functions.documents import parse_document, quote_fractions
 from playledger.functions.numbers import finite, parse_counter
 from playledger.functions.times import utc_day
 from playledger.schemas import VISITORS
-from playledger.sources import json_lines
+from playledger.sources import folders, json_lines
 from playledger.sources.snapshots import (
     FIELDS,
     MALFORMED,
     OK,
+    STRAY,
     Fields,
-    classify,
+    named_snapshots,
     payload_objects,
     with_name_parts,
 )
-from playledger.sources.tables import overwrite_parquet
-from playledger.sources.tasks import ship_with_tasks, strict_decoder
+from playledger.sources.splitting import split_objects
+from playledger.sources.tables import no_rows
 
 logger = logging.getLogger(__name__)
 
 RECORDS_PER_PART = 256
+SKIPPED = "skipped"
 
 _ANY_FIELDS = "map<string, string>"
-_BEFORE_OBJECT = re.compile(r"\s*+[\[,]?\s*+(?=\{)")
+_LINES = "value string, entity string, day date"
 
 
 def as_snapshot_parts(records: DataFrame, entity: str) -> DataFrame:
@@ -73,29 +72,35 @@ def snapshot_summaries(parts: DataFrame) -> DataFrame:
 def compact(files: DataFrame, folder: str) -> int:
     """Rewrite snapshot documents as one JSON line per record, and count the files skipped.
 
-    Lines go to ``<folder>/records``, by entity and day, in files of the session's advisory size.
-    The path and status of each stray or unreadable file go to ``<folder>/skipped``.
+    Each body is split and judged in one pass. Lines are divided by entity and day, in files of the
+    session's advisory size. A stray or unreadable file leaves one line with its path and status,
+    under the entity ``skipped``.
     """
-    rejects = classify(files).where(F.col("status") != OK).select("file_path", "status")
-    skipped = overwrite_parquet(rejects, f"{folder}/skipped")
-    records = with_name_parts(files.join(skipped, "file_path", "left_anti")).select(
+    is_snapshot, is_ok = F.col("snapshot_ts").isNotNull(), F.col("status") == OK
+    judged = (
+        with_name_parts(files)
+        .withColumn("split", split_objects(F.col("body"), F.col("entity") == VISITORS))
+        .withColumn("status", F.when(is_snapshot, F.col("split.status")).otherwise(STRAY))
+    )
+    texts = F.when(is_ok, F.col("split.objects")).otherwise(F.array(F.to_json(F.struct("status"))))
+    records = judged.select(
         "file_path",
-        "entity",
+        F.when(is_ok, F.col("entity")).otherwise(SKIPPED).alias("entity"),
         utc_day("snapshot_ts").alias("day"),
-        F.posexplode(_object_texts(F.col("body"))).alias("index", "record"),
+        F.posexplode(texts).alias("index", "record"),
     )
     origin = F.struct("file_path", (F.col("index") + 1).alias("position"))
     lines = records.select("entity", "day", json_lines.line(origin, F.col("record")))
     json_lines.overwrite(lines.hint("rebalance", "entity", "day"), f"{folder}/records")
 
-    count = skipped.count()
-    logger.info("compaction skipped %d files, listed in %s/skipped", count, folder)
+    count = _compacted_lines(files.sparkSession, folder).where(F.col("entity") == SKIPPED).count()
+    logger.info("compaction skipped %d files, see %s/records/entity=%s", count, folder, SKIPPED)
     return count
 
 
 def read_compacted(spark: SparkSession, folder: str) -> DataFrame:
     """Each compacted record with its origin and its numbers of fields and of nulls."""
-    lines = spark.read.text(f"{folder}/records")
+    lines = _compacted_lines(spark, folder).where(F.col("entity") != SKIPPED)
     records = lines.select(
         json_lines.header("file_path string, position int").alias("origin"),
         json_lines.payload().alias("record"),
@@ -114,13 +119,16 @@ def salvage(files: DataFrame) -> DataFrame:
     The transform quarantines such a file entirely, since its list is incomplete. The records that
     it does hold are still true, and come with their ``file_path`` and ``position`` from 1.
     """
-    lists = classify(files.where(F.col("file_path").startswith(f"{VISITORS}/")))
-    is_cut = (F.col("status") == MALFORMED) & F.col("body").rlike(r"\A\s*\[")
-    texts = F.posexplode(_object_texts(F.when(is_cut, F.col("body")))).alias("index", "text")
+    lists = (
+        named_snapshots(files, VISITORS)
+        .withColumn("split", split_objects(F.col("body"), F.lit(True)))
+        .where(F.col("split.status") == MALFORMED)
+    )
+    texts = F.posexplode("split.objects").alias("index", "text")
     fields = Fields(FIELDS[VISITORS])
     return (
         lists.select("file_path", "media_id", "snapshot_ts", texts)
-        .withColumn("record", parse_document("text", fields.object_type))
+        .withColumn("record", parse_document(quote_fractions("text"), fields.object_type))
         .select(
             "file_path",
             (F.col("index") + 1).alias("position"),
@@ -135,22 +143,7 @@ def _null_count(fields: Column) -> Column:
     return F.size(F.filter(F.map_values(fields), F.isnull))
 
 
-def _object_texts(body: Column) -> Column:
-    """The exact text of each object in a snapshot body, up to the first that is damaged.
-
-    Spark's JSON functions print numbers anew from doubles, which would change long decimals.
-    """
-
-    def slices(text: str) -> list[str]:
-        decoder, found, end = strict_decoder(), [], 0
-        with suppress(ValueError):
-            while gap := _BEFORE_OBJECT.match(text, end):
-                _, end = decoder.raw_decode(text, gap.end())
-                found.append(text[gap.end() : end])
-        return found
-
-    def split(bodies: pd.Series) -> pd.Series:
-        return bodies.map(slices, na_action="ignore")
-
-    ship_with_tasks()
-    return F.pandas_udf(split, "array<string>")(body)
+def _compacted_lines(spark: SparkSession, folder: str) -> DataFrame:
+    if not folders.children(spark, f"{folder}/records", "entity=*"):
+        return no_rows(spark, _LINES)
+    return spark.read.schema(_LINES).text(f"{folder}/records")

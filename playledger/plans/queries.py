@@ -15,7 +15,7 @@ from playledger.ingest.state import RunState
 from playledger.operators.selection import union_all
 from playledger.plans.daily import daily
 from playledger.plans.decode import RECORD_TABLES, decode
-from playledger.plans.ingest import ingest, run_log
+from playledger.plans.ingest import failure_log, ingest, run_log
 from playledger.plans.load import load
 from playledger.plans.transform import TransformOptions, table_folders, transform
 from playledger.quality.tables import row_counts
@@ -24,13 +24,18 @@ from playledger.sources.decode_cache import DecodeCache
 from playledger.sources.raw_zone import RawZone
 from playledger.sources.service import REPLAY_ACCESS, RecordedService
 from playledger.sources.snapshots import named_snapshots, tracked_ids
-from playledger.sources.tables import read_raw_files, read_table, staged_folders
-from playledger.sources.workspace import work_folder
+from playledger.sources.tables import no_rows, read_table, staged_folders
+from playledger.sources.workspace import stage, work_folder
+from playledger.streaming.star import FolderFollower
 from playledger.warehouse.catalog import Warehouse
 
 FIRST_TRANSFORM = datetime(2024, 3, 20, tzinfo=timezone.utc)
 
 _TRANSFORM_RUNS = "run_no int, parsed_snapshots bigint, table_name string, row_count bigint"
+_PROGRESS = (
+    "media_id string, run_ts timestamp, state_before timestamp, state_after timestamp, "
+    "fact_before bigint, fact_after bigint"
+)
 
 
 def run_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +75,41 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return tries.join(records, ["media_id", "day"], "left").withColumnRenamed("day", "run_day")
 
 
+def ingest_failure_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every recorded run, and list each failed attempt with its cause."""
+    raw_folder = _replay_ingest(spark, data_dir, resume=False)
+    return failure_log(spark, raw_folder).read().drop("error", "batch")
+
+
+def ingest_and_follow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continue a restored raw folder and its state, while a stream keeps the fact up with it."""
+    folder, media_list = work_folder(spark, "follow"), read_table(spark, data_dir, "media_list")
+    zone, state = RawZone(spark, f"{folder}/raw"), RunState(spark, f"{folder}/raw")
+    zone.restore(read_table(spark, data_dir, "raw_files"))
+    state.restore(read_table(spark, data_dir, "run_state"))
+    zone.announce_documents(VISITORS)
+
+    def follow() -> DataFrame:
+        job = FolderFollower(zone, f"{folder}/stream")
+        job.run(zone.arrivals())
+        facts = job.read().groupBy("media_id").agg(F.count("*").alias("fact"))
+        states = state.read().toDF("media_id", "state")
+        ids = tracked_ids(media_list).join(states, "media_id", "left")
+        return stage(ids.join(facts, "media_id", "left").fillna(0), "progress")
+
+    def named(progress: DataFrame, moment: str) -> DataFrame:
+        return progress.toDF("media_id", f"state_{moment}", f"fact_{moment}")
+
+    service = RecordedService(read_table(spark, data_dir, "api_responses"))
+    runs, after = [no_rows(spark, _PROGRESS)], follow()
+    for run_ts in service.run_times():
+        ingest(media_list, Fetcher(service, REPLAY_ACCESS), zone.root, run_ts)
+        before, after = after, follow()
+        change = named(before, "before").join(named(after, "after"), "media_id")
+        runs.append(change.withColumn("run_ts", F.lit(run_ts)))
+    return union_all(runs)
+
+
 def run_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Restore the raw folder, run the transform on it, and count the rows of each table."""
     folder = work_folder(spark, "transform")
@@ -101,7 +141,7 @@ def incremental_transform(
 def run_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode all raw files into the two record tables, and total each by snapshot day."""
     folder = work_folder(spark, "records")
-    decode(named_snapshots(read_raw_files(spark, data_dir)), folder)
+    decode(named_snapshots(read_table(spark, data_dir, "raw_files")), folder)
     return union_all(
         read_table(spark, folder, table)
         .groupBy(F.lit(table).alias("table_name"), utc_day("snapshot_ts").alias("day"))

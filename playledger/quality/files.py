@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playledger.functions.documents import json_type, parse_document
+from playledger.functions.documents import mark_strings, marked_type, parse_document
 from playledger.functions.times import utc_day
 from playledger.schemas import MEDIA, MEDIA_FIELDS
 from playledger.sources.snapshots import OK, classify, named_snapshots, payload_objects, unreadable
@@ -52,12 +52,13 @@ def field_types_by_day(files: DataFrame) -> DataFrame:
     records = named_snapshots(files).select(
         "entity",
         utc_day("snapshot_ts").alias("day"),
-        F.explode(payload_objects("map<string, variant>")).alias("record"),
+        F.explode(payload_objects("map<string, string>", mark_strings("body"))).alias("record"),
     )
     layout = F.transform(
         F.map_entries("record"),
         lambda entry: F.struct(
-            entry["key"].alias("field"), json_type(entry["value"]).alias("json_type")
+            F.substr(entry["key"], F.lit(2)).alias("field"),
+            marked_type(entry["value"]).alias("json_type"),
         ),
     )
     # Records share a few layouts, so these are counted first and taken apart afterwards.

@@ -12,7 +12,7 @@ from playledger.operators.skew import keep_matching
 from playledger.operators.timeline import with_neighbours
 from playledger.schemas import VISITOR_FIELDS
 from playledger.sources.service import PAGE_SIZE
-from playledger.sources.workspace import materialize
+from playledger.sources.workspace import materialize, stage
 from playledger.star.records import ACTIVITY, RECENCY, SNAPSHOT, keyed, snapshot_sizes
 
 LIFETIME_COUNTERS = ["load_count", "play_count", "visitors"]
@@ -58,7 +58,7 @@ def repeats_within_snapshots(records: DataFrame) -> DataFrame:
     entries = keyed(records).select(*listing, "record_id", F.struct(*ACTIVITY).alias("activity"))
     repeated = entries.groupBy(*listing).agg(_varies("record_id")).where("varies").select(*listing)
     findings = (
-        keep_matching(entries, materialize(repeated))
+        keep_matching(entries, stage(repeated, "repeated"))
         .distinct()
         .groupBy(*listing)
         .agg(F.count("*").alias("records"), _varies("activity"))

@@ -49,6 +49,9 @@ INPUT_TABLES = {
     ),
     "raw_files": "file_path string, landed_at timestamp, body string",
     "run_state": "media_id string, body string",
+    "erasure_requests": (
+        "request_id bigint, visitor_key string, visitor_email string, requested_at timestamp"
+    ),
     "media_records": f"{_ORIGIN}, {ddl(MEDIA_FIELDS)}",
     "visitor_records": f"record_id bigint, {_ORIGIN}, {ddl(VISITOR_FIELDS)}",
     "staged_media": (

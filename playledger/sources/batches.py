@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from playledger.operators.selection import newest
 from playledger.sources import folders
@@ -65,6 +66,14 @@ class BatchFolder:
         """The last complete batch, for tables in which each batch is a full new version."""
         return self.read(self.last()).drop("batch")
 
+    def stream(self) -> DataFrame:
+        """The rows of all batches as they appear, for a table whose single rows stand alone."""
+        folders.create(self.spark, self.path)
+        reader = self.spark.readStream.schema(self.schema).option("ignoreMissingFiles", True)
+        rows = reader.load(self.path, self.file_format, recursiveFileLookup=True)
+        number = F.regexp_extract("_metadata.file_path", rf"/{_PREFIX}(\d+)/[^/]+$", 1)
+        return rows.withColumn("batch", number.cast("int"))
+
     def _started(self) -> list[int]:
         names = folders.children(self.spark, self.path)
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))

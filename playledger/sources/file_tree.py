@@ -1,125 +1,104 @@
-"""List, read and write a tree of individually named text files from Spark tasks.
+"""A tree of individually named files, ``<top>/<id>/<name>``.
 
-Spark's file sources do not fit a tree with a folder per video: they index every file in one
-process before any task starts, pass over empty files and names that start with ``_`` or ``.``, and
-cannot choose the name of a file they write. Here the listing is a DataFrame like any other.
+Spark's ``binaryFile`` source lists and reads it. Names are taken literally. An id that cannot be a
+folder's name is spelled in hexadecimal one level further down, as ``<top>/%/<digits>/<name>``,
+where no literal id can be mistaken for it.
 """
 
 from __future__ import annotations
 
 import posixpath
+import textwrap
 import uuid
-from collections.abc import Iterator
-from urllib.parse import unquote
+from collections.abc import Iterator, Sequence
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from playledger.schemas import INPUT_TABLES
-from playledger.session import shuffle_partitions
-from playledger.sources.folders import qualified_uri
+from playledger.session import session_defaults, shuffle_partitions
+from playledger.sources import folders
 from playledger.sources.tasks import Record, flat_map
 
 _MAX_NAME_BYTES = 255
-_PIECE_LENGTH = 60
-_CONTINUED = "%/"
-
-
-def list_folders(parents: DataFrame, root: str) -> DataFrame:
-    """The ``folder`` names directly inside each ``folder`` of ``parents``, relative to ``root``."""
-    storage, base = _open(parents, root)
-
-    def subfolders(row: Record) -> Iterator[Record]:
-        selector = fs.FileSelector(f"{base}/{stored_name(row['folder'])}", allow_not_found=True)
-        pending = storage.get_file_info(selector)
-        while pending:
-            entry = pending.pop()
-            if entry.type != fs.FileType.Directory:
-                continue
-            if f"{entry.path}/".endswith(_CONTINUED):
-                pending.extend(storage.get_file_info(fs.FileSelector(entry.path)))
-            else:
-                yield {"folder": logical_name(entry.path[len(base) + 1 :])}
-
-    return flat_map(parents, subfolders, "folder string")
-
-
-def list_files(folders: DataFrame, root: str) -> DataFrame:
-    """``file_path`` and ``landed_at`` of the files in each ``folder``. A missing one is empty."""
-    storage, base = _open(folders, root)
-
-    def files(row: Record) -> Iterator[Record]:
-        selector = fs.FileSelector(f"{base}/{stored_name(row['folder'])}", allow_not_found=True)
-        for entry in storage.get_file_info(selector):
-            if entry.is_file:
-                path = f"{row['folder']}/{logical_name(entry.base_name)}"
-                yield {"file_path": path, "landed_at": entry.mtime}
-
-    return flat_map(_spread(folders, "folder"), files, "file_path string, landed_at timestamp")
-
-
-def read_files(paths: DataFrame, root: str) -> DataFrame:
-    """Add the whole ``body`` to each file of a listing."""
-    storage, base = _open(paths, root)
-
-    def read(row: Record) -> Iterator[Record]:
-        with storage.open_input_stream(f"{base}/{stored_name(row['file_path'])}") as stream:
-            yield {**row, "body": stream.read().decode("utf-8", "replace")}
-
-    located = _spread(paths.select("file_path", "landed_at"), "file_path")
-    return flat_map(located, read, INPUT_TABLES["raw_files"])
+_SPELLED = r"\A([^/]+/)%/([0-9a-f/]+)(/[^/]+)\z"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+class FileTree:
+    """The files matching ``pattern`` that the folders ``tops`` of a root hold at this moment."""
+
+    def __init__(self, spark: SparkSession, root: str, tops: Sequence[str], pattern: str) -> None:
+        self._root = folders.qualified(spark, root).rstrip("/")
+        self._width = shuffle_partitions(spark)
+        paths = [f"{self._root}/{top}" for top in tops if folders.exists(spark, f"{root}/{top}")]
+        # Spark passes over a folder that starts with _ or . unless it is named outright.
+        paths += [f"{top}/{it}" for top in paths for it in folders.children(spark, top, "[_.]*")]
+        options = {"recursiveFileLookup": True, "pathGlobFilter": pattern, "__globPaths__": False}
+        with session_defaults(spark, {_LISTING_TASKS: str(self._width)}):
+            self._scan = spark.read.load(paths, "binaryFile", **options)
+
+    def files(self) -> DataFrame:
+        """``file_path``, ``landed_at`` and ``body``, which has the file's bytes, UTF-8 or not.
+
+        No file is opened unless its body is asked for. An empty file has no ``landed_at``.
+        """
+        filled = self._scan.coalesce(self._width).select(
+            self._name(F.col("path")),
+            F.col("modificationTime").alias("landed_at"),
+            F.col("content").cast("string").alias("body"),
+        )
+        path = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
+        empty = self._indexed().select(self._name(path)).join(filled, "file_path", "left_anti")
+        return filled.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
+
+    def _indexed(self) -> DataFrame:
+        """The URIs in Spark's own listing, which has the empty files that its scan leaves out."""
+        spark = self._scan.sparkSession
+        scala, encoders = spark._jvm.scala, spark._jvm.org.apache.spark.sql.Encoders
+        # The array stays in the JVM. Python would fetch it one name at a time.
+        listed = scala.collection.immutable.ArraySeq.unsafeWrapArray(self._scan._jdf.inputFiles())
+        as_list = scala.jdk.javaapi.CollectionConverters.asJava(listed)
+        uris = spark._jsc.parallelize(as_list, self._width)
+        return DataFrame(spark._jsparkSession.createDataset(uris.rdd(), encoders.STRING()), spark)
+
+    def _name(self, path: Column) -> Column:
+        # A URI without a host is spelled with either one slash or three.
+        name = F.substr(F.replace(path, F.lit(":///"), F.lit(":/")), F.lit(len(self._root) + 2))
+        top, digits, last = (F.regexp_extract(name, _SPELLED, group) for group in (1, 2, 3))
+        spelled = F.concat(top, F.unhex(F.replace(digits, F.lit("/"))).cast("string"), last)
+        return F.when(name.rlike(_SPELLED), spelled).otherwise(name).alias("file_path")
 
 
 def write_files(files: DataFrame, root: str) -> int:
     """Write each ``body`` to its ``file_path`` under ``root`` and return the number of files.
 
-    A file takes its name only once it is complete, so a lost or repeated task leaves no cut file.
+    Spark's writers cannot choose a file's name, so tasks write with PyArrow. A file takes its name
+    only once it is complete, so a lost or repeated task leaves no cut file.
     """
-    storage, base = _open(files, root)
+    spark = files.sparkSession
+    uri = folders.qualified_uri(spark, root).replace("s3a://", "s3://", 1)
+    storage, base = fs.FileSystem.from_uri(uri)
 
     def write(row: Record) -> Iterator[Record]:
-        target = f"{base}/{stored_name(row['file_path'])}"
+        target = posixpath.join(base, stored_name(row["file_path"]))
         draft = f"{target}.{uuid.uuid4().hex}.tmp"
         storage.create_dir(posixpath.dirname(target))
         with storage.open_output_stream(draft) as stream:
-            stream.write(row["body"].encode("utf-8"))
+            stream.write(row["body"])
         storage.move(draft, target)
         yield {"file_path": row["file_path"]}
 
-    spread = _spread(files.select("file_path", "body"), "file_path")
-    return flat_map(spread, write, "file_path string").count()
+    # A fixed width: files are small, so adaptive execution would leave them all to one task.
+    spread = files.repartition(shuffle_partitions(spark), "file_path")
+    contents = spread.select("file_path", F.col("body").cast("binary"))
+    return flat_map(contents, write, "file_path string").count()
 
 
 def stored_name(path: str) -> str:
-    """Spell a relative path so that it is a legal name and cannot leave its root.
-
-    Ordinary names stay as they are. ``%``, NUL, ``.`` and ``..`` are percent-escaped, and a name
-    too long for a file system continues in a subfolder after a lone ``%``.
-    """
-    return "/".join(_stored_segment(segment) for segment in path.split("/"))
-
-
-def logical_name(stored: str) -> str:
-    """Undo :func:`stored_name`."""
-    return unquote(stored.replace(_CONTINUED, ""))
-
-
-def _stored_segment(segment: str) -> str:
-    if segment in (".", ".."):
-        return segment.replace(".", "%2E")
-    escaped = segment.replace("%", "%25").replace("\0", "%00")
-    if len(escaped.encode("utf-8")) <= _MAX_NAME_BYTES:
-        return escaped
-    starts = range(0, len(escaped), _PIECE_LENGTH)
-    return _CONTINUED.join(escaped[start : start + _PIECE_LENGTH] for start in starts)
-
-
-def _open(rows: DataFrame, root: str) -> tuple[fs.FileSystem, str]:
-    uri = qualified_uri(rows.sparkSession, root)
-    storage, base = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return storage, base.rstrip("/")
-
-
-def _spread(rows: DataFrame, name: str) -> DataFrame:
-    # A fixed width: names are tiny, so adaptive execution would merge them into a single task.
-    return rows.repartition(shuffle_partitions(rows.sparkSession), name)
+    """Where ``<top>/<id>/<name>`` lies: just there, unless no folder can have the id's name."""
+    top, *middle, name = path.split("/")
+    encoded = "/".join(middle).encode()
+    if encoded in (b".", b"..") or set(encoded) & set(b"/\0") or len(encoded) > _MAX_NAME_BYTES:
+        return "/".join([top, "%", *textwrap.wrap(encoded.hex(), _MAX_NAME_BYTES), name])
+    return path

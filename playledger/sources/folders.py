@@ -13,12 +13,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder, or none if it does not exist."""
+def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The names directly inside a folder that match a glob, or none if it does not exist."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
+    return [status.getPath().getName() for status in file_system.listStatus(location, matching)]
 
 
 def qualified(spark: SparkSession, path: str) -> str:

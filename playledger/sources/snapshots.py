@@ -14,7 +14,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.columns import is_filled, let
-from playledger.functions.documents import is_well_formed, parse_document, parse_objects
+from playledger.functions.documents import (
+    is_well_formed,
+    parse_document,
+    parse_objects,
+    quote_fractions,
+)
 from playledger.functions.numbers import parse_counter, parse_double
 from playledger.functions.times import parse_stamp, utc_day
 from playledger.schemas import MEDIA, MEDIA_FIELDS, VISITOR_FIELDS, VISITORS
@@ -110,18 +115,20 @@ def last_snapshot_day(rows: DataFrame) -> Column:
     return rows.select(utc_day(F.max("snapshot_ts"))).scalar()
 
 
-def payload_objects(object_type: str) -> Column:
-    """The objects of a snapshot's ``body`` as an array; null unless it has its entity's shape."""
-    stats = let(
-        parse_document("body", object_type), lambda one: F.when(one.isNotNull(), F.array(one))
-    )
-    return F.when(F.col("entity") == MEDIA, stats).otherwise(parse_objects("body", object_type))
+def payload_objects(object_type: str, body: Column | None = None) -> Column:
+    """The objects of a snapshot as an array; null unless it has its entity's shape.
+
+    By default they are those of the column ``body``, with every number spelled as it is there.
+    """
+    body = quote_fractions("body") if body is None else body
+    stats = let(parse_document(body, object_type), lambda it: F.when(it.isNotNull(), F.array(it)))
+    return F.when(F.col("entity") == MEDIA, stats).otherwise(parse_objects(body, object_type))
 
 
 def classify(files: DataFrame) -> DataFrame:
     """Add to any files the parts of their name, a ``status`` and, if ok, a ``record_count``."""
     is_snapshot = F.col("snapshot_ts").isNotNull()
-    objects = F.when(is_snapshot, payload_objects(Fields([]).object_type))
+    objects = F.when(is_snapshot, payload_objects(Fields([]).object_type, F.col("body")))
     return (
         with_name_parts(files)
         .withColumn("record_count", F.array_size(objects).cast("bigint"))

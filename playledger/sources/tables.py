@@ -28,18 +28,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of raw files, for jobs that parse their bodies.
-
-    Spark splits a table by its stored size, and JSON text is stored in a twentieth of its own. A
-    table with too few splits for the cores is therefore spread out; a larger one is not shuffled.
-    """
-    files = read_table(spark, data_dir, "raw_files")
-    cores = spark.sparkContext.defaultParallelism
-    is_narrow = 2 * files.rdd.getNumPartitions() <= cores
-    return files.repartition(cores, "file_path") if is_narrow else files
-
-
 def staged_folders(data_dir: str) -> dict[str, str]:
     """The staged folder of a data folder that feeds each star table."""
     return {table: table_path(data_dir, source) for table, source in _STAGED.items()}

@@ -50,6 +50,7 @@ def change_feed(records: DataFrame) -> DataFrame:
         keyed(records).select(*SNAPSHOT, "visitor_id", "record_id", *ACTIVITY),
         successors.select(*SNAPSHOT, "next_time"),
         SNAPSHOT,
+        "left",
     )
 
     def role(time: str, is_later: bool) -> Column:
@@ -108,7 +109,7 @@ def with_stats_as_of(records: DataFrame, stats: DataFrame) -> DataFrame:
     )
     matches = as_of(records, totals, ["media_id"], "snapshot_ts")
     distinct = records.select("record_id", *SNAPSHOT, "visitor_key").distinct()
-    return spread_join(distinct, matches, SNAPSHOT).select(
+    return spread_join(distinct, matches, SNAPSHOT, "left").select(
         "record_id",
         *SNAPSHOT,
         F.col("visitor_key").alias("visitor_id"),

@@ -15,7 +15,7 @@ from playledger.functions.columns import ColumnOrName, is_filled
 from playledger.functions.numbers import bit_at
 from playledger.operators.selection import newest
 from playledger.operators.skew import keep_matching
-from playledger.sources.workspace import materialize
+from playledger.sources.workspace import stage
 
 SNAPSHOT = ["media_id", "snapshot_ts"]
 RECENCY = ["snapshot_ts", "record_id"]
@@ -45,7 +45,7 @@ def newest_per_visitor(
 def latest_snapshots(records: DataFrame) -> DataFrame:
     """All rows of each video's newest snapshot."""
     latest = records.groupBy("media_id").agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    return keep_matching(records, materialize(latest))
+    return keep_matching(records, stage(latest, "latest"))
 
 
 def record_blocks(records: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:

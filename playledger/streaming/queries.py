@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.session import shuffle_partitions
 from playledger.sources.tables import read_table
 from playledger.sources.workspace import work_folder
 from playledger.star.records import RECENCY, SNAPSHOT
@@ -16,7 +17,9 @@ from playledger.streaming.star import FactAppender, MediaUpserter, VisitorUpsert
 def stream_fact_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append raw visitor files to the fact as they land, exactly once, however late."""
     job = FactAppender(spark, work_folder(spark, "fact"))
-    return replay(job, read_table(spark, data_dir, "raw_files"))
+    # A delivery is parsed by as many tasks as it has files.
+    files = read_table(spark, data_dir, "raw_files")
+    return replay(job, files.repartition(shuffle_partitions(spark), "file_path"))
 
 
 def stream_dim_media_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,15 @@ class Database:
         """The qualified name of a table."""
         return f"{self.schema}.{table}" if self.schema else table
 
+    def quoted(self, spark: SparkSession, column: str) -> str:
+        """A column's name as this database's SQL spells it."""
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.quoteIdentifier(column)
+
+    def query(self, spark: SparkSession, sql: str) -> DataFrame:
+        """The database's own answer to a query."""
+        return spark.read.format("jdbc").options(**self.options()).load(query=sql)
+
 
 def publish_star(database: Database, staged: Mapping[str, DataFrame]) -> DataFrame:
     """Replace the rows of the three tables, dimensions first, and return the database's totals."""
@@ -100,23 +109,22 @@ def publish(database: Database, table: str, rows: DataFrame) -> Row:
     )
     for _ in range(PUBLISH_ATTEMPTS):
         writer.save(mode="overwrite")
-        totals = _stored_totals(rows.sparkSession, database, table)
+        totals = stored_totals(rows.sparkSession, database, table)
         if totals.row_count == expected:
             return totals
         logger.warning("%s holds %d rows instead of %d", table, totals.row_count, expected)
     raise RuntimeError(f"{table} did not arrive whole in {PUBLISH_ATTEMPTS} attempts")
 
 
-def _stored_totals(spark: SparkSession, database: Database, table: str) -> Row:
+def stored_totals(spark: SparkSession, database: Database, table: str) -> Row:
     """Have the database total a table, so that one row comes back instead of all."""
-    dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(database.url)
-    plays, loads = dialect.quoteIdentifier("play_count"), dialect.quoteIdentifier("load_count")
+    plays, loads = database.quoted(spark, "play_count"), database.quoted(spark, "load_count")
     query = (
         f"SELECT COUNT(*) AS all_rows, COUNT({plays}) AS with_plays, "
         f"SUM(CAST({plays} AS DECIMAL(20))) AS plays, SUM(CAST({loads} AS DECIMAL(20))) AS loads "
         f"FROM {database.name(table)}"
     )
-    stored = spark.read.format("jdbc").options(**database.options()).load(query=query).first()
+    stored = database.query(spark, query).first()
     all_rows, with_plays, play_sum, load_sum = (int(figure or 0) for figure in stored)
     return Row(
         row_count=all_rows, play_sum=play_sum, load_sum=load_sum, null_plays=all_rows - with_plays

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.times import run_time
 from playledger.schemas import DIM_VISITOR, FACT_ENGAGEMENT
 from playledger.sources.tables import read_staged_star, read_table
-from playledger.sources.workspace import materialize
+from playledger.sources.workspace import materialize, work_folder
 from playledger.star.tables import visitor_dimension
-from playledger.warehouse import clustering, loading
+from playledger.warehouse import clustering, external, loading
 from playledger.warehouse.catalog import Warehouse
 from playledger.warehouse.database import Database, publish_star
 from playledger.warehouse.screening import sound_rows
@@ -69,3 +71,15 @@ def publish_database(
 ) -> DataFrame:
     """Publish the staged star to a database, by default the session's, and verify what arrived."""
     return publish_star(database or Database.from_session(spark), read_staged_star(spark, data_dir))
+
+
+def load_external_warehouse(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Load the staged star into a database's declared tables, and validate it there."""
+    database = database or Database.from_session(spark)
+    return external.load_star(
+        replace(database, schema=database.schema or "playledger"),
+        read_staged_star(spark, data_dir),
+        work_folder(spark, "quarantine"),
+    )

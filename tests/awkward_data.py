@@ -66,6 +66,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "staged_media": _with_copies(random, _staged(random, 20)),
         "staged_visitors": _with_copies(random, _staged(random, 35)),
         "staged_facts": _with_copies(random, _staged(random, 60)),
+        "erasure_requests": _with_copies(random, _erasure_requests()),
     }
 
 
@@ -158,6 +159,13 @@ def _raw_files(random: Random) -> list[dict]:
     return list(files.values())
 
 
+def _erasure_requests() -> list[dict]:
+    keys = [None, "", " ", "v1 ", "v20", "unknown", None, None]
+    emails = [None, "", "  ", None, " P1@Example.org ", "unknown", "p3@example.org", None]
+    named = ({"visitor_key": key, "visitor_email": email} for key, email in zip(keys, emails))
+    return [row | {"request_id": number, "requested_at": at()} for number, row in enumerate(named)]
+
+
 def _run_state(random: Random) -> list[dict]:
     times = [None, 5, "never", "2024-03-20T06:00:00Z", "2024-03-21T11:40:00.700182+05:30"]
     bodies = [*BAD_BODIES[:3], "{}", *(json.dumps({"last_run": time}) for time in times * 2)]

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from playledger.registry import all_queries
 from playledger.session import build_session
 from tests import awkward_data
+from tests.support import rows_of
 
 
 @pytest.fixture(scope="session")
@@ -48,7 +50,12 @@ def shuffling(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
-    """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1."""
+    """The folder that holds the sample data folders sf0.001, sf0.01 and sf0.1.
+
+    Tests that need them are skipped where it is not named.
+    """
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set")
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -68,3 +75,14 @@ def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -
 def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder whose tables have no rows."""
     return awkward_data.write({}, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def ask(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., list]:
+    """Run a query by name on a data folder of the given rows, and return its sorted rows."""
+
+    def run(name: str, **tables: list) -> list[tuple]:
+        folder = awkward_data.write(tables, tmp_path_factory.mktemp(name))
+        return rows_of(all_queries()[name](spark, folder))
+
+    return run

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import math
 from collections.abc import Iterable, Mapping
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 from typing import NoReturn
 
@@ -32,6 +32,11 @@ def at(day: float = 0, **later: float) -> datetime:
     return datetime(2024, 3, 4, tzinfo=timezone.utc) + timedelta(days=day, **later)
 
 
+def day(number: int = 0) -> date:
+    """The day of :func:`at`."""
+    return at(number).date()
+
+
 def arrow_table(rows: Iterable[Mapping | tuple], schema: str) -> pa.Table:
     """Rows as tuples, or as mappings in which a missing column is null."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -86,6 +91,12 @@ def record(record_id: int, visitor_key: str | None, day: float = 0, **others: ob
     return {"record_id": record_id, "visitor_key": visitor_key} | origin | others
 
 
+def stats(day: float = 0, plays: int | None = None, **others: object) -> dict:
+    """A stats snapshot: by default of video ``m``, and landed at its own time."""
+    origin = {"media_id": "m", "snapshot_ts": at(day), "landed_at": at(day)}
+    return origin | {"play_count": plays} | others
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run SQL in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:

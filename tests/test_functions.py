@@ -36,9 +36,13 @@ def test_well_formedness_agrees_with_a_strict_parser_on_damaged_documents(spark)
         for place in random.choices(range(len(whole) + 1), k=2_000)
     ]
     lenient = ["NaN", "[Infinity]", "{'a': 1}", "{a: 1}", "[1,]", "01", "/**/1", "﻿{}"]
+    lenient += ["{1.5: 2.5}", "[01.5]"]
     escaping = ['1,"more":2', "1}}", '{}},"sealed":{"a":1', "[] []", "null", " 7 "]
     texts = {*cuts, *edits, *lenient, *escaping}
     assert applied(spark, documents.is_well_formed, texts) == {t: is_json(t) for t in texts}
+    for rewrite in (documents.quote_fractions, documents.mark_strings):
+        rewritten = applied(spark, lambda text: documents.is_well_formed(rewrite(text)), texts)
+        assert rewritten == {t: is_json(t) for t in texts}
     assert applied(spark, documents.is_well_formed, [None]) == {None: False}
 
 
@@ -69,6 +73,10 @@ def test_counters_truncate_toward_zero_and_keep_every_digit(spark):
         "12.7": 12,
         "-12.7": -12,
         "1e3": 1_000,
+        "0.99999999999999999999": 0,
+        "-29.99999999999999999999999e-1": -2,
+        "+.5e-7": 0,
+        "1.2345E2": 123,
         "9007199254740993": 2**53 + 1,
         "9223372036854775807": 2**63 - 1,
         **dict.fromkeys(["9223372036854775808", "1e30", "NaN", "1f", "0x10", "1,000", "", None]),

@@ -12,7 +12,7 @@ from playledger.ingest import state
 from playledger.ingest.fetch import Fetcher
 from playledger.plans import daily
 from playledger.plans.decode import decode
-from playledger.plans.ingest import ingest
+from playledger.plans.ingest import failure_log, ingest
 from playledger.plans.load import load
 from playledger.plans.transform import STAGED, TransformOptions, transform
 from playledger.sources.decode_cache import DecodeCache
@@ -20,6 +20,7 @@ from playledger.sources.raw_zone import RawZone
 from playledger.sources.service import REPLAY_ACCESS, RecordedService
 from playledger.sources.tables import read_table
 from playledger.star import queries as star
+from playledger.streaming.star import FolderFollower
 from playledger.warehouse.catalog import Warehouse
 from tests.support import (
     Interrupted,
@@ -92,9 +93,8 @@ def test_a_failed_id_lands_nothing_and_a_resumed_run_fetches_only_it(
 
     resumed = ingest(media_list, fetcher, str(tmp_path), at(hours=3), resume=True)
     assert rows_of(resumed.outcomes, "media_id", "landed") == [("007", True)]
-    files = tmp_path.glob("run_state/batch=2/part-*")
-    saved = [json.loads(line) for path in files for line in path.read_text().splitlines()]
-    assert {line["media_id"]: line["last_run"] for line in saved} == {
+    files = tmp_path.glob("state/*/last_run.json")
+    assert {path.parent.name: json.loads(path.read_text())["last_run"] for path in files} == {
         "ma": "2024-03-04T00:00:00.000000+00:00",
         "new": "2024-03-04T00:00:00.000000+00:00",
         "007": "2024-03-04T03:00:00.000000+00:00",
@@ -103,6 +103,39 @@ def test_a_failed_id_lands_nothing_and_a_resumed_run_fetches_only_it(
     assert (idle.landed, idle.failed) == (0, 0)
 
 
+def test_each_failed_attempt_of_a_needed_request_is_logged(spark, media_list, fetcher, tmp_path):
+    ingest(media_list.union(frame(spark, "media_list", [("gone",)])), fetcher, str(tmp_path), at())
+    assert rows_of(failure_log(spark, str(tmp_path)).read().drop("run_ts", "batch")) == [
+        ("007", "visitors", 2, 1, "error", None, "Exception", False),
+        ("007", "visitors", 2, 2, "error", None, "Exception", False),
+        ("007", "visitors", 2, 3, "http_status", 503, None, False),
+        *(("gone", "media", 1, n, "error", None, "Exception", False) for n in (1, 2, 3)),
+    ]
+
+
+def test_ingest_stream_and_state_share_a_folder_and_each_record_arrives_once(
+    spark, media_list, fetcher, raw, tmp_path, monkeypatch
+):
+    def follow():
+        job = FolderFollower(RawZone(spark, raw), f"{tmp_path}/stream")
+        job.run(RawZone(spark, raw).arrivals())
+        return dict(rows_of(job.read().groupBy("media_id").count()))
+
+    RawZone(spark, raw).announce_documents("visitors")
+    assert follow() == {"ma": 5}
+    ingest(media_list, fetcher, raw, at())
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Interrupted"):
+        store = FolderFollower.store
+        patch.setattr(FolderFollower, "store", lambda *given: store(*given) or interrupt())
+        follow()
+    assert follow() == {"ma": 8}
+    for run_ts in (at(), at(hours=3)):
+        ingest(media_list, fetcher, raw, run_ts)
+    assert follow() == follow() == {"ma": 11, "007": 101}
+    last_runs = state.last_runs(media_list, state.RunState(spark, raw).documents())
+    assert rows_of(last_runs, "has_state", "last_run") == [(True, at(hours=3))] * 3
+
+
 def test_no_state_is_saved_unless_snapshots_landed(spark, media_list, fetcher, raw, monkeypatch):
     monkeypatch.setattr(RawZone, "land", interrupt)
     with pytest.raises(Interrupted):
@@ -110,13 +143,13 @@ def test_no_state_is_saved_unless_snapshots_landed(spark, media_list, fetcher, r
     assert state.RunState(spark, raw).read().isEmpty()
 
 
-def test_state_documents_are_read_from_a_raw_folder(media_list, tmp_path):
+def test_state_documents_are_read_from_a_raw_folder(spark, media_list, tmp_path):
     documents = {
         "state/ma/last_run.json": {"last_run": "2024-03-04T01:00:00+01:00"},
         "state/ma/last_run.json.tmp": "",
         "state/007/last_run.json": '{"last_run": "20',
     }
-    files = state.read_state_files(media_list, write_documents(tmp_path, documents))
+    files = state.RunState(spark, write_documents(tmp_path, documents)).documents()
     assert rows_of(state.last_runs(media_list, files), "media_id", "has_state", "last_run") == [
         ("007", True, None),
         ("ma", True, at()),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -66,6 +67,19 @@ def test_a_replay_reads_only_the_pages_that_are_asked_for(session, sample_dir):
     assert "GreaterThanOrEqual(page,2)" in scan and "LessThanOrEqual(attempt,3)" in scan
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"),
+    [("snapshot_change_feed", 1), ("fact_latest_snapshot", 1), ("paging_repeats", 2)],
+)
+def test_records_are_neither_broadcast_nor_scanned_to_count_keys(spark, sample_dir, name, scans):
+    plan = plan_of(QUERIES[name](spark, sample_dir))
+    lines = [line for line in plan.splitlines() if not re.search("- (Project|Filter) ", line)]
+    is_scan = re.compile("FileScan.*(record_id|visitor_key)").search
+    parents = [above for above, line in pairwise(lines) if is_scan(line)]
+    assert len(parents) == scans
+    assert not any("BroadcastExchange" in parent for parent in parents)
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_reports_and_checks_have_no_cross_join_global_window_or_python(spark, data_root, name):
     plan = plan_of(QUERIES[name](spark, f"{data_root}/sf0.001"))

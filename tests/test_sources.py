@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,11 +12,21 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playledger.ingest import repacking
-from playledger.sources import file_tree, workspace
+from playledger.sources import workspace
 from playledger.sources.batches import BatchFolder, MergedTable, last_write_wins
 from playledger.sources.raw_zone import RawZone
+from playledger.sources.snapshots import Fields, decode, named_snapshots, unreadable
 from tests.awkward_data import MEDIA_IDS
-from tests.support import Interrupted, at, frame, interrupt, record, rows_of, write_documents
+from tests.support import (
+    Interrupted,
+    at,
+    frame,
+    interrupt,
+    plan_of,
+    record,
+    rows_of,
+    write_documents,
+)
 
 PARTS = "entity string, media_id string, snapshot_ts timestamp, part bigint, body string"
 
@@ -24,11 +35,26 @@ def raw_files(spark, bodies):
     return frame(spark, "raw_files", [(path, at(), body) for path, body in bodies.items()])
 
 
-@pytest.mark.parametrize("media_id", [*MEDIA_IDS, ".", "a\0b", "%" * 300, "😀" * 100], ids=len)
-def test_any_id_has_a_legal_stored_name(media_id):
-    stored = file_tree.stored_name(f"media/{media_id}/x.json")
-    assert file_tree.logical_name(stored) == f"media/{media_id}/x.json"
-    assert all(len(part.encode()) <= 255 and part.strip(".") for part in stored.split("/"))
+def test_hand_written_folders_are_read_by_their_literal_names(spark, tmp_path):
+    ids = ["a%b", "a%25b", "_x", ".y", "%", "a+b c", "k=v", "{a,b}"]
+    lists = ("[]", "[{}]")
+    bodies = {f"visitors/{m}/2024030{len(it)}_000000.json": it for m in ids for it in lists}
+    bodies |= {f"visitors/{m}/20240301_000000.json": "" for m in ids}
+    zone = RawZone(spark, write_documents(tmp_path / "it's [raw] 50%", bodies))
+    snapshots = zone.snapshots(frame(spark, "media_list", [(m,) for m in ids]))
+    assert dict(rows_of(snapshots, "file_path", "body")) == bodies
+    assert not re.search("Python|Arrow|Pandas", plan_of(snapshots))
+
+
+def test_empty_files_and_those_that_are_not_utf8_are_quarantined_as_they_are(spark, tmp_path):
+    bodies = [b"", b'[{"visitor_key": "k\xfe", "n": 1.5}]', b'[{"visitor_key": "k\xff"}]']
+    (tmp_path / "visitors/m").mkdir(parents=True)
+    for day, body in enumerate(bodies, start=1):
+        (tmp_path / f"visitors/m/2024030{day}_000000.json").write_bytes(body)
+    documents = RawZone(spark, str(tmp_path)).documents("visitors")
+    rejects = unreadable(decode(documents, Fields(["visitor_key"])))
+    found = rows_of(rejects.selectExpr("status", "binary(body)"))
+    assert found == [("malformed", body) for body in bodies]
 
 
 def test_restored_documents_read_back_unchanged_though_a_task_is_lost(spark, tmp_path):
@@ -37,7 +63,8 @@ def test_restored_documents_read_back_unchanged_though_a_task_is_lost(spark, tmp
         if TaskContext.get().attemptNumber() == 0:
             raise OSError("lost")
 
-    bodies = {f"media/{m}/20240304_000000.json": f'{{"é":\n{n}}}' for n, m in enumerate(MEDIA_IDS)}
+    ids = [*MEDIA_IDS, ".", "a\0b", "%", "%" * 300, "😀" * 100]
+    bodies = {f"media/{m}/20240304_000000.json": f'{{"é":\n{n}}}' for n, m in enumerate(ids)}
     bodies["visitors/m1/20240304_000000.json"] = ""
     files = raw_files(spark, bodies)
     zone = RawZone(spark, str(tmp_path / "raw"))
@@ -115,6 +142,24 @@ def test_salvage_recovers_exactly_the_records_before_any_cut(spark):
     }
 
 
+def test_salvage_stops_at_the_first_break_of_any_kind(spark):
+    one, two = '{"visitor_key": "a"}', '{"visitor_key": "b"}'
+    breaks = [f"{two}[{two}", f",,{two}]", f"][{two}]", f", null, {two}", ', {"x": ' + "[" * 10**6]
+    bodies = {f"visitors/{n}/20240304_000000.json": f"[{one}{it}" for n, it in enumerate(breaks)}
+    bodies["visitors/headless/20240304_000000.json"] = f"{one}, {two}]"
+    salvaged = rows_of(repacking.salvage(raw_files(spark, bodies)), "media_id", "visitor_key")
+    assert salvaged == [(str(n), "a") for n in range(len(breaks))]
+
+
+def test_numbers_are_neither_rounded_nor_respelled(spark):
+    body = """[{"visitor_key": 1.10, "browser_version": 17.10, "play_count": 2.99999999999999999},
+        {"visitor_key": 1.1, "browser_version": "\\": 1.10, ", "play_count": -1.9E+1}]"""
+    files = named_snapshots(raw_files(spark, {"visitors/m/20240304_000000.json": body}))
+    names = ["visitor_key", "browser_version", "play_count"]
+    decoded = rows_of(decode(files, Fields(names)), *names)
+    assert decoded == [("1.1", '": 1.10, ', -19), ("1.10", "17.10", 2)]
+
+
 def test_a_half_written_batch_is_invisible_and_is_replaced(spark, tmp_path):
     table = BatchFolder(spark, str(tmp_path), "id bigint")
     table.write(spark.range(1), 1)

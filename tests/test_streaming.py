@@ -11,8 +11,8 @@ from playledger.schemas import INPUT_TABLES
 from playledger.sources.raw_zone import RawZone
 from playledger.streaming.activity import ActivityEvents, VisitorSpells
 from playledger.streaming.monitors import LandingWindows, PlayMilestones, SnapshotPairing
-from playledger.streaming.star import FactAppender, MediaUpserter, VisitorUpserter
-from tests.support import at, frame, interrupt, page_of, record, rows_of, write_documents
+from playledger.streaming.star import FactAppender, FolderFollower, MediaUpserter, VisitorUpserter
+from tests.support import at, frame, interrupt, page_of, record, rows_of, stats, write_documents
 
 
 @pytest.fixture
@@ -46,11 +46,6 @@ def deliver(spark, tmp_path):
     return run
 
 
-def stats(day: float, plays: int | None = None, **others) -> dict:
-    origin = {"media_id": "m", "snapshot_ts": at(day), "landed_at": at(day)}
-    return origin | {"play_count": plays} | others
-
-
 def active(*times: str) -> list[dict]:
     return [record(0, "v", last_active_at=f"2024-03-{time}") for time in times]
 
@@ -69,8 +64,9 @@ def test_the_fact_follows_the_documents_of_a_raw_folder(spark, tmp_path):
     def land_and_run(name, body, modified):
         zone = RawZone(spark, write_documents(tmp_path / "raw", {name: body}))
         os.utime(tmp_path / "raw" / name, (modified.timestamp(),) * 2)
-        job = FactAppender(spark, str(tmp_path / "job"))
-        job.run(zone.document_stream("visitors"))
+        zone.announce_documents("visitors")
+        job = FolderFollower(zone, str(tmp_path / "job"))
+        job.run(zone.arrivals())
         return rows_of(job.read(), "media_id", "visitor_id")
 
     assert land_and_run("visitors/_é 1/20240304_000000.json", page_of(1), at()) == [("_é 1", "v0")]

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from playledger.schemas import DIM_VISITOR, FACT_ENGAGEMENT, STAR
 from playledger.sources.tables import read_staged_star
-from playledger.warehouse import clustering, loading
+from playledger.warehouse import clustering, external, loading
 from playledger.warehouse.catalog import Warehouse
 from playledger.warehouse.database import Database, publish, publish_star
+from playledger.warehouse.screening import CATALOG_TEXT
 from tests.support import at, frame, plan_of, rows_of
 
 SOURCES = dict(zip([t.name for t in STAR], ["staged_media", "staged_visitors", "staged_facts"]))
@@ -87,6 +88,26 @@ def test_a_source_that_lacks_a_column_leaves_every_table_as_it_was(spark, wareho
     assert rows_of(warehouse.read("dim_media"), "media_id") == [("old",)]
 
 
+def test_a_load_that_fails_while_writing_leaves_every_table_as_it_was(spark, warehouse):
+    narrow = {**FACT_ENGAGEMENT.columns, "media_id": "varchar(3)"}
+    warehouse.create_table(FACT_ENGAGEMENT.name, narrow)
+    loading.reload_star(warehouse, star_of(spark, row("old")))
+    with pytest.raises(Exception, match="EXCEED_LIMIT_LENGTH"):
+        loading.reload_star(warehouse, star_of(spark, row("newer")))
+    assert [rows_of(warehouse.read(table.name))[0][0] for table in STAR] == ["old"] * 3
+
+
+def test_a_fresh_catalog_on_the_same_location_sees_the_last_accepted_rows(spark, tmp_path):
+    def fresh() -> Warehouse:
+        warehouse = Warehouse(spark, f"s{uuid.uuid4().hex}", str(tmp_path))
+        warehouse.create_star()
+        return warehouse
+
+    for key, live in (("a", "a"), ("b", "b"), (None, "b"), ("c", "c")):
+        loading.reload_if_sound(fresh(), DIM_VISITOR, frame(spark, "staged_visitors", [row(key)]))
+        assert rows_of(fresh().read(DIM_VISITOR.name), "visitor_id") == [(live,)]
+
+
 def test_one_bad_row_refuses_a_whole_batch(spark, warehouse):
     def offer(*keys):
         batch = frame(spark, "staged_visitors", map(row, keys))
@@ -155,6 +176,41 @@ def test_publishing_keeps_the_definition_of_an_existing_table(spark, database):
     assert rows_of(reader.load(dbtable=database.name("counts"))) == [(1, 2, None)]
 
 
+def test_the_declared_star_counts_bytes_ignores_padding_and_is_replaced(spark, database, tmp_path):
+    external.load_star(database, star_of(spark, row("old")), str(tmp_path))
+    rows = [row("a", 5), row("a ", 6), row("😀"), row("￮"), row(None), row("é" * 26, None)]
+    assert rows_of(external.load_star(database, star_of(spark, *rows), str(tmp_path))) == [
+        ("dim_media", 0, 3, None, None, None, 8),
+        ("dim_visitor", 0, 4, None, None, None, 8),
+        ("dim_visitor", 1, None, "a ", None, None, 6),
+        ("dim_visitor", 2, None, "￮", None, None, 1),
+        ("dim_visitor", 3, None, "😀", None, None, 1),
+        ("dim_visitor", 4, None, "é" * 26, None, None, None),
+        ("fact_engagement", 0, 5, None, None, None, 14),
+    ]
+    reasons = rows_of(spark.read.parquet(str(tmp_path / "dim_media")), "reason")
+    assert reasons == [("null_key",), ("repeated_key",), ("too_long:media_id",)]
+
+    keys = (
+        "SELECT LOWER(tablename) AS name, type FROM sys.systables "
+        "JOIN sys.sysschemas USING (schemaid) LEFT JOIN sys.sysconstraints USING (tableid) "
+        f"WHERE LOWER(schemaname) = '{database.schema}'"
+    )
+    assert dict(rows_of(database.query(spark, keys))) == {t.name: t.key and "P" for t in STAR}
+    for table in STAR:
+        stored = database.query(spark, f"SELECT * FROM {database.name(table.name)}")
+        assert stored.columns == list(table.columns)
+
+
+def test_a_load_that_the_database_refuses_changes_no_table(spark, database, tmp_path, monkeypatch):
+    before = rows_of(external.load_star(database, star_of(spark, row("old")), str(tmp_path)))
+    monkeypatch.setattr(external, "DATABASE_TEXT", CATALOG_TEXT)
+    with pytest.raises(Exception, match="duplicate key"):
+        clashing = star_of(spark, row("a"), row("a ", media_id="b"))
+        external.load_star(database, clashing, str(tmp_path))
+    assert rows_of(external.validate(spark, database)) == before
+
+
 def test_a_database_asks_for_encryption_and_hides_its_credentials():
     database = Database("jdbc:postgresql://db.example/x?key=made-up", "loader", "made-up")
     assert database.options().items() >= {"sslmode": "require", "connectTimeout": "30"}.items()
