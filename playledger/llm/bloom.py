@@ -44,7 +44,8 @@ def broadcast_filter(hashes: DataFrame, count: int, repeated_only: bool = False)
     words = np.zeros(min(count // HASHES_PER_WORD + 1, MAX_WORDS), np.uint64)
     layer = "again" if repeated_only else "once"
     segments = (
-        hashes.mapInArrow(partial(_fill, size=len(words)), "segment bigint, entries binary")
+        hashes.toDF("hash")
+        .mapInArrow(partial(_fill, size=len(words)), "segment bigint, entries binary")
         .repartition("segment")
         .mapInArrow(partial(_merge_segments, layer=layer), "segment bigint, words binary")
     )

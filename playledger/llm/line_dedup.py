@@ -13,8 +13,7 @@ from pyspark.sql.types import StructType
 from playledger.functions.columns import unused_name
 from playledger.llm.batches import text_slices
 from playledger.llm.documents import edit_text, identity, whole_text
-from playledger.llm.groups import group_leaders
-from playledger.llm.line_links import Likeness, similar_links
+from playledger.llm.line_links import Likeness, absorbed_lines
 from playledger.llm.line_prints import Lines, folding_table, is_content
 from playledger.operators.skew import spread_join
 from playledger.sources.tasks import ship_with_tasks
@@ -38,9 +37,7 @@ def dedup_lines(
     """
     texts = docs.select(identity().alias("document"), whole_text().alias("text"))
     lines = stage(_distinct_lines(texts), "lines")
-    lines = lines.withColumn("node", F.concat_ws(":", F.hex("key"), F.hex("low")))
-    links = similar_links(lines, texts.select("text"), likeness, tile_lines)
-    absorbed = stage(group_leaders(lines, links).where("first != leader"), "absorbed")
+    absorbed = absorbed_lines(lines, texts, likeness, tile_lines)
 
     document, numbers = (unused_name(name, docs.columns) for name in ("document", "numbers"))
     firsts = lines.select("first.*", F.lit(True).alias("stays"))
@@ -56,12 +53,12 @@ def dedup_lines(
 
 
 def _distinct_lines(texts: DataFrame) -> DataFrame:
-    """Each normalised line's hash, fingerprint and length, and where it ``first`` occurs."""
+    """Each normalised line's hash and fingerprint, and where it ``first`` occurs."""
     ship_with_tasks()
-    fields = StructType.fromDDL("number long, key long, low long, high long, length long")
+    fields = StructType.fromDDL("number long, key long, low long, high long")
     return (
         texts.mapInArrow(_occurrences, StructType([texts.schema["document"], *fields]))
-        .groupBy("key", "low", "high", "length")
+        .groupBy("key", "low", "high")
         .agg(F.min(F.struct("document", "number")).alias("first"))
     )
 
@@ -74,9 +71,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = lines.keys()
             key, low, high = (bits.view(np.int64) for bits in (keys, *lines.fingerprints(keys)))
             place = {"document": batch["document"][part].take(lines.rows), "number": lines.numbers}
-            yield pa.record_batch(
-                place | {"key": key, "low": low, "high": high, "length": lines.lengths}
-            )
+            yield pa.record_batch(place | {"key": key, "low": low, "high": high})
 
 
 def _keep_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

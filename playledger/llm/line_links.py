@@ -14,6 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from playledger.llm.arrays import portions, ranges
 from playledger.llm.batches import text_slices, unsigned, whole_groups
 from playledger.llm.bloom import broadcast_filter, might_hold
 from playledger.llm.edit_distance import is_similar
+from playledger.llm.groups import group_leaders
 from playledger.llm.line_prints import Lines, folding_table
 from playledger.operators.components import connected_components
 from playledger.operators.skew import spread_join
@@ -31,7 +33,7 @@ from playledger.sources.workspace import stage
 _HALVES = ("low", "high")
 _PAIRS_AT_HAND = 2**16
 
-# Towards the size of a tile, a line counts once more for every so many characters.
+# Towards the size of a tile, a line counts once more for every so many bytes.
 _LONG_LINE = 8_192
 
 
@@ -65,21 +67,32 @@ class Likeness:
         return F.xxhash64("block", values[F.col("block")])
 
 
-def similar_links(
+def absorbed_lines(
     lines: DataFrame, texts: DataFrame, likeness: Likeness, tile_lines: int
 ) -> DataFrame:
-    """Edges ``(node, other)`` that connect lines just as all their linked pairs do.
+    """The ``first`` occurrence of each line that links connect to an earlier line.
 
-    ``lines`` has a row ``(node, key, low, high, length)`` for each distinct line of ``texts``.
+    ``lines`` has a row ``(key, low, high, first)`` for each distinct line of ``texts``.
     """
-    contested = _contested(lines, likeness, 4 * tile_lines)
-    members = spread_join(lines.select("node", "key", *_HALVES, "length"), contested, _HALVES)
-    members = stage(members.withColumn("bucket", likeness.bucket()), "contested")
-    wanted = broadcast_filter(members.select("key"), members.count())
-    found = texts.mapInArrow(partial(_wanted_lines, wanted=wanted), "key bigint, line string")
-    members = stage(members.join(found.distinct(), "key"), "lines")
-    wanted.unpersist()
+    contested = spread_join(lines, _contested(lines, likeness, 16 * tile_lines), _HALVES)
+    names = {"bucket": likeness.bucket(), "node": F.concat_ws(":", F.hex("key"), F.hex("low"))}
+    members = stage(contested, "contested").withColumns(names)
+    links = _links(members.drop("first").join(_fetch(members, texts), "key"), likeness, tile_lines)
+    nodes = members.select("node", "first").distinct()
+    return group_leaders(nodes, links).where("first != leader").select("first")
 
+
+def _fetch(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``key`` and normalised ``line`` of all members and a few others. No text is shuffled."""
+    places = members.select(F.col("first.document.text_hash").bitwiseXOR(F.col("first.number")))
+    pick = partial(_wanted_lines, wanted=broadcast_filter(places, members.count()))
+    found = texts.select("document.text_hash", "text").mapInArrow(pick, "key bigint, line string")
+    return found.distinct()
+
+
+def _links(members: DataFrame, likeness: Likeness, tile_lines: int) -> DataFrame:
+    """Edges ``(node, other)`` that connect the members just as all their linked pairs do."""
+    members = stage(members, "lines")
     members = spread_join(members, _chunk_counts(members, tile_lines), ["bucket"], "left")
     links = stage(_verify(members.withColumn("tile", _tile(_chunk())), likeness), "links")
     split = stage(members.where("chunks > 1"), "split")
@@ -110,7 +123,7 @@ def _contested(lines: DataFrame, likeness: Likeness, limit: int) -> DataFrame:
 
 
 def _chunk_counts(members: DataFrame, tile_lines: int) -> DataFrame:
-    weight = F.sum(1 + F.floor(F.col("length") / _LONG_LINE))
+    weight = F.sum(1 + F.floor(F.octet_length("line") / _LONG_LINE))
     return members.groupBy("bucket").agg(F.ceil(weight / tile_lines).alias("chunks"))
 
 
@@ -188,12 +201,17 @@ def _screen(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[p
 def _wanted_lines(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
     folding = folding_table()
     for batch in batches:
-        for part in text_slices(batch["text"]):
-            lines = Lines(batch["text"][part].to_pylist(), folding)
-            keys = lines.keys()
-            hits = np.flatnonzero(might_hold(wanted.value, keys))
-            found = pa.array([lines.normalised(hit) for hit in hits], pa.string())
-            yield pa.record_batch({"key": keys[hits].view(np.int64), "line": found})
+        counts = pc.count_substring(batch["text"], "\n").to_numpy().astype(np.int64) + 1
+        rows, numbers = np.repeat(np.arange(len(batch)), counts), ranges(counts)
+        places = unsigned(batch["text_hash"])[rows] ^ numbers.view(np.uint64)
+        hits = might_hold(wanted.value, places)
+        has_hit = np.bincount(rows, hits, len(batch)) > 0
+        picked = pc.split_pattern(batch["text"].filter(has_hit), "\n").flatten()
+        picked = picked.filter(hits[has_hit[rows]])
+        for part in text_slices(picked):
+            lines = Lines(picked[part].to_pylist(), folding)
+            found = pa.array(lines.normalised(), pa.string())
+            yield pa.record_batch({"key": lines.keys().view(np.int64), "line": found})
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:

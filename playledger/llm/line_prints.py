@@ -43,18 +43,18 @@ class Lines:
         lengths = np.diff(ends, prepend=-1) - 1
         counts = np.array([text.count("\n") + 1 for text in texts])
         filled = lengths > 0
-        self._starts, self.lengths = (ends - lengths)[filled], lengths[filled]
+        self._starts, self._lengths = (ends - lengths)[filled], lengths[filled]
         self.rows = np.repeat(np.arange(len(texts)), counts)[filled]
         self.numbers = ranges(counts)[filled]
 
-    def normalised(self, line: int) -> str:
-        """The normalised form of one line."""
-        return text_of(self._codes[self._starts[line] :][: self.lengths[line]])
+    def normalised(self) -> list[str]:
+        """The normalised form of each line."""
+        return [line for line in text_of(self._codes).split("\n") if line]
 
     def keys(self) -> np.ndarray:
         """A 64-bit hash of each normalised line."""
         content = memoryview(self._codes).cast("B")
-        bounds = zip((4 * self._starts).tolist(), (4 * (self._starts + self.lengths)).tolist())
+        bounds = zip((4 * self._starts).tolist(), (4 * (self._starts + self._lengths)).tolist())
         return np.array([xxhash.xxh3_64_intdigest(content[a:b]) for a, b in bounds], np.uint64)
 
     def fingerprints(self, keys: np.ndarray) -> list[np.ndarray]:
@@ -63,7 +63,7 @@ class Lines:
         A repeated gram votes once; otherwise the common grams of a language would decide, and all
         long lines look alike. A line too short for a gram is represented by its key.
         """
-        counts = np.maximum(self.lengths - GRAM_LENGTH + 1, 0)
+        counts = np.maximum(self._lengths - GRAM_LENGTH + 1, 0)
         grams = self._codes.copy()
         for offset in range(1, GRAM_LENGTH):
             grams *= np.uint32(0x01000193)
