@@ -19,7 +19,7 @@ from playledger.operators.skew import spread_join
 from playledger.sources.tasks import ship_with_tasks
 from playledger.sources.workspace import stage
 
-TILE_LINES = 512
+TILE_LINES = 128
 
 
 def dedup_lines(
