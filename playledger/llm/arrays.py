@@ -49,14 +49,13 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     Eight bit positions are tallied at once, one in each byte of a word, so runs are summed in
     pieces of at most 255 hashes.
     """
-    tallies = np.zeros((len(counts), 8, 8), np.int64)
-    pieces = -(-counts // 255)
-    piece_starts = np.repeat(np.cumsum(counts) - counts, pieces) + 255 * ranges(pieces)
-    filled = np.flatnonzero(counts)
-    first_pieces = (np.cumsum(pieces) - pieces)[filled]
-    for bit in range(8 if len(filled) else 0):
-        sums = np.add.reduceat((hashes >> np.uint64(bit)) & _LOWEST_BIT_OF_EACH_BYTE, piece_starts)
-        by_byte = sums.view(np.uint8).reshape(-1, 8)
-        tallies[filled, :, bit] = np.add.reduceat(by_byte, first_pieces, dtype=np.int64)
-    winners = 2 * tallies.reshape(-1, 64) > counts[:, None]
-    return np.packbits(winners, axis=1, bitorder="little").view(np.uint64).ravel()
+    filled, winners = np.flatnonzero(counts), np.zeros((len(counts), 64), bool)
+    if len(filled):
+        pieces = -(-counts // 255)
+        starts = np.repeat(np.cumsum(counts) - counts, pieces) + 255 * ranges(pieces)
+        lanes = ((hashes >> np.uint64(bit)) & _LOWEST_BIT_OF_EACH_BYTE for bit in range(8))
+        tallies = np.stack([np.add.reduceat(each, starts).view(np.uint8) for each in lanes], axis=1)
+        totals = np.cumsum(tallies.reshape(-1, 64), axis=0, dtype=np.uint32)
+        totals = np.diff(totals[np.cumsum(pieces[filled]) - 1], axis=0, prepend=np.uint32(0))
+        winners[filled] = totals > (counts[filled, None] // 2).astype(np.uint32)
+    return np.packbits(winners, bitorder="little").view(np.uint64)

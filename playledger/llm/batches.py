@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from playledger.llm.arrays import portions
+from playledger.llm.arrays import portions, ranges
 from playledger.sources.tasks import ship_with_tasks
 
 # The arrays that are made from this much text, at eight bytes a character, stay in a core's cache.
@@ -24,6 +24,13 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     return portions(pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64), limit)
 
 
+def split_lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """All lines of some texts, with the position of each line's text and its number within that."""
+    lines = pc.split_pattern(texts, "\n")
+    counts = lines.value_lengths().to_numpy().astype(np.int64)
+    return lines.flatten(), np.repeat(np.arange(len(texts)), counts), ranges(counts)
+
+
 def per_text(compute: Callable[[pa.Array], Sequence], text: Column, result_type: str) -> Column:
     """The column of results that ``compute`` gives for slices of ``text``, one for each text."""
     ship_with_tasks()

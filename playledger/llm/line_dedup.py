@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.functions.columns import unused_name
-from playledger.llm.batches import text_slices
+from playledger.llm.batches import split_lines, text_slices
 from playledger.llm.documents import edit_text, identity, whole_text
 from playledger.llm.line_links import Likeness, absorbed_lines
 from playledger.llm.line_prints import Lines, folding_table, is_content
@@ -36,7 +37,7 @@ def dedup_lines(
     text. A null text stays null. Rows that agree in id and text are one document, and end up alike.
     """
     texts = docs.select(identity().alias("document"), whole_text().alias("text"))
-    lines = stage(_distinct_lines(texts), "lines")
+    lines = stage(_distinct_lines(texts, likeness.blocks), "lines")
     absorbed = absorbed_lines(lines, texts, likeness, tile_lines)
 
     document, numbers = (unused_name(name, docs.columns) for name in ("document", "numbers"))
@@ -52,25 +53,27 @@ def dedup_lines(
     return edit_text(joined, trimmed).drop(document, numbers)
 
 
-def _distinct_lines(texts: DataFrame) -> DataFrame:
+def _distinct_lines(texts: DataFrame, blocks: int) -> DataFrame:
     """Each normalised line's hash and fingerprint, and where it ``first`` occurs."""
     ship_with_tasks()
     fields = StructType.fromDDL("number long, key long, low long, high long")
+    schema = StructType([texts.schema["document"], *fields])
     return (
-        texts.mapInArrow(_occurrences, StructType([texts.schema["document"], *fields]))
+        texts.mapInArrow(partial(_occurrences, blocks=blocks), schema)
         .groupBy("key", "low", "high")
         .agg(F.min(F.struct("document", "number")).alias("first"))
     )
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _occurrences(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
     folding = folding_table()
     for batch in batches:
-        for part in text_slices(batch["text"]):
-            lines = Lines(batch["text"][part].to_pylist(), folding)
-            keys = lines.keys()
-            key, low, high = (bits.view(np.int64) for bits in (keys, *lines.fingerprints(keys)))
-            place = {"document": batch["document"][part].take(lines.rows), "number": lines.numbers}
+        texts, rows, numbers = split_lines(batch["text"])
+        for part in text_slices(texts):
+            lines = Lines(texts[part].to_pylist(), folding)
+            keys, at = lines.keys(), part.start + lines.places
+            key, low, high = (it.view(np.int64) for it in (keys, *lines.fingerprints(keys, blocks)))
+            place = {"document": batch["document"].take(rows[at]), "number": numbers[at]}
             yield pa.record_batch(place | {"key": key, "low": low, "high": high})
 
 

@@ -11,20 +11,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.arrays import portions, ranges
-from playledger.llm.batches import text_slices, unsigned, whole_groups
+from playledger.llm.batches import split_lines, text_slices, unsigned, whole_groups
 from playledger.llm.bloom import broadcast_filter, might_hold
 from playledger.llm.edit_distance import is_similar
 from playledger.llm.groups import group_leaders
-from playledger.llm.line_prints import Lines, folding_table
+from playledger.llm.line_prints import Lines, block_masks, folding_table
 from playledger.operators.components import connected_components
 from playledger.operators.skew import spread_join
 from playledger.session import shuffle_partitions
@@ -43,9 +43,9 @@ class Likeness:
 
     Their 128-bit fingerprints must agree in one of ``blocks`` equal blocks, as any do that differ
     in fewer than ``blocks`` bits, and differ in at most ``max_distance`` bits in all. Their edit
-    similarity must then be at least ``min_similarity``. More blocks find more of the short lines
-    with an edit; fewer keep unrelated lines apart. Six suit up to two billion distinct lines, and
-    four up to four trillion.
+    similarity must then be at least ``min_similarity``. More blocks find more of the edited lines,
+    and fewer keep unrelated ones apart. Six suit up to two billion distinct lines, and four up to
+    four trillion.
     """
 
     min_similarity: float = 0.8
@@ -58,8 +58,7 @@ class Likeness:
 
     def layout(self) -> list[tuple[str, int]]:
         """Each block, as the half of the fingerprint that it lies in and a signed mask."""
-        weights, per_half = [1 << bit for bit in range(63)] + [-(1 << 63)], self.blocks // 2
-        return [(half, sum(weights[at::per_half])) for half in _HALVES for at in range(per_half)]
+        return list(product(_HALVES, block_masks(self.blocks).view(np.int64).tolist()))
 
     def bucket(self) -> Column:
         """The join key of a row: the number of its ``block`` and that block's bits."""
@@ -201,13 +200,9 @@ def _screen(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[p
 def _wanted_lines(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
     folding = folding_table()
     for batch in batches:
-        counts = pc.count_substring(batch["text"], "\n").to_numpy().astype(np.int64) + 1
-        rows, numbers = np.repeat(np.arange(len(batch)), counts), ranges(counts)
+        texts, rows, numbers = split_lines(batch["text"])
         places = unsigned(batch["text_hash"])[rows] ^ numbers.view(np.uint64)
-        hits = might_hold(wanted.value, places)
-        has_hit = np.bincount(rows, hits, len(batch)) > 0
-        picked = pc.split_pattern(batch["text"].filter(has_hit), "\n").flatten()
-        picked = picked.filter(hits[has_hit[rows]])
+        picked = texts.filter(might_hold(wanted.value, places))
         for part in text_slices(picked):
             lines = Lines(picked[part].to_pylist(), folding)
             found = pa.array(lines.normalised(), pa.string())

@@ -1,20 +1,26 @@
-"""Normalise the lines of texts and give each a 128-bit SimHash."""
+"""Normalise lines and give each a 128-bit SimHash of its character grams.
+
+The projection is sparse: a gram votes only on the bits of one block, chosen by its hash. Hamming
+distance still follows the angle between two lines, but the few grams that a typo changes are likely
+to leave some block untouched, however short the line is.
+"""
 
 from __future__ import annotations
 
 import sys
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import xxhash
 
-from playledger.llm.arrays import code_points, majority_bits, ranges, scramble, text_of
+from playledger.llm.arrays import code_points, majority_bits, scramble, text_of
 
 GRAM_LENGTH = 5
 
 _NEWLINE = ord("\n")
 _GRAM_BITS = np.uint64(32)
+_GRAMS_AT_HAND = 2**18
 
 
 def is_content(char: str) -> bool:
@@ -23,29 +29,32 @@ def is_content(char: str) -> bool:
 
 
 def folding_table() -> np.ndarray:
-    """For each code point, what stands for it in a normalised text, or zero for nothing."""
+    """For each code point, what stands for it in a normalised line, or zero for nothing."""
     table = np.arange(sys.maxunicode + 1, dtype=np.uint32)
     table[: 2**16] = [is_content(char) * ord(char.lower()[0]) for char in map(chr, range(2**16))]
     table[_NEWLINE] = _NEWLINE
     return table
 
 
+def block_masks(blocks: int) -> np.ndarray:
+    """The bits of each block within its half of a fingerprint. Both halves are divided alike."""
+    bits, per_half = np.uint64(1) << np.arange(64, dtype=np.uint64), blocks // 2
+    return np.array([bits[block::per_half].sum() for block in range(per_half)])
+
+
 class Lines:
-    """The lines of some texts that have content, lower-cased and reduced to that content.
+    """Those of some lines that have content, lower-cased and reduced to that content.
 
-    ``rows`` gives the position of each line's text, and ``numbers`` its own position in that text.
+    ``places`` gives the position of each among the lines that were given.
     """
 
-    def __init__(self, texts: Sequence[str], folding: np.ndarray) -> None:
-        folded = folding.take(code_points("\n".join([*texts, ""])))
+    def __init__(self, lines: Sequence[str], folding: np.ndarray) -> None:
+        folded = folding[code_points("\n".join([*lines, ""]))]
         self._codes = folded[folded != 0]
         ends = np.flatnonzero(self._codes == _NEWLINE)
-        lengths = np.diff(ends, prepend=-1) - 1
-        counts = np.array([text.count("\n") + 1 for text in texts])
-        filled = lengths > 0
-        self._starts, self._lengths = (ends - lengths)[filled], lengths[filled]
-        self.rows = np.repeat(np.arange(len(texts)), counts)[filled]
-        self.numbers = ranges(counts)[filled]
+        starts = np.append(0, ends[:-1] + 1)
+        self.places = np.flatnonzero(ends > starts)
+        self._starts, self._ends = starts[self.places], ends[self.places]
 
     def normalised(self) -> list[str]:
         """The normalised form of each line."""
@@ -54,28 +63,38 @@ class Lines:
     def keys(self) -> np.ndarray:
         """A 64-bit hash of each normalised line."""
         content = memoryview(self._codes).cast("B")
-        bounds = zip((4 * self._starts).tolist(), (4 * (self._starts + self._lengths)).tolist())
+        bounds = zip((4 * self._starts).tolist(), (4 * self._ends).tolist())
         return np.array([xxhash.xxh3_64_intdigest(content[a:b]) for a, b in bounds], np.uint64)
 
-    def fingerprints(self, keys: np.ndarray) -> list[np.ndarray]:
-        """The two halves of each line's SimHash, over its distinct character grams.
+    def fingerprints(self, keys: np.ndarray, blocks: int) -> np.ndarray:
+        """The two halves of each line's SimHash, as two rows.
 
         A repeated gram votes once; otherwise the common grams of a language would decide, and all
-        long lines look alike. A line too short for a gram is represented by its key.
+        long lines look alike. A block without votes is filled from the line's key.
         """
-        counts = np.maximum(self._lengths - GRAM_LENGTH + 1, 0)
-        grams = self._codes.copy()
-        for offset in range(1, GRAM_LENGTH):
-            grams *= np.uint32(0x01000193)
-            grams[:-offset] += self._codes[offset:]
-        votes = np.repeat(np.arange(len(counts), dtype=np.uint64) << _GRAM_BITS, counts)
-        votes |= grams[np.repeat(self._starts, counts) + ranges(counts)]
-        votes.sort()
-        votes = np.concatenate([votes[:1], votes[1:][votes[1:] != votes[:-1]]])
-        line_starts = np.arange(len(counts) + 1, dtype=np.uint64) << _GRAM_BITS
-        counts = np.diff(np.searchsorted(votes, line_starts))
-        votes &= np.uint64(2**32 - 1)
-        return [
-            np.where(counts, majority_bits(scramble(votes, half), counts), scramble(keys, half))
-            for half in (0, 1)
-        ]
+        votes = _distinct(np.concatenate([*self._votes()]))
+        grams = votes & np.uint64(2**32 - 1)
+        voted_in = (votes >> _GRAM_BITS) * blocks + (grams * blocks >> _GRAM_BITS)
+        borders = np.searchsorted(voted_in, np.arange(len(keys) * blocks + 1, dtype=np.uint64))
+        counts = np.diff(borders)
+        bits = np.where(counts, majority_bits(scramble(grams), counts), np.repeat(keys, blocks))
+        return (bits.reshape(-1, 2, blocks // 2) & block_masks(blocks)).sum(axis=2).T
+
+    def _votes(self) -> Iterator[np.ndarray]:
+        """For a stretch at a time, each gram's hash beneath the number of its line."""
+        for start in range(0, len(self._codes), _GRAMS_AT_HAND):
+            codes = self._codes[start : start + _GRAMS_AT_HAND + GRAM_LENGTH - 1]
+            count = max(len(codes) - GRAM_LENGTH + 1, 0)
+            grams, is_whole = np.zeros(count, np.uint32), np.ones(count, bool)
+            for offset in range(GRAM_LENGTH):
+                grams += codes[offset : offset + count]
+                grams *= np.uint32(0x9E3779B1)
+                is_whole &= codes[offset : offset + count] != _NEWLINE
+            spans = np.diff(np.clip(self._ends - start, 0, count), prepend=0, append=count)
+            lines = np.repeat(np.arange(len(spans), dtype=np.uint64) << _GRAM_BITS, spans)
+            yield (lines | grams)[is_whole]
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values.sort()
+    return np.append(values[:1], values[1:][values[1:] != values[:-1]])

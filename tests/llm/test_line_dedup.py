@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from playledger.llm import line_prints
 from playledger.llm.edit_distance import is_similar, within_distance
 from playledger.llm.line_dedup import dedup_lines
 from playledger.llm.line_links import Likeness
@@ -38,7 +39,7 @@ def edited(text: str, edits: int, random: Random) -> str:
 
 def candidate_test(texts: list[str], likeness: Likeness):
     lines = Lines(texts, FOLDING)
-    halves = dict(zip(("low", "high"), (it.tolist() for it in lines.fingerprints(lines.keys()))))
+    halves = dict(zip(("low", "high"), lines.fingerprints(lines.keys(), likeness.blocks).tolist()))
 
     def are_candidates(i: int, j: int) -> bool:
         differing = {half: bits[i] ^ bits[j] for half, bits in halves.items()}
@@ -68,7 +69,7 @@ def test_a_similarity_on_the_threshold_counts():
     assert not is_similar("abcdefghi", "abcXefgYi", 0.8)
 
 
-@pytest.mark.parametrize(("words", "recall"), [(20, 0.4), (50, 0.7), (150, 0.9)])
+@pytest.mark.parametrize(("words", "recall"), [(8, 0.7), (20, 0.85), (50, 0.93), (150, 0.98)])
 def test_a_typo_usually_leaves_a_line_a_candidate(words, recall):
     random, lines = Random(words), [prose(n, words) for n in range(300)]
     are_candidates = candidate_test(lines + [edited(line, 1, random) for line in lines], Likeness())
@@ -76,6 +77,17 @@ def test_a_typo_usually_leaves_a_line_a_candidate(words, recall):
     assert not any(are_candidates(i, j) for i, j in combinations(range(300), 2))
 
 
+def test_a_fingerprint_depends_on_its_own_line_alone(monkeypatch):
+    def prints(texts: list[str]) -> list[list[int]]:
+        lines = Lines(texts, FOLDING)
+        return lines.fingerprints(lines.keys(), 6).T.tolist()
+
+    texts = ["", "ab", "--", prose(1, 900), "abcde", "", "😀" * 7, prose(2, 5), "."]
+    alone = [each for text in texts for each in prints([text])]
+    monkeypatch.setattr(line_prints, "_GRAMS_AT_HAND", 3)
+    assert prints(texts) == alone and len(alone) == 5
+
+
 @pytest.mark.parametrize("tile_lines", [3, 512])
 def test_one_line_of_each_connected_group_stays_whatever_the_tile_size(shuffling, tile_lines):
     random, likeness = Random(2), Likeness(min_similarity=0.99)
