@@ -19,8 +19,10 @@ from playledger.llm.batches import per_text, text_slices
 
 STEM_LETTERS = (3, 4, 5, 6, 7)
 
-# A cue must be this unevenly spread over the labels, by the G statistic, to be considered.
-MIN_EVIDENCE = 10.0
+# A cue must be this unevenly spread over the labels, by the G statistic: its 1% level.
+MIN_EVIDENCE = 6.63
+
+# The penalties on the sum of the weights, and on half the sum of their squares.
 SPARSITY = 0.1
 RIDGE = 0.001
 

@@ -8,6 +8,7 @@ into tokens, and only those that offer a choice are decoded.
 
 from __future__ import annotations
 
+import re
 import string
 import unicodedata
 from collections.abc import Iterator, Sequence
@@ -53,6 +54,8 @@ _INVISIBLE = "\u00ad\u00b7\u200b\u200c\u200d\u2060\ufeff"
 # In a marked text, these stand for a gap and for a space that may lie within a word.
 _GAP, _LOOSE_SPACE = ".", "_"
 _BETWEEN_TEXTS = " \n\n\n "
+_SENTENCE_END = re.compile(r"(?<=\w\w)[.?]\s(?=\w\w)|\u3002")
+_CHARS_AT_HAND = 2**18
 _REMEMBERED_TOKENS = 100_000
 _REMEMBERED_LENGTH = 64
 
@@ -70,19 +73,9 @@ class Restorer:
 
     def restore(self, texts: Sequence[str]) -> list[str]:
         """The likeliest reading of each text, as lower-case words between single spaces."""
-        plain = (unicodedata.normalize("NFKC", text).replace("\n", " ") for text in texts)
-        codes = self._mark(code_points(_BETWEEN_TEXTS.join(["", *plain, ""]).lower()))
-        doubtful = self._doubts(codes)
-        codes[doubtful & (codes == ord(" "))] = ord(_LOOSE_SPACE)
-
-        marked, spaces = text_of(codes), np.flatnonzero(codes == ord(" "))
-        tokens = np.unique(np.searchsorted(spaces, np.flatnonzero(doubtful)))
-        parts, done = [], 0
-        for start, end in zip(spaces[tokens - 1].tolist(), spaces[tokens].tolist()):
-            parts += marked[done:start], self._reading(marked[start + 1 : end])
-            done = end
-        restored = "".join([*parts, marked[done:]]).split(_BETWEEN_TEXTS.strip(" "))
-        return [text.strip() for text in restored[1:-1]]
+        if sum(map(len, texts)) <= _CHARS_AT_HAND:
+            return self._restore(texts)
+        return [" ".join(filter(None, self._stretches(text))) for text in texts]
 
     def decode(self, token: str) -> tuple[float, str]:
         """The cost and the words of the best path through a marked token's lattice."""
@@ -109,6 +102,30 @@ class Restorer:
             chars.append(char)
         return total, " ".join("".join(reversed(chars)).split())
 
+    def _stretches(self, text: str) -> Iterator[str]:
+        """The readings of a long text's stretches, which end where a sentence does."""
+        start = 0
+        while start < len(text):
+            border = _SENTENCE_END.search(text, start + _CHARS_AT_HAND)
+            end = border.end() if border else len(text)
+            yield from self._restore([text[start:end]])
+            start = end
+
+    def _restore(self, texts: Sequence[str]) -> list[str]:
+        plain = (unicodedata.normalize("NFKC", text).replace("\n", " ") for text in texts)
+        codes = self._mark(code_points(_BETWEEN_TEXTS.join(["", *plain, ""]).lower()))
+        doubtful = self._doubts(codes)
+        codes[doubtful & (codes == ord(" "))] = ord(_LOOSE_SPACE)
+
+        marked, spaces = text_of(codes), np.flatnonzero(codes == ord(" "))
+        tokens = np.unique(np.searchsorted(spaces, np.flatnonzero(doubtful)))
+        parts, done = [], 0
+        for start, end in zip(spaces[tokens - 1].tolist(), spaces[tokens].tolist()):
+            parts += marked[done:start], self._reading(marked[start + 1 : end])
+            done = end
+        restored = "".join([*parts, marked[done:]]).split(_BETWEEN_TEXTS.strip(" "))
+        return [text.strip() for text in restored[1:-1]]
+
     def _reading(self, token: str) -> str:
         """The words of a token after a space, or nothing if it has none."""
         if (reading := self._readings.get(token)) is None:

@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from playledger.llm import deobfuscation
 from playledger.llm.char_model import CONTEXTS, SYMBOLS, learn_costs
 from playledger.llm.deobfuscation import Restorer, lattice
 from playledger.llm.toxicity import ToxicityModel, score_toxicity
@@ -72,6 +73,13 @@ def test_plain_text_loses_only_case_punctuation_and_numbers(restorer):
     assert restorer.restore([f"{text} 2024 | (17)"]) == [text.lower().replace(".", "")]
 
 
+def test_a_long_text_reads_the_same_in_stretches(restorer, monkeypatch):
+    text = insulting(1, *DISGUISES)
+    whole = restorer.restore([text, "", text])
+    monkeypatch.setattr(deobfuscation, "_CHARS_AT_HAND", 20)
+    assert restorer.restore([text, "", text]) == whole
+
+
 @pytest.mark.parametrize("token", ["1d.10t", "l00_ser", "b*.b11", "$$.7"])
 def test_viterbi_finds_the_cheapest_of_all_paths(restorer, costs, token):
     def cost_of(path) -> float:
