@@ -54,7 +54,7 @@ _SETTING = re.compile(
 _ADDRESS = re.compile(
     r"://(?:(?P<identifier>[^\s:/@]+)?(?::(?P<secret>[^\s/@]+))?@)?(?P<endpoint>[\w.-]*\w(?::\d+)?)"
 )
-_SOCKET = re.compile(r"(?<![\w.])(?P<endpoint>\d{1,3}(?:\.\d{1,3}){3}:\d{2,5})\b", re.ASCII)
+_HOST = re.compile(r"(?<![\w.])(?P<endpoint>\d{1,3}(?:\.\d{1,3}){3}(?::\d+)?)(?!\.?\w)", re.ASCII)
 _TEMPORARY_ACCESS = re.compile(r"(?P<identifier>ASIA[A-Z0-9]{16,})")
 _UNNAMED = re.compile(r"(?<![\w+/.-])[\w+/-]{20,}={0,2}", re.ASCII)
 _LEAST_ENTROPY = 4.0
@@ -62,7 +62,7 @@ _LEAST_ENTROPY = 4.0
 _SCOPE_BREAK = re.compile(r"\n[\x20\t\r]*(?=\n|\[[^\n\[\]]+\]\r?$|---\r?$)", re.MULTILINE)
 
 # Every identifier, endpoint and strong candidate holds one of these, and most prose does not.
-_SIGNS = r"[:=]|A[KS]IA|[0-9a-f]{16}"
+_SIGNS = r"[:=]|A[KS]IA|[0-9a-f]{16}|\d(\.\d+){3}"
 
 
 class Span(NamedTuple):
@@ -131,7 +131,7 @@ def _strong(text: str) -> Iterator[Span]:
 
 
 def _weak(text: str) -> Iterator[Span]:
-    for pattern in (_SETTING, _ADDRESS, _SOCKET, _TEMPORARY_ACCESS):
+    for pattern in (_SETTING, _ADDRESS, _HOST, _TEMPORARY_ACCESS):
         for match in pattern.finditer(text):
             roles = (role for role, value in match.groupdict().items() if value)
             yield from (Span(*match.span(role), role, role) for role in roles)
