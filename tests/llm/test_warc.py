@@ -7,6 +7,7 @@ import hashlib
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playledger.llm.warc import read_archives, resolve_revisits, write_archives
@@ -99,6 +100,17 @@ def test_odd_pages_come_back_whole_with_repeats_as_revisits(shuffling, tmp_path)
     assert sum(counts) == len(rows) and max(counts) == 2
 
 
+def test_a_task_that_is_lost_midway_leaves_no_record_twice(spark, tmp_path):
+    def fail_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("lost")
+
+    pages = spark.range(0, 30_000, 1, 2).selectExpr("id AS page_id", "'u' AS url", "'<p>' AS html")
+    write_archives(pages.mapInArrow(fail_once, pages.schema), f"{tmp_path}/out")
+    assert rows_of(read_archives(spark, f"{tmp_path}/out"), "page_id") == rows_of(pages, "page_id")
+
+
 def test_an_empty_table_gives_no_records_and_nothing_is_overwritten(spark, tmp_path):
     write_archives(frame(spark, PAGES, []), f"{tmp_path}/out")
     assert rows_of(read_archives(spark, f"{tmp_path}/out")) == []
