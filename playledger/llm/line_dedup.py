@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.functions.columns import unused_name
+from playledger.functions.numbers import bit_at
 from playledger.llm.batches import split_lines, text_slices
 from playledger.llm.documents import edit_text, identity, whole_text
 from playledger.llm.line_links import Likeness, absorbed_lines
@@ -41,13 +42,7 @@ def dedup_lines(
     absorbed = absorbed_lines(lines, texts, likeness, tile_lines)
 
     document, numbers = (unused_name(name, docs.columns) for name in ("document", "numbers"))
-    firsts = lines.select("first.*", F.lit(True).alias("stays"))
-    firsts = firsts.union(absorbed.select("first.*", F.lit(False)))
-    listed = [F.collect_list(F.when(F.col("stays") == it, F.col("number"))) for it in (True, False)]
-    kept = firsts.groupBy(F.col("document").alias(document)).agg(
-        F.array_except(*listed).alias(numbers)
-    )
-
+    kept = _kept_lines(lines.select("first"), absorbed).toDF(document, numbers)
     joined = spread_join(docs.withColumn(document, identity()), kept, [document], "left")
     trimmed = F.arrow_udf(_keep_lines, "string").asNondeterministic()(whole_text(), F.col(numbers))
     return edit_text(joined, trimmed).drop(document, numbers)
@@ -65,6 +60,21 @@ def _distinct_lines(texts: DataFrame, blocks: int) -> DataFrame:
     )
 
 
+def _kept_lines(firsts: DataFrame, absorbed: DataFrame) -> DataFrame:
+    """For each document, the numbers of its lines that stay, as ``bits`` from each ``start``.
+
+    An absorbed occurrence is among the first ones too, so its bit is flipped twice.
+    """
+    start = F.col("first.number").bitwiseAND(-64).alias("start")
+    return (
+        firsts.union(absorbed)
+        .groupBy("first.document", start)
+        .agg(F.bit_xor(bit_at("first.number")).alias("bits"))
+        .groupBy("document")
+        .agg(F.map_from_entries(F.collect_list(F.struct("start", "bits"))))
+    )
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
     folding = folding_table()
     for batch in batches:
@@ -84,8 +94,12 @@ def _keep_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Arr
             yield pa.array(trimmed, pa.string())
 
 
-def _trim(text: str, numbers: list[int] | None) -> str | None:
+def _trim(text: str, numbers: list[tuple[int, int]] | None) -> str | None:
     """The text with only these lines and those without content, or None if that is all of it."""
-    lines, wanted = text.split("\n"), set(numbers or ())
-    kept = [line for at, line in enumerate(lines) if at in wanted or not any(map(is_content, line))]
+    lines, bits = text.split("\n"), dict(numbers or ())
+    kept = [
+        line
+        for number, line in enumerate(lines)
+        if bits.get(number & -64, 0) >> number % 64 & 1 or not any(map(is_content, line))
+    ]
     return "\n".join(kept) if len(kept) < len(lines) else None

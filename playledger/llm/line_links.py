@@ -82,7 +82,7 @@ def absorbed_lines(
 
 
 def _fetch(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The ``key`` and normalised ``line`` of all members and a few others. No text is shuffled."""
+    """The ``key`` and normalised ``line`` of all members and a few others, picked in the scan."""
     places = members.select(F.col("first.document.text_hash").bitwiseXOR(F.col("first.number")))
     pick = partial(_wanted_lines, wanted=broadcast_filter(places, members.count()))
     found = texts.select("document.text_hash", "text").mapInArrow(pick, "key bigint, line string")

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.functions.columns import or_zero
 from playledger.llm import exact_dedup, quality, secret_scan, simhash, toxicity, warc
 from playledger.llm.byte_pairs import ID_BYTES, BytePairs
 from playledger.llm.documents import whole_text
@@ -63,9 +64,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every text without the lines that came before in the corpus, exactly or nearly."""
-    length = F.length(whole_text()).cast("long")
+    length = or_zero(F.octet_length("text")).cast("long")
     docs = read_corpus_table(spark, data_dir).select("doc_id", "text", length.alias("before"))
-    removed = (F.col("before") - length).alias("removed_chars")
+    removed = (F.col("before") - length).alias("removed_bytes")
     return dedup_lines(docs).select("doc_id", "text", removed)
 
 
