@@ -26,6 +26,7 @@ from playledger.sources.workspace import stage
 POOLING = 0.1
 SHRINKAGE = 0.1
 THRESHOLD = 0.3
+MAX_BROADCAST_IDS = 1_000_000
 
 _LEAST_VARIANCE = 1e-6
 
@@ -91,7 +92,14 @@ def statistics(text: Column) -> Column:
 def fit(
     docs: DataFrame, labels: DataFrame, pooling: float = POOLING, shrinkage: float = SHRINKAGE
 ) -> Discriminant:
-    """Learn from the documents for which ``labels (doc_id, label)`` says 1, good, or 0, bad."""
+    """Learn from the documents for which ``labels (doc_id, label)`` says 1, good, or 0, bad.
+
+    Texts are never shuffled. Up to ``MAX_BROADCAST_IDS`` labels pick their documents out before
+    those are measured; with more, all are measured and only the statistics are joined.
+    """
+    ids = usable_labels(labels, like=docs).select("doc_id")
+    if ids.count() <= MAX_BROADCAST_IDS:
+        docs = docs.join(F.broadcast(ids), "doc_id", "left_semi")
     return Discriminant(_class_moments(_measured(docs), labels), pooling, shrinkage)
 
 
@@ -110,7 +118,12 @@ def score_quality(
 
 def keep_good(docs: DataFrame, model: Discriminant, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged and unshuffled, whose text scores at least ``threshold``."""
-    return docs.where(model.score(statistics(whole_text())) >= threshold)
+    measure = TextStatistics()
+
+    def score_texts(texts: pa.Array) -> np.ndarray:
+        return model.probabilities(np.array([*map(measure, texts.to_pylist())]))
+
+    return docs.where(per_text(score_texts, whole_text(), "double") >= threshold)
 
 
 def _measured(docs: DataFrame) -> DataFrame:

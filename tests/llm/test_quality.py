@@ -50,7 +50,11 @@ def test_scores_are_posteriors_under_the_shrunk_covariances():
     assert found == pytest.approx(expected, abs=1e-5)
 
 
-def test_the_distributed_fit_equals_a_local_one_and_sorts_unseen_texts(shuffling):
+@pytest.mark.parametrize("broadcast_ids", [0, 1_000])
+def test_the_distributed_fit_equals_a_local_one_and_sorts_unseen_texts(
+    shuffling, monkeypatch, broadcast_ids
+):
+    monkeypatch.setattr(quality, "MAX_BROADCAST_IDS", broadcast_ids)
     texts = [prose(n, 30 + 3 * n) if n % 4 else junk(n) for n in range(240)]
     docs = documents(shuffling, enumerate(texts))
     labels = frame(shuffling, LABELS, [(n, int(n % 4 > 0)) for n in range(160)])
