@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.ingest import fetch, monitoring, repacking, state
+from playledger.ingest import fetch, monitoring, relanding, repacking, state
 from playledger.schemas import MEDIA, VISITORS
 from playledger.sources.raw_zone import RawZone
 from playledger.sources.service import REPLAY_ACCESS, REQUEST_KEY, RecordedService
@@ -70,6 +70,15 @@ def salvage_cut_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return repacking.salvage(read_table(spark, data_dir, "raw_files"))
 
 
+def merge_relanded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the raw files with a second upload merged in, refusing damaged and shortened files."""
+    return relanding.merge(
+        read_table(spark, data_dir, "raw_files"),
+        read_table(spark, data_dir, "relanded_files"),
+        f"{work_folder(spark, 'relanded')}/raw_files",
+    )
+
+
 def read_run_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each tracked video was last ingested."""
     return state.last_runs(

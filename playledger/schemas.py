@@ -33,6 +33,7 @@ VISITOR_FIELDS = {
     "visitor_email": "string",
 }
 
+_FILES = "file_path string, landed_at timestamp, body string"
 _ORIGIN = "media_id string, snapshot_ts timestamp, landed_at timestamp"
 
 
@@ -47,7 +48,8 @@ INPUT_TABLES = {
         "media_id string, run_ts timestamp, endpoint string, page int, attempt int, "
         "status int, elapsed_ms int, body string"
     ),
-    "raw_files": "file_path string, landed_at timestamp, body string",
+    "raw_files": _FILES,
+    "relanded_files": _FILES,
     "run_state": "media_id string, body string",
     "erasure_requests": (
         "request_id bigint, visitor_key string, visitor_email string, requested_at timestamp"

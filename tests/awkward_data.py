@@ -67,6 +67,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         "staged_visitors": _with_copies(random, _staged(random, 35)),
         "staged_facts": _with_copies(random, _staged(random, 60)),
         "erasure_requests": _with_copies(random, _erasure_requests()),
+        "relanded_files": _raw_files(random),
     }
 
 

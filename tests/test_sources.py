@@ -11,7 +11,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from playledger.ingest import repacking
+from playledger.ingest import relanding, repacking
 from playledger.sources import workspace
 from playledger.sources.batches import BatchFolder, MergedTable, last_write_wins
 from playledger.sources.raw_zone import RawZone
@@ -160,6 +160,23 @@ def test_numbers_are_neither_rounded_nor_respelled(spark):
     assert decoded == [("1.1", '": 1.10, ', -19), ("1.10", "17.10", 2)]
 
 
+def test_a_second_upload_replaces_only_what_it_improves(spark, tmp_path):
+    cases = {
+        "unchanged": ("[{", "[{"),
+        "unreadable": ("[{}]", "[{}, {"),
+        "fills_gap": (None, "[]"),
+        "repairs": ("[{}, null]", "[]"),
+        "shorter": ("[{}, {}]", "[{}]"),
+        "replaces": ("[{}]", '[{"a": 1}]'),
+    }
+    paths = {name: f"visitors/{name}/20240304_000000.json" for name in cases}
+    old, new = ({paths[name]: it[n] for name, it in cases.items() if it[n]} for n in (0, 1))
+    review = relanding.merge(raw_files(spark, old), raw_files(spark, new), f"{tmp_path}/merged")
+    assert dict(rows_of(review, "action", "file_path")) == paths
+    merged = dict(rows_of(spark.read.parquet(f"{tmp_path}/merged"), "file_path", "body"))
+    assert merged == old | {paths[name]: cases[name][1] for name in relanding.TAKEN}
+
+
 def test_a_half_written_batch_is_invisible_and_is_replaced(spark, tmp_path):
     table = BatchFolder(spark, str(tmp_path), "id bigint")
     table.write(spark.range(1), 1)
