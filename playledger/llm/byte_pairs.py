@@ -57,6 +57,8 @@ class BytePairs:
     The rank file is read where the application starts and travels with the tasks, so executors need
     no copy. There are no special tokens: their spellings are ordinary text. Null is taken as empty.
     Long texts are encoded in chunks of about ``chunk_chars``, with the same ids as in one piece.
+    Every row gets its result from its own text, so ids, repeats and other columns play no part, and
+    an empty table gives no rows.
     """
 
     def __init__(self, rank_file: str | None = None, chunk_chars: int = CHUNK_CHARS) -> None:

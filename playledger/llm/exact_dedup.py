@@ -25,10 +25,10 @@ from playledger.sources.workspace import work_folder
 def mark_copies(docs: DataFrame, rows_per_filter: int = CAPACITY) -> DataFrame:
     """Say for every row which row of its equal texts stays: the one with the largest ``doc_id``.
 
-    Texts are equal if they are identical after lower-casing A-Z; null is empty. Returns ``doc_id``,
-    ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of the lower-cased text, and ignores
-    other columns. A null id ranks lowest. Repeated rows each count, and exactly one row of a group
-    is kept. An empty table gives no rows.
+    Whole texts, however long, are equal if identical after lower-casing A-Z; null is empty. Returns
+    ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of the lower-cased text,
+    and ignores other columns. A null id ranks lowest. Repeated rows each count, and exactly one row
+    of a group is kept. An empty table gives no rows.
     """
     verdicts = _judge(docs, F.struct("doc_id"), rows_per_filter)
     digest = F.lower(F.hex("digest")).alias("text_sha256")

@@ -36,6 +36,7 @@ def dedup_lines(
 
     Every row is returned with all its columns, even if no line is left, and ``n_chars`` follows the
     text. A null text stays null. Rows that agree in id and text are one document, and end up alike.
+    Lines are compared whole, however long, and an empty table gives no rows.
     """
     texts = docs.select(identity().alias("document"), whole_text().alias("text"))
     lines = stage(_distinct_lines(texts, likeness.blocks), "lines")

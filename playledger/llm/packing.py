@@ -60,6 +60,7 @@ def pack_lengths(
     ``sequence_id``, ``offset`` and ``capacity`` where it lies. A row with no tokens, or a null
     count, gives an empty piece with no place. Null ids and repeated rows are each packed, and other
     columns are ignored. Ties go by id, so the result does not depend on how rows are partitioned.
+    An empty table gives no rows.
     """
     costs = training_costs() if costs is None else dict(costs)
     if not costs or min(costs) < 1:

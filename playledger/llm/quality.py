@@ -108,8 +108,9 @@ def score_quality(
 ) -> DataFrame:
     """Like :func:`fit`, but return ``doc_id`` and ``score`` of every row, reading texts only once.
 
-    A score depends on the text alone, and null is scored as empty. Null ids and labels teach
-    nothing, repeated rows each count and are each scored, and other columns are ignored.
+    A score depends on the whole text alone, however long, and null is scored as empty. Null ids
+    and labels teach nothing, repeated rows each count and are each scored, and other columns are
+    ignored. An empty table gives no rows.
     """
     measured = stage(_measured(docs), "statistics")
     model = Discriminant(_class_moments(measured, labels), pooling, shrinkage)

@@ -70,6 +70,7 @@ def apply_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
     Words are split at ASCII white space. A null text is empty and has too few words; a value on a
     limit passes. Null ids and repeated rows are judged like others, and other columns are ignored.
+    A text longer than the last band is held to that band, and an empty table gives no rows.
     """
     judged = docs.select("doc_id", verdict(whole_text(), rules).alias("verdict"))
     return judged.select("doc_id", "verdict.*")

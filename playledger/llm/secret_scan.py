@@ -95,7 +95,7 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     """``doc_id`` and the ``spans`` of every row's whole text; none for a null or empty one.
 
     Spans of different kinds may overlap. Null ids and repeated rows are scanned like others, and
-    other columns are ignored.
+    other columns are ignored. No text is too long, and an empty table gives no rows.
     """
     return docs.select("doc_id", spans(whole_text(), reach).alias("spans"))
 

@@ -55,7 +55,8 @@ def group_near_copies(
 
     Returns ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id of the group, for
     every row, repeated ones too; other columns are ignored. Null and empty texts have fingerprint
-    zero and link like any other. A null id names a group only if it has no other.
+    zero and link like any other. A null id names a group only if it has no other. Every shingle of
+    a text counts, however long it is, and an empty table gives no rows.
     """
     return _with_leaders(docs, shingle_words, radius, bucket_limit).select(
         "document.doc_id",

@@ -79,6 +79,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id`` and ``score`` of every row, with no shuffle.
 
     A score depends on the text alone, and a null or empty text gets that of a text without cues.
-    Null ids and repeated rows are scored like others, and other columns are ignored.
+    Null ids and repeated rows are scored like others, and other columns are ignored. Cues count
+    anywhere in a text, though less in a longer one. An empty table gives no rows.
     """
     return docs.select("doc_id", model.score(whole_text()).alias("score"))

@@ -50,7 +50,8 @@ def write_archives(
 
     Of equal payloads of at least ``revisit_bytes``, that with the largest id is a response and the
     others revisit it; repeats of that row are responses too. A null id ranks lowest, a null html is
-    empty, a null url is ``about:blank``, and other columns are ignored.
+    empty, a null url is ``about:blank``, and other columns are ignored. A page is one record
+    however long it is, and an empty table gives a folder without records.
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     content = F.when(F.length("payload") >= revisit_bytes, F.unhex(F.sha2("payload", 256)))
