@@ -67,6 +67,11 @@ def concurrently(
         return [job.result() for job in started]
 
 
+def together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run a few independent steps :func:`concurrently`, and return their results."""
+    return concurrently(spark, lambda step: step(), steps)
+
+
 def require(**settings: object) -> None:
     """Refuse to start a job when a setting is absent or empty. Only names are reported."""
     missing = [

@@ -38,16 +38,20 @@ class FileTree:
         with session_defaults(spark, {_LISTING_TASKS: str(self._width)}):
             self._scan = spark.read.load(paths, "binaryFile", **options)
 
-    def files(self) -> DataFrame:
-        """``file_path``, ``landed_at`` and ``body``, which has the file's bytes, UTF-8 or not.
+    def filled_files(self) -> DataFrame:
+        """``file_path``, ``landed_at`` and ``body`` of the files that are not empty.
 
-        No file is opened unless its body is asked for. An empty file has no ``landed_at``.
+        A body has the file's bytes, UTF-8 or not. No file is opened unless its body is asked for.
         """
-        filled = self._scan.coalesce(self._width).select(
+        return self._scan.coalesce(self._width).select(
             self._name(F.col("path")),
             F.col("modificationTime").alias("landed_at"),
             F.col("content").cast("string").alias("body"),
         )
+
+    def files(self) -> DataFrame:
+        """Those and the empty files, which have no ``landed_at``."""
+        filled = self.filled_files()
         path = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
         empty = self._indexed().select(self._name(path)).join(filled, "file_path", "left_anti")
         return filled.unionByName(empty.withColumn("body", F.lit("")), allowMissingColumns=True)
@@ -67,7 +71,8 @@ class FileTree:
         name = F.substr(F.replace(path, F.lit(":///"), F.lit(":/")), F.lit(len(self._root) + 2))
         top, digits, last = (F.regexp_extract(name, _SPELLED, group) for group in (1, 2, 3))
         spelled = F.concat(top, F.unhex(F.replace(digits, F.lit("/"))).cast("string"), last)
-        return F.when(name.rlike(_SPELLED), spelled).otherwise(name).alias("file_path")
+        is_spelled = path.contains("/%/") & name.rlike(_SPELLED)
+        return F.when(is_spelled, spelled).otherwise(name).alias("file_path")
 
 
 def write_files(files: DataFrame, root: str) -> int:

@@ -10,6 +10,7 @@ from playledger.functions.numbers import bit_at
 from playledger.functions.times import utc_day
 from playledger.operators.selection import union_all
 from playledger.operators.skew import spread_join
+from playledger.session import together
 from playledger.sources import folders
 from playledger.sources.batches import BatchFolder
 from playledger.sources.tables import no_rows
@@ -57,8 +58,12 @@ class MarkedFact:
             .agg(F.bit_or(bit_at("record_id")).alias("ids")),
             "met",
         )
-        self._facts.write(met.where(F.col("row").isNotNull()).select("row.*"), number)
-        news = self._seen.write(_unseen(met, self._seen.read(self._marks.numbers())), number)
+        unseen = _unseen(met, self._seen.read(self._marks.numbers()))
+        news, _ = together(
+            visible.sparkSession,
+            lambda: self._seen.write(unseen, number),
+            lambda: self._facts.write(met.where("row IS NOT NULL").select("row.*"), number),
+        )
         self._marks.write(_advance(marks, news), number)
 
     def read(self) -> DataFrame:

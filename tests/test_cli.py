@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
 from playledger import cli
 from playledger.registry import all_queries
 from playledger.schemas import INPUT_TABLES
+from playledger.warehouse.database import Database
 from tests.support import answer, arrow_table, page_of
 
 
@@ -17,7 +20,7 @@ def run(spark, monkeypatch):
     return lambda line: cli.main(line.split())
 
 
-def test_the_jobs_chain_through_their_folders(run, tmp_path, capsys):
+def test_the_jobs_chain_through_their_folders(spark, run, tmp_path, capsys):
     answers = [answer("m", "media", "{}"), answer("m", "visitors", page_of(7))]
     pq.write_table(arrow_table(answers, INPUT_TABLES["api_responses"]), tmp_path / "answers")
     raw = f"--raw {tmp_path}/raw --media-id m --media-id unknown"
@@ -28,11 +31,22 @@ def test_the_jobs_chain_through_their_folders(run, tmp_path, capsys):
     assert run(f"load --star {tmp_path}/star --schema from_cli --location {tmp_path}/tables") == 0
     assert "|fact_engagement|7 " in capsys.readouterr().out
 
+    database = f"--url {Database.from_session(spark).url} --schema from_cli"
+    assert run(f"publish --star {tmp_path}/tables {database} --declare {tmp_path}/rejects") == 0
+    assert "|fact_engagement|0    |7 " in capsys.readouterr().out
+
     assert run(f"decode {raw} --data {tmp_path}/data") == 0
     assert run(f"query top_visitors --data {tmp_path}/data --output {tmp_path}/top") == 0
     assert pq.read_table(tmp_path / "top")["play_count"].to_pylist() == [6, 5, 4, 3, 2]
 
 
+def test_leads_are_exported_from_an_erased_copy(run, awkward_dir, tmp_path):
+    assert run(f"erase --data {awkward_dir} --output {tmp_path}/clean") == 0
+    assert run(f"leads --data {tmp_path}/clean --output {tmp_path}/leads") == 0
+    exported = "".join(path.read_text() for path in tmp_path.glob("leads/*.csv"))
+    assert "@example.org" in exported and not re.search("p[13]@", exported)
+
+
 def test_the_live_service_is_not_called_without_a_token(run, tmp_path, monkeypatch, capsys):
     monkeypatch.delenv(cli.TOKEN_VARIABLE, raising=False)
     with pytest.raises(SystemExit, match="2"):
