@@ -55,7 +55,10 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
         starts = np.repeat(np.cumsum(counts) - counts, pieces) + 255 * ranges(pieces)
         lanes = ((hashes >> np.uint64(bit)) & _LOWEST_BIT_OF_EACH_BYTE for bit in range(8))
         tallies = np.stack([np.add.reduceat(each, starts).view(np.uint8) for each in lanes], axis=1)
-        totals = np.cumsum(tallies.reshape(-1, 64), axis=0, dtype=np.uint32)
-        totals = np.diff(totals[np.cumsum(pieces[filled]) - 1], axis=0, prepend=np.uint32(0))
+        tallies, pieces = tallies.reshape(-1, 64), pieces[filled]
+        totals = tallies[np.cumsum(pieces) - pieces].astype(np.uint32)
+        if (is_long := pieces > 1).any():
+            long_runs, sizes = tallies[np.repeat(is_long, pieces)], pieces[is_long]
+            totals[is_long] = np.add.reduceat(long_runs, np.cumsum(sizes) - sizes, dtype=np.uint32)
         winners[filled] = totals > (counts[filled, None] // 2).astype(np.uint32)
     return np.packbits(winners, bitorder="little").view(np.uint64)

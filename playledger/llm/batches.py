@@ -16,7 +16,7 @@ from playledger.llm.arrays import portions, ranges
 from playledger.sources.tasks import ship_with_tasks
 
 # The arrays that are made from this much text, at eight bytes a character, stay in a core's cache.
-SLICE_BYTES = 2**17
+SLICE_BYTES = 2**16
 
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:

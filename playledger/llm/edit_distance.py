@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from itertools import compress, count
-from operator import ne
+
+_ANCHOR_LENGTH = 8
 
 
 def is_similar(left: str, right: str, min_similarity: float) -> bool:
-    """Whether one less the Levenshtein distance over the longer length is ``min_similarity``."""
+    """Whether one less the Levenshtein distance over the longer length reaches the minimum."""
     limit = int((1 - min_similarity) * max(len(left), len(right)) + 1e-9)
     return within_distance(left, right, limit)
 
@@ -16,20 +16,49 @@ def is_similar(left: str, right: str, min_similarity: float) -> bool:
 def within_distance(left: str, right: str, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and substitutions turn one into the other.
 
-    Narrow bands are tried first, so the work for near copies follows their true distance.
+    Most near copies are accepted by a quick alignment. For the others narrow bands are tried first,
+    so that the work follows their true distance.
     """
     if abs(len(left) - len(right)) > limit:
         return False
-    short, long = sorted((left, right), key=len)
-    for _ in ("prefix", "suffix"):
-        shared = next(compress(count(), map(ne, short, long)), len(short))
-        short, long = short[shared:][::-1], long[shared:][::-1]
+    short, long = _differing_middles(left, right)
+    if _aligns_quickly(short, long, limit):
+        return True
     band = len(long) - len(short) + 256
     while band < limit:
         if _within_band(short, long, band):
             return True
         band *= 8
-    return len(long) <= limit or _within_band(short, long, limit)
+    return _within_band(short, long, limit)
+
+
+def _differing_middles(left: str, right: str) -> tuple[str, str]:
+    """Both texts without their common prefix and suffix, the shorter first."""
+    short, long = (left, right) if len(left) <= len(right) else (right, left)
+    for _ in ("prefix", "suffix"):
+        shared, step = 0, 1 << len(short).bit_length()
+        while step := step >> 1:
+            end = shared + step
+            if end <= len(short) and short[shared:end] == long[shared:end]:
+                shared = end
+        short, long = short[shared:][::-1], long[shared:][::-1]
+    return short, long
+
+
+def _aligns_quickly(short: str, long: str, limit: int) -> bool:
+    """Whether ``limit`` edits suffice to rewrite all that lies between some common stretches."""
+    pending = [(short, long)]
+    while pending and limit >= 0:
+        short, long = pending.pop()
+        middle = len(short) // 2
+        anchor = short[middle : middle + _ANCHOR_LENGTH]
+        at = long.find(anchor, max(middle - limit, 0)) if len(anchor) == _ANCHOR_LENGTH else -1
+        if at < 0:
+            limit -= len(long)
+        else:
+            pending.append(_differing_middles(short[:middle], long[:at]))
+            pending.append(_differing_middles(short[middle:], long[at:]))
+    return limit >= 0
 
 
 def _within_band(short: str, long: str, limit: int) -> bool:

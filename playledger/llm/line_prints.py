@@ -49,7 +49,7 @@ class Lines:
     """
 
     def __init__(self, lines: Sequence[str], folding: np.ndarray) -> None:
-        folded = folding[code_points("\n".join([*lines, ""]))]
+        folded = folding.take(code_points("\n".join([*lines, ""])))
         self._codes = folded[folded != 0]
         ends = np.flatnonzero(self._codes == _NEWLINE)
         starts = np.append(0, ends[:-1] + 1)

@@ -55,6 +55,16 @@ def test_the_banded_distance_agrees_with_the_full_table(left, right, limit):
     assert within_distance(left, right, limit) == (levenshtein(left, right) <= limit)
 
 
+def test_the_distance_of_near_copies_is_exact_even_where_they_repeat_themselves():
+    random = Random(5)
+    for case in range(600):
+        line = "".join(random.choices("ab" if case % 2 else "abcdefgh", k=random.randint(20, 90)))
+        other = edited(line * 2, case % 9, random)
+        distance = levenshtein(line * 2, other)
+        assert within_distance(line * 2, other, distance)
+        assert not within_distance(line * 2, other, distance - 1)
+
+
 @pytest.mark.parametrize("edits", [1, 40, 700])
 def test_the_distance_of_long_lines_is_exact(edits):
     line = prose(edits, 500)
