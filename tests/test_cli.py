@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import re
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -11,7 +9,8 @@ from playledger import cli
 from playledger.registry import all_queries
 from playledger.schemas import INPUT_TABLES
 from playledger.warehouse.database import Database
-from tests.support import answer, arrow_table, page_of
+from tests import awkward_data
+from tests.support import answer, arrow_table, page_of, record
 
 
 @pytest.fixture
@@ -40,11 +39,14 @@ def test_the_jobs_chain_through_their_folders(spark, run, tmp_path, capsys):
     assert pq.read_table(tmp_path / "top")["play_count"].to_pylist() == [6, 5, 4, 3, 2]
 
 
-def test_leads_are_exported_from_an_erased_copy(run, awkward_dir, tmp_path):
-    assert run(f"erase --data {awkward_dir} --output {tmp_path}/clean") == 0
+def test_leads_are_exported_from_an_erased_copy(run, tmp_path):
+    # Both visitors and their emails are made up for the test.
+    records = [record(0, key, visitor_email=f"{key}@example.org") for key in ("stays", "goes")]
+    awkward_data.write({"visitor_records": records, "erasure_requests": [(1, "goes")]}, tmp_path)
+    assert run(f"erase --data {tmp_path} --output {tmp_path}/clean") == 0
     assert run(f"leads --data {tmp_path}/clean --output {tmp_path}/leads") == 0
     exported = "".join(path.read_text() for path in tmp_path.glob("leads/*.csv"))
-    assert "@example.org" in exported and not re.search("p[13]@", exported)
+    assert "stays@example.org" in exported and "goes" not in exported
 
 
 def test_the_live_service_is_not_called_without_a_token(run, tmp_path, monkeypatch, capsys):
