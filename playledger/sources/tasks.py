@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Iterable, Iterator
 from importlib import import_module
+from itertools import chain
 from typing import Any, NoReturn
 
 import pyarrow as pa
@@ -27,12 +28,18 @@ def ship_with_tasks() -> None:
 
 def flat_map(rows: DataFrame, work: Callable[[Record], Iterable[Record]], schema: str) -> DataFrame:
     """Replace each row by the rows that ``work`` yields for it, moving both as Arrow batches."""
+    return map_stream(rows, lambda stream: chain.from_iterable(map(work, stream)), schema)
+
+
+def map_stream(
+    rows: DataFrame, work: Callable[[Iterator[Record]], Iterable[Record]], schema: str
+) -> DataFrame:
+    """Like :func:`flat_map`, but ``work`` is given all rows of a task, in order, as they arrive."""
     ship_with_tasks()
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        results = (result for batch in batches for row in batch.to_pylist() for result in work(row))
-        for chunk in _chunks(results):
+        for chunk in _chunks(work(row for batch in batches for row in batch.to_pylist())):
             yield pa.RecordBatch.from_pylist(chunk, schema=arrow_schema)
 
     return rows.mapInArrow(run, schema)
