@@ -10,9 +10,11 @@ import hashlib
 import re
 import string
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 from playledger.llm import warc_format
 from playledger.operators.skew import spread_join
 from playledger.sources import folders
-from playledger.sources.tasks import Record, flat_map
+from playledger.sources.tasks import Record, flat_map, map_stream
 from playledger.sources.workspace import stage
 
 REVISIT_BYTES = 1_000
@@ -38,6 +40,18 @@ _RECORD = """
     payload_digest string, problem string
 """
 
+# With these, Spark's text reader streams an archive as it is stored, in one task, cut wherever a
+# member may start. Hadoop's pass-through codec takes the place of the gzip that the suffix implies.
+_STORED_PIECES = {
+    "pathGlobFilter": f"*{SUFFIX}",
+    "io.compression.codecs": "org.apache.hadoop.io.compress.PassthroughCodec",
+    "io.compress.passthrough.extension": SUFFIX,
+    # The same setting, as the Hadoop client that comes with Spark spells it.
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension": SUFFIX,
+    "lineSep": warc_format.MEMBER_START.decode("ISO-8859-1"),
+    "encoding": "ISO-8859-1",
+}
+
 
 def write_archives(
     pages: DataFrame,
@@ -78,13 +92,15 @@ def write_archives(
 def read_archives(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """One row for each record of the archives at ``path``, with its digests verified.
 
-    An archive is read by one task, which holds it compressed and one record at a time inflated.
+    An archive of any size streams through one task, which inflates one record at a time.
     Damage fails the job; without ``strict`` it gives a row that names the ``problem``, and the
     records around it are still read. ``payload_digest`` is in hexadecimal, and a revisit's
     ``payload`` is null until :func:`resolve_revisits` fills it.
     """
-    archives = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}").load(path)
-    return flat_map(archives.select("path", "content"), partial(_records, strict=strict), _RECORD)
+    pieces = spark.read.load(path, "text", **_STORED_PIECES).select(
+        "_metadata.file_path", "_metadata.file_size", F.col("value").cast("binary")
+    )
+    return map_stream(pieces, partial(_records_of_all, strict=strict), _RECORD)
 
 
 def resolve_revisits(records: DataFrame, column: str = "payload") -> DataFrame:
@@ -132,13 +148,26 @@ def _open_member(page: Record, date: str) -> Iterator[Record]:
     yield {"member": (member + warc_format.gzip_member(b"") if member[-1] else member)[:-1]}
 
 
-def _records(archive: Record, strict: bool) -> Iterator[Record]:
-    for offset, fields, http_head, payload, problem in warc_format.read_records(archive["content"]):
+def _records_of_all(pieces: Iterator[Record], strict: bool) -> Iterator[Record]:
+    for (archive, size), of_archive in groupby(pieces, itemgetter("file_path", "file_size")):
+        yield from _records(archive, _rejoined(of_archive, size), strict)
+
+
+def _rejoined(pieces: Iterable[Record], size: int) -> Iterator[bytes]:
+    """Give each piece its separator back. The file's ``size`` tells whether the last had one."""
+    for piece in pieces:
+        content = (piece["value"] + warc_format.MEMBER_START)[:size]
+        size -= len(content)
+        yield content
+
+
+def _records(archive: str, content: Iterable[bytes], strict: bool) -> Iterator[Record]:
+    for offset, fields, http_head, payload, problem in warc_format.read_records(content):
         if problem and strict:
-            raise warc_format.DamagedRecord(f"{archive['path']}, byte {offset}: {problem}")
+            raise warc_format.DamagedRecord(f"{archive}, byte {offset}: {problem}")
         digest, page_id = fields.get("warc-payload-digest"), fields.get("warc-page-id", "")
         yield {
-            "archive": archive["path"],
+            "archive": archive,
             "offset": offset,
             "record_id": fields.get("warc-record-id"),
             "record_type": fields.get("warc-type"),

@@ -7,14 +7,14 @@ import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 MAX_HEADER_BYTES = 2**20
 MAX_BLOCK_BYTES = 2**29
+MEMBER_START = b"\x1f\x8b\x08"
 
 _GZIP = 16 + zlib.MAX_WBITS
-_GZIP_START = re.compile(rb"\x1f\x8b\x08")
 _FEED_BYTES = 2**13
 _BLANK_LINE = b"\r\n\r\n"
 _HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
@@ -64,36 +64,63 @@ def parse_digest(labelled: str) -> tuple[str, bytes]:
         raise DamagedRecord("unreadable digest") from None
 
 
-def read_records(archive: memoryview | bytes) -> Iterator[Record]:
-    """The records of an archive in order, with only one of them decompressed at a time.
+def read_records(archive: bytes | Iterable[bytes]) -> Iterator[Record]:
+    """The records of an archive in order. It is given whole, or in pieces that may end anywhere.
 
-    A damaged stretch gives one record with a ``problem``, and reading goes on at the next member.
+    Only one member is held at a time. A damaged stretch gives one record with a ``problem``, and
+    reading goes on at the next member.
     """
-    archive, offset, in_damage = memoryview(archive), 0, False
-    while offset < len(archive):
-        member = _Member(archive, offset)
+    window, in_damage = _Window([archive] if isinstance(archive, bytes) else archive), False
+    while window.peek(0, 1):
+        member = _Member(window)
         try:
             stream = io.BufferedReader(member)
             if stream.peek(1):
-                yield _read_record(stream, offset)
-            offset, in_damage = member.end, False
+                yield _read_record(stream, window.offset)
+            window.skip(member.size)
+            in_damage = False
         except (DamagedRecord, zlib.error) as error:
             if not in_damage or member.has_output:
-                yield Record(offset, {}, problem=str(error))
-            following = _GZIP_START.search(archive, offset + 1)
-            offset, in_damage = following.start() if following else len(archive), True
+                yield Record(window.offset, {}, problem=str(error))
+            window.skip_to_next_member()
+            in_damage = True
+
+
+class _Window:
+    """The bytes of an archive from ``offset`` on, fetched no further than they are looked at."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces, self._held = iter(pieces), bytearray()
+        self.offset = 0
+
+    def peek(self, start: int, size: int) -> bytearray:
+        while len(self._held) < start + size and (piece := next(self._pieces, None)) is not None:
+            self._held += piece
+        return self._held[start : start + size]
+
+    def skip(self, size: int) -> None:
+        del self._held[:size]
+        self.offset += size
+
+    def skip_to_next_member(self) -> None:
+        self.skip(1)
+        while ahead := self.peek(0, _FEED_BYTES + len(MEMBER_START)):
+            if MEMBER_START in ahead:
+                self.skip(ahead.index(MEMBER_START))
+                return
+            self.skip(min(len(ahead), _FEED_BYTES))
 
 
 class _Member(io.RawIOBase):
-    """The content of one gzip member, inflated no further than it is read."""
+    """The content of the gzip member at a window's start, inflated no further than it is read."""
 
-    def __init__(self, archive: memoryview, offset: int) -> None:
-        self._archive, self._fed, self._inflater = archive, offset, zlib.decompressobj(_GZIP)
+    def __init__(self, window: _Window) -> None:
+        self._window, self._fed, self._inflater = window, 0, zlib.decompressobj(_GZIP)
         self.has_output = False
 
     @property
-    def end(self) -> int:
-        """Where the next member starts, once this one has been read."""
+    def size(self) -> int:
+        """The member's compressed size, once it has been read."""
         return self._fed - len(self._inflater.unused_data)
 
     def readable(self) -> bool:
@@ -104,7 +131,7 @@ class _Member(io.RawIOBase):
         while not content and not self._inflater.eof:
             feed = self._inflater.unconsumed_tail
             if not feed:
-                feed = self._archive[self._fed : self._fed + _FEED_BYTES]
+                feed = self._window.peek(self._fed, _FEED_BYTES)
                 self._fed += len(feed)
             content = self._inflater.decompress(feed, len(buffer))
             if not (feed or content or self._inflater.eof):

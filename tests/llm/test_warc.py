@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import gzip
 import hashlib
+import tracemalloc
+from itertools import accumulate, repeat
 from random import Random
 
 import pytest
@@ -11,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from playledger.llm.warc import read_archives, resolve_revisits, write_archives
-from playledger.llm.warc_format import format_record, gzip_member, label, read_records
+from playledger.llm.warc_format import MEMBER_START, format_record, gzip_member, label, read_records
 from tests.llm.corpus import CLASHING
 from tests.support import frame, rows_of
 
@@ -71,6 +73,49 @@ def test_an_archive_cut_anywhere_is_noticed():
         assert cut.problem and not whole.problem
 
 
+@pytest.mark.parametrize("size", [1, 2, 7, 8_191])
+def test_it_does_not_matter_where_the_pieces_of_an_archive_end(size):
+    member = gzip_member(record(b"a"))
+    archive = b"".join(member + bytes(gap) for gap in (0, *range(8_190, 8_198))) + member[:-1]
+    records = list(read_records(archive[at : at + size] for at in range(0, len(archive), size)))
+    assert records == list(read_records(archive))
+    assert [each.payload for each in records].count(b"a") == 9
+
+
+def test_memory_does_not_grow_with_the_archive():
+    member = gzip_member(record(Random(2).randbytes(100_000)))
+    tracemalloc.start()
+    sound = sum(not each.problem for each in read_records(repeat(member, 500)))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sound == 500 and peak < 20 * len(member)
+
+
+@pytest.mark.parametrize("split_bytes", [100, 2**27])
+def test_archives_are_streamed_whole_even_where_a_payload_looks_like_a_member(
+    shuffling, tmp_path, split_bytes
+):
+    shuffling.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    shuffling.conf.set("spark.sql.files.minPartitionNum", 1)
+    shuffling.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    payloads = [b"\x1f" + MEMBER_START * 3, gzip_member(record(b"inner")), b"\x1f\x8b\n" * 10**5]
+    members = [gzip.compress(record(payload), compresslevel=0) for payload in payloads]
+    for name in ("a", "b %c"):
+        (tmp_path / f"{name}.warc.gz").write_bytes(b"".join(members))
+    (tmp_path / "empty.warc.gz").touch()
+    expected = list(zip(accumulate(map(len, members), initial=0), payloads))
+    found = rows_of(read_archives(shuffling, str(tmp_path)), "offset", "payload")
+    assert sorted(found) == sorted(expected * 2)
+
+
+def test_an_archive_that_ends_with_the_first_bytes_of_a_member_is_damaged(spark, tmp_path):
+    for size in (1, 2, 3):
+        (tmp_path / f"{size}.warc.gz").write_bytes(gzip_member(record(b"a")) + MEMBER_START[:size])
+    records = read_archives(spark, str(tmp_path), strict=False)
+    found = rows_of(records.select("payload", F.col("problem").isNotNull()))
+    assert found == [(None, True)] * 3 + [(b"a", False)] * 3
+
+
 def test_damage_fails_a_strict_read_and_is_a_row_otherwise(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes((gzip_member(record(b"a")) * 2)[:-3])
     with pytest.raises(Exception, match="cut.warc.gz, byte"):
