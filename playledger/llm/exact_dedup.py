@@ -1,9 +1,9 @@
 """Exact deduplication in which only possibly repeated rows are shuffled.
 
-Texts are hashed once. A first pass over the hashes fills a Bloom filter with those that occur
-twice, and a second asks it about every row. A row that it rules out is unique and passes straight
-through; the others are grouped by their full SHA-256, so a false alarm never changes the result.
-Hashes are taken in shards of ``rows_per_filter``, which keeps the filter both bounded and sharp.
+A first pass over the hashes of all texts fills a Bloom filter with those that occur twice, and a
+second asks it about every row. A row that it rules out is unique and passes straight through; the
+others are grouped by their full SHA-256, so a false alarm never changes the result. Hashes are
+taken in shards of ``rows_per_filter``, which keeps the filter both bounded and sharp.
 """
 
 from __future__ import annotations
@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 from playledger.llm.batches import per_text, unsigned
 from playledger.llm.bloom import CAPACITY, broadcast_filter, might_hold
 from playledger.llm.documents import whole_text
+from playledger.operators.selection import top_k
 from playledger.operators.skew import spread_join
-from playledger.sources.workspace import work_folder
+from playledger.sources.workspace import stage, work_folder
+
+# A task writes a file for every shard, so hashes are dealt to shards by few, large tasks.
+_ROWS_PER_DEALER = 20_000_000
 
 
 def mark_copies(docs: DataFrame, rows_per_filter: int = CAPACITY) -> DataFrame:
@@ -30,52 +34,66 @@ def mark_copies(docs: DataFrame, rows_per_filter: int = CAPACITY) -> DataFrame:
     and ignores other columns. A null id ranks lowest. Repeated rows each count, and exactly one row
     of a group is kept. An empty table gives no rows.
     """
-    verdicts = _judge(docs, F.struct("doc_id"), rows_per_filter)
-    digest = F.lower(F.hex("digest")).alias("text_sha256")
-    return verdicts.select("row.doc_id", "keep_id", "group_size", "kept", digest)
-
-
-def drop_copies(docs: DataFrame, rows_per_filter: int = CAPACITY) -> DataFrame:
-    """The rows that :func:`mark_copies` keeps, with all their columns."""
-    return _judge(docs, F.struct("*"), rows_per_filter).where("kept").select("row.*")
-
-
-def _judge(docs: DataFrame, row: Column, rows_per_filter: int) -> DataFrame:
-    screened = _screen(docs, row, rows_per_filter)
+    screened = _screen(docs, rows_per_filter)
     unique = screened.where(~F.col("suspect")).withColumns(
-        {"keep_id": F.col("row.doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
+        {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     )
     suspects = screened.where("suspect")
     groups = suspects.groupBy("digest").agg(
-        F.max(F.struct("row.doc_id", "number")).alias("keeper"), F.count("*").alias("group_size")
+        F.max(F.struct("doc_id", "number")).alias("keeper"), F.count("*").alias("group_size")
     )
     grouped = spread_join(suspects, groups, ["digest"], "left").withColumns(
         {"keep_id": F.col("keeper.doc_id"), "kept": F.col("number") == F.col("keeper.number")}
     )
-    return unique.unionByName(grouped.drop("keeper"))
+    digest = F.lower(F.hex("digest")).alias("text_sha256")
+    verdicts = unique.unionByName(grouped.drop("keeper"))
+    return verdicts.select("doc_id", "keep_id", "group_size", "kept", digest)
 
 
-def _screen(docs: DataFrame, row: Column, rows_per_filter: int) -> DataFrame:
-    """Store each ``row`` with a number, its digest, and whether that may occur again."""
-    spark = docs.sparkSession
-    folder, count = work_folder(spark, "copies"), docs.count()
+def drop_copies(docs: DataFrame, rows_per_filter: int = CAPACITY) -> DataFrame:
+    """The rows that :func:`mark_copies` keeps, with all their columns.
+
+    No text is stored. The suspect hashes of all shards fill one more filter, which parts the rows
+    as they are read, and a task sends at most one row of each suspect text into the shuffle. Beyond
+    ``CAPACITY`` different suspect texts, ever more unique rows are shuffled with them.
+    """
+    suspects = _screen(docs, rows_per_filter).where("suspect")
+    keys = stage(suspects.select(_key().alias("key")).distinct(), "suspects")
+    is_suspect = _probe(broadcast_filter(keys, keys.count()), _key())
+    rows = docs.select(F.struct("*").alias("row"), _digest())
+    keepers = top_k(rows.where(is_suspect), ["digest"], [F.desc_nulls_last("row.doc_id")], 1)
+    return rows.where(~is_suspect).select("row").union(keepers.select("row")).select("row.*")
+
+
+def _screen(docs: DataFrame, rows_per_filter: int) -> DataFrame:
+    """Store each row's id with a number, its digest, and whether that may occur again."""
+    number = F.monotonically_increasing_id().alias("number")
+    hashed = stage(docs.select("doc_id", number, _digest()), "hashed")
+    folder, count = f"{work_folder(docs.sparkSession, 'copies')}/screened", hashed.count()
     shards = count // rows_per_filter + 1
-    hashed = docs.select(
-        row.alias("row"),
-        F.monotonically_increasing_id().alias("number"),
-        per_text(_digests, whole_text(), "binary").alias("digest"),
-    ).withColumn("shard", F.pmod(F.hash("digest"), shards))
-    hashed.write.partitionBy("shard").parquet(f"{folder}/hashed")
-    hashed = spark.read.schema(hashed.schema).parquet(f"{folder}/hashed")
-
-    key = F.xxhash64("digest")
-    for shard in range(shards):
-        rows = hashed.where(F.col("shard") == shard).drop("shard")
-        repeated = broadcast_filter(rows.select(key), count // shards, repeated_only=True)
-        screened = rows.withColumn("suspect", _probe(repeated, key))
-        screened.write.mode("append").parquet(f"{folder}/screened")
-        repeated.unpersist()
-    return spark.read.schema(screened.schema).parquet(f"{folder}/screened")
+    for rows in _deal(hashed, count, shards) if shards > 1 else [hashed]:
+        repeated = broadcast_filter(rows.select(_key()), count // shards, repeated_only=True)
+        screened = rows.withColumn("suspect", _probe(repeated, _key()))
+        screened.write.mode("append").parquet(folder)
+        repeated.destroy()
+    return docs.sparkSession.read.schema(screened.schema).parquet(folder)
+
+
+def _deal(hashed: DataFrame, count: int, shards: int) -> list[DataFrame]:
+    """Store ``count`` rows in a folder for each shard of their digests, and return the shards."""
+    folder = f"{work_folder(hashed.sparkSession, 'copies')}/shards"
+    dealt = hashed.withColumn("shard", F.pmod(F.hash("digest"), shards))
+    dealt.coalesce(count // _ROWS_PER_DEALER + 1).write.partitionBy("shard").parquet(folder)
+    dealt = hashed.sparkSession.read.schema(dealt.schema).parquet(folder)
+    return [dealt.where(F.col("shard") == shard).drop("shard") for shard in range(shards)]
+
+
+def _digest() -> Column:
+    return per_text(_digests, whole_text(), "binary").alias("digest")
+
+
+def _key() -> Column:
+    return F.xxhash64("digest")
 
 
 def _digests(texts: pa.Array) -> list[bytes]:

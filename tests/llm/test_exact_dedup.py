@@ -6,11 +6,13 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from playledger.llm import bloom, exact_dedup
 from playledger.llm.exact_dedup import drop_copies, mark_copies
+from playledger.sources import workspace
 from tests.llm.corpus import documents, odd_documents
 from tests.support import rows_of
 
@@ -44,7 +46,10 @@ def test_copies_match_brute_force_in_shards_and_with_a_full_filter(
         (n, last[low], sizes[low], n == last[low], sha256(low.encode()).hexdigest())
         for n, low in ((n, text.lower()) for n, text in texts)
     ]
-    assert rows_of(mark_copies(documents(shuffling, texts), rows_per_filter)) == expected
+    docs = documents(shuffling, texts)
+    assert rows_of(mark_copies(docs, rows_per_filter)) == expected
+    kept = rows_of(drop_copies(docs, rows_per_filter), "doc_id", "text")
+    assert kept == [texts[n] for n in sorted(last.values())]
 
 
 def test_unique_rows_never_reach_the_join(spark, monkeypatch):
@@ -55,6 +60,17 @@ def test_unique_rows_never_reach_the_join(spark, monkeypatch):
     assert 100 <= joined[0].count() < 200
 
 
+def test_dropping_stores_no_text_and_ranks_only_suspects(spark, monkeypatch, tmp_path):
+    ranked, rank = [], exact_dedup.top_k
+    monkeypatch.setattr(exact_dedup, "top_k", lambda *it: ranked.append(it[0]) or rank(*it))
+    monkeypatch.setattr(workspace, "shared_root", lambda _: str(tmp_path))
+    docs = spark.range(5_000).toDF("doc_id").withColumn("text", F.col("doc_id") % 4_950)
+    assert rows_of(drop_copies(docs), "doc_id") == [(n,) for n in range(50, 5_000)]
+    assert 100 <= ranked[0].count() < 300
+    stored = {name for file in tmp_path.rglob("*.parquet") for name in pq.read_schema(file).names}
+    assert stored == {"doc_id", "number", "digest", "suspect", "key"}
+
+
 def test_only_ascii_case_is_ignored(spark):
     docs = documents(spark, enumerate(["Élan K", "élan K", "Élan k", "Élan \u212a", "Élan k "]))
     assert dict(rows_of(mark_copies(docs), "doc_id", "keep_id")) == {0: 2, 1: 1, 2: 2, 3: 3, 4: 4}
@@ -72,3 +88,4 @@ def test_odd_rows_each_get_a_verdict_and_one_of_a_group_stays(spark):
 
 def test_an_empty_table_has_no_copies(spark):
     assert rows_of(mark_copies(documents(spark, []))) == []
+    assert rows_of(drop_copies(documents(spark, []))) == []
