@@ -62,7 +62,8 @@ def _ingest(spark: SparkSession, args: Namespace) -> int:
 
 def _transform(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the star's Parquet folders from the raw folder."""
-    options = TransformOptions(args.shape, args.latest_only, dict(args.field), args.cache)
+    fields = dict(args.field)
+    options = TransformOptions(args.shape, args.latest_only, fields, args.cache, args.append)
     transform(args.raw, _media_list(spark, args), args.star, options)
 
 
@@ -80,7 +81,7 @@ def _daily(spark: SparkSession, args: Namespace) -> int:
         args.star,
         Warehouse(spark, args.schema, args.location),
         [args.run_time] if args.run_time else None,
-        TransformOptions(field_paths=dict(args.field), cache_folder=args.cache),
+        TransformOptions(field_paths=dict(args.field), cache_folder=args.cache, append=args.append),
     )
     _show(report.load)
     return _status(report.ingests)
@@ -194,10 +195,14 @@ def _parser() -> ArgumentParser:
 
     building = command("transform", _transform, raw, star, fields, cache)
     building.add_argument("--shape", choices=SHAPES, default=PROCESSED)
-    building.add_argument("--latest-only", action="store_true", help="newest lists only")
+    appending = {"action": "store_true", "help": "add new rows to the fact; needs --cache"}
+    history = building.add_mutually_exclusive_group()
+    history.add_argument("--latest-only", action="store_true", help="newest lists only")
+    history.add_argument("--append", **appending)
 
     command("load", _load, star, warehouse)
-    command("daily", _daily, raw, service, star, fields, cache, warehouse)
+    running = command("daily", _daily, raw, service, star, fields, cache, warehouse)
+    running.add_argument("--append", **appending)
     command("decode", _decode, raw, data, fields)
 
     publishing = command("publish", _publish, star)

@@ -122,9 +122,9 @@ def run_transform(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_transform(
     spark: SparkSession, data_dir: str, first_run: datetime = FIRST_TRANSFORM
 ) -> DataFrame:
-    """Transform what had landed by a given time, then everything, parsing each file only once."""
+    """Transform what had landed by a given time, then parse and append only what came later."""
     folder = work_folder(spark, "transform")
-    options = TransformOptions(cache_folder=f"{folder}/cache")
+    options = TransformOptions(cache_folder=f"{folder}/cache", append=True)
     cache = DecodeCache(spark, options.cache_folder, options.fields)
     files, media_list = (read_table(spark, data_dir, name) for name in ("raw_files", "media_list"))
     had_landed = F.col("landed_at") < first_run

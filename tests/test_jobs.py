@@ -15,11 +15,13 @@ from playledger.plans.decode import decode
 from playledger.plans.ingest import failure_log, ingest
 from playledger.plans.load import load
 from playledger.plans.transform import STAGED, TransformOptions, transform
+from playledger.session import MissingSettings
 from playledger.sources.decode_cache import DecodeCache
 from playledger.sources.raw_zone import RawZone
 from playledger.sources.service import REPLAY_ACCESS, RecordedService
 from playledger.sources.tables import read_table
 from playledger.star import queries as star
+from playledger.star.appending import AppendedFact
 from playledger.streaming.star import FolderFollower
 from playledger.warehouse.catalog import Warehouse
 from tests.support import (
@@ -229,6 +231,54 @@ def test_a_cached_transform_parses_only_what_changed_and_equals_a_full_one(
     assert names.read_last().isEmpty()
 
 
+@pytest.fixture
+def append(spark, media_list, raw, tmp_path):
+    """Run an appending transform at some hour, and return the fact's visitors, hours and ids."""
+
+    def run(hour: int, **options) -> list[tuple]:
+        appending = TransformOptions(cache_folder=str(tmp_path / "cache"), append=True, **options)
+        written = transform(raw, media_list, str(tmp_path), appending, at(hours=hour))
+        fact = spark.read.parquet(str(tmp_path / "fact_engagement"))
+        hours = "unix_seconds(ingested_at) DIV 3600 % 24"
+        rows = rows_of(fact.selectExpr("visitor_id", hours, "engagement_id"))
+        assert written["fact_engagement"] == len(rows) == len({row[2] for row in rows})
+        return rows
+
+    return run
+
+
+def test_an_appending_transform_adds_new_snapshots_and_leaves_stored_files(append, raw, tmp_path):
+    first = append(1)
+    files = set(tmp_path.glob("fact_engagement/*.parquet"))
+    late = {"visitors/007/20230101_060000.json": [{"visitor_key": "v3"}] * 2}
+    write_documents(Path(raw), late | {"media/ma/20240103_060000.json": {}})
+
+    second = append(2)
+    assert second[:5] == first and [row[:2] for row in second[5:]] == [("v3", 2)] * 2
+    assert append(3) == second
+    assert files <= set(tmp_path.glob("fact_engagement/*.parquet"))
+
+    write_documents(Path(raw), {"visitors/ma/20240102_060000.json": []})
+    assert [row[:2] for row in append(4)] == [("v1", 4), ("v3", 4), ("v3", 4)]
+
+
+def test_an_append_that_stopped_midway_or_had_another_shape_is_rebuilt(append, raw, monkeypatch):
+    append(1)
+    write_documents(Path(raw), {"visitors/007/20240105_060000.json": [{"visitor_key": "v3"}]})
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(AppendedFact, "_note", interrupt)
+        append(2)
+    assert [hour for _, hour, _ in append(3)] == [3] * 6
+    assert [hour for _, hour, _ in append(4, shape=STAGED)] == [4] * 6
+
+
+def test_appending_needs_a_cache_and_the_whole_history():
+    with pytest.raises(MissingSettings, match="cache_folder"):
+        TransformOptions(append=True)
+    with pytest.raises(ValueError, match="newest lists"):
+        TransformOptions(latest_only=True, cache_folder="cache", append=True)
+
+
 @pytest.mark.parametrize("query", [star.fact_engagement, star.warehouse_fact_engagement])
 def test_a_table_query_overwrites_its_folder_with_one_run_time(spark, awkward_dir, tmp_path, query):
     first = rows_of(query(spark, awkward_dir, str(tmp_path)), "ingested_at")
