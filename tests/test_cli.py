@@ -10,7 +10,7 @@ from playledger.registry import all_queries
 from playledger.schemas import INPUT_TABLES
 from playledger.warehouse.database import Database
 from tests import awkward_data
-from tests.support import answer, arrow_table, page_of, record
+from tests.support import answer, arrow_table, at, page_of, record
 
 
 @pytest.fixture
@@ -39,6 +39,21 @@ def test_the_jobs_chain_through_their_folders(spark, run, tmp_path, capsys):
     assert pq.read_table(tmp_path / "top")["play_count"].to_pylist() == [6, 5, 4, 3, 2]
 
 
+def test_daily_runs_append_to_the_fact_and_load_all_of_it(run, tmp_path, capsys):
+    bodies = {"media": "{}", "visitors": page_of(7)}
+    answers = [answer("m", *body, run_ts=at(day)) for day in (0, 1) for body in bodies.items()]
+    pq.write_table(arrow_table(answers, INPUT_TABLES["api_responses"]), tmp_path / "answers")
+    daily = f"""
+        daily --media-id m --replay {tmp_path}/answers --raw {tmp_path}/raw --star {tmp_path}/star
+        --schema appended --location {tmp_path}/tables --cache {tmp_path}/cache --append
+    """
+    assert run(f"{daily} --run-time 2024-03-04T00:00:00Z") == 0
+    files = set(tmp_path.glob("star/fact_engagement/*.parquet"))
+    assert run(f"{daily} --run-time 2024-03-05T00:00:00Z") == 0
+    assert files and files < set(tmp_path.glob("star/fact_engagement/*.parquet"))
+    assert "|fact_engagement|14 " in capsys.readouterr().out
+
+
 def test_leads_are_exported_from_an_erased_copy(run, tmp_path):
     # Both visitors and their emails are made up for the test.
     records = [record(0, key, visitor_email=f"{key}@example.org") for key in ("stays", "goes")]
