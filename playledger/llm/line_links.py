@@ -50,7 +50,7 @@ class Likeness:
 
     min_similarity: float = 0.8
     blocks: int = 6
-    max_distance: int = 24
+    max_distance: int = 32
 
     def __post_init__(self) -> None:
         if self.blocks not in range(2, 129, 2):

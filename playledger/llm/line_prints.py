@@ -2,7 +2,9 @@
 
 The projection is sparse: a gram votes only on the bits of one block, chosen by its hash. Hamming
 distance still follows the angle between two lines, but the few grams that a typo changes are likely
-to leave some block untouched, however short the line is.
+to leave some block untouched, however short the line is. A block with too few grams borrows those
+that follow it, as in densified hashing (Shrivastava and Li, ICML 2014). Otherwise one common gram
+could decide it, and a fixed share of all short lines would meet in that gram's bucket.
 """
 
 from __future__ import annotations
@@ -14,9 +16,10 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import xxhash
 
-from playledger.llm.arrays import code_points, majority_bits, scramble, text_of
+from playledger.llm.arrays import code_points, majority_bits, ranges, scramble, text_of
 
 GRAM_LENGTH = 5
+LEAST_VOTERS = 3
 
 _NEWLINE = ord("\n")
 _GRAM_BITS = np.uint64(32)
@@ -70,14 +73,15 @@ class Lines:
         """The two halves of each line's SimHash, as two rows.
 
         A repeated gram votes once; otherwise the common grams of a language would decide, and all
-        long lines look alike. A block without votes is filled from the line's key.
+        long lines look alike. A line too short for any gram is filled from its key.
         """
         votes = _distinct(np.concatenate([*self._votes()]))
         grams = votes & np.uint64(2**32 - 1)
         voted_in = (votes >> _GRAM_BITS) * blocks + (grams * blocks >> _GRAM_BITS)
         borders = np.searchsorted(voted_in, np.arange(len(keys) * blocks + 1, dtype=np.uint64))
-        counts = np.diff(borders)
-        bits = np.where(counts, majority_bits(scramble(grams), counts), np.repeat(keys, blocks))
+        voters, counts = _voters(borders, blocks)
+        winners = majority_bits(scramble(grams[voters]), counts)
+        bits = np.where(counts, winners, np.repeat(keys, blocks))
         return (bits.reshape(-1, 2, blocks // 2) & block_masks(blocks)).sum(axis=2).T
 
     def _votes(self) -> Iterator[np.ndarray]:
@@ -95,6 +99,23 @@ class Lines:
             yield (lines | grams)[is_whole]
 
 
+def _voters(borders: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the grams that decide each block, and how many they are.
+
+    ``borders`` part the grams of all lines into blocks. Of an even number, the last is left out:
+    it could only cause ties, and ties that all went one way would crowd the buckets too.
+    """
+    starts, line_borders = borders[:-1], borders[::blocks]
+    line_sizes, line_ends = np.repeat([np.diff(line_borders), line_borders[1:]], blocks, axis=1)
+    counts = np.minimum(np.maximum((np.diff(borders) - 1) | 1, LEAST_VOTERS), line_sizes)
+    ends = np.cumsum(counts)
+    voters = np.arange(counts.sum()) + np.repeat(starts + counts - ends, counts)
+    # Borrowing goes on from a line's last gram to its first.
+    beyond = np.maximum(starts + counts - line_ends, 0)
+    voters[np.repeat(ends - beyond, beyond) + ranges(beyond)] -= np.repeat(line_sizes, beyond)
+    return voters, counts
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     values.sort()
     return np.append(values[:1], values[1:][values[1:] != values[:-1]])

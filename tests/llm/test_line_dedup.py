@@ -79,7 +79,9 @@ def test_a_similarity_on_the_threshold_counts():
     assert not is_similar("abcdefghi", "abcXefgYi", 0.8)
 
 
-@pytest.mark.parametrize(("words", "recall"), [(8, 0.7), (20, 0.85), (50, 0.93), (150, 0.98)])
+@pytest.mark.parametrize(
+    ("words", "recall"), [(4, 0.5), (8, 0.8), (20, 0.85), (50, 0.93), (150, 0.98)]
+)
 def test_a_typo_usually_leaves_a_line_a_candidate(words, recall):
     random, lines = Random(words), [prose(n, words) for n in range(300)]
     are_candidates = candidate_test(lines + [edited(line, 1, random) for line in lines], Likeness())
@@ -87,6 +89,28 @@ def test_a_typo_usually_leaves_a_line_a_candidate(words, recall):
     assert not any(are_candidates(i, j) for i, j in combinations(range(300), 2))
 
 
+def test_a_gram_that_all_short_lines_share_does_not_gather_them_in_a_bucket():
+    random = Random(4)
+    lines = Lines([f"Order {random.getrandbits(64):x}" for _ in range(5_000)], FOLDING)
+    halves = lines.fingerprints(lines.keys(), 6)
+    buckets = (half & mask for half in halves for mask in line_prints.block_masks(6))
+    # One line in 256 also has the same next two digits, and so three grams in common.
+    assert max(np.unique_counts(bucket).counts.max() for bucket in buckets) <= 5_000 / 256
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.lists(st.integers(0, 6), min_size=4, max_size=4), max_size=4))
+def test_a_thin_block_borrows_the_next_grams_of_its_own_line(sizes):
+    borders, expected = np.cumsum([0, *(size for line in sizes for size in line)]), []
+    for block, (start, end) in enumerate(zip(borders, borders[1:])):
+        first, last = borders[block // 4 * 4], borders[block // 4 * 4 + 4]
+        wanted = 5 if end - start >= 5 else 3
+        expected.append([*range(start, last), *range(first, start)][:wanted])
+    voters, counts = line_prints._voters(borders, 4)
+    assert counts.tolist() == [*map(len, expected)]
+    assert voters.tolist() == [gram for block in expected for gram in block]
+
+
 def test_a_fingerprint_depends_on_its_own_line_alone(monkeypatch):
     def prints(texts: list[str]) -> list[list[int]]:
         lines = Lines(texts, FOLDING)
