@@ -1,10 +1,10 @@
 """Find credentials, including parts that give themselves away only by standing together.
 
-A *strong* candidate is reported wherever it stands. A *weak* one, such as a short password, a user
-name or a host, is ordinary text unless a complementary part is near: a secret needs an identifier
-or an endpoint, and those need a secret. Near means in the same scope, a paragraph or a section of a
-settings file, and at most ``reach`` characters away. A scope never leaves its text, so this
-interval join runs in the task that reads the text, and nothing is shuffled.
+A *strong* candidate or a private key is reported wherever it stands. A *weak* one, such as a short
+password, a user name or a host, is ordinary text unless a complementary part is near: a secret
+needs an identifier or an endpoint, and those need a secret. Near means in the same scope, a
+paragraph or a section of a settings file, and at most ``reach`` characters away. A scope never
+leaves its text, so this interval join runs in the task that reads it, and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from playledger.llm.documents import edit_text, whole_text
 
 STRONG_KINDS = ("assign", "access", "hex")
 IDENTIFIER, SECRET, ENDPOINT = WEAK_KINDS = ("identifier", "secret", "endpoint")
+PRIVATE_KEY = "pem"
 REACH = 256
 MASK = "[SECRET]"
 
@@ -40,17 +41,32 @@ _LEAST_ASSIGNED = 12
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
+# A key runs to its closing line or, if it was cut short, to its last line of Base64.
+_PRIVATE_KEY = re.compile(
+    r"""-----BEGIN[A-Z\x20]{1,20}PRIVATE\x20KEY(?:\x20BLOCK)?-----(?=.{0,200}?[A-Za-z0-9+/]{32})
+    (?:(?:[^-]++|-(?!----))*+-----END[A-Z\x20]++-----
+        |(?:(?:\s|\\[rn])++(?:[A-Za-z0-9+/=]{16,}|(?:Proc-Type|DEK-Info):\x20[\w,-]+))++)""",
+    re.DOTALL | re.VERBOSE,
+)
+
+# What parts a name from its value: in a command's option, in an XML element, or in an assignment.
+_HOLDS = rf"""(?(1)\x20++["']?(?!-)|(?(2)>|{_IS}))"""
+
 # In these patterns, the name of a group is the role of what it matches.
 _SETTING = re.compile(
-    rf"""(?<![a-z0-9])(?:
-        (?:user(?:_?(?:name|id))?|uid|login|account(?:_?(?:name|s?id))?
-            |(?:client|app|tenant|key)_?id){_IS}(?P<identifier>[\w.@+-]{{2,}})
-        |(?:pass(?:word|wd|phrase)?|pwd|secret|token|(?:api|secret|access|account|private)_?key)
-            {_IS}(?P<secret>[^\s"';,<>\[\]{{}}]{{4,}})
-        |(?:host(?:name)?|server|endpoint){_IS}(?P<endpoint>[\w.-]{{3,}}+(?::\d+)?)(?!://)
+    rf"""(?:(--)|(<)|(?<![a-z0-9]))(?:
+        (?:user(?:[_-]?(?:name|id))?|uid|login|account(?:[_-]?(?:name|s?id))?
+            |(?:client|app|tenant|key)[_-]?id){_HOLDS}(?P<identifier>[\w.@+-]{{2,}})
+        |(?:pass(?:word|wd|phrase)?|pwd|(?:client)?secret|(?:access|auth)?token
+            |(?:api|secret|access|account|private)[_-]?key)
+            {_HOLDS}(?P<secret>[^\s"';,<>\[\]{{}}]{{4,}})
+        |(?:host(?:name)?|server|endpoint){_HOLDS}(?P<endpoint>[\w.-]{{3,}}+(?::\d+)?)(?!://)
     )""",
     _ANY_CASE | re.VERBOSE,
 )
+_HEADER = re.compile(
+    rf"authorization{_IS}(?:bearer|basic|token)\x20+(?P<secret>[\w.~+/-]{{4,}}=*)", _ANY_CASE
+)
 _ADDRESS = re.compile(
     r"://(?:(?P<identifier>[^\s:/@]+)?(?::(?P<secret>[^\s/@]+))?@)?(?P<endpoint>[\w.-]*\w(?::\d+)?)"
 )
@@ -61,8 +77,8 @@ _LEAST_ENTROPY = 4.0
 
 _SCOPE_BREAK = re.compile(r"\n[\x20\t\r]*(?=\n|\[[^\n\[\]]+\]\r?$|---\r?$)", re.MULTILINE)
 
-# Every identifier, endpoint and strong candidate holds one of these, and most prose does not.
-_SIGNS = r"[:=]|A[KS]IA|[0-9a-f]{16}|\d(\.\d+){3}"
+# Every identifier, endpoint, key and strong candidate holds one of these, and most prose does not.
+_SIGNS = r"[:=]|--[A-Za-z]|<[\w-]+>|A[KS]IA|[0-9a-f]{16}|\d(\.\d+){3}"
 
 
 class Span(NamedTuple):
@@ -77,7 +93,7 @@ class Span(NamedTuple):
 def find_spans(text: str, reach: int = REACH) -> list[Span]:
     """All strong candidates and the linked weak ones, by start and then kind."""
     breaks = [match.end() for match in _SCOPE_BREAK.finditer(text)]
-    kinds = STRONG_KINDS + WEAK_KINDS
+    kinds = (*STRONG_KINDS, PRIVATE_KEY, *WEAK_KINDS)
     candidates = sorted(
         {*_strong(text), *_weak(text)}, key=lambda span: (span.start, kinds.index(span.kind), span)
     )
@@ -103,8 +119,9 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 def redact_secrets(docs: DataFrame, reach: int = REACH, mask: str = MASK) -> DataFrame:
     """Replace each stretch of overlapping spans by ``mask``.
 
-    Every row is returned with all its columns, and ``n_chars`` follows the text. A text without
-    spans, null included, is untouched.
+    An assignment loses only its value, so code and JSON keep their names and their quotes. Every
+    row is returned with all its columns, and ``n_chars`` follows the text. A text without spans,
+    null included, is untouched.
     """
 
     def redact_all(texts: pa.Array) -> list[str | None]:
@@ -128,10 +145,12 @@ def _strong(text: str) -> Iterator[Span]:
     for match in _HEX.finditer(text):
         # A long number is reported, but is no reason to suspect its neighbours.
         yield Span(*match.span(), "hex", None if match[0].isdigit() else SECRET)
+    for match in _PRIVATE_KEY.finditer(text):
+        yield Span(*match.span(), PRIVATE_KEY, SECRET)
 
 
 def _weak(text: str) -> Iterator[Span]:
-    for pattern in (_SETTING, _ADDRESS, _HOST, _TEMPORARY_ACCESS):
+    for pattern in (_SETTING, _HEADER, _ADDRESS, _HOST, _TEMPORARY_ACCESS):
         for match in pattern.finditer(text):
             roles = (role for role, value in match.groupdict().items() if value)
             yield from (Span(*match.span(role), role, role) for role in roles)
@@ -148,13 +167,13 @@ def _looks_random(value: str) -> bool:
 
 def _reported(scope: Sequence[Span], reach: int) -> Iterator[Span]:
     """Semi-join a scope's weak spans with their complements, leaving out what strong ones cover."""
-    strong = _furthest_end([span for span in scope if span.kind in STRONG_KINDS])
+    strong = _furthest_end([span for span in scope if span.kind not in WEAK_KINDS])
     secrets = _furthest_end([span for span in scope if span.role == SECRET])
     locators = _furthest_end([span for span in scope if span.role in (IDENTIFIER, ENDPOINT)])
     for span in scope:
         complements = locators if span.role == SECRET else secrets
         is_linked = complements(span.end + reach) >= span.start - reach
-        if span.kind in STRONG_KINDS or (is_linked and strong(span.start) < span.end):
+        if span.kind not in WEAK_KINDS or (is_linked and strong(span.start) < span.end):
             yield span
 
 
@@ -166,9 +185,12 @@ def _furthest_end(ordered: Sequence[Span]) -> Callable[[int], float]:
 
 
 def _outside(text: str, found: Sequence[Span]) -> Iterator[str]:
+    def hidden(span: Span) -> tuple[int, int]:
+        return _ASSIGN.match(text, span.start).span(2) if span.kind == "assign" else span[:2]
+
     position = 0
-    for span in found:
-        if span.start >= position:
-            yield text[position : span.start]
-        position = max(position, span.end)
+    for start, end in sorted(map(hidden, found)):
+        if start >= position:
+            yield text[position:start]
+        position = max(position, end)
     yield text[position:]

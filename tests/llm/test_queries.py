@@ -114,7 +114,7 @@ def test_each_stage_acts_on_what_was_planted_for_it(spark, corpus_dir, rank_file
     assert set(PLANTED) - set(classified) == {1_004}
     assert cut == classified | {1_001: "", 1_003: prose("own"), 1_006: ""}
     assert set(cut) - set(grouped) == {1_002, 1_006}
-    assert redacted == grouped | {1_005: f"{prose('leak', 300)} [SECRET]"}
+    assert redacted == grouped | {1_005: f"{prose('leak', 300)} password=[SECRET]"}
     packed = corpus_pipeline.pack_sequences(spark, docs, corpus_dir)
     assert rows_of(corpus_pipeline.run(spark, corpus_dir)) == rows_of(packed)
 
