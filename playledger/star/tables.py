@@ -60,7 +60,12 @@ def media_dimension(stats: DataFrame, run_ts: datetime) -> DataFrame:
 
 
 def visitor_dimension(records: DataFrame, run_ts: datetime) -> DataFrame:
-    """One row per visitor key, null being one key, taken wholly from its newest record.
+    """One row per visitor key, null being one key, taken wholly from its newest record."""
+    return visitor_rows(newest_visitors(records), run_ts)
+
+
+def newest_visitors(records: DataFrame) -> DataFrame:
+    """Each visitor key's newest record, with the columns that let it compete with further ones.
 
     Records that carry a ``record_id`` break ties by the greatest. Those straight from raw JSON
     have none, and break them by the lowest media id and then field by field, so that the choice
@@ -68,10 +73,14 @@ def visitor_dimension(records: DataFrame, run_ts: datetime) -> DataFrame:
     """
     fields = [name for name in VISITOR_FIELDS if name in records.columns]
     if "record_id" in records.columns:
-        chosen = newest(records.select(*RECENCY, *fields), ["visitor_key"], RECENCY)
-    else:
-        ties = [F.asc_nulls_last(name) for name in ("media_id", *fields)]
-        chosen = top_k(records, ["visitor_key"], [F.desc("snapshot_ts"), *ties], k=1)
+        return newest(records.select(*RECENCY, *fields), ["visitor_key"], RECENCY)
+    ties = [F.asc_nulls_last(name) for name in ("media_id", *fields)]
+    return top_k(records, ["visitor_key"], [F.desc("snapshot_ts"), *ties], k=1).drop("place")
+
+
+def visitor_rows(chosen: DataFrame, run_ts: datetime) -> DataFrame:
+    """Give the result of :func:`newest_visitors` the dimension's columns. Needs no shuffle."""
+    fields = [name for name in VISITOR_FIELDS if name in chosen.columns]
     stamped = chosen.select(*fields, F.lit(run_ts).alias("ingested_at"))
     return with_int_counters(stamped).withColumnsRenamed(_VISITOR_NAMES)
 

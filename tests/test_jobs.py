@@ -20,6 +20,7 @@ from playledger.sources.decode_cache import DecodeCache
 from playledger.sources.raw_zone import RawZone
 from playledger.sources.service import REPLAY_ACCESS, RecordedService
 from playledger.sources.tables import read_table
+from playledger.star import carrying
 from playledger.star import queries as star
 from playledger.star.appending import AppendedFact
 from playledger.streaming.star import FolderFollower
@@ -272,6 +273,31 @@ def test_an_append_that_stopped_midway_or_had_another_shape_is_rebuilt(append, r
     assert [hour for _, hour, _ in append(4, shape=STAGED)] == [4] * 6
 
 
+def test_an_appending_transform_ranks_only_new_records_against_the_last_winners(
+    spark, tmp_path, monkeypatch
+):
+    ranked, rank = [], carrying.newest_visitors
+    monkeypatch.setattr(carrying, "newest_visitors", lambda rows: ranked.append(rows) or rank(rows))
+    media_list = frame(spark, "media_list", [("ma",), ("mb",)])
+    options = TransformOptions(cache_folder=str(tmp_path / "cache"), append=True)
+
+    def run(*lists: tuple[str, int, dict]) -> tuple[dict, int]:
+        for media_id, day, addresses in lists:
+            body = [{"visitor_key": key, "ip": ip} for key, ip in addresses.items()]
+            name = f"visitors/{media_id}/2024010{day}_060000.json"
+            write_documents(tmp_path / "raw", {name: body})
+        transform(str(tmp_path / "raw"), media_list, str(tmp_path), options, at())
+        dimension = spark.read.parquet(str(tmp_path / "dim_visitor"))
+        return dict(rows_of(dimension, "visitor_id", "ip_address")), ranked[-1].count()
+
+    history = [("mb", day, dict.fromkeys(["a", "b", None], f"day {day}")) for day in (2, 3, 4)]
+    assert run(*history) == ({"a": "day 4", "b": "day 4", None: "day 4"}, 9)
+    late, tied = ("ma", 1, {"a": "late", "c": "late"}), ("ma", 4, {"b": "tied"})
+    assert run(late, tied) == ({"a": "day 4", "b": "tied", "c": "late", None: "day 4"}, 3 + 3)
+    emptied = ("mb", 4, {})
+    assert run(emptied) == ({"a": "day 3", "b": "tied", "c": "late", None: "day 3"}, 9)
+
+
 def test_appending_needs_a_cache_and_the_whole_history():
     with pytest.raises(MissingSettings, match="cache_folder"):
         TransformOptions(append=True)
