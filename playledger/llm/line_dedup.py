@@ -50,13 +50,13 @@ def dedup_lines(
 
 
 def _distinct_lines(texts: DataFrame, blocks: int) -> DataFrame:
-    """Each normalised line's hash and fingerprint, and where it ``first`` occurs."""
+    """Each normalised line's hash, fingerprint and length, and where it ``first`` occurs."""
     ship_with_tasks()
-    fields = StructType.fromDDL("number long, key long, low long, high long")
+    fields = StructType.fromDDL("number long, key long, low long, high long, length long")
     schema = StructType([texts.schema["document"], *fields])
     return (
         texts.mapInArrow(partial(_occurrences, blocks=blocks), schema)
-        .groupBy("key", "low", "high")
+        .groupBy("key", "low", "high", "length")
         .agg(F.min(F.struct("document", "number")).alias("first"))
     )
 
@@ -85,7 +85,8 @@ def _occurrences(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.
             keys, at = lines.keys(), part.start + lines.places
             key, low, high = (it.view(np.int64) for it in (keys, *lines.fingerprints(keys, blocks)))
             place = {"document": batch["document"].take(rows[at]), "number": numbers[at]}
-            yield pa.record_batch(place | {"key": key, "low": low, "high": high})
+            line = {"key": key, "low": low, "high": high, "length": lines.lengths()}
+            yield pa.record_batch(place | line)
 
 
 def _keep_lines(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:

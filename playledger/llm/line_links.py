@@ -1,6 +1,6 @@
 """Find the similar ones among distinct normalised lines.
 
-Fingerprints alone are joined on their blocks first, to learn which lines have a candidate at all.
+Fingerprints and lengths alone are compared first, to learn which lines have a candidate at all.
 Only those lines' texts are then fetched and compared, in tiles of bounded size. A tile skips pairs
 that it has already connected and yields a spanning forest, so a group of near copies costs about
 one comparison and one link for each line, not for each pair.
@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,8 @@ from playledger.llm.batches import split_lines, text_slices, unsigned, whole_gro
 from playledger.llm.bloom import broadcast_filter, might_hold
 from playledger.llm.edit_distance import is_similar
 from playledger.llm.groups import group_leaders
-from playledger.llm.line_prints import Lines, block_masks, folding_table
+from playledger.llm.line_prints import Lines, folding_table
+from playledger.llm.line_screen import candidate_buckets
 from playledger.operators.components import connected_components
 from playledger.operators.skew import spread_join
 from playledger.session import shuffle_partitions
@@ -41,11 +41,9 @@ _LONG_LINE = 8_192
 class Likeness:
     """When two lines are linked.
 
-    Their 128-bit fingerprints must agree in one of ``blocks`` equal blocks, as any do that differ
-    in fewer than ``blocks`` bits, and differ in at most ``max_distance`` bits in all. Their edit
-    similarity must then be at least ``min_similarity``. More blocks find more of the edited lines,
-    and fewer keep unrelated ones apart. Six suit up to two billion distinct lines, and four up to
-    four trillion.
+    Their 128-bit fingerprints must differ in at most ``max_distance`` bits, wherever those lie, and
+    their edit similarity must be at least ``min_similarity``. Every such pair is found. ``blocks``
+    is the number of parts of a fingerprint, among which a line's grams are dealt.
     """
 
     min_similarity: float = 0.8
@@ -56,26 +54,17 @@ class Likeness:
         if self.blocks not in range(2, 129, 2):
             raise ValueError("blocks must be an even number from 2 to 128")
 
-    def layout(self) -> list[tuple[str, int]]:
-        """Each block, as the half of the fingerprint that it lies in and a signed mask."""
-        return list(product(_HALVES, block_masks(self.blocks).view(np.int64).tolist()))
-
-    def bucket(self) -> Column:
-        """The join key of a row: the number of its ``block`` and that block's bits."""
-        values = F.array(*(F.col(half).bitwiseAND(mask) for half, mask in self.layout()))
-        return F.xxhash64("block", values[F.col("block")])
-
 
 def absorbed_lines(
     lines: DataFrame, texts: DataFrame, likeness: Likeness, tile_lines: int
 ) -> DataFrame:
     """The ``first`` occurrence of each line that links connect to an earlier line.
 
-    ``lines`` has a row ``(key, low, high, first)`` for each distinct line of ``texts``.
+    ``lines`` has a row ``(key, low, high, length, first)`` for each distinct line of ``texts``.
     """
-    contested = spread_join(lines, _contested(lines, likeness, 16 * tile_lines), _HALVES)
-    names = {"bucket": likeness.bucket(), "node": F.concat_ws(":", F.hex("key"), F.hex("low"))}
-    members = stage(contested, "contested").withColumns(names)
+    contested = candidate_buckets(lines, likeness.max_distance, likeness.min_similarity)
+    node = F.concat_ws(":", F.hex("key"), F.hex("low"))
+    members = stage(contested.drop("length"), "contested").withColumn("node", node)
     links = _links(members.drop("first").join(_fetch(members, texts), "key"), likeness, tile_lines)
     nodes = members.select("node", "first").distinct()
     return group_leaders(nodes, links).where("first != leader").select("first")
@@ -100,35 +89,14 @@ def _links(members: DataFrame, likeness: Likeness, tile_lines: int) -> DataFrame
     return links.union(_verify(_tiles_across_chunks(split, links, tile_lines), likeness))
 
 
-def _contested(lines: DataFrame, likeness: Likeness, limit: int) -> DataFrame:
-    """The fingerprints that may have a candidate, each with the ``block`` in which it has.
-
-    Buckets are counted in cells of many. A crowded cell goes to no task; all of it passes.
-    """
-    block = F.explode(F.sequence(F.lit(0), F.lit(likeness.blocks - 1))).alias("block")
-    cells = 16 * likeness.blocks * lines.count() // limit + 1
-    rows = lines.select(block, *_HALVES).withColumn("cell", F.pmod(likeness.bucket(), cells))
-    crowded = stage(rows.groupBy("cell").count().where(F.col("count") > limit), "crowded")
-    screened = (
-        spread_join(rows, crowded, ["cell"], "left_anti")
-        .select("block", *_HALVES)
-        .repartition(likeness.bucket())
-        .withColumn("bucket", likeness.bucket())
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_screen, likeness=likeness), "block int, low bigint, high bigint")
-    )
-    unscreened = spread_join(rows, crowded, ["cell"], "left_semi").select("block", *_HALVES)
-    return screened.union(unscreened).distinct()
-
-
 def _chunk_counts(members: DataFrame, tile_lines: int) -> DataFrame:
     weight = F.sum(1 + F.floor(F.octet_length("line") / _LONG_LINE))
     return members.groupBy("bucket").agg(F.ceil(weight / tile_lines).alias("chunks"))
 
 
 def _chunk(chunks: str = "chunks") -> Column:
-    """A line's part of its bucket. Each block deals differently, so that chunks overlap."""
-    return F.pmod(F.xxhash64("key", "block"), F.col(chunks))
+    """A line's part of its bucket. Each bucket deals differently, so that chunks overlap."""
+    return F.pmod(F.xxhash64("key", "bucket"), F.col(chunks))
 
 
 def _tile(*chunks: Column | str) -> Column:
@@ -160,7 +128,7 @@ def _tiles_across_chunks(split: DataFrame, links: DataFrame, tile_lines: int) ->
 
 def _verify(tiles: DataFrame, likeness: Likeness) -> DataFrame:
     return (
-        tiles.select("tile", "block", *_HALVES, "node", "line")
+        tiles.select("tile", *_HALVES, "node", "line")
         .repartition(shuffle_partitions(tiles.sparkSession), "tile")
         .sortWithinPartitions("tile", "node")
         .mapInArrow(partial(_link_tiles, likeness=likeness), "node string, other string")
@@ -170,31 +138,17 @@ def _verify(tiles: DataFrame, likeness: Likeness) -> DataFrame:
 def _candidates(
     rows: pa.Table, ends: np.ndarray, likeness: Likeness
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions with close fingerprints, each pair in the first block in which it agrees."""
-    halves, block = {half: unsigned(rows[half]) for half in _HALVES}, rows["block"].to_numpy()
+    """The pairs of positions within each tile whose fingerprints are close."""
+    halves = [unsigned(rows[half]) for half in _HALVES]
     places = np.arange(len(rows))
     partners = ends - places - 1
     for part in portions(partners, _PAIRS_AT_HAND):
         left = np.repeat(places[part], partners[part])
         right = left + 1 + ranges(partners[part])
-        distance = sum(np.bitwise_count(bits[left] ^ bits[right]) for bits in halves.values())
+        distance = sum(np.bitwise_count(bits[left] ^ bits[right]) for bits in halves)
         close = np.flatnonzero(distance <= likeness.max_distance)
         close = close[np.argsort(distance[close], kind="stable")]
-        left, right = left[close], right[close]
-        agrees = [
-            (halves[half][left] ^ halves[half][right]).view(np.int64) & mask == 0
-            for half, mask in likeness.layout()
-        ]
-        is_first = np.any(agrees, axis=0) & (np.argmax(agrees, axis=0) == block[left])
-        yield left[is_first], right[is_first]
-
-
-def _screen(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iterator[pa.RecordBatch]:
-    for rows, ends in whole_groups(batches, "bucket"):
-        contested = np.zeros(len(rows), bool)
-        for left, right in _candidates(rows, ends, likeness):
-            contested[left] = contested[right] = True
-        yield from rows.select(["block", *_HALVES]).filter(contested).to_batches()
+        yield left[close], right[close]
 
 
 def _wanted_lines(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:

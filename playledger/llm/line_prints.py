@@ -63,6 +63,10 @@ class Lines:
         """The normalised form of each line."""
         return [line for line in text_of(self._codes).split("\n") if line]
 
+    def lengths(self) -> np.ndarray:
+        """The number of characters in each normalised line."""
+        return self._ends - self._starts
+
     def keys(self) -> np.ndarray:
         """A 64-bit hash of each normalised line."""
         content = memoryview(self._codes).cast("B")

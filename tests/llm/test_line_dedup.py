@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from itertools import combinations, filterfalse, islice
 from random import Random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -43,8 +44,7 @@ def candidate_test(texts: list[str], likeness: Likeness):
 
     def are_candidates(i: int, j: int) -> bool:
         differing = {half: bits[i] ^ bits[j] for half, bits in halves.items()}
-        agree = any(not differing[half] & mask for half, mask in likeness.layout())
-        return agree and sum(map(int.bit_count, differing.values())) <= likeness.max_distance
+        return sum(map(int.bit_count, differing.values())) <= likeness.max_distance
 
     return are_candidates
 
@@ -144,6 +144,44 @@ def test_one_line_of_each_connected_group_stays_whatever_the_tile_size(shuffling
     assert rows_of(dedup_lines(docs, likeness, tile_lines), "doc_id", "text", "n_chars") == expected
 
 
+def lines_that_stay(spark, lines: list[str]) -> set[int]:
+    cleaned = dedup_lines(documents(spark, enumerate(lines)))
+    return {number for (number,) in rows_of(cleaned.where("text != ''"), "doc_id")}
+
+
+def test_every_similar_line_within_the_radius_goes_wherever_its_bits_differ(spark):
+    # The typos are made up for the test.
+    random, lines = Random(6), [prose(n, 40) for n in range(100)]
+    lines += [edited(line, 8, random) for line in lines]
+    are_candidates = candidate_test(lines, Likeness())
+    copies = {n + 100 for n in range(100) if are_candidates(n, n + 100)}
+    assert len(copies) > 90
+    assert lines_that_stay(spark, lines) == set(range(200)) - copies
+
+
+def test_near_copies_in_the_sample_corpus_go_as_by_plain_edit_similarity(spark, data_root):
+    texts = pq.read_table(f"{data_root}/sf0.001/documents.parquet")["text"].drop_null().to_pylist()
+    lines = list(dict.fromkeys(Lines("\n".join(texts).split("\n"), FOLDING).normalised()))
+    counts = np.array([np.bincount([ord(it) % 64 for it in line], minlength=64) for line in lines])
+    lengths, links = counts.sum(axis=1), []
+    for i, line in enumerate(lines):
+        # An edit changes the length, and the letters that a line has in excess, by one at most.
+        shorter = np.flatnonzero((lengths <= len(line)) & (5 * lengths >= 4 * len(line)))
+        excess = np.maximum(counts[i] - counts[shorter], 0).sum(axis=1)
+        grams = [line[at : at + 3] for at in range(0, len(line) - 2, 3)]
+        for j in shorter[(5 * excess <= len(line)) & (shorter != i)].tolist():
+            # It also spoils at most one of grams that do not overlap.
+            spoiled = islice(filterfalse(lines[j].__contains__, grams), len(line) // 5, None)
+            if not next(spoiled, None) and is_similar(line, lines[j], 0.8):
+                links.append((i, j))
+
+    are_candidates, numbers = candidate_test(lines, Likeness()), range(len(lines))
+    in_radius = [link for link in links if are_candidates(*link)]
+    stays, fewest = lines_that_stay(spark, lines), set(lowest_linked(numbers, links).values())
+    assert len(lines) - len(stays) >= 0.9 * (len(lines) - len(fewest)) > 0
+    assert stays == set(lowest_linked(numbers, in_radius).values())
+
+
 def test_the_first_spelling_stays_and_lines_without_content_are_left(spark):
     texts = [
         (None, "ALL RIGHTS RESERVED\nonly here"),
