@@ -3,8 +3,9 @@
 A *strong* candidate or a private key is reported wherever it stands. A *weak* one, such as a short
 password, a user name or a host, is ordinary text unless a complementary part is near: a secret
 needs an identifier or an endpoint, and those need a secret. Near means in the same scope, a
-paragraph or a section of a settings file, and at most ``reach`` characters away. A scope never
-leaves its text, so this interval join runs in the task that reads it, and nothing is shuffled.
+paragraph or a section of a settings file, however long; a caller may narrow that to ``reach``
+characters. A scope never leaves its text, so this interval join runs in the task that reads it, and
+nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ from playledger.llm.documents import edit_text, whole_text
 STRONG_KINDS = ("assign", "access", "hex")
 IDENTIFIER, SECRET, ENDPOINT = WEAK_KINDS = ("identifier", "secret", "endpoint")
 PRIVATE_KEY = "pem"
-REACH = 256
 MASK = "[SECRET]"
 
 _ANY_CASE = re.ASCII | re.IGNORECASE
@@ -90,8 +90,9 @@ class Span(NamedTuple):
     role: str | None
 
 
-def find_spans(text: str, reach: int = REACH) -> list[Span]:
+def find_spans(text: str, reach: int | None = None) -> list[Span]:
     """All strong candidates and the linked weak ones, by start and then kind."""
+    reach = len(text) if reach is None else reach
     breaks = [match.end() for match in _SCOPE_BREAK.finditer(text)]
     kinds = (*STRONG_KINDS, PRIVATE_KEY, *WEAK_KINDS)
     candidates = sorted(
@@ -101,13 +102,13 @@ def find_spans(text: str, reach: int = REACH) -> list[Span]:
     return [span for _, scope in scopes for span in _reported(list(scope), reach)]
 
 
-def spans(text: Column, reach: int = REACH) -> Column:
+def spans(text: Column, reach: int | None = None) -> Column:
     """:func:`find_spans` for each text, as an array of structs."""
     found = "array<struct<start bigint, end bigint, kind string, role string>>"
     return per_text(partial(_spans_of_all, reach=reach), text, found)
 
 
-def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
+def scan_secrets(docs: DataFrame, reach: int | None = None) -> DataFrame:
     """``doc_id`` and the ``spans`` of every row's whole text; none for a null or empty one.
 
     Spans of different kinds may overlap. Null ids and repeated rows are scanned like others, and
@@ -116,7 +117,7 @@ def scan_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
     return docs.select("doc_id", spans(whole_text(), reach).alias("spans"))
 
 
-def redact_secrets(docs: DataFrame, reach: int = REACH, mask: str = MASK) -> DataFrame:
+def redact_secrets(docs: DataFrame, reach: int | None = None, mask: str = MASK) -> DataFrame:
     """Replace each stretch of overlapping spans by ``mask``.
 
     An assignment loses only its value, so code and JSON keep their names and their quotes. Every
@@ -131,7 +132,7 @@ def redact_secrets(docs: DataFrame, reach: int = REACH, mask: str = MASK) -> Dat
     return edit_text(docs, per_text(redact_all, whole_text(), "string"))
 
 
-def _spans_of_all(texts: pa.Array, reach: int) -> list[list[Span]]:
+def _spans_of_all(texts: pa.Array, reach: int | None) -> list[list[Span]]:
     has_signs = pc.match_substring_regex(texts, _SIGNS).to_pylist()
     return [find_spans(text.as_py(), reach) if sign else [] for text, sign in zip(texts, has_signs)]
 
