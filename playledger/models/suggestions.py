@@ -1,9 +1,10 @@
 """Suggest videos to visitors: those listed with them are also listed for these.
 
 The service lists an account's visitors under each of its videos, so the fact says who is in a
-video's audience, not who watched it. A visitor's *home* is their video with the largest audience,
-and a video's score is the share of that audience that it lists too. Copies and near copies of a
-list thereby collapse into a few homes, and videos are never compared pair by pair.
+video's audience, not who watched it. Videos with equal audiences form a *class*, and visitors with
+equal classes a *profile*. A video's score is the share of a class's audience that it lists too,
+summed over all of the visitor's classes. Copies of a list thereby count once, and the work follows
+the pairs of classes that share a visitor.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from playledger.functions.numbers import is_count
 from playledger.operators.ranking import running_totals
 from playledger.operators.selection import top_k, union_all
+from playledger.operators.sets import as_other, fan_out, fingerprint
 from playledger.operators.skew import spread_join
 from playledger.sources.workspace import stage
 
@@ -28,13 +30,15 @@ def suggest(listings: DataFrame, stats: DataFrame, k: int = 5) -> DataFrame:
     ``basis`` says which applies. Visitors are never paired with all videos.
     """
     listings, chart = stage(listings, "listings"), stage(_chart(stats), "chart")
-    visitors = stage(_homes(listings), "homes")
-    scores = _shares(listings, visitors.select("home", "audience").distinct())
-    ranked = _ranked(spread_join(scores, chart, ["media_id"], "left"))
-
-    # In any ranking, k more places than a visitor has videos hold k that are new to them.
-    places = _places(visitors.select("visitor_id", "home", (F.col("videos") + k).alias("depth")))
-    similar = spread_join(places, ranked, ["home", "rank"])
+    videos = stage(_classes(listings), "classes")
+    classes = videos.where(F.col("media_id") == F.col("class"))
+    members = stage(spread_join(listings, classes, ["media_id"]), "members")
+    visitors = stage(_profiles(members), "profiles")
+    best = _best_videos(_scores(members, visitors), videos, chart, k)
+    similar = spread_join(visitors.select("visitor_id", "profile"), best, ["profile"])
+
+    # In the chart, k more places than a visitor has videos hold k that are new to them.
+    places = _places(visitors.select("visitor_id", (F.col("videos") + k).alias("depth")))
     popular = spread_join(places.withColumnRenamed("rank", "chart_place"), chart, ["chart_place"])
     candidates = (
         union_all([similar, popular, listings.withColumn("is_listed", F.lit(True))])
@@ -53,34 +57,58 @@ def suggest(listings: DataFrame, stats: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def _homes(listings: DataFrame) -> DataFrame:
-    """Each visitor's number of ``videos``, their ``home`` and the size of its ``audience``."""
-    audiences = listings.groupBy("media_id").agg(F.count("*").alias("audience"))
-    largest = F.max(F.struct("audience", F.col("media_id").alias("home"))).alias("largest")
-    return (
-        spread_join(listings, audiences, ["media_id"], "left")
-        .groupBy("visitor_id")
-        .agg(F.count("*").alias("videos"), largest)
-        .select("visitor_id", "videos", "largest.*")
+def _classes(listings: DataFrame) -> DataFrame:
+    """Each video's ``class``, named after the first of its ``copies``, and ``audience`` size."""
+    lists = listings.groupBy("media_id").agg(fingerprint("visitor_id").alias("list"))
+    named = lists.groupBy("list").agg(
+        F.min("media_id").alias("class"), F.count("*").alias("copies")
+    )
+    return spread_join(lists, named, ["list"]).select(
+        "media_id", "class", "copies", F.col("list.size").alias("audience")
     )
 
 
-def _shares(listings: DataFrame, homes: DataFrame) -> DataFrame:
-    """For each ``home``, the share of its audience that each video lists, as ``score``."""
-    peers = spread_join(listings.withColumnRenamed("media_id", "home"), homes, ["home"])
+def _profiles(members: DataFrame) -> DataFrame:
+    """Each visitor's count of ``videos`` and ``profile``, named for the first of its ``peers``."""
+    visitors = members.groupBy("visitor_id").agg(
+        fingerprint("class").alias("classes"), F.sum("copies").alias("videos")
+    )
+    named = visitors.groupBy("classes").agg(
+        F.min("visitor_id").alias("profile"), F.count("*").alias("peers")
+    )
+    return spread_join(visitors, named, ["classes"]).drop("classes")
+
+
+def _scores(members: DataFrame, visitors: DataFrame) -> DataFrame:
+    """For each ``profile``, the ``score`` of each ``class`` that it lacks and that has one."""
+    profiles = visitors.where(F.col("visitor_id") == F.col("profile"))
+    held = spread_join(members, profiles, ["visitor_id"])
+    held = stage(held.select("profile", "peers", "class", "audience"), "held")
+    # Decimals add up to the same in any order, so ties do not depend on the partitioning.
+    share = (F.sum("peers") / F.max("audience")).cast("decimal(20, 18)")
+    shares = (
+        fan_out(held, as_other(held, "class", keep=["profile"]), "profile", by="class")
+        .groupBy("class", "other_class")
+        .agg(share.alias("share"))
+    )
+    score = F.round(F.sum("share"), 12).cast("double")
+    is_held = F.bool_or(F.col("class") == F.col("other_class"))
     return (
-        spread_join(listings, peers, ["visitor_id"])
-        .groupBy("home", "media_id")
-        .agg((F.count("*") / F.max("audience")).alias("score"))
+        fan_out(held.select("profile", "class"), stage(shares, "shares"), "class", by="profile")
+        .groupBy("profile", "other_class")
+        .agg(score.alias("score"), is_held.alias("is_held"))
+        .where(~F.col("is_held"))
+        .select("profile", F.col("other_class").alias("class"), "score")
     )
 
 
-def _ranked(scores: DataFrame) -> DataFrame:
-    """Add each video's ``rank`` for its home, from 1, without gathering a home's videos."""
-    uncharted = F.col("chart_place").isNull()
-    order = F.struct(-F.col("score"), uncharted, "chart_place", "media_id")
-    numbered = running_totals(scores.withColumn("videos", F.lit(1)), order, ["videos"], ["home"])
-    return numbered.select(*scores.columns, F.col("running_videos").alias("rank"))
+def _best_videos(scores: DataFrame, videos: DataFrame, chart: DataFrame, k: int) -> DataFrame:
+    """Each profile's ``k`` best videos. Those of a class tie, so only its first ``k`` can win."""
+    by_plays = [F.asc_nulls_last("chart_place"), "media_id"]
+    firsts = top_k(spread_join(videos, chart, ["media_id"], "left"), ["class"], by_plays, k)
+    scored = spread_join(scores, firsts.drop("place"), ["class"])
+    best = top_k(scored, ["profile"], [F.desc("score"), *by_plays], k)
+    return best.select("profile", "media_id", "score", "chart_place")
 
 
 def _places(depths: DataFrame) -> DataFrame:
@@ -88,7 +116,7 @@ def _places(depths: DataFrame) -> DataFrame:
     first = F.explode(F.sequence(F.lit(1), "depth", F.lit(CHART_BLOCK)))
     last = F.least(F.col("first") + CHART_BLOCK - 1, "depth")
     blocks = depths.withColumn("first", first).repartition("visitor_id", "first")
-    return blocks.select("visitor_id", "home", F.explode(F.sequence("first", last)).alias("rank"))
+    return blocks.select("visitor_id", F.explode(F.sequence("first", last)).alias("rank"))
 
 
 def _chart(stats: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime, time, timezone
+from fractions import Fraction
 from random import Random
 
 import numpy as np
@@ -172,6 +173,32 @@ def test_suggestions_recover_held_out_videos_and_repeat_no_known_one(spark, monk
     ]
 
 
+def test_suggestions_sum_the_shares_of_all_distinct_audiences_of_a_visitor(spark):
+    random, keys = Random(1), [f"v{n}" for n in range(40)]
+    lists = {f"m{n}": frozenset(random.sample(keys, random.randint(2, 8))) for n in range(14)}
+    lists |= {f"copy{n}": lists["m0"] for n in range(7)} | {"hot": frozenset(keys[:30])}
+    plays = {video: n for n, video in enumerate(lists)}
+
+    expected = []
+    for key in frozenset().union(*lists.values()):
+        own = {audience for audience in lists.values() if key in audience}
+        scores = [
+            (sum(Fraction(len(it & audience), len(it)) for it in own), plays[video], video)
+            for video, audience in lists.items()
+            if key not in audience
+        ]
+        for place, (score, _, video) in enumerate(sorted(scores, reverse=True)[:5], 1):
+            expected.append((key, place, video, float(round(score, 12))))
+
+    listed = [(video, key) for video, audience in lists.items() for key in audience]
+    stats = [{"media_id": m, "snapshot_ts": at(), "play_count": n} for m, n in plays.items()]
+    suggested = suggestions.suggest(
+        frame(spark, "media_id string, visitor_id string", listed),
+        frame(spark, "media_records", stats),
+    )
+    assert rows_of(suggested, "visitor_id", "place", "media_id", "score") == sorted(expected)
+
+
 def test_suggestions_beat_popularity_on_held_out_listings(spark, data_root):
     sample_dir = f"{data_root}/sf0.1"
     listed = listings(read_table(spark, sample_dir, "visitor_records"))
