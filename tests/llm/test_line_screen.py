@@ -6,6 +6,7 @@ from collections import defaultdict
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from playledger.llm import line_screen
@@ -37,3 +38,19 @@ def test_spanning_pairs_connect_what_all_close_pairs_do(density):
     few, every = line_screen._spanning_pairs(close).T, np.argwhere(close)
     groups = [lowest_linked(range(508), (pairs + [0, 8]).tolist()) for pairs in (few, every)]
     assert groups[0] == groups[1] and len(few) < 600
+
+
+@pytest.mark.parametrize("radius", [-1, 0, 32, 45, 127, 128])
+def test_packed_products_connect_what_counting_bits_does(radius):
+    def band(halves):
+        return pa.table({"low": halves[:, 0], "high": halves[:, 1], "length": [9] * len(halves)})
+
+    random = np.random.default_rng(2)
+    left, right = (random.integers(-(2**63), 2**63, (size, 2)) for size in (772, 520))
+    left[-4:] = right[:4] = [[0, 0], [-1, -1], [-1, -1], [0, -1]]
+    distances = np.bitwise_count((left[:, None] ^ right).view(np.uint64)).sum(axis=2)
+    found = line_screen._close_pairs(band(left), band(right), radius, 0.8)
+    few, every = np.hstack([np.empty((2, 0), int), *found]).T, np.argwhere(distances <= radius)
+    assert (distances[tuple(few.T)] <= radius).all()
+    groups = [lowest_linked(range(1_292), (pairs + [0, 772]).tolist()) for pairs in (few, every)]
+    assert groups[0] == groups[1]
