@@ -11,7 +11,7 @@ import pytest
 
 from playledger.llm import line_screen
 from tests.llm.corpus import lowest_linked
-from tests.support import frame, rows_of
+from tests.support import frame, plan_of, rows_of
 
 
 @pytest.mark.parametrize("band_lines", [25, 2**16])
@@ -40,6 +40,21 @@ def test_spanning_pairs_connect_what_all_close_pairs_do(density):
     assert groups[0] == groups[1] and len(few) < 600
 
 
+def test_bands_are_neither_shuffled_nor_broadcast_to_their_meetings(spark, monkeypatch):
+    plans, stage = {}, line_screen.stage
+
+    def noting(rows, label):
+        plans[label] = plan_of(rows)
+        return stage(rows, label)
+
+    monkeypatch.setattr(line_screen, "BAND_LINES", 10)
+    monkeypatch.setattr(line_screen, "stage", noting)
+    lines = spark.range(60).selectExpr("id AS key", "id AS low", "0L AS high", "50L AS length")
+    buckets = line_screen.candidate_buckets(lines, 32, 0.8).groupBy("bucket").count()
+    assert rows_of(buckets, "count") == [(10,)] * 6 + [(20,)] * 15
+    assert "Exchange" not in plans["buckets"]
+
+
 @pytest.mark.parametrize("radius", [-1, 0, 32, 45, 127, 128])
 def test_packed_products_connect_what_counting_bits_does(radius):
     def band(halves):
