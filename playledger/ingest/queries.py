@@ -54,7 +54,7 @@ def land_raw_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = repacking.as_snapshot_parts(read_table(spark, data_dir, "media_records"), MEDIA)
     lists = repacking.as_snapshot_parts(read_table(spark, data_dir, "visitor_records"), VISITORS)
     zone = RawZone(spark, work_folder(spark, "raw"))
-    zone.land(stats.unionByName(lists))
+    zone.land(stats.unionByName(lists), gzip=True)
     return repacking.snapshot_summaries(zone.landed())
 
 

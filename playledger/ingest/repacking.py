@@ -11,6 +11,7 @@ from playledger.functions.documents import parse_document, quote_fractions
 from playledger.functions.numbers import finite, parse_counter
 from playledger.functions.times import utc_day
 from playledger.schemas import VISITORS
+from playledger.session import shuffle_partitions
 from playledger.sources import folders, json_lines
 from playledger.sources.snapshots import (
     FIELDS,
@@ -28,6 +29,7 @@ from playledger.sources.tables import no_rows
 logger = logging.getLogger(__name__)
 
 RECORDS_PER_PART = 256
+RECORDS_PER_TASK = 2**18
 SKIPPED = "skipped"
 
 _ANY_FIELDS = "map<string, string>"
@@ -39,6 +41,7 @@ def as_snapshot_parts(records: DataFrame, entity: str) -> DataFrame:
 
     A part of a visitor list takes a short range of record ids, so a long list is never gathered.
     Nulls are written out, and so are NaN and the infinities as null, since JSON cannot spell them.
+    Records are dealt out first, so that a task's share can be sorted as JSON without spilling.
     """
     fields = [
         finite(name).alias(name) if kind == "double" else F.col(name)
@@ -50,9 +53,11 @@ def as_snapshot_parts(records: DataFrame, entity: str) -> DataFrame:
         payload = F.sort_array(F.collect_set(numbered))["record"]
     else:
         part, payload = F.lit(1).cast("bigint"), F.any_value(F.struct(*fields))
-    name = [F.lit(entity).alias("entity"), "media_id", "snapshot_ts", part.alias("part")]
+    name = ["media_id", "snapshot_ts", "part"]
+    tasks = max(shuffle_partitions(records.sparkSession), records.count() // RECORDS_PER_TASK)
+    dealt = records.withColumn("part", part).repartition(tasks, *name)
     body = F.to_json(payload, {"ignoreNullFields": "false"})
-    return records.groupBy(*name).agg(body.alias("body"))
+    return dealt.groupBy(F.lit(entity).alias("entity"), *name).agg(body.alias("body"))
 
 
 def snapshot_summaries(parts: DataFrame) -> DataFrame:
