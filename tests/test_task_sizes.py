@@ -33,3 +33,16 @@ def test_a_long_history_lands_from_more_tasks_and_compressed(spark, tmp_path, mo
     assert sum(len(json.loads(line)["payload"]) for line in text.splitlines()) == 2_000
     assert len(stored) < len(text) / 10
     assert rows_of(zone.landed(), "part", "body") == rows_of(parts, "part", "body")
+
+
+def test_recorded_pages_reach_python_a_few_at_a_time(spark, monkeypatch):
+    def measure(batches):
+        for batch in batches:
+            yield batch.from_pydict({"size": [batch.nbytes]})
+
+    monkeypatch.setattr(fetch, "flat_map", lambda rows, *_: rows.mapInArrow(measure, "size long"))
+    pages = [answer("m", "visitors", "x" * 100_000, page=page) for page in range(300)]
+    responses = frame(spark, "api_responses", pages)
+    sent = fetch.Fetcher(RecordedService(responses), REPLAY_ACCESS).send(responses)
+    sizes = [size for (size,) in rows_of(sent)]
+    assert sum(sizes) > 30_000_000 and max(sizes) < 3_000_000
