@@ -14,7 +14,7 @@ from playledger.sources.raw_zone import RawZone
 from playledger.sources.service import REPLAY_ACCESS, RecordedService
 from playledger.sources.tables import read_table
 from tests import awkward_data
-from tests.support import answer, frame, record, rows_of
+from tests.support import answer, frame, page_of, record, rows_of
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 MERGED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
@@ -46,3 +46,19 @@ def test_recorded_pages_reach_python_a_few_at_a_time(spark, monkeypatch):
     sent = fetch.Fetcher(RecordedService(responses), REPLAY_ACCESS).send(responses)
     sizes = [size for (size,) in rows_of(sent)]
     assert sum(sizes) > 30_000_000 and max(sizes) < 3_000_000
+
+
+def test_every_wave_of_a_list_is_sent_in_small_batches(spark, monkeypatch):
+    limits, stage = [], fetch.stage
+
+    def noting(rows, label):
+        limits.append(spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch"))
+        return stage(rows, label)
+
+    monkeypatch.setattr(fetch, "stage", noting)
+    pages = [answer("m", "visitors", page_of(100)), answer("m", "visitors", "[]", page=2)]
+    responses = frame(spark, "api_responses", pages)
+    lists = responses.select(*fetch.LIST_KEY).distinct()
+    fetched = fetch.Fetcher(RecordedService(responses), REPLAY_ACCESS).pages(lists)
+    assert rows_of(fetched.where("ok"), "page", "elements") == [(1, 100), (2, 0)]
+    assert limits == [str(2**21)] * 2
