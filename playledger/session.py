@@ -24,6 +24,13 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Snapshots repeat each other, so stored or shuffled records take a small part of the memory that a
+# task needs to sort or group them. Spark's own sizes, 128 MB and 64 MB, would mean gigabytes.
+_TASK_SIZES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+}
+
 
 class MissingSettings(ValueError):
     """A job was started without settings that it needs."""
@@ -45,6 +52,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(configured) if configured else spark.sparkContext.defaultParallelism
 
 
+def limit_task_sizes(spark: SparkSession) -> None:
+    """From now on, give more input more tasks, not larger ones. The session's choices stay."""
+    for key, size in _TASK_SIZES.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, size)
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply, inside the block only, those ``defaults`` that the session has not set itself."""

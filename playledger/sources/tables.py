@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from playledger.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, INPUT_TABLES
-from playledger.session import concurrently
+from playledger.session import concurrently, limit_task_sizes
 
 _STAGED = {
     DIM_MEDIA.name: "staged_media",
@@ -19,7 +19,8 @@ _STAGED = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table of a data folder with its declared schema."""
+    """Read a table of a data folder with its declared schema, in tasks of a limited size."""
+    limit_task_sizes(spark)
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 

@@ -19,6 +19,34 @@ from tests.support import answer, frame, page_of, record, rows_of
 SPLIT = "spark.sql.files.maxPartitionBytes"
 MERGED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
+GROUPING_RECORDS = [
+    "incremental_snapshots",
+]
+
+
+def test_the_files_of_a_task_do_not_grow_with_the_table(shuffling, tmp_path):
+    def most_files(count: int) -> int:
+        records = shuffling.range(0, count, 1, count).toDF("record_id")
+        records.write.parquet(f"{tmp_path}/{count}/visitor_records.parquet")
+        stored = read_table(shuffling, f"{tmp_path}/{count}", "visitor_records")
+        tasks = stored.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        return rows_of(tasks, "count")[-1][0]
+
+    assert most_files(64) == most_files(16)
+
+
+def test_sizes_that_a_session_has_chosen_stay(shuffling, empty_dir):
+    shuffling.conf.set(SPLIT, "1g")
+    read_table(shuffling, empty_dir, "visitor_records")
+    assert shuffling.conf.get(SPLIT) == "1g"
+
+
+@pytest.mark.parametrize("name", GROUPING_RECORDS)
+def test_records_are_grouped_in_tasks_of_a_limited_size(shuffling, tmp_path, name):
+    folder = awkward_data.write({"visitor_records": [record(1, "v")]}, tmp_path)
+    all_queries()[name](shuffling, folder)
+    assert [shuffling.conf.get(key) for key in (SPLIT, MERGED)] == ["16m", "16m"]
+
 
 def test_a_long_history_lands_from_more_tasks_and_compressed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(repacking, "RECORDS_PER_TASK", 200)
