@@ -21,6 +21,7 @@ MERGED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 GROUPING_RECORDS = [
     "incremental_snapshots",
+    "dim_visitor_drift",
 ]
 
 
