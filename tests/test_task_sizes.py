@@ -22,6 +22,7 @@ MERGED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 GROUPING_RECORDS = [
     "incremental_snapshots",
     "dim_visitor_drift",
+    "guarded_reload",
 ]
 
 
