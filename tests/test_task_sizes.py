@@ -23,6 +23,7 @@ GROUPING_RECORDS = [
     "incremental_snapshots",
     "dim_visitor_drift",
     "guarded_reload",
+    "merge_dim_visitor",
 ]
 
 
