@@ -25,6 +25,7 @@ GROUPING_RECORDS = [
     "guarded_reload",
     "merge_dim_visitor",
     "warehouse_dim_visitor",
+    "late_file_backfill",
 ]
 
 
