@@ -26,6 +26,7 @@ GROUPING_RECORDS = [
     "merge_dim_visitor",
     "warehouse_dim_visitor",
     "late_file_backfill",
+    "audience_cube",
 ]
 
 
