@@ -27,6 +27,7 @@ GROUPING_RECORDS = [
     "warehouse_dim_visitor",
     "late_file_backfill",
     "audience_cube",
+    "export_leads",
 ]
 
 
