@@ -28,6 +28,7 @@ GROUPING_RECORDS = [
     "late_file_backfill",
     "audience_cube",
     "export_leads",
+    "visitor_field_profile",
 ]
 
 
