@@ -24,13 +24,19 @@ from playledger.operators.selection import union_all
 from playledger.session import session_defaults, shuffle_partitions
 from playledger.sources import folders
 from playledger.sources.tables import no_rows
-from playledger.sources.tasks import Record, flat_map, map_stream
+from playledger.sources.tasks import SMALL_BATCHES, Record, flat_map, map_stream
 from playledger.sources.workspace import stage
 
 # One task reads about this many bytes, towards which opening a file counts as well.
 TASK_BYTES = 2**26
 _OPENING_BYTES = 2**11
 
+# Rows that are whole documents are read, and passed to Python, a few at a time.
+_WRITING = {
+    **SMALL_BATCHES,
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+}
+
 _MAX_NAME_BYTES = 255
 _SPELLED = r"\A([^/]+/)%/([0-9a-f/]+)(/[^/]+)\z"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -162,28 +168,34 @@ def write_files(files: DataFrame, root: str) -> int:
     """Write each ``body`` to its ``file_path`` under ``root`` and return the number of files.
 
     Spark's writers cannot choose a file's name, so tasks write with PyArrow. A file takes its name
-    only once it is complete, so a lost or repeated task leaves no cut file.
+    only once it is complete, so a lost or repeated task leaves no cut file. The files of a folder
+    are written together, since making or seeking one locks the parent that all tasks share.
     """
     spark = files.sparkSession
     storage, base = _storage(spark, root)
 
     def write(rows: Iterator[Record]) -> Iterator[Record]:
-        attempt, count = uuid.uuid4().hex, 0
+        attempt, count, made = uuid.uuid4().hex, 0, None
         for count, row in enumerate(rows, start=1):
             target = f"{base}/{stored_name(row['file_path'])}"
             folder, draft = posixpath.dirname(target), f"{target}.{attempt}.tmp"
-            # Making a folder, even one that exists, locks the parent that all tasks share.
-            if storage.get_file_info(folder).type != fs.FileType.Directory:
+            if folder != made:
                 storage.create_dir(folder)
+                made = folder
             with storage.open_output_stream(draft, compression=None) as stream:
                 stream.write(row["body"])
             storage.move(draft, target)
         yield {"files": count}
 
+    # In the order of their hashes, folders of different parents take turns.
+    name_length = F.length(F.substring_index("file_path", "/", -1))
+    folder = F.xxhash64(F.left("file_path", F.length("file_path") - name_length)).alias("folder")
+    contents = files.select("file_path", F.col("body").cast("binary"), folder)
     # A fixed width: files are small, so adaptive execution would leave them all to one task.
-    spread = files.repartition(shuffle_partitions(spark), "file_path")
-    contents = spread.select("file_path", F.col("body").cast("binary"))
-    return map_stream(contents, write, "files bigint").select(total("files")).first()[0]
+    spread = contents.repartition(shuffle_partitions(spark), "folder")
+    in_turn = spread.sortWithinPartitions("folder").drop("folder")
+    with session_defaults(spark, _WRITING):
+        return map_stream(in_turn, write, "files bigint").select(total("files")).first()[0]
 
 
 def stored_name(path: str) -> str:
