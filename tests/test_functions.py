@@ -112,6 +112,18 @@ def test_an_instant_needs_seconds_and_a_zone(spark):
     assert applied(spark, times.parse_instant, expected) == expected
 
 
+def test_a_stamp_needs_a_real_day_and_time(spark):
+    expected = {
+        "20240304_235959": at(1, seconds=-1),
+        "20240229_010203": at(-4, hours=1, minutes=2, seconds=3),
+        "00010101_000000": datetime(1, 1, 1, tzinfo=timezone.utc),
+        "99991231_000000": datetime(9999, 12, 31, tzinfo=timezone.utc),
+        **dict.fromkeys(["20230229_000000", "20241301_000000", "00000101_000000", "", None]),
+        **dict.fromkeys(["20240304_240000", "20240304_006000", "20240304_000060", "2024030x_0"]),
+    }
+    assert applied(spark, times.parse_stamp, expected) == expected
+
+
 def test_times_are_written_in_utc(spark):
     moment = at(hours=1, microseconds=250)
 
