@@ -179,6 +179,6 @@ def _scan_tree(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     zone = RawZone(spark, f"{folder}/raw")
     zone.restore(snapshots.named_snapshots(read_table(spark, data_dir, "raw_files"), entity))
     fields = snapshots.Fields(snapshots.FIELDS[entity])
-    decoded = stage(snapshots.decode(zone.documents(entity), fields), "decoded")
+    decoded = stage(snapshots.decode(zone.documents(entity, lazy=True), fields), "decoded")
     overwrite_parquet(snapshots.unreadable(decoded), f"{folder}/quarantine")
     return snapshots.decoded_records(decoded, entity).drop("landed_at")
