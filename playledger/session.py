@@ -26,10 +26,14 @@ _DEFAULTS = {
 
 # Snapshots repeat each other, so stored or shuffled records take a small part of the memory that a
 # task needs to sort or group them. Spark's own sizes, 128 MB and 64 MB, would mean gigabytes.
-_TASK_SIZES = {
-    "spark.sql.files.maxPartitionBytes": "16m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-}
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_TASK_SIZES = {_SPLIT_SIZE: "16m", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m"}
+
+# A table gets a task for so many stored bytes, up to a width that a shuffle still handles well.
+STORED_BYTES_PER_TASK = 2**23
+_WIDEST = 2**14
+_SPLIT_COUNT = "spark.sql.files.minPartitionNum"
+_SHUFFLE_WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 class MissingSettings(ValueError):
@@ -52,11 +56,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(configured) if configured else spark.sparkContext.defaultParallelism
 
 
-def limit_task_sizes(spark: SparkSession) -> None:
-    """From now on, give more input more tasks, not larger ones. The session's choices stay."""
+def limit_task_sizes(spark: SparkSession, stored_bytes: int = 0) -> None:
+    """From now on, give more input more tasks, not larger ones. The session's settings stay.
+
+    Adaptive execution merges the small partitions of a grouping but never splits its large ones,
+    so shuffles start wide enough for a table of ``stored_bytes``. A session that allows larger
+    splits reads the table in as many tasks.
+    """
     for key, size in _TASK_SIZES.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, size)
+    tasks = min(stored_bytes // STORED_BYTES_PER_TASK, _WIDEST)
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        _raise_count(spark, _SHUFFLE_WIDTH, tasks)
+    has_own_splits = spark.conf.get(_SPLIT_SIZE) != _TASK_SIZES[_SPLIT_SIZE]
+    if has_own_splits and tasks > spark.sparkContext.defaultParallelism:
+        _raise_count(spark, _SPLIT_COUNT, tasks)
 
 
 @contextmanager
@@ -95,3 +110,12 @@ def require(**settings: object) -> None:
     ]
     if missing:
         raise MissingSettings(f"missing settings: {', '.join(missing)}")
+
+
+def _raise_count(spark: SparkSession, key: str, count: int) -> None:
+    """Raise a setting to ``count``, unless it holds a value that was not put there by this."""
+    note = f"spark.playledger.raised.{key}"
+    present = spark.conf.get(key, None)
+    if present is None or (present == spark.conf.get(note, None) and int(present) < count):
+        spark.conf.set(key, count)
+        spark.conf.set(note, count)

@@ -22,6 +22,13 @@ def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location, matching)]
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in the files and folders that match a glob."""
+    file_system, location = _resolve(spark, pattern)
+    matches = file_system.globStatus(location) or ()
+    return sum(file_system.getContentSummary(match.getPath()).getLength() for match in matches)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path made absolute, with its scheme, so that it means the same wherever it is used."""
     file_system, location = _resolve(spark, path)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from playledger.schemas import DIM_MEDIA, DIM_VISITOR, FACT_ENGAGEMENT, INPUT_TABLES
 from playledger.session import concurrently, limit_task_sizes
+from playledger.sources import folders
 
 _STAGED = {
     DIM_MEDIA.name: "staged_media",
@@ -20,8 +21,9 @@ _STAGED = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table of a data folder with its declared schema, in tasks of a limited size."""
-    limit_task_sizes(spark)
-    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    limit_task_sizes(spark, folders.size(spark, path))
+    return spark.read.schema(INPUT_TABLES[name]).parquet(path)
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import gzip
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from playledger import session
+from playledger.equivalents import sql_equivalent
 from playledger.ingest import fetch, repacking
 from playledger.registry import all_queries
 from playledger.sources.raw_zone import RawZone
 from playledger.sources.service import REPLAY_ACCESS, RecordedService
 from playledger.sources.tables import read_table
 from tests import awkward_data
-from tests.support import answer, frame, page_of, record, rows_of
+from tests.support import answer, assert_same_rows, at, frame, page_of, record, rows_of, run_sql
 
 SPLIT = "spark.sql.files.maxPartitionBytes"
 MERGED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+WIDTH = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 GROUPING_RECORDS = [
     "incremental_snapshots",
@@ -30,6 +34,22 @@ GROUPING_RECORDS = [
     "export_leads",
     "visitor_field_profile",
 ]
+SHUFFLING_RECORDS = [
+    "dim_visitor_drift",
+]
+
+
+@pytest.fixture
+def large_dir(tmp_path, monkeypatch) -> str:
+    """A data folder whose records count as large enough for twelve tasks."""
+    tables = {
+        "visitor_records": [record(n, f"v{n // 2}", visitor_email=f"{n}@x") for n in range(600)],
+        "staged_visitors": [{"visitor_id": "v1", "ingested_at": at()}],
+    }
+    folder = awkward_data.write(tables, tmp_path)
+    size = Path(folder, "visitor_records.parquet").stat().st_size
+    monkeypatch.setattr(session, "STORED_BYTES_PER_TASK", size // 12, raising=False)
+    return folder
 
 
 def test_the_files_of_a_task_do_not_grow_with_the_table(shuffling, tmp_path):
@@ -56,6 +76,38 @@ def test_records_are_grouped_in_tasks_of_a_limited_size(shuffling, tmp_path, nam
     assert [shuffling.conf.get(key) for key in (SPLIT, MERGED)] == ["16m", "16m"]
 
 
+@pytest.mark.parametrize("name", SHUFFLING_RECORDS)
+def test_a_large_table_is_grouped_by_more_tasks_than_configured(spark, large_dir, name):
+    narrow, query, context = spark.newSession(), all_queries()[name], spark.sparkContext
+    narrow.conf.set(MERGED, "1")
+    narrow.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        assert_same_rows(query(narrow, large_dir), run_sql(sql_equivalent(query), large_dir))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(name))
+    stages = [tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds]
+    assert max(stage.numCompletedTasks for stage in stages if stage) >= 12
+
+
+def test_a_session_that_allows_huge_splits_still_spreads_a_large_table(shuffling, large_dir):
+    shuffling.conf.set(SPLIT, "1g")
+    shuffling.conf.set("spark.sql.files.openCostInBytes", "0")
+    assert read_table(shuffling, large_dir, "visitor_records").rdd.getNumPartitions() >= 12
+
+
+def test_the_shuffle_width_follows_the_largest_table_unless_it_was_chosen(shuffling):
+    for tasks in (20, 30, 10):
+        session.limit_task_sizes(shuffling, tasks * session.STORED_BYTES_PER_TASK)
+    assert shuffling.conf.get(WIDTH) == "30"
+    shuffling.conf.set(WIDTH, "9")
+    session.limit_task_sizes(shuffling, 40 * session.STORED_BYTES_PER_TASK)
+    assert shuffling.conf.get(WIDTH) == "9"
+
+
 def test_a_long_history_lands_from_more_tasks_and_compressed(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(repacking, "RECORDS_PER_TASK", 200)
     records = frame(spark, "visitor_records", [record(n, f"v{n}") for n in range(2_000)])
