@@ -36,6 +36,7 @@ GROUPING_RECORDS = [
 ]
 SHUFFLING_RECORDS = [
     "dim_visitor_drift",
+    "guarded_reload",
 ]
 
 
