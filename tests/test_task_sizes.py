@@ -40,6 +40,7 @@ SHUFFLING_RECORDS = [
     "merge_dim_visitor",
     "warehouse_dim_visitor",
     "late_file_backfill",
+    "audience_cube",
 ]
 
 
