@@ -41,6 +41,7 @@ SHUFFLING_RECORDS = [
     "warehouse_dim_visitor",
     "late_file_backfill",
     "audience_cube",
+    "export_leads",
 ]
 
 
